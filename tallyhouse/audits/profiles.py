@@ -39,7 +39,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, columns: Sequence[str] = ("customerid", "stockcode"), one_in: int = 100
+) -> DataFrame:
     """The values of the columns that are on at least one in `one_in` rows, with their counts.
 
     A Misra-Gries summary of fixed size nominates the candidates and misses none. A second scan

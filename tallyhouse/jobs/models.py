@@ -9,19 +9,20 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.periods import after_high_water, in_months
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.periods import Month, after_high_water, in_months, months_of
 from tallyhouse.operators.quality import keep_valid
 from tallyhouse.operators.schema import OnSchemaChange
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
 from tallyhouse.plans.processed import PROCESSED_AT, processed_sales, without_negatives
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
-from tallyhouse.scratch import cached
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.sinks import SOURCE_VERSION, MergeOutcome, merge_into
 from tallyhouse.sources.tables import UNDATED, TableVersion
 from tallyhouse.warehouse import Warehouse
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 MODELS = ("stg_sales", "processed_sales", "fact_sales", *DIMENSIONS)
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -105,33 +108,50 @@ def update_processed(
         table.replace(process(staging.read()), notes={PROCESSED_AT: run_time.isoformat()})
         return None
 
-    # A line of a new month can lose only to a version staged no earlier than itself, whatever
-    # month that one is in. Parquet statistics on the stamp let the scan skip all older files.
     pending = staging.months - table.months()
-    since = keep_valid(staging.read(pending)).agg(F.unix_micros(F.min(STAGED_AT))).head()[0]
-    if since is None:
+    last_run = datetime.fromisoformat(table.note(PROCESSED_AT, _EPOCH.isoformat()))
+    contenders = _contenders(staging, pending, last_run)
+    if contenders is None:
         table.adopt_schema(process(staging.read(months=())).schema)
         return MergeOutcome()
-    contenders = staging.read().where(F.col(STAGED_AT) >= F.timestamp_micros(F.lit(since)))
 
-    last_run = table.note(PROCESSED_AT)
-    if last_run and run_time <= datetime.fromisoformat(last_run):
+    batch = materialize(process(contenders).where(in_months(pending)))
+    if run_time <= last_run and not batch.isEmpty():
         raise ValueError(f"the run time must be after {last_run}, or the fact would miss rows")
-    with cached(process(contenders).where(in_months(pending))) as batch:
-        return merge_into(table, batch, LINE_KEY, notes={PROCESSED_AT: run_time.isoformat()})
+    notes = {PROCESSED_AT: max(run_time, last_run).isoformat()}
+    return merge_into(table, batch, LINE_KEY, notes=notes)
+
+
+def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime) -> DataFrame | None:
+    """The staged rows that decide which lines of the pending months win; `None` if none can.
+
+    Winners are picked across all months, but a line can lose only to a version staged no earlier
+    than itself. Parquet statistics on the stamp let the scan skip all older files.
+    """
+    if not pending:
+        return None
+    micros = keep_valid(staging.read(pending)).agg(F.unix_micros(F.min(STAGED_AT))).head()[0]
+    if micros is None:
+        return None
+    since = _EPOCH + timedelta(microseconds=micros)
+    recent = F.col(STAGED_AT) >= F.lit(since)
+    if since > last_run:
+        return staging.read().where(recent)
+    # A month in which every line lost stays pending, and its old stamp rules out few files.
+    keys = staging.read(pending).select(*LINE_KEY).distinct()
+    rivals = lookup(staging.read().where(recent), keys, LINE_KEY, "left_semi", nulls_match=True)
+    return staging.read(months_of(rivals)).where(recent)
 
 
 def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> MergeOutcome | None:
     """Merge the lines processed after the fact's newest row into it, keeping its first schema."""
     table, processed = warehouse.fact_sales, warehouse.processed_sales.version()
+    facts = fact_sales(processed.read())
     if options.full_refresh or not table.exists():
-        notes = {SOURCE_VERSION: processed.number}
-        table.replace(fact_sales(processed.read()), notes=notes, clustered=True)
+        table.replace(facts, notes={SOURCE_VERSION: processed.number}, clustered=True)
         return None
-    newer = after_high_water(processed.read(), table.read(), F.col(PROCESSED_AT))
-    return merge_into(
-        table, fact_sales(newer), LINE_KEY, on_schema_change=OnSchemaChange.KEEP_TARGET, strict=True
-    )
+    newer = after_high_water(facts, table.read(), F.col(PROCESSED_AT))
+    return merge_into(table, newer, LINE_KEY, on_schema_change=OnSchemaChange.KEEP_TARGET)
 
 
 def rebuild_dimension(warehouse: Warehouse, name: str) -> None:

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import quoted
 from tallyhouse.functions.numbers import nearest_integer, try_double, try_integer
 
 _CONVERSIONS = {
@@ -29,7 +30,7 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
 
 def project_columns(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """Keep, order and rename columns; `sources` maps each new name to the old one."""
-    return rows.select(*sources.values()).toDF(*sources)
+    return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
 
 
 def convert(value: Column, held_type: str, wanted_type: str) -> Column:
@@ -51,9 +52,7 @@ def safe_cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def drop_null_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Keep the rows that have all of the keys. Unlike `dropna`, this takes NaN for a value."""
-    for key in keys:
-        rows = rows.where(F.isnotnull(key))
-    return rows
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
 def drop_negative(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

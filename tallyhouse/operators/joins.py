@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import quoted
 from tallyhouse.operators.clean import drop_null_keys
 
 
@@ -28,8 +29,9 @@ def lookup(
     if not nulls_match:
         table = drop_null_keys(table, keys)
     theirs = {key: f"_their_{key}" for key in keys}
-    same_key = [F.equal_null(key, their_key) for key, their_key in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    same_key = " AND ".join(f"{quoted(key)} <=> {quoted(theirs[key])}" for key in keys)
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(same_key), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 
 
 def latest_before(

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tallyhouse.functions.dates import PERIOD, date_key, month_index, month_label, period_columns
 
@@ -34,8 +35,8 @@ class Month(NamedTuple):
 
 def in_months(months: Iterable[Month]) -> Column:
     """Whether a row's period columns name one of the months."""
-    wanted = [year * 100 + month for year, month in sorted(months)]
-    return (F.col(PERIOD[0]) * 100 + F.col(PERIOD[1])).isin(wanted)
+    wanted = ", ".join(str(year * 100 + month) for year, month in sorted(months))
+    return F.expr(f"{PERIOD[0]} * 100 + {PERIOD[1]} IN ({wanted})" if wanted else "false")
 
 
 def months_of(rows: DataFrame) -> set[Month | None]:
@@ -70,12 +71,19 @@ def new_periods_not_in(source: DataFrame, target: DataFrame) -> DataFrame:
 def after_high_water(source: DataFrame, target: DataFrame, value: Column) -> DataFrame:
     """The source rows whose value is strictly above all of the target's.
 
-    A target without any value has no mark and lets every row pass. Spark computes the mark
-    first and pushes it into the source's scan.
+    A target without any value has no mark and lets every row pass. The mark is computed once
+    and handed to the source's scan as a constant, so that it can skip older files.
     """
-    if target.where(value.isNotNull()).isEmpty():
-        return source
-    return source.where(value > target.agg(F.max(value)).scalar())
+    marks = target.agg(F.max(value).alias("mark"))
+    kind = marks.schema["mark"].dataType
+    # As a Python datetime, a time would pass through the machine's zone and could shift.
+    if kind == TimestampType():
+        mark = marks.select(F.unix_micros("mark")).head()[0]
+        constant = F.timestamp_micros(F.lit(mark))
+    else:
+        mark = marks.select(F.col("mark").cast("string")).head()[0]
+        constant = F.lit(mark).cast(kind)
+    return source if mark is None else source.where(value > constant)
 
 
 def month_counts(rows: DataFrame, time: Column) -> DataFrame:

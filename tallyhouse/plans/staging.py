@@ -53,6 +53,21 @@ class Layout:
     labels: tuple[str, ...] = LABELS
     extras: tuple[str, ...] = ()
 
+    @property
+    def numbers(self) -> dict[str, str]:
+        """The numeric columns and their types."""
+        return {"quantity": self.quantity_type, **dict.fromkeys(_DOUBLES, "double")}
+
+    @property
+    def fields(self) -> list[str]:
+        """The staged columns that come from a record, extras aside."""
+        return [*LINE_KEY, "description", *self.numbers, "invoice_date", *self.labels]
+
+    @property
+    def sources(self) -> dict[str, str]:
+        """The landed column behind each field and extra."""
+        return {name: name.replace("_", "") for name in (*self.fields, *self.extras)}
+
 
 LAYOUT_V1 = Layout()
 LAYOUT_V2 = Layout(
@@ -69,16 +84,12 @@ def stg_sales(landed: DataFrame, run_time: datetime, layout: Layout = LAYOUT_V1)
 
 def stage_deliveries(deliveries: DataFrame, layout: Layout = LAYOUT_V1) -> DataFrame:
     """Stage records that each carry their own `landed_at`, in a batch or on a stream."""
-    numbers = {"quantity": layout.quantity_type, **dict.fromkeys(_DOUBLES, "double")}
-    fields = [*LINE_KEY, "description", *numbers, "invoice_date", *layout.labels]
-    sources = {name: name.replace("_", "") for name in (*fields, *layout.extras)}
-
-    named = project_columns(deliveries, {**sources, STAGED_AT: "landed_at"})
-    cleaned = safe_cast(named, numbers).withColumns(
+    named = project_columns(deliveries, {**layout.sources, STAGED_AT: "landed_at"})
+    cleaned = safe_cast(named, layout.numbers).withColumns(
         {
             "invoice_date": try_parse_timestamp(F.col("invoice_date")),
             **{label: normalize_text(F.col(label)) for label in layout.labels},
         }
     )
     flagged = quality_flag(cleaned.withColumns(period_columns(F.col("invoice_date"))), SALES_RULES)
-    return flagged.select(*fields, STAGED_AT, *PERIOD, FLAG, *layout.extras)
+    return flagged.select(*layout.fields, STAGED_AT, *PERIOD, FLAG, *layout.extras)

@@ -65,4 +65,4 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that hold at least one in a hundred landed rows."""
-    return profiles.hot_keys(Dataset(spark, data_dir).landed(), ["customerid", "stockcode"])
+    return profiles.hot_keys(Dataset(spark, data_dir).landed())

@@ -17,7 +17,7 @@ from tallyhouse.jobs.models import (
     update_processed,
     update_staging,
 )
-from tallyhouse.jobs.restatement import restate
+from tallyhouse.jobs.restatement import restate, restate_marts
 from tallyhouse.jobs.run_reports import change_report, write_report
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.plans.marts import fact_sales
@@ -135,15 +135,28 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact_sales.read()
 
 
-def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table, restated so that late lines and corrections count in every month."""
-    warehouse = warehouse_with_processed(spark, data_dir)
+def _restate_arrivals(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     dataset = Dataset(spark, data_dir)
     warehouse.invalid_versions.replace(dataset.staged().where(~is_valid()))
     restate(warehouse, dataset.deliveries(), SECOND_RUN)
+
+
+def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table, restated so that late lines and corrections count in every month."""
+    warehouse = warehouse_with_processed(spark, data_dir)
+    _restate_arrivals(spark, data_dir, warehouse)
     return warehouse.processed_sales.read().drop(PROCESSED_AT)
 
 
+def fact_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table once it has followed that restatement, withdrawn lines included."""
+    warehouse = warehouse_with_processed(spark, data_dir)
+    update_fact(warehouse)
+    _restate_arrivals(spark, data_dir, warehouse)
+    restate_marts(warehouse)
+    return warehouse.fact_sales.read()
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and money from landing to the fact, after the second run."""
     warehouse = _through_fact(spark, _runs_with_arrivals(spark, data_dir))

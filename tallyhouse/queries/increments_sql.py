@@ -118,6 +118,9 @@ FULL_REFRESH = facts(f"({_REBUILT_LINES})")
 _ALL_VERSIONS = f"({STG_SALES} UNION ALL {staged('raw_arrivals', 'landed_at')})"
 LATE_ROWS_RESTATEMENT = f"SELECT * EXCLUDE (processed_at) FROM ({processed(_ALL_VERSIONS, 'NULL')})"
 
+_RESTATED_AT = f"if(stg_loaded_at = {FIRST_RUN_TIME}, {FIRST_RUN_TIME}, {SECOND_RUN_TIME})"
+FACT_SALES_RESTATED = facts(f"({processed(_ALL_VERSIONS, _RESTATED_AT)})")
+
 LAYER_RECONCILIATION = f"""{_WITH_ARRIVALS},
 entries AS (
     SELECT 'landed' AS layer, {time_of("invoicedate")} AS time, NULL::DOUBLE AS total

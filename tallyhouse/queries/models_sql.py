@@ -17,16 +17,26 @@ def time_of(text: str) -> str:
         THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"""
 
 
-def cents(amount: str) -> str:
+def label(text: str) -> str:
+    """An expression for the normalized spelling of a label."""
+    return f"upper(replace(trim({text}, ' '), 'ß', 'SS'))"
+
+
+def amount(value: str) -> str:
+    """An expression for a value at two decimals, halves away from zero."""
+    return f"round(TRY_CAST({value} AS DECIMAL(38, 8)), 2)::DOUBLE"
+
+
+def cents(value: str) -> str:
     """An aggregate for the exact decimal sum of amounts, 0 if there are none."""
-    return f"coalesce(sum(CAST({amount} AS DECIMAL(38, 2))), 0)"
+    return f"coalesce(sum(CAST({value} AS DECIMAL(38, 2))), 0)"
 
 
 def staged(landed: str, stamp: str, *, second_layout: bool = False) -> str:
     """A query for the staging rows of a relation of landed records."""
     labels = ", ".join(
-        f"upper(replace(trim({label.replace('_', '')}, ' '), 'ß', 'SS')) AS {label}"
-        for label in (_LABELS_V2 if second_layout else _LABELS_V1).split(", ")
+        f"{label(name.replace('_', ''))} AS {name}"
+        for name in (_LABELS_V2 if second_layout else _LABELS_V1).split(", ")
     )
     return f"""
     SELECT invoiceno AS invoice_no, stockcode AS stock_code, description, quantity,
@@ -59,10 +69,6 @@ def version_rank(*, second_layout: bool = False) -> str:
 
 def processed(staging: str, stamp: str, *, second_layout: bool = False) -> str:
     """A query for the processed lines of a relation of staging rows."""
-
-    def amount(value: str) -> str:
-        return f"round(TRY_CAST({value} AS DECIMAL(38, 8)), 2)::DOUBLE"
-
     return f"""
     SELECT invoice_no, stock_code, description, quantity, unit_price, discount, shipping_cost,
         customer_id, invoice_date, invoice_year, invoice_month,

@@ -13,6 +13,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A table has about one folder a month; listing ten years of them needs no Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Let the row groups of a file of a few megabytes be read by different tasks.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 STARTUP_DEFAULTS = {

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD
-from tallyhouse.operators.merge import Upsert, match_keys
+from tallyhouse.operators.merge import ACTION, Upsert, match_keys
 from tallyhouse.operators.periods import Month
 from tallyhouse.operators.schema import OnSchemaChange, conform, sync_schema
-from tallyhouse.scratch import cached
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import UNDATED, Table
 
 # The note in which a derived table keeps the version of its source that it reflects.
@@ -57,22 +57,23 @@ def merge_into(
     searched = stored.read(None if undated is None else stored.months, with_period=True)
     months = F.collect_set(F.struct(*PERIOD)).alias("months")
 
-    with cached(match_keys(searched, source, keys, months)) as matches:
-        outcome, rewritten = _summarize(matches)
-        upsert = Upsert(source, keys, matches)
-        if outcome.rows_set_aside and strict:
-            raise AmbiguousMerge(
-                f"{outcome.rows_set_aside} source rows compete for stored keys of {table.path}"
-            )
-        if outcome.rows_set_aside and set_aside:
-            set_aside.append(upsert.ambiguous())
-
-        rows = upsert.apply_to(conform(stored.read(rewritten), source.schema))
-        rows = rows.select(*source.columns)
-        if undated is not None:
-            rows = rows.unionByName(conform(undated, source.schema))
-            rewritten.add(UNDATED)
-        table.replace_months(rows, rewritten, notes=notes)
+    upsert = Upsert(source, keys, materialize(match_keys(searched, source, keys, months)))
+    outcome, rewritten = _summarize(upsert.matches)
+    if outcome.rows_set_aside and strict:
+        raise AmbiguousMerge(
+            f"{outcome.rows_set_aside} source rows compete for stored keys of {table.path}"
+        )
+    if outcome.rows_set_aside and set_aside:
+        set_aside.append(upsert.ambiguous())
+
+    rows = source
+    if outcome.rows_updated or outcome.rows_set_aside:
+        merged = upsert.apply_to(conform(stored.read(rewritten), source.schema))
+        rows = merged if ACTION in source.columns else merged.drop(ACTION)
+    if undated is not None:
+        rows = rows.unionByName(conform(undated, source.schema))
+        rewritten.add(UNDATED)
+    table.replace_months(rows, rewritten, notes=notes)
     return outcome
 
 
@@ -97,6 +98,23 @@ def _summarize(matches: DataFrame) -> tuple[MergeOutcome, set[Month | None]]:
     return outcome, {Month.of(*row.month) for row in per_month if row.overwritten}
 
 
+def incremental_build(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    gate: Callable[[DataFrame, DataFrame], DataFrame],
+    **merge_options: Any,
+) -> MergeOutcome | None:
+    """Maintain a model of one's own: store all rows at first, later merge in only the new ones.
+
+    `gate`, such as `new_periods`, is given the rows and the stored ones and picks the new ones.
+    """
+    if not table.exists():
+        table.replace(rows)
+        return None
+    return merge_into(table, gate(rows, table.read()), keys, **merge_options)
+
+
 def refresh_changed_months(
     source: Table, derived: Table, derive: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.files import Folder
 from tallyhouse.functions.dates import PERIOD, period_columns
+from tallyhouse.functions.names import quoted
 from tallyhouse.operators.periods import Month
 from tallyhouse.operators.schema import SchemaChange, conform
 from tallyhouse.session import apply_defaults
@@ -41,6 +42,10 @@ def _month_of(folder: str) -> Month | None:
     return Month(int(found[1]), int(found[2])) if found else UNDATED
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 @dataclass(frozen=True)
 class TableVersion:
     """A table as one write left it. Later writes do not change what it reads."""
@@ -73,9 +78,9 @@ class TableVersion:
             if months is None or _month_of(folder) in months
         ]
         if not paths:
-            return conform(self.spark.range(1).select().limit(0), schema)
+            return _no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
 
 class Table:
@@ -163,9 +168,8 @@ class Table:
 
     def adopt_schema(self, schema: StructType) -> None:
         """Add, remove and retype columns until the table has the schema, if it does not yet."""
-        nothing = self.read(months=())
-        if nothing.schema.simpleString() != schema.simpleString():
-            self.replace_months(conform(nothing, schema), ())
+        if self.version().schema.simpleString() != schema.simpleString():
+            self.replace_months(_no_rows(self.spark, schema), ())
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not read, for a retention job to expire.

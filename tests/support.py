@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import DELIVERY, LANDING
+from tallyhouse.sources.tables import Table
 
 DATASET_TABLES = ("raw_sales", "raw_arrivals", "raw_sales_text", "raw_sales_v2", "sales_csv")
 
@@ -110,3 +116,48 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         if got != wanted:
             close = [pytest.approx(v, rel=1e-13) if isinstance(v, float) else v for v in wanted]
             assert list(got) == close
+
+
+def csv_line(record: dict, quoting: int = csv.QUOTE_MINIMAL) -> str:
+    """A landing record as a line of the export, whose times have no seconds."""
+    date = record["invoicedate"]
+    line = io.StringIO()
+    values = record | {"invoicedate": date and date.removesuffix(":00")}
+    csv.writer(line, lineterminator="", quoting=quoting).writerow(values.values())
+    return line.getvalue()
+
+
+def write_export(path: Path, *lines: dict | str) -> str:
+    """Write an export file of records and literal lines, and return its path."""
+    texts = [line if isinstance(line, str) else csv_line(line) for line in lines]
+    path.parent.mkdir(exist_ok=True)
+    header = ",".join(LANDING.names).upper()
+    path.write_text("".join(f"{text}\n" for text in (header, *texts)), encoding="utf-8")
+    return str(path)
+
+
+class Stopped(Exception):
+    """Stands in for the death of the process."""
+
+
+@contextmanager
+def stopped_at_next_write(table: Table, *, published: bool = False) -> Iterator[None]:
+    """Expect the block to die once the table's next files are on disk, published or not yet."""
+    publish = table._publish
+
+    def die(*version) -> None:
+        if published:
+            publish(*version)
+        raise Stopped("stopped on purpose")
+
+    with (
+        patch.object(table, "_publish", die),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"),
+    ):
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that the result really ran with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
