@@ -26,6 +26,9 @@ BAD_SHAPE, BAD_DATE, BAD_NUMBER, NO_DATE = "BAD_SHAPE", "BAD_DATE", "BAD_NUMBER"
 
 TEXT_OPTIONS = {"lineSep": "\n"}
 
+# The parser would take NUL for an escape character, so it is given one that no line contains.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+
 # One RFC 4180 field without line breaks. Possessive, so that long text needs no backtracking.
 _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 _ANY_HEADER = r'(?i)(?:\A|,)"? *invoicedate *"?(?:,|\z)'
@@ -89,7 +92,7 @@ def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(LANDING.names))
     line = F.col("csv_text")
     well_shaped = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z")
     schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    split = F.when(well_shaped, F.from_csv(line, schema, {"escape": '"'}))
+    split = F.when(well_shaped, F.from_csv(line, schema, _CSV_OPTIONS))
     # Behind a generator, the line is split once however many filters look at its fields.
     fields = lines.withColumn("_fields", F.explode(F.array(split)))
     texts = fields.withColumns(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import inspect
 import io
 import math
 import os
@@ -10,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from types import ModuleType
 from unittest.mock import patch
 
 import duckdb
@@ -118,6 +120,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             assert list(got) == close
 
 
+def queries_with_sql(queries: ModuleType, statements: ModuleType) -> list:
+    """Test cases that pair each query of a module with the SQL constant of the same name."""
+    return [
+        pytest.param(query, getattr(statements, name.upper()), id=name)
+        for name, query in inspect.getmembers(queries, inspect.isfunction)
+        if query.__module__ == queries.__name__ and hasattr(statements, name.upper())
+    ]
+
+
 def csv_line(record: dict, quoting: int = csv.QUOTE_MINIMAL) -> str:
     """A landing record as a line of the export, whose times have no seconds."""
     date = record["invoicedate"]

@@ -81,7 +81,8 @@ def test_unusable_input_has_its_own_status(command, export):
 
 def test_loading_landing_running_and_restating(spark, command, warehouse, export, tmp_path, capsys):
     late = tmp_path / "late"
-    delivered(spark, sale("L1", "S1", landed_at=day(2))).write.parquet(str(late))
+    correction = sale("B1", "S2", "2020-02-05", quantity=2, landed_at=day(2))
+    delivered(spark, sale("L1", "S1", landed_at=day(2)), correction).write.parquet(str(late))
 
     assert command("load", "--export", export, "--all") == cli.OK
     assert command("run", on=1) == cli.OK
@@ -91,8 +92,8 @@ def test_loading_landing_running_and_restating(spark, command, warehouse, export
     assert command("report", "invoice_totals", "--output", tmp_path / "totals") == cli.OK
 
     totals = spark.read.parquet(str(tmp_path / "totals"))
-    assert rows(totals, "invoice_no", "total_amount") == [("A1", 10.0), ("B1", 20.0), ("L1", 10.0)]
-    assert warehouse.raw_sales.read().count() == 5
+    assert rows(totals, "invoice_no", "total_amount") == [("A1", 10.0), ("B1", 30.0), ("L1", 10.0)]
+    assert warehouse.raw_sales.read().count() == 6
     assert warehouse.daily_quality.read().count() == 1
     capsys.readouterr()
     assert command("unused") == cli.OK
@@ -102,7 +103,8 @@ def test_loading_landing_running_and_restating(spark, command, warehouse, export
 @pytest.fixture(scope="module")
 def odd_warehouse(spark, tmp_path_factory):
     built = Warehouse(spark, str(tmp_path_factory.mktemp("odd")))
-    land_records(landed(spark, *odd_sales(Random(9), 400, LOADED_MONTHS)), built)
+    slipped_point = sale("Z1", "S1", unitprice=250.0)
+    land_records(landed(spark, *odd_sales(Random(9), 400, LOADED_MONTHS), slipped_point), built)
     run_models(built, day(1))
     return built
 

@@ -1,26 +1,22 @@
 """Every query whose result SQL can state, against that SQL."""
 
-import importlib
-import inspect
+from importlib import import_module
 
 import pytest
 
 from tests.odd_data import write_dataset
-from tests.support import assert_matches_sql, dataset_folder
+from tests.support import assert_matches_sql, dataset_folder, queries_with_sql
 
 
-def queries_with_sql(*topics):
-    for topic in topics:
-        module = importlib.import_module(f"tallyhouse.queries.{topic}")
-        statements = importlib.import_module(f"tallyhouse.queries.{topic}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def cases(*topics):
+    modules = [f"tallyhouse.queries.{topic}" for topic in topics]
+    pairs = [(import_module(name), import_module(f"{name}_sql")) for name in modules]
+    return [case for pair in pairs for case in queries_with_sql(*pair)]
 
 
-SINGLE_RUNS = list(queries_with_sql("models", "loading", "merging", "audits", "reports"))
-SECOND_RUNS = list(queries_with_sql("increments"))
-STEPS = list(queries_with_sql("steps"))
+SINGLE_RUNS = cases("models", "loading", "merging", "audits", "reports")
+SECOND_RUNS = cases("increments")
+STEPS = cases("steps")
 
 
 @pytest.fixture(scope="module")
