@@ -20,7 +20,12 @@ from tallyhouse.operators.periods import Month, after_high_water, in_months, mon
 from tallyhouse.operators.quality import keep_valid
 from tallyhouse.operators.schema import OnSchemaChange
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
-from tallyhouse.plans.processed import PROCESSED_AT, processed_sales, without_negatives
+from tallyhouse.plans.processed import (
+    PROCESSED_AT,
+    processed_history,
+    processed_sales,
+    without_negatives,
+)
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.sinks import SOURCE_VERSION, MergeOutcome, merge_into
@@ -100,22 +105,22 @@ def update_processed(
     """Process the staged months that the processed table lacks and merge them in."""
     table, staging = warehouse.processed_sales, warehouse.stg_sales.version()
 
-    def process(staged: DataFrame) -> DataFrame:
-        lines = processed_sales(staged, run_time)
+    def admitted(lines: DataFrame) -> DataFrame:
         return without_negatives(lines) if options.drop_negative else lines
 
     if options.full_refresh or not table.exists():
-        table.replace(process(staging.read()), notes={PROCESSED_AT: run_time.isoformat()})
+        lines = admitted(processed_history(staging.read(), run_time, by_month=True))
+        table.replace(lines, notes={PROCESSED_AT: run_time.isoformat()}, clustered=True)
         return None
 
     pending = staging.months - table.months()
     last_run = datetime.fromisoformat(table.note(PROCESSED_AT, _EPOCH.isoformat()))
     contenders = _contenders(staging, pending, last_run)
     if contenders is None:
-        table.adopt_schema(process(staging.read(months=())).schema)
+        table.adopt_schema(processed_sales(staging.read(months=()), run_time).schema)
         return MergeOutcome()
 
-    batch = materialize(process(contenders).where(in_months(pending)))
+    batch = materialize(admitted(processed_sales(contenders, run_time)).where(in_months(pending)))
     if run_time <= last_run and not batch.isEmpty():
         raise ValueError(f"the run time must be after {last_run}, or the fact would miss rows")
     notes = {PROCESSED_AT: max(run_time, last_run).isoformat()}

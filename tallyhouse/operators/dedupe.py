@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
+
+# Repeated keys are broadcast, as 64-bit hashes, only while there are no more than this many.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -52,10 +55,24 @@ def dedupe_and_count(rows: DataFrame, keys: Sequence[str], precedence: Precedenc
     )
 
 
-def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs more than once, found from the key columns alone."""
-    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return lookup(rows, repeated, keys, "left_semi", nulls_match=True)
+def split_contested(
+    rows: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are sure to be alone with their key, and all the other rows.
+
+    Usually few keys repeat. Finding them shuffles one hash per key and spares every other row
+    the shuffle and sort of a deduplication. A row that only shares a hash is contested needlessly
+    but harmlessly, and so are all rows if the repeated keys are too many to broadcast.
+
+    The rows are read once here and once for each part, so they should come straight from files.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("_repeated")).count()
+    repeated = materialize(counts.where("count > 1").drop("count"))
+    if repeated.count() > max_broadcast:
+        return rows.limit(0), rows
+    listed, is_listed = F.broadcast(repeated), key_hash == F.col("_repeated")
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
 
 
 def superseded_rows(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
@@ -67,7 +84,7 @@ def superseded_rows(rows: DataFrame, keys: Sequence[str], precedence: Precedence
     order = precedence.sort_order()
     place = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order))
     return (
-        repeated_rows(rows.withColumn("_heat", F.spark_partition_id()), keys)
+        rows.withColumn("_heat", F.spark_partition_id())
         .withColumn("_heat", F.when(place > 1, F.col("_heat")))
         .withColumn("_lost", F.isnotnull("_heat") | (place > 1))
         .where("_lost")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.functions.money import gross_amount, net_amount, total_amount
 from tallyhouse.operators.clean import audit_stamp, drop_negative
-from tallyhouse.operators.dedupe import Precedence, dedupe_latest
+from tallyhouse.operators.dedupe import Precedence, dedupe_latest, split_contested
 from tallyhouse.operators.quality import FLAG, VALID, is_valid, keep_valid
 from tallyhouse.plans.staging import LINE_KEY, STAGED_AT
 
@@ -73,6 +73,19 @@ def processed_sales(staged: DataFrame, run_time: datetime) -> DataFrame:
     return enrich(valid_winners(staged), run_time)
 
 
+def processed_history(staged: DataFrame, run_time: datetime, *, by_month: bool = False) -> DataFrame:
+    """`processed_sales` for a whole history in files, shuffling only the lines that have rivals.
+
+    With `by_month`, those are gathered by month again, so that the result can be written to a
+    partitioned table as it lies.
+    """
+    alone, contested = split_contested(staged, LINE_KEY)
+    winners = valid_winners(contested)
+    if by_month:
+        winners = winners.hint("rebalance", *PERIOD)
+    return enrich(keep_valid(alone).unionByName(winners), run_time)
+
+
 def without_negatives(processed: DataFrame) -> DataFrame:
     """The stricter processed layer, which has no negative quantities or prices."""
     return drop_negative(processed, ("quantity", "unit_price"))

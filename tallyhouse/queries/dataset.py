@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.plans.processed import processed_sales
+from tallyhouse.plans.processed import processed_history
 from tallyhouse.plans.staging import stg_sales
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import apply_defaults
@@ -68,7 +68,7 @@ class Dataset:
 
     def processed(self) -> DataFrame:
         """The processed lines of the first build."""
-        return processed_sales(self.staged(), FIRST_RUN)
+        return processed_history(self.staged(), FIRST_RUN)
 
     def processed_once(self, *columns: str) -> DataFrame:
         """Some columns of the processed lines, kept for a report that reads them several times."""
