@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import PERIOD, month_index, utc_date
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.operators.clean import convert, drop_null_keys
-from tallyhouse.operators.dedupe import split_contested, superseded_rows
+from tallyhouse.operators.dedupe import contested_rows, superseded_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import exact_percentiles
 from tallyhouse.operators.quality import FLAG, VALID, broken_rules, is_valid
@@ -74,7 +74,7 @@ def cast_failures(untyped: DataFrame) -> DataFrame:
 
 def dropped_rows(staged: DataFrame) -> DataFrame:
     """Every staged row that gives no processed line, with its flag or `DUPLICATE` as reason."""
-    _, contested = split_contested(staged, LINE_KEY)
+    contested = contested_rows(staged, LINE_KEY)
     duplicates = superseded_rows(contested, LINE_KEY, version_precedence(staged)).where(is_valid())
     reason = F.when(is_valid(), "DUPLICATE").otherwise(F.col(FLAG))
     return staged.where(~is_valid()).unionByName(duplicates).withColumn("drop_reason", reason)
@@ -82,8 +82,7 @@ def dropped_rows(staged: DataFrame) -> DataFrame:
 
 def duplicate_key_audit(staged: DataFrame) -> DataFrame:
     """Each repeated key, told apart as harmless copies, a conflict, or versions across months."""
-    _, contested = split_contested(staged, LINE_KEY)
-    versions = contested.groupBy(*staged.columns).count()
+    versions = contested_rows(staged, LINE_KEY).groupBy(*staged.columns).count()
     keys = versions.groupBy(*LINE_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("version_count"),

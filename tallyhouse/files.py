@@ -22,6 +22,10 @@ class Folder:
     def _relative(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.path}/")
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._system.exists(self._resolve(name))
+
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         return [self._relative(s) for s in self._system.globStatus(self._resolve(pattern)) or ()]

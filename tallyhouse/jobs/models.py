@@ -10,6 +10,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -20,12 +21,7 @@ from tallyhouse.operators.periods import Month, after_high_water, in_months, mon
 from tallyhouse.operators.quality import keep_valid
 from tallyhouse.operators.schema import OnSchemaChange
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
-from tallyhouse.plans.processed import (
-    PROCESSED_AT,
-    processed_history,
-    processed_sales,
-    without_negatives,
-)
+from tallyhouse.plans.processed import PROCESSED_AT, processed_sales, without_negatives
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.sinks import SOURCE_VERSION, MergeOutcome, merge_into
@@ -80,20 +76,23 @@ def update_staging(
     them anew in place of the stored ones. Pass `landing` for records kept outside the warehouse.
     """
     table, landed = warehouse.stg_sales, warehouse.raw_sales
+    stage = partial(stg_sales, run_time=run_time, layout=options.layout)
     if options.full_refresh or not table.exists():
-        records = landed.read() if landing is None else landing
-        table.replace(stg_sales(records, run_time, options.layout), clustered=landing is None)
+        records = landed.read() if landing is None else landed.cluster(landing)
+        table.replace(stage(records), clustered=True)
         return None
 
     held = table.months()
-    records = landed.read((landed.months() - held) | {UNDATED}) if landing is None else landing
-    staged = stg_sales(records, run_time, options.layout)
-    undated = F.isnull("invoice_date")
+    if landing is None:
+        dated, undated = stage(landed.read(landed.months() - held)), stage(landed.read([UNDATED]))
+    else:
+        new = materialize(stage(landing).where(~in_months(held)))
+        dated, undated = new.where("invoice_date IS NOT NULL"), new.where("invoice_date IS NULL")
     return merge_into(
         table,
-        staged.where(~undated & ~in_months(held)),
+        dated,
         LINE_KEY,
-        undated=staged.where(undated),
+        undated=undated,
         set_aside=warehouse.ambiguous_rows,
         strict=options.strict,
     )
@@ -105,22 +104,22 @@ def update_processed(
     """Process the staged months that the processed table lacks and merge them in."""
     table, staging = warehouse.processed_sales, warehouse.stg_sales.version()
 
-    def admitted(lines: DataFrame) -> DataFrame:
+    def process(staged: DataFrame) -> DataFrame:
+        lines = processed_sales(staged, run_time)
         return without_negatives(lines) if options.drop_negative else lines
 
     if options.full_refresh or not table.exists():
-        lines = admitted(processed_history(staging.read(), run_time, by_month=True))
-        table.replace(lines, notes={PROCESSED_AT: run_time.isoformat()}, clustered=True)
+        table.replace(process(staging.read()), notes={PROCESSED_AT: run_time.isoformat()})
         return None
 
     pending = staging.months - table.months()
     last_run = datetime.fromisoformat(table.note(PROCESSED_AT, _EPOCH.isoformat()))
     contenders = _contenders(staging, pending, last_run)
     if contenders is None:
-        table.adopt_schema(processed_sales(staging.read(months=()), run_time).schema)
+        table.adopt_schema(process(staging.read(months=())).schema)
         return MergeOutcome()
 
-    batch = materialize(admitted(processed_sales(contenders, run_time)).where(in_months(pending)))
+    batch = materialize(process(contenders).where(in_months(pending)))
     if run_time <= last_run and not batch.isEmpty():
         raise ValueError(f"the run time must be after {last_run}, or the fact would miss rows")
     notes = {PROCESSED_AT: max(run_time, last_run).isoformat()}
@@ -176,13 +175,20 @@ def update_marts(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) ->
 
 
 def run_models(
-    warehouse: Warehouse, run_time: datetime, options: RunOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse,
+    run_time: datetime,
+    options: RunOptions = DEFAULT_OPTIONS,
+    *,
+    landing: DataFrame | None = None,
 ) -> list[ModelRun]:
-    """Run all six models in dependency order. A model that fails stops those after it."""
+    """Run all six models in dependency order. A model that fails stops those after it.
+
+    Pass `landing` for records kept outside the warehouse.
+    """
     tables = {name: warehouse.table(name) for name in MODELS}
     before = {name: table.version() for name, table in tables.items() if table.exists()}
     merges = {
-        "stg_sales": update_staging(warehouse, run_time, options),
+        "stg_sales": update_staging(warehouse, run_time, options, landing=landing),
         "processed_sales": update_processed(warehouse, run_time, options),
         "fact_sales": update_marts(warehouse, options),
     }

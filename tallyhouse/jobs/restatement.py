@@ -6,15 +6,19 @@ mentions, the best version ever seen decides whether and how the line is stored.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import PERIOD
 from tallyhouse.jobs.models import rebuild_dimension
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.periods import Month, months_of
+from tallyhouse.operators.periods import Month
 from tallyhouse.operators.quality import is_valid
+from tallyhouse.operators.schema import conform
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
 from tallyhouse.plans.processed import PROCESSED_AT, as_versions, enrich, valid_winners
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, Layout, stage_deliveries
@@ -35,34 +39,35 @@ def restate(
     """
     table = warehouse.processed_sales
     staged = stage_deliveries(deliveries, layout)
-    table.create_if_absent(enrich(staged, run_time).schema)
-    stored = table.version()
+    if not table.exists():
+        table.create_if_absent(enrich(staged, run_time).schema)
 
     with cached(staged.select(*LINE_KEY).distinct()) as keys:
+        by_delivered_key = partial(lookup, table=keys, keys=LINE_KEY, nulls_match=True)
+        held = by_delivered_key(_versions_on_record(warehouse), how="left_semi")
+        found = held.select(*PERIOD, is_valid()).distinct().collect()
+        searched = {Month.of(year, month) for year, month, _ in found}
+        rewritten = {Month.of(year, month) for year, month, is_line in found if is_line}
 
-        def of_delivered_keys(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup(rows, keys, LINE_KEY, how, nulls_match=True)
-
-        def months_with_delivered_keys(rows: DataFrame) -> set[Month | None]:
-            return months_of(of_delivered_keys(rows))
-
-        versions = staged
-        for record in (warehouse.stg_sales, warehouse.invalid_versions):
-            if record.exists():
-                months = months_with_delivered_keys(record.read().where(~is_valid()))
-                invalid = record.read(months).where(~is_valid())
-                versions = versions.unionByName(of_delivered_keys(invalid))
-
-        rewritten = months_with_delivered_keys(stored.read())
-        held = stored.read(rewritten)
-        versions = versions.unionByName(
-            as_versions(of_delivered_keys(held)), allowMissingColumns=True
-        )
-        lines = enrich(valid_winners(versions), F.coalesce(PROCESSED_AT, F.lit(run_time)))
+        rivals = by_delivered_key(_versions_on_record(warehouse, searched), how="left_semi")
+        winners = valid_winners(staged.unionByName(rivals, allowMissingColumns=True))
+        lines = enrich(winners, F.coalesce(PROCESSED_AT, F.lit(run_time)))
 
         # Recorded first: after a stop between the two writes, a second copy does no harm.
         warehouse.invalid_versions.append(staged.where(~is_valid()))
-        table.replace_months(of_delivered_keys(held, "left_anti").unionByName(lines), rewritten)
+        table.replace_months(lines, rewritten, retain=partial(by_delivered_key, how="left_anti"))
+
+
+def _versions_on_record(
+    warehouse: Warehouse, months: Collection[Month | None] | None = None
+) -> DataFrame:
+    """The stored lines and all known invalid versions, of every month or of some."""
+    versions = as_versions(warehouse.processed_sales.read(months))
+    for record in (warehouse.stg_sales, warehouse.invalid_versions):
+        if record.exists():
+            invalid = record.read(months).where(~is_valid())
+            versions = versions.unionByName(conform(invalid, versions.schema))
+    return versions
 
 
 def restate_marts(warehouse: Warehouse) -> None:

@@ -55,24 +55,20 @@ def dedupe_and_count(rows: DataFrame, keys: Sequence[str], precedence: Precedenc
     )
 
 
-def split_contested(
+def contested_rows(
     rows: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that are sure to be alone with their key, and all the other rows.
+) -> DataFrame:
+    """All rows whose key repeats, and possibly further ones.
 
-    Usually few keys repeat. Finding them shuffles one hash per key and spares every other row
-    the shuffle and sort of a deduplication. A row that only shares a hash is contested needlessly
-    but harmlessly, and so are all rows if the repeated keys are too many to broadcast.
-
-    The rows are read once here and once for each part, so they should come straight from files.
+    Usually few keys repeat. Finding them shuffles one hash per key and spares the other rows
+    whatever follows. If the repeated keys are too many to broadcast, all rows are returned.
     """
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_repeated")).count()
     repeated = materialize(counts.where("count > 1").drop("count"))
     if repeated.count() > max_broadcast:
-        return rows.limit(0), rows
-    listed, is_listed = F.broadcast(repeated), key_hash == F.col("_repeated")
-    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
+        return rows
+    return rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), "left_semi")
 
 
 def superseded_rows(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:

@@ -67,19 +67,19 @@ class Upsert:
         """The target rows that are overwritten, as they were before."""
         return self._by_keys(target, "source_rows = 1", "left_semi")
 
-    def apply_to(self, target: DataFrame) -> DataFrame:
-        """The rows after the merge, each with its `merge_action`.
+    def kept(self, target: DataFrame) -> DataFrame:
+        """The target rows that stay as they are."""
+        return self._by_keys(target, "source_rows = 1", "left_anti")
 
-        Any part of the target will do that includes all of the overwritten rows.
+    def written(self, target: DataFrame) -> DataFrame:
+        """The overwritten rows with their new values and the inserted ones, with `merge_action`.
+
+        Any part of the target will do that includes all of the overwritten rows. Each of them
+        fetches its own values, so the copies of a hot key are not made by a single task.
         """
-        kept = self._by_keys(target, "source_rows = 1", "left_anti")
-        places = self.overwritten(target).select(*self.keys)
-        updated = lookup(places, self.updates(), self.keys, "inner")
-        return (
-            kept.withColumn(ACTION, F.lit(KEPT))
-            .unionByName(updated.withColumn(ACTION, F.lit(UPDATED)))
-            .unionByName(self.inserts().withColumn(ACTION, F.lit(INSERTED)))
-        )
+        updated = lookup(target.select(*self.keys), self.updates(), self.keys, "inner")
+        inserted = self.inserts().withColumn(ACTION, F.lit(INSERTED))
+        return inserted.unionByName(updated.withColumn(ACTION, F.lit(UPDATED)))
 
 
 def _matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Upsert:
@@ -88,7 +88,8 @@ def _matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Upser
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole target after the source is merged in, each row with its `merge_action`."""
-    return _matched(target, source, keys).apply_to(target)
+    upsert = _matched(target, source, keys)
+    return upsert.kept(target).withColumn(ACTION, F.lit(KEPT)).unionByName(upsert.written(target))
 
 
 def merge_counts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

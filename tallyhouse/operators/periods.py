@@ -34,9 +34,10 @@ class Month(NamedTuple):
 
 
 def in_months(months: Iterable[Month]) -> Column:
-    """Whether a row's period columns name one of the months."""
+    """Whether a row's period columns name one of the months; false for an undated row."""
+    own = f"zeroifnull({PERIOD[0]} * 100 + {PERIOD[1]})"
     wanted = ", ".join(str(year * 100 + month) for year, month in sorted(months))
-    return F.expr(f"{PERIOD[0]} * 100 + {PERIOD[1]} IN ({wanted})" if wanted else "false")
+    return F.expr(f"{own} IN ({wanted})" if wanted else "false")
 
 
 def months_of(rows: DataFrame) -> set[Month | None]:

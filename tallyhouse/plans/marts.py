@@ -25,6 +25,9 @@ FACT_COLUMNS = (
     "processed_at",
 )
 
+# The columns of the processed lines that a fact is made from.
+FACT_INPUTS = tuple("invoice_date" if name == "date_key" else name for name in FACT_COLUMNS)
+
 CUSTOMER_ATTRIBUTES = ("country", "payment_method", "sales_channel")
 
 

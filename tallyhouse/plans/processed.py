@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,28 +11,44 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.functions.money import gross_amount, net_amount, total_amount
 from tallyhouse.operators.clean import audit_stamp, drop_negative
-from tallyhouse.operators.dedupe import Precedence, dedupe_latest, split_contested
+from tallyhouse.operators.dedupe import Precedence, dedupe_latest
 from tallyhouse.operators.quality import FLAG, VALID, is_valid, keep_valid
 from tallyhouse.plans.staging import LINE_KEY, STAGED_AT
 
 PROCESSED_AT = "processed_at"
 
-_DERIVED = ("gross_amount", "net_amount", "total_amount", "is_returned", "is_guest_customer")
+# The columns that processing adds, each with the staged columns it is computed from.
+_DERIVED = {
+    "gross_amount": ("quantity", "unit_price"),
+    "net_amount": ("quantity", "unit_price", "discount"),
+    "total_amount": ("quantity", "unit_price", "discount", "shipping_cost"),
+    "is_returned": ("return_status",),
+    "is_guest_customer": ("customer_id",),
+}
 
 
-def version_precedence(staged: DataFrame) -> Precedence:
-    """Which version of a line counts: the last staged, then a valid one, then the lowest."""
-    decided = (*LINE_KEY, STAGED_AT, *PERIOD, FLAG)
-    return Precedence(STAGED_AT, [~is_valid(), *(c for c in staged.columns if c not in decided)])
+def version_precedence(staged: DataFrame, wanted: Sequence[str] | None = None) -> Precedence:
+    """Which version of a line counts: the last staged, then a valid one, then the lowest.
+
+    Where only some processed columns are `wanted`, the comparison ends with the last column that
+    bears on them. Versions that differ only after it give the same values, whichever wins.
+    """
+    ties = [name for name in staged.columns if name not in (*LINE_KEY, STAGED_AT, *PERIOD, FLAG)]
+    if wanted is not None:
+        sources = {**_DERIVED, **dict.fromkeys(PERIOD, ("invoice_date",))}
+        relevant = {source for name in wanted for source in sources.get(name, (name,))}
+        while ties and ties[-1] not in relevant:
+            ties.pop()
+    return Precedence(STAGED_AT, [~is_valid(), *ties])
 
 
-def valid_winners(staged: DataFrame) -> DataFrame:
-    """Each line's winning version, if that is valid.
+def valid_winners(staged: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
+    """Each line's winning version by `version_precedence`, if that is valid.
 
     Validity is looked at last, so a faulty correction withdraws its line and does not bring an
     outdated version back.
     """
-    return keep_valid(dedupe_latest(staged, LINE_KEY, version_precedence(staged)))
+    return keep_valid(dedupe_latest(staged, LINE_KEY, version_precedence(staged, wanted)))
 
 
 def returned_flag(status: Column) -> Column:
@@ -64,7 +81,7 @@ def enrich(lines: DataFrame, at: datetime | Column) -> DataFrame:
 
 
 def as_versions(processed: DataFrame) -> DataFrame:
-    """Processed lines as the staged versions they came from, so that new ones can challenge them."""
+    """Processed lines as the staged versions they came from, for new versions to challenge."""
     return processed.drop(*_DERIVED).withColumn(FLAG, F.lit(VALID))
 
 
@@ -73,17 +90,9 @@ def processed_sales(staged: DataFrame, run_time: datetime) -> DataFrame:
     return enrich(valid_winners(staged), run_time)
 
 
-def processed_history(staged: DataFrame, run_time: datetime, *, by_month: bool = False) -> DataFrame:
-    """`processed_sales` for a whole history in files, shuffling only the lines that have rivals.
-
-    With `by_month`, those are gathered by month again, so that the result can be written to a
-    partitioned table as it lies.
-    """
-    alone, contested = split_contested(staged, LINE_KEY)
-    winners = valid_winners(contested)
-    if by_month:
-        winners = winners.hint("rebalance", *PERIOD)
-    return enrich(keep_valid(alone).unionByName(winners), run_time)
+def processed_columns(staged: DataFrame, run_time: datetime, columns: Sequence[str]) -> DataFrame:
+    """Some columns of `processed_sales`, without reading or shuffling needless tie-breakers."""
+    return enrich(valid_winners(staged, columns), run_time).select(*columns)
 
 
 def without_negatives(processed: DataFrame) -> DataFrame:

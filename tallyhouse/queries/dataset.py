@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.plans.processed import processed_history
+from tallyhouse.plans.processed import processed_columns, processed_sales
 from tallyhouse.plans.staging import stg_sales
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import apply_defaults
@@ -66,13 +66,15 @@ class Dataset:
         """The staging rows of the first build."""
         return stg_sales(self.landed(), FIRST_RUN)
 
-    def processed(self) -> DataFrame:
-        """The processed lines of the first build."""
-        return processed_history(self.staged(), FIRST_RUN)
+    def processed(self, *columns: str) -> DataFrame:
+        """The processed lines of the first build. Naming the columns makes them cheaper."""
+        if columns:
+            return processed_columns(self.staged(), FIRST_RUN, columns)
+        return processed_sales(self.staged(), FIRST_RUN)
 
     def processed_once(self, *columns: str) -> DataFrame:
         """Some columns of the processed lines, kept for a report that reads them several times."""
-        return materialize(self.processed().select(*columns))
+        return materialize(self.processed(*columns))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

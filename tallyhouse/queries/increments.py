@@ -20,8 +20,8 @@ from tallyhouse.jobs.models import (
 from tallyhouse.jobs.restatement import restate, restate_marts
 from tallyhouse.jobs.run_reports import change_report, write_report
 from tallyhouse.operators.quality import is_valid
-from tallyhouse.plans.marts import fact_sales
-from tallyhouse.plans.processed import PROCESSED_AT, processed_sales
+from tallyhouse.plans.marts import FACT_INPUTS, fact_sales
+from tallyhouse.plans.processed import PROCESSED_AT, processed_columns
 from tallyhouse.plans.staging import LAYOUT_V2, stg_sales
 from tallyhouse.queries.dataset import FIRST_RUN, SECOND_RUN, Dataset, scratch_warehouse
 from tallyhouse.queries.models import warehouse_with_processed
@@ -117,21 +117,24 @@ def fact_sales_schema_kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each of the six models inserts and updates once the arrivals have landed."""
-    warehouse = fully_built(spark, data_dir)
-    land_records(Dataset(spark, data_dir).arrivals(), warehouse)
-    return write_report(run_models(warehouse, SECOND_RUN))
+    dataset, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
+    run_models(warehouse, FIRST_RUN, landing=dataset.landed())
+    return write_report(run_models(warehouse, SECOND_RUN, landing=dataset.landed_with_arrivals()))
 
 
 def model_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that running the six models again with nothing new changes no business value."""
-    return change_report(run_models(fully_built(spark, data_dir), SECOND_RUN), SECOND_RUN)
+    landed, warehouse = Dataset(spark, data_dir).landed(), scratch_warehouse(spark)
+    run_models(warehouse, FIRST_RUN, landing=landed)
+    return change_report(run_models(warehouse, SECOND_RUN, landing=landed), SECOND_RUN)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all six models are rebuilt from all of landing, late rows included."""
-    warehouse = fully_built(spark, data_dir)
-    land_records(Dataset(spark, data_dir).arrivals(), warehouse)
-    run_models(warehouse, SECOND_RUN, RunOptions(full_refresh=True))
+    dataset, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
+    run_models(warehouse, FIRST_RUN, landing=dataset.landed())
+    refresh = RunOptions(full_refresh=True)
+    run_models(warehouse, SECOND_RUN, refresh, landing=dataset.landed_with_arrivals())
     return warehouse.fact_sales.read()
 
 
@@ -172,5 +175,5 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the incrementally kept fact table differs from what a full rebuild would give."""
     warehouse = _through_fact(spark, _runs_with_arrivals(spark, data_dir))
     staged = stg_sales(Dataset(spark, data_dir).landed_with_arrivals(), SECOND_RUN)
-    rebuilt = fact_sales(processed_sales(staged, SECOND_RUN))
+    rebuilt = fact_sales(processed_columns(staged, SECOND_RUN, FACT_INPUTS))
     return reconciliation.fact_drift(warehouse.fact_sales.read(), rebuilt)

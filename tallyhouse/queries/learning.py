@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning import demand, recommendations, returns, segments, shipping
 from tallyhouse.queries.dataset import Dataset
+from tallyhouse.reports.customers import RFM_INPUTS
 
 
 def return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +22,14 @@ def shipping_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily order lines, forecast four weeks ahead beside what happened."""
-    return demand.demand_forecast(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed("category", "invoice_date", "quantity")
+    return demand.demand_forecast(lines)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments by recency, frequency and spend."""
-    return segments.customer_segments(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(*RFM_INPUTS)
+    return segments.customer_segments(lines)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def drop_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared data test on staging and processed."""
     dataset = Dataset(spark, data_dir)
-    tables = {"stg_sales": dataset.staged(), "processed_sales": dataset.processed()}
+    tested = sorted({check.column for check in SALES_CHECKS})
+    tables = {"stg_sales": dataset.staged(), "processed_sales": dataset.processed(*tested)}
     return checks.check_suite(tables, SALES_CHECKS)
 
 
@@ -84,4 +85,4 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice numbers that fail the uniqueness test, with their row counts."""
-    return checks.check_unique(Dataset(spark, data_dir).processed(), ["invoice_no"])
+    return checks.check_unique(Dataset(spark, data_dir).processed("invoice_no"), ["invoice_no"])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.marts import CUSTOMER_ATTRIBUTES, dim_products
+from tallyhouse.functions.dates import PERIOD
+from tallyhouse.plans.marts import CUSTOMER_ATTRIBUTES
 from tallyhouse.plans.staging import LINE_KEY
 from tallyhouse.queries.dataset import Dataset, scratch_warehouse
 from tallyhouse.reports import cube, customers, estimates, fulfilment, products, revenue, wide
@@ -12,32 +13,41 @@ from tallyhouse.reports import cube, customers, estimates, fulfilment, products,
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """An order-level fact, on which the invoice number really is unique."""
-    return revenue.invoice_totals(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(*revenue.INVOICE_INPUTS)
+    return revenue.invoice_totals(lines)
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trading report, with year to date and growth on the month and the year."""
-    return revenue.monthly_revenue_growth(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(
+        *PERIOD, "invoice_no", "customer_id", "is_guest_customer", "net_amount"
+    )
+    return revenue.monthly_revenue_growth(lines)
 
 
 def daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily revenue series per channel, with trailing totals."""
-    return revenue.daily_revenue_rolling(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed("sales_channel", "invoice_date", "net_amount")
+    return revenue.daily_revenue_rolling(lines)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders by year, country, category and channel, with every subtotal."""
-    return cube.revenue_cube(Dataset(spark, data_dir).processed())
+    return cube.revenue_cube(Dataset(spark, data_dir).processed(*cube.INPUTS))
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return rates and returned revenue by category, channel and depth of discount."""
-    return fulfilment.return_rates(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(
+        "category", "sales_channel", "quantity", "discount", "net_amount", "is_returned"
+    )
+    return fulfilment.return_rates(lines)
 
 
 def shipping_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping cost by carrier, depot and order priority."""
-    return fulfilment.shipping_costs(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(*fulfilment.ROUTE, "shipping_cost")
+    return fulfilment.shipping_costs(lines)
 
 
 def credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,32 +58,44 @@ def credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer dimension that is safe to join: one row per customer."""
-    return customers.dim_customers_current(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(
+        *LINE_KEY, "customer_id", *CUSTOMER_ATTRIBUTES, "invoice_date", "net_amount"
+    )
+    return customers.dim_customers_current(lines)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered customer's scores for recency, frequency and spend."""
-    return customers.customer_rfm(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(*customers.RFM_INPUTS)
+    return customers.customer_rfm(lines)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's new customers keep buying in the months after."""
-    return customers.cohort_retention(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(
+        "customer_id", "invoice_date", "quantity", "net_amount"
+    )
+    return customers.cohort_retention(lines)
 
 
 def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which description and category each stock code had when."""
-    return products.dim_products_history(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(*LINE_KEY, "invoice_date", "description", "category")
+    return products.dim_products_history(lines)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category in each month."""
-    return products.top_products(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed(
+        *PERIOD, "category", "stock_code", "quantity", "net_amount"
+    )
+    return products.top_products(lines)
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product range ranked by revenue and classed A, B or C."""
-    return products.product_abc(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed("stock_code", "net_amount")
+    return products.product_abc(lines)
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +105,8 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recoded and renamed products resolved into one identity each."""
-    return products.product_alias_groups(dim_products(Dataset(spark, data_dir).processed()))
+    lines = Dataset(spark, data_dir).processed("stock_code", "description")
+    return products.product_alias_groups(lines)
 
 
 def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +127,13 @@ def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per month, and estimate every period's customers and orders from those."""
+    lines = Dataset(spark, data_dir).processed("invoice_no", "customer_id", "invoice_date")
     sketches = scratch_warehouse(spark).monthly_sketches
-    sketches.replace(estimates.monthly_sketches(Dataset(spark, data_dir).processed()))
+    sketches.replace(estimates.monthly_sketches(lines))
     return estimates.distinct_by_period(sketches.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value in each month."""
-    return estimates.order_value_percentiles(Dataset(spark, data_dir).processed())
+    lines = Dataset(spark, data_dir).processed("invoice_no", "invoice_date", "total_amount")
+    return estimates.order_value_percentiles(lines)

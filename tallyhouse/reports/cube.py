@@ -2,28 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, money_sum
+from tallyhouse.functions.money import exact_sum
 
 # Each dimension with the bit that `rolled_up` has set where it is totalled over.
 _BITS = {"invoice_year": 8, "country": 4, "category": 2, "sales_channel": 1}
+_MARKET = ("invoice_year", "country", "sales_channel")
 _AMOUNTS = ("gross_amount", "net_amount")
 
+# The columns of the processed lines that the cube reads.
+INPUTS = ("invoice_no", *_BITS, *_AMOUNTS)
+
 
 def revenue_cube(processed: DataFrame) -> DataFrame:
-    """Lines, orders and amounts by year, country, category and channel, with every subtotal."""
-    parts = processed.groupBy("invoice_no", *_BITS).agg(
-        F.count("*").alias("line_count"), *(exact_sum(name).alias(name) for name in _AMOUNTS)
+    """Lines, orders and amounts by year, country, category and channel, with every subtotal.
+
+    A plain `cube` with a distinct count would shuffle each invoice sixteen times. But while an
+    invoice often spans categories, it nearly always has one market: one year, country and
+    channel. Such invoices are counted once and those counts added up; only the invoices that
+    straddle markets are carried into the distinct counts.
+    """
+    shelf = ("all_categories", "category")
+    parts = (
+        processed.withColumn("all_categories", F.explode(F.lit([False, True])))
+        .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))
+        .groupBy("invoice_no", *shelf, *_MARKET)
+        .agg(F.count("*").alias("line_count"), *(exact_sum(name).alias(name) for name in _AMOUNTS))
     )
-    return (
-        parts.cube(*_BITS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("invoice_no").alias("order_count"),
-            *(money_sum(name).alias(name) for name in _AMOUNTS),
-        )
-        .select("rolled_up", *_BITS, "line_count", "order_count", *_AMOUNTS)
+    markets = F.count("*").over(Window.partitionBy("invoice_no", *shelf))
+    sums = [F.sum(name).alias(name) for name in ("line_count", *_AMOUNTS)]
+    cells = (
+        parts.withColumn("straddler", F.when(markets > 1, F.col("invoice_no")))
+        .groupBy("straddler", *shelf, *_MARKET)
+        .agg(F.count_if(F.isnull("straddler")).alias("orders"), *sums)
+    )
+
+    subtotals = [[*shelf, *kept] for size in range(4) for kept in combinations(_MARKET, size)]
+    totalled = {"category": F.col("all_categories"), **{name: F.grouping(name) for name in _MARKET}}
+    totals = cells.groupingSets(subtotals, *shelf, *_MARKET).agg(
+        sum(totalled[name].cast("int") * bit for name, bit in _BITS.items()).alias("rolled_up"),
+        (F.sum("orders") + F.count_distinct("straddler")).alias("order_count"),
+        *sums,
     )
+    amounts = (F.col(name).cast("double") for name in _AMOUNTS)
+    return totals.select("rolled_up", *_BITS, "line_count", "order_count", *amounts)

@@ -11,6 +11,9 @@ from tallyhouse.operators.ordering import exact_percentiles
 from tallyhouse.plans.marts import CUSTOMER_ATTRIBUTES
 from tallyhouse.scratch import materialize
 
+# The columns of the processed lines that recency, frequency and spend are measured on.
+RFM_INPUTS = ("customer_id", "invoice_no", "invoice_date", "net_amount")
+
 _QUINTILE_EDGES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD, period_columns
+from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.sketches import distinct_sketch
-from tallyhouse.reports.revenue import invoice_totals
 
 # How the periods of each grain are labelled.
 _PERIOD_LABELS = {"MONTH": "yyyy-MM", "QUARTER": "yyyy-'Q'Q", "YEAR": "yyyy", "ALL": "'ALL'"}
@@ -30,7 +30,9 @@ def monthly_sketches(processed: DataFrame) -> DataFrame:
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
     """Distinct customers and orders per month, quarter, year and overall, from the sketches."""
     periods = (
-        F.struct(F.lit(grain).alias("grain"), F.date_format("month_start", label).alias("period_label"))
+        F.struct(
+            F.lit(grain).alias("grain"), F.date_format("month_start", label).alias("period_label")
+        )
         for grain, label in _PERIOD_LABELS.items()
     )
     return (
@@ -48,10 +50,11 @@ def order_value_percentiles(
     processed: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of invoice totals per month. Each is the total of a real invoice."""
-    estimates = F.percentile_approx("total_amount", [p / 100 for p in percents], _RANK_ACCURACY)
+    estimates = F.percentile_approx("value", [p / 100 for p in percents], _RANK_ACCURACY)
     return (
-        invoice_totals(processed)
-        .withColumns(period_columns(F.col("invoice_date")))
+        processed.groupBy("invoice_no")
+        .agg(F.min("invoice_date").alias("ordered_at"), money_sum("total_amount").alias("value"))
+        .withColumns(period_columns(F.col("ordered_at")))
         .groupBy(*PERIOD)
         .agg(
             F.count("*").alias("order_count"),

@@ -12,7 +12,7 @@ from tallyhouse.operators.ordering import exact_percentiles
 from tallyhouse.plans.staging import LINE_KEY
 from tallyhouse.scratch import materialize
 
-_ROUTE = ("shipment_provider", "warehouse_location", "order_priority")
+ROUTE = ("shipment_provider", "warehouse_location", "order_priority")
 _BUYER_AND_PRODUCT = ("customer_id", "stock_code")
 
 
@@ -42,16 +42,16 @@ def return_rates(processed: DataFrame, low_discount_up_to: float = 0.2) -> DataF
 def shipping_costs(processed: DataFrame) -> DataFrame:
     """Total, mean and exact percentiles of the known costs per carrier, depot and priority."""
     cost = F.when(is_finite(F.col("shipping_cost")), F.col("shipping_cost"))
-    histogram = materialize(processed.groupBy(*_ROUTE, cost.alias("cost")).count())
-    totals = histogram.groupBy(*_ROUTE).agg(
+    histogram = materialize(processed.groupBy(*ROUTE, cost.alias("cost")).count())
+    totals = histogram.groupBy(*ROUTE).agg(
         F.sum("count").alias("line_count"),
         F.sum(F.col("cost") * F.col("count")).alias("total_cost"),
     )
     percentiles = exact_percentiles(
-        histogram.where(F.isnotnull("cost")), _ROUTE, "cost", {"median_cost": 50, "p95_cost": 95}
+        histogram.where(F.isnotnull("cost")), ROUTE, "cost", {"median_cost": 50, "p95_cost": 95}
     )
-    return lookup(totals, percentiles, _ROUTE, nulls_match=True).select(
-        *_ROUTE,
+    return lookup(totals, percentiles, ROUTE, nulls_match=True).select(
+        *ROUTE,
         "line_count",
         F.zeroifnull("value_count").alias("costed_lines"),
         "total_cost",

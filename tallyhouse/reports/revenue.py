@@ -9,6 +9,11 @@ from tallyhouse.functions.dates import PERIOD, month_index
 from tallyhouse.functions.money import exact_sum, money_sum
 from tallyhouse.plans.marts import with_date_key
 
+_AMOUNTS = ("gross_amount", "net_amount", "total_amount")
+
+# The columns of the processed lines that `invoice_totals` reads.
+INVOICE_INPUTS = ("invoice_no", "invoice_date", "customer_id", "is_returned", "quantity", *_AMOUNTS)
+
 
 def invoice_totals(processed: DataFrame) -> DataFrame:
     """One row per invoice. `unpriced_lines` counts the lines that its total has to leave out."""
@@ -19,7 +24,7 @@ def invoice_totals(processed: DataFrame) -> DataFrame:
         F.count_if("is_returned").alias("returned_lines"),
         F.count_if(F.isnull("total_amount")).alias("unpriced_lines"),
         F.sum("quantity").alias("units"),
-        *(money_sum(name).alias(name) for name in ("gross_amount", "net_amount", "total_amount")),
+        *(money_sum(name).alias(name) for name in _AMOUNTS),
     )
 
 

@@ -26,12 +26,16 @@ BAD_SHAPE, BAD_DATE, BAD_NUMBER, NO_DATE = "BAD_SHAPE", "BAD_DATE", "BAD_NUMBER"
 
 TEXT_OPTIONS = {"lineSep": "\n"}
 
-# The parser would take NUL for an escape character, so it is given one that no line contains.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+_CSV_OPTIONS = {
+    "escape": '"',
+    # The parser would take NUL for an escape character, so it is given one that no line contains.
+    "charToEscapeQuoteEscaping": "\n",
+    # A usual line fits into one buffer, which the default of 128 characters does not allow.
+    "inputBufferSize": "1024",
+}
 
-# One RFC 4180 field without line breaks. Possessive, so that long text needs no backtracking.
-_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
-_ANY_HEADER = r'(?i)(?:\A|,)"? *invoicedate *"?(?:,|\z)'
+# One RFC 4180 field. The group is atomic, so that long text needs no backtracking.
+_FIELD = r'(?>(?:"[^"]*")++|[^",]*)'
 
 
 class MalformedExport(ValueError):
@@ -64,21 +68,18 @@ def parse_files(lines: DataFrame) -> DataFrame:
     differently fails the job instead of being misread.
     """
     first = lines.select("csv_text").head()
-    header = [header_key(name) for name in next(csv.reader([first[0]]))] if first else LANDING.names
+    header = list(map(header_key, next(csv.reader(first)))) if first else LANDING.names
     line = F.col("csv_text")
     names = F.regexp_replace(F.lower(line), r'["\s]', "")
+    unnamed = F.array_except(F.lit(LANDING.names), F.split(names, ","))
+    # The search for one name is there to spare ordinary lines the full comparison.
+    is_header = line.rlike("(?i)invoicedate") & (F.array_size(unnamed) == 0)
     is_expected = names == "".join(",".join(header).split())
     complaint = F.concat(F.lit("the export's files must share one header: "), "source_file")
-    is_record = F.when(~_is_header(line), True).when(is_expected, False)
+    is_record = F.when(~is_header, True).when(is_expected, False)
     return parse_lines(lines.where(is_record.otherwise(F.raise_error(complaint))), header)
 
 
-def _is_header(line: Column) -> Column:
-    names = F.split(F.regexp_replace(F.lower(line), r'["\s]', ""), ",")
-    unnamed = F.array_except(F.lit(LANDING.names), names)
-    return line.rlike(_ANY_HEADER) & (F.array_size(unnamed) == 0)
-
-
 def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(LANDING.names)) -> DataFrame:
     """Add to each `csv_text` its typed landing columns and the `reason` why it cannot land.
 
@@ -89,17 +90,11 @@ def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(LANDING.names))
     if unclear:
         raise MalformedExport(f"the header must name each of these once: {', '.join(unclear)}")
 
-    line = F.col("csv_text")
-    well_shaped = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z")
-    schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    split = F.when(well_shaped, F.from_csv(line, schema, _CSV_OPTIONS))
+    split = _split_fields(F.col("csv_text"), len(header))
     # Behind a generator, the line is split once however many filters look at its fields.
     fields = lines.withColumn("_fields", F.explode(F.array(split)))
     texts = fields.withColumns(
-        {
-            name: _unless_null_token(F.col(f"_fields.field_{header.index(name)}"))
-            for name in LANDING.names
-        }
+        {name: _unless_null_token(f"_fields.field_{header.index(name)}") for name in LANDING.names}
     )
 
     typed = {name: convert(F.col(name), "string", kind) for name, kind in LANDING_NUMBERS.items()}
@@ -120,8 +115,20 @@ def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(LANDING.names))
     return read.select(*lines.columns, *columns, reason.alias("reason"))
 
 
-def _unless_null_token(field: Column) -> Column:
-    return F.when(~F.array_contains(F.split(F.lit(",".join(NULL_TOKENS)), ","), field), field)
+def _split_fields(line: Column, count: int) -> Column:
+    """A struct of the line's fields, or null unless it is one unbroken record of that many."""
+    one_record = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}+\z")
+    unbroken = ~line.contains("\r") & ~line.contains("\n")
+    schema = ", ".join(f"field_{position} string" for position in range(count))
+    options = {**_CSV_OPTIONS, "maxColumns": str(count + 1)}
+    return F.when(one_record & unbroken, F.from_csv(line, schema, options))
+
+
+def _unless_null_token(field: str) -> Column:
+    """The field's text, or null. Most fields are too long to need comparing with any token."""
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    is_long = f"octet_length({field}) > {max(map(len, NULL_TOKENS))}"
+    return F.expr(f"if({is_long} OR {field} NOT IN ({tokens}), {field}, NULL)")
 
 
 def is_malformed() -> Column:

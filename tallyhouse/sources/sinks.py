@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.operators.merge import ACTION, Upsert, match_keys
 from tallyhouse.operators.periods import Month
-from tallyhouse.operators.schema import OnSchemaChange, conform, sync_schema
+from tallyhouse.operators.schema import OnSchemaChange, conform
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import UNDATED, Table
 
@@ -46,19 +46,21 @@ def merge_into(
     """Upsert the source into a table that is partitioned by month.
 
     Only the table's key columns are searched, and only the months in which a row is overwritten
-    are written anew, so a key that moves to another month leaves no copy behind.
+    are written anew, so a key that moves to another month leaves no copy behind. The source is
+    read several times; `materialize` one that is costly to compute.
 
     Ambiguous source rows go to the `set_aside` table; if `strict`, they fail the merge before
     anything is written. Rows given as `undated` bypass the merge and take the place of the
-    stored undated rows. A table with a `merge_action` column has it filled in.
+    stored undated rows. A `merge_action` column, if there is one, says how a row was last written.
     """
     stored = table.version()
-    _, source = sync_schema(stored.read(months=()), source, on_schema_change)
+    if on_schema_change is OnSchemaChange.KEEP_TARGET:
+        source = conform(source, stored.schema)
     searched = stored.read(None if undated is None else stored.months, with_period=True)
     months = F.collect_set(F.struct(*PERIOD)).alias("months")
-
     upsert = Upsert(source, keys, materialize(match_keys(searched, source, keys, months)))
-    outcome, rewritten = _summarize(upsert.matches)
+
+    outcome, keys_updated, rewritten = _summarize(upsert.matches)
     if outcome.rows_set_aside and strict:
         raise AmbiguousMerge(
             f"{outcome.rows_set_aside} source rows compete for stored keys of {table.path}"
@@ -66,19 +68,23 @@ def merge_into(
     if outcome.rows_set_aside and set_aside:
         set_aside.append(upsert.ambiguous())
 
+    # While every match is one row to one row, the source is written just as it is.
     rows = source
-    if outcome.rows_updated or outcome.rows_set_aside:
-        merged = upsert.apply_to(conform(stored.read(rewritten), source.schema))
-        rows = merged if ACTION in source.columns else merged.drop(ACTION)
+    if outcome.rows_set_aside or outcome.rows_updated > keys_updated:
+        rows = upsert.written(stored.read(rewritten)).select(*source.columns)
     if undated is not None:
         rows = rows.unionByName(conform(undated, source.schema))
-        rewritten.add(UNDATED)
-    table.replace_months(rows, rewritten, notes=notes)
+
+    def retain(held: DataFrame) -> DataFrame:
+        return upsert.kept(held if undated is None else held.where(table.dated_by().isNotNull()))
+
+    replaced = rewritten if undated is None else rewritten | {UNDATED}
+    table.replace_months(rows, replaced, retain=retain if rewritten else None, notes=notes)
     return outcome
 
 
-def _summarize(matches: DataFrame) -> tuple[MergeOutcome, set[Month | None]]:
-    """The merge's counts and the months in which it overwrites a row, from one small job."""
+def _summarize(matches: DataFrame) -> tuple[MergeOutcome, int, set[Month | None]]:
+    """The merge's counts, the number of keys it overwrites, and the months that hold those."""
     single = F.col("source_rows") == 1
     once_per_key = F.col("position") == 0
     per_month = (
@@ -86,6 +92,7 @@ def _summarize(matches: DataFrame) -> tuple[MergeOutcome, set[Month | None]]:
         .groupBy("month")
         .agg(
             F.bool_or(single).alias("overwritten"),
+            F.count_if(once_per_key & single).alias("keys"),
             F.sum(F.when(once_per_key & single, F.col("target_rows"))).alias("updated"),
             F.sum(F.when(once_per_key & ~single, F.col("source_rows"))).alias("set_aside"),
         )
@@ -95,7 +102,8 @@ def _summarize(matches: DataFrame) -> tuple[MergeOutcome, set[Month | None]]:
         rows_updated=sum(row.updated or 0 for row in per_month),
         rows_set_aside=sum(row.set_aside or 0 for row in per_month),
     )
-    return outcome, {Month.of(*row.month) for row in per_month if row.overwritten}
+    months = {Month.of(*row.month) for row in per_month if row.overwritten}
+    return outcome, sum(row.keys for row in per_month), months
 
 
 def incremental_build(

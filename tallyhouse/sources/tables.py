@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
@@ -29,7 +32,6 @@ from tallyhouse.functions.dates import PERIOD, period_columns
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.periods import Month
 from tallyhouse.operators.schema import SchemaChange, conform
-from tallyhouse.session import apply_defaults
 
 # Stands among months for the rows that have none.
 UNDATED = None
@@ -70,8 +72,8 @@ class TableVersion:
         self, months: Collection[Month | None] | None = None, *, with_period: bool = False
     ) -> DataFrame:
         """All rows, or those of some months; `with_period` adds any missing period columns."""
-        hidden = [StructField(name, IntegerType()) for name in PERIOD if name not in self.schema.names]
-        schema = StructType([*self.schema, *hidden]) if with_period else self.schema
+        hidden = [name for name in PERIOD if with_period and name not in self.schema.names]
+        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in hidden)])
         paths = [
             f"{self.path}/{folder}"
             for folder in self.folders
@@ -89,25 +91,34 @@ class Table:
     def __init__(
         self, spark: SparkSession, path: str, dated_by: Callable[[], Column] | None = None
     ) -> None:
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.dated_by = dated_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._last_seen = 0
+
+    def _current_number(self) -> int:
+        """The newest version's number, or 0. The versions are listed only on the first call."""
+        number = self._last_seen
+        if not number and (newest := self._folder.last_matching("versions/*.json")):
+            number = int(PurePosixPath(newest).stem)
+        while self._folder.has(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._folder.last_matching("versions/*.json") is not None
+        return self._current_number() > 0
 
     def version(self, number: int | None = None) -> TableVersion:
         """The current version, or an earlier one by its number."""
-        name = _version_file(number) if number else self._folder.last_matching("versions/*.json")
-        if name is None:
+        number = number or self._current_number()
+        if not number:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        saved = json.loads(self._folder.read_text(name))
-        schema = StructType.fromJson(saved["schema"])
-        return TableVersion(
-            self.spark, self.path, saved["number"], schema, tuple(saved["folders"]), saved["notes"]
-        )
+        saved = json.loads(self._folder.read_text(_version_file(number)))
+        schema, folders = StructType.fromJson(saved["schema"]), tuple(saved["folders"])
+        return TableVersion(self.spark, self.path, number, schema, folders, saved["notes"])
 
     def read(self, months: Collection[Month | None] | None = None) -> DataFrame:
         """The current rows, or those of some months."""
@@ -121,6 +132,10 @@ class Table:
         """A value that a writer saved together with its rows."""
         return self.version().notes.get(name, default) if self.exists() else default
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are shuffled for a write: small months together, large ones split."""
+        return self._with_period(rows).hint("rebalance", *PERIOD) if self.dated_by else rows
+
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows. An existing table is left alone."""
         if not self.exists():
@@ -133,8 +148,9 @@ class Table:
 
         Say `clustered` when the rows already lie together by month, to spare them a shuffle.
         """
-        number = self.version().number + 1 if self.exists() else 1
-        self._publish(number, rows.schema, self._write_files(rows, number, clustered), notes or {})
+        number = self._current_number() + 1
+        placed = self._with_period(rows) if clustered else self.cluster(rows)
+        self._publish(number, rows.schema, self._write_files(placed, number), notes or {})
 
     def append(self, rows: DataFrame, *, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows without checking any key. New columns and wider types extend the table."""
@@ -147,10 +163,14 @@ class Table:
         rows: DataFrame,
         months: Collection[Month | None],
         *,
+        retain: Callable[[DataFrame], DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """In one step, drop the stored rows of the months and add the rows, of whichever month.
 
+        `retain` is given those stored rows and picks the ones to stay. They lie by month already,
+        so they go from their old files to new ones without a shuffle.
+
         The table takes the rows' schema. The other months keep their files, unless a column is
         removed or retyped; then they are converted in the same step.
         """
@@ -159,13 +179,27 @@ class Table:
             return
         base = self.version()
         kept = [folder for folder in base.folders if _month_of(folder) not in months]
+        copied = [retain(conform(base.read(months), rows.schema))] if retain and months else []
         if SchemaChange.between(base.schema, rows.schema).needs_rewrite:
-            others = base.read({_month_of(folder) for folder in kept})
-            rows, kept = rows.unionByName(conform(others, rows.schema)), []
+            copied.append(conform(base.read(set(map(_month_of, kept))), rows.schema))
+            kept = []
+        placed = reduce(DataFrame.unionByName, map(self._with_period, copied), self.cluster(rows))
         number = base.number + 1
-        folders = kept + self._write_files(rows, number, clustered=False)
+        folders = kept + self._write_files(placed, number)
         self._publish(number, rows.schema, folders, {**base.notes, **(notes or {})})
 
+    def compact(self, max_writes: int = 8) -> set[Month | None]:
+        """Gather each month that is spread over more than `max_writes` writes into full files.
+
+        Returns those months. Streams append small files with every batch and need this at times.
+        """
+        current = self.version()
+        writes = Counter(map(_month_of, current.folders))
+        scattered = {month for month, count in writes.items() if count > max_writes}
+        if scattered:
+            self.replace_months(current.read(scattered), scattered)
+        return scattered
+
     def adopt_schema(self, schema: StructType) -> None:
         """Add, remove and retype columns until the table has the schema, if it does not yet."""
         if self.version().schema.simpleString() != schema.simpleString():
@@ -186,22 +220,20 @@ class Table:
     def _data_folders(self, writes: str) -> list[str]:
         return self._folder.matching(f"{writes}/*=*/*=*" if self.dated_by else writes)
 
-    def _write_files(self, rows: DataFrame, number: int, clustered: bool) -> list[str]:
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        if self.dated_by is None or set(PERIOD) <= set(rows.columns):
+            return rows
+        return rows.withColumns(period_columns(self.dated_by()))
+
+    def _write_files(self, rows: DataFrame, number: int) -> list[str]:
         write = _write_folder(number, uuid4().hex)
-        if self.dated_by is None:
-            rows.write.parquet(f"{self.path}/{write}")
-        else:
-            if not set(PERIOD) <= set(rows.columns):
-                rows = rows.withColumns(period_columns(self.dated_by()))
-            # Rebalancing gathers small months into few files and splits large ones over tasks.
-            spread = rows if clustered else rows.hint("rebalance", *PERIOD)
-            spread.write.partitionBy(*PERIOD).parquet(f"{self.path}/{write}")
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=PERIOD if self.dated_by else None)
         return self._data_folders(write)
 
     def _publish(
         self, number: int, schema: StructType, folders: list[str], notes: Mapping[str, Any]
     ) -> None:
-        saved = {"number": number, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
+        saved = {"schema": schema.jsonValue(), "folders": folders, "notes": notes}
         self._folder.publish_text(_version_file(number), json.dumps(saved, indent=1))
 
 

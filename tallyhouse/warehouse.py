@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import apply_defaults
 from tallyhouse.sources.schemas import invoice_time
 from tallyhouse.sources.tables import Table
 
@@ -44,13 +45,14 @@ class Warehouse:
     dropped_rows = _table("quarantine/dropped_rows")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self.root = root
 
     @classmethod
     def table_names(cls) -> list[str]:
         """The names of all the tables that a warehouse can have."""
-        return [name for name, value in vars(Warehouse).items() if isinstance(value, cached_property)]
+        members = vars(Warehouse).items()
+        return [name for name, member in members if isinstance(member, cached_property)]
 
     def table(self, name: str) -> Table:
         """A table by its name."""
