@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,15 +27,16 @@ def dataset_profile(parsed_lines: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, exact nulls and blanks and an estimate of distinct values, in a single scan."""
+    blank = {name: F.trim(name) == "" for name, kind in rows.dtypes if kind == "string"}
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_if(F.trim(name) == "" if kind == "string" else F.lit(False)).alias("blank_count"),
+            F.count_if(blank.get(name, F.lit(False))).alias("blank_count"),
             F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
         )
-        for name, kind in rows.dtypes
+        for name in rows.columns
     )
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
@@ -48,9 +50,11 @@ def hot_keys(
     counts only those, so no shuffle grows with the number of distinct values.
     """
     nominated = rows.freqItems(list(columns), 0.5 / one_in).head()
+    # The summary takes every NaN for a new value, so NaN is a candidate without being nominated.
+    unequal = {name: [math.nan] if kind == "double" else [] for name, kind in rows.dtypes}
     candidates = (
         F.when(
-            F.col(name).isin([value for value in values if value is not None]),
+            F.col(name).isin([value for value in values if value is not None] + unequal[name]),
             F.struct(
                 F.lit(name).alias("key_column"),
                 *(F.when(F.lit(other == name), F.col(other)).alias(other) for other in columns),

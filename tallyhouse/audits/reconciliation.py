@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import PERIOD, period_columns, utc_date
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.compare import count_on_each_side, side_by_side
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.periods import YEAR_AND_MONTH, outside_periods
+from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.operators.periods import YEAR_AND_MONTH, in_months, months_of, outside_periods
 from tallyhouse.operators.quality import is_valid
-from tallyhouse.plans.processed import PROCESSED_AT
+from tallyhouse.operators.schema import conform
+from tallyhouse.plans.marts import FACT_INPUTS, fact_sales
+from tallyhouse.plans.processed import PROCESSED_AT, processed_columns
+from tallyhouse.plans.staging import LAYOUT_V1, Layout, stg_sales
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import LANDING, LANDING_KEY, invoice_time, with_period
 
 # The column on which the fact joins each dimension.
@@ -50,18 +55,18 @@ def source_landing_reconciliation(records: DataFrame, landed: DataFrame) -> Data
 
 def late_rows_audit(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What the month gate ignores: resends, corrections and new lines for loaded months."""
-    landed, deliveries = with_period(landed), with_period(deliveries)
-
-    def in_months_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(other.select(*PERIOD).distinct()), list(PERIOD), "left_semi")
-
-    late = in_months_of(deliveries, landed)
-    known_rows = in_months_of(landed, deliveries).select(*LANDING.names).distinct()
-    known_keys = landed.select(*LANDING_KEY).distinct()
-    late = lookup(late, known_rows.withColumn("resent", F.lit(True)), LANDING.names, nulls_match=True)
-    late = lookup(late, known_keys.withColumn("known", F.lit(True)), LANDING_KEY)
-
-    kind = F.when(F.col("resent"), "RESEND").when(F.col("known"), "CORRECTION").otherwise("NEW_LINE")
+    landed = with_period(landed)
+    late = materialize(with_period(deliveries).where(in_months(months_of(landed) - {None})))
+    nearby = possible_matches(landed, late, LANDING_KEY).withColumn("found", F.lit(True))
+    same_months = nearby.where(in_months(months_of(late)))
+    known_rows = same_months.select(*LANDING.names, F.col("found").alias("resent")).distinct()
+    known_keys = nearby.select(*LANDING_KEY, F.col("found").alias("known")).distinct()
+    late = lookup(late, known_rows, LANDING.names, nulls_match=True)
+    late = lookup(late, known_keys, LANDING_KEY)
+
+    kind = (
+        F.when(F.col("resent"), "RESEND").when(F.col("known"), "CORRECTION").otherwise("NEW_LINE")
+    )
     days_late = F.datediff(utc_date(F.col("landed_at")), invoice_time())
     return late.groupBy(*PERIOD, kind.alias("kind")).agg(
         F.count("*").alias("row_count"), F.max(days_late).alias("max_days_late")
@@ -70,10 +75,11 @@ def late_rows_audit(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def not_in_gate_audit(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per source month, what a `NOT IN` gate would pass, with and without undated target rows."""
-    scopes = {"ALL": target, "DATED": target.where(F.isnotnull(PERIOD[0]))}
+    held = months_of(target)
+    scopes = {"ALL": held, "DATED": held - {None}}
     passed = {
-        scope: F.when(outside_periods(rows), F.col("source_rows")).otherwise(0)
-        for scope, rows in scopes.items()
+        scope: F.when(outside_periods(months), F.col("source_rows")).otherwise(0)
+        for scope, months in scopes.items()
     }
     return (
         source.groupBy(*PERIOD)
@@ -112,10 +118,13 @@ def layer_reconciliation(
     )
 
 
-def fact_drift(incremental: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The facts that an incrementally kept table has more or less often than a full rebuild."""
-    values = [name for name in incremental.columns if name != PROCESSED_AT]
-    counts = count_on_each_side(values, incremental_rows=incremental, rebuilt_rows=rebuilt)
+def incremental_drift(landed: DataFrame, fact: DataFrame, layout: Layout = LAYOUT_V1) -> DataFrame:
+    """The facts that the stored table has more or less often than a full rebuild would give."""
+    now = datetime.now(UTC)
+    lines = processed_columns(stg_sales(landed, now, layout), now, FACT_INPUTS)
+    values = [name for name in fact.columns if name != PROCESSED_AT]
+    rebuilt = conform(fact_sales(lines), fact.schema)
+    counts = count_on_each_side(values, incremental_rows=fact, rebuilt_rows=rebuilt)
     return counts.where("incremental_rows != rebuilt_rows")
 
 

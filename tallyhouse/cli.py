@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import daily, loader, restatement
-from tallyhouse.jobs.models import RunOptions, run_models
+from tallyhouse.jobs.models import MODELS, RunOptions, StaleRunTime, run_models
 from tallyhouse.jobs.reporting import REPORTS
 from tallyhouse.jobs.run_reports import write_report
 from tallyhouse.operators.checks import Check, blocking_failures
@@ -75,9 +75,10 @@ def _land(warehouse: Warehouse, args: Namespace) -> int:
 
 
 def _run(warehouse: Warehouse, args: Namespace) -> int:
-    """Update the six models from landing and report the rows written."""
+    """Update the six models, or some of them, and report the rows written."""
     options = replace(_options(args), full_refresh=args.full_refresh)
-    _show(write_report(run_models(warehouse, args.run_time, options)).orderBy("model"))
+    runs = run_models(warehouse, args.run_time, options, select=args.select)
+    _show(write_report(runs).orderBy("model"))
     return OK
 
 
@@ -138,10 +139,18 @@ def _report(warehouse: Warehouse, args: Namespace) -> int:
     return OK
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> int:
+    """Gather the months that many small writes have scattered into full files."""
+    for name, table in warehouse.stored_tables().items():
+        if months := table.compact(args.max_writes):
+            log.info("compacted %d months of %s", len(months), name)
+    return OK
+
+
 def _unused(warehouse: Warehouse, _args: Namespace) -> int:
     """List the data folders that no current table reads, for a retention job to expire."""
-    for table in map(warehouse.table, warehouse.table_names()):
-        for folder in table.unused_folders() if table.exists() else ():
+    for table in warehouse.stored_tables().values():
+        for folder in table.unused_folders():
             print(folder)
     return OK
 
@@ -155,9 +164,16 @@ _ARGUMENTS = {
     "--root": {"required": True, "help": "the warehouse's folder"},
     "--export": {"required": True, "help": "a CSV file, or a folder of them"},
     "--records": {"required": True, "help": "a Parquet file, or a folder of them"},
-    "--run-time": {"type": _instant, "default": "now", "help": "ISO time; UTC unless it has a zone"},
+    "--run-time": {"type": _instant, "default": "now", "help": "ISO time, by default in UTC"},
     "--all": {"action": "store_true", "help": "go on until no month is missing"},
     "--full-refresh": {"action": "store_true", "help": "rebuild everything from landing"},
+    "--select": {
+        "nargs": "+",
+        "default": MODELS,
+        "choices": MODELS,
+        "metavar": "MODEL",
+        "help": "run only these of: %(choices)s",
+    },
     "--strict": {"action": "store_true", "help": "fail on malformed lines and ambiguous merges"},
     "--drop-negative": {"action": "store_true", "help": "bar negative quantities and prices"},
     "--layout": {"choices": _LAYOUTS, "default": "v1", "help": "the source's layout"},
@@ -175,6 +191,7 @@ _ARGUMENTS = {
     "--poll-every": {"help": "keep running, at an interval such as '5 minutes'"},
     "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "--output": {"help": "a new Parquet folder for all rows; otherwise the first are shown"},
+    "--max-writes": {"type": int, "default": 8, "help": "the most writes a month may consist of"},
 }
 
 _MODEL_ARGUMENTS = ("--run-time", "--layout", "--strict", "--drop-negative")
@@ -184,11 +201,12 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int], tuple[str, ...
     "catch-up": (_catch_up, ("--export", *_MODEL_ARGUMENTS, "--warn", "--seconds-apart")),
     "load": (_load, ("--export", "--all", "--strict")),
     "land": (_land, ("--records",)),
-    "run": (_run, (*_MODEL_ARGUMENTS, "--full-refresh")),
+    "run": (_run, (*_MODEL_ARGUMENTS, "--full-refresh", "--select")),
     "test": (_test, ("--warn",)),
     "restate": (_restate, ("--records", "--run-time", "--layout")),
     "stream": (_stream, ("stream", "--inbox", "--files-per-batch", "--poll-every")),
     "report": (_report, ("report", "--output")),
+    "compact": (_compact, ("--max-writes",)),
     "unused": (_unused, ()),
 }
 
@@ -211,6 +229,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return args.handler(Warehouse(build_session(), args.root), args)
-    except (MalformedExport, AmbiguousMerge, FileNotFoundError) as problem:
+    except (MalformedExport, AmbiguousMerge, StaleRunTime, FileNotFoundError) as problem:
         log.error("%s", problem)
         return BAD_INPUT

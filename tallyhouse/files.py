@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,8 +60,20 @@ class Folder:
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a subfolder with a fresh name that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        created = self._resolve(name)
-        self._system.mkdirs(created)
+        created = self._fresh_subfolder(prefix)
         self._system.deleteOnExit(created)
-        return f"{self.path}/{name}"
+        return created.toString()
+
+    @contextmanager
+    def working_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name that is removed when the block ends."""
+        created = self._fresh_subfolder(prefix)
+        try:
+            yield created.toString()
+        finally:
+            self._system.delete(created, True)
+
+    def _fresh_subfolder(self, prefix: str):
+        created = self._resolve(f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(created)
+        return created

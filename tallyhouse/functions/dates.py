@@ -66,8 +66,8 @@ def calendar_parts(day: Column) -> dict[str, Column]:
 
 
 def month_index(year: Column, month: Column) -> Column:
-    """Months counted from a fixed start, so that neighbouring months differ by one."""
-    return year * 12 + month
+    """Months counted from January of the year 0, so that neighbouring months differ by one."""
+    return year * 12 + month - 1
 
 
 def month_label(year: Column, month: Column) -> Column:

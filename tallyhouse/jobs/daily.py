@@ -36,6 +36,9 @@ SALES_CHECKS = (
     Check("processed_sales", "unit_price", NOT_NULL),
 )
 
+# The columns that some test requires to be filled.
+REQUIRED_COLUMNS = sorted({check.column for check in SALES_CHECKS if check.test == NOT_NULL})
+
 _REPORTED_TABLES = ("raw_sales", *MODELS)
 
 
@@ -70,7 +73,7 @@ def daily_run(
     The models run even when nothing lands, which completes what a stopped run left undone. The
     checks come after all writes: a failure fails the status and undoes nothing.
     """
-    before = _versions(warehouse)
+    before = warehouse.versions(_REPORTED_TABLES)
     Loader(export_path, warehouse, strict=options.strict).load_next_month()
     run_models(warehouse, run_time, options)
     return _conclude(warehouse, before, checks)
@@ -90,7 +93,7 @@ def catch_up(
     The export is read once. Dimensions and checks depend only on the last state, so they are
     left to the last run. Returns `None` if no month is missing.
     """
-    before = _versions(warehouse)
+    before = warehouse.versions(_REPORTED_TABLES)
     loader = Loader(export_path, warehouse, strict=options.strict)
     for earlier_runs, _ in enumerate(loader.runs()):
         run_time = first_run + earlier_runs * interval
@@ -103,16 +106,12 @@ def catch_up(
     return None
 
 
-def _versions(warehouse: Warehouse) -> dict[str, TableVersion]:
-    tables = {name: warehouse.table(name) for name in _REPORTED_TABLES}
-    return {name: table.version() for name, table in tables.items() if table.exists()}
-
-
 def _conclude(
     warehouse: Warehouse, before: dict[str, TableVersion], checks: Sequence[Check]
 ) -> RunResult:
     """Store one report row per table and per check, and derive the run's status from them."""
-    runs = [ModelRun(name, before.get(name), now, None) for name, now in _versions(warehouse).items()]
+    after = warehouse.versions(_REPORTED_TABLES)
+    runs = [ModelRun(name, before.get(name), version, None) for name, version in after.items()]
     sizes = table_sizes(runs).select(
         F.lit("table").alias("kind"),
         F.col("model").alias("name"),

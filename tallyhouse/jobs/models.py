@@ -7,13 +7,14 @@ or not at all. A run that stops anywhere is therefore made good by the next one.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -23,7 +24,7 @@ from tallyhouse.operators.schema import OnSchemaChange
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
 from tallyhouse.plans.processed import PROCESSED_AT, processed_sales, without_negatives
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialized
 from tallyhouse.sources.sinks import SOURCE_VERSION, MergeOutcome, merge_into
 from tallyhouse.sources.tables import UNDATED, TableVersion
 from tallyhouse.warehouse import Warehouse
@@ -35,6 +36,10 @@ MODELS = ("stg_sales", "processed_sales", "fact_sales", *DIMENSIONS)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+class StaleRunTime(ValueError):
+    """New lines would be stamped at or below the fact table's high-water mark."""
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """How the models run.
@@ -62,6 +67,11 @@ class ModelRun:
     after: TableVersion
     merge: MergeOutcome | None
 
+    @property
+    def changed_months(self) -> set[Month | None] | None:
+        """The months whose files the run replaced; `None`, for all, if it created the table."""
+        return self.after.changed_since(self.before) if self.before else None
+
 
 def update_staging(
     warehouse: Warehouse,
@@ -83,19 +93,16 @@ def update_staging(
         return None
 
     held = table.months()
-    if landing is None:
-        dated, undated = stage(landed.read(landed.months() - held)), stage(landed.read([UNDATED]))
-    else:
-        new = materialize(stage(landing).where(~in_months(held)))
-        dated, undated = new.where("invoice_date IS NOT NULL"), new.where("invoice_date IS NULL")
-    return merge_into(
-        table,
-        dated,
-        LINE_KEY,
-        undated=undated,
-        set_aside=warehouse.ambiguous_rows,
-        strict=options.strict,
+    merge = partial(
+        merge_into, table, keys=LINE_KEY, set_aside=warehouse.ambiguous_rows, strict=options.strict
     )
+    if landing is None:
+        missing, undated = landed.read(landed.months() - held), landed.read([UNDATED])
+        return merge(stage(missing), undated=stage(undated))
+    # Such records cannot be read by month, so the new ones are picked out once.
+    with materialized(stage(landing).where(~in_months(held))) as new:
+        is_dated = F.isnotnull("invoice_date")
+        return merge(new.where(is_dated), undated=new.where(~is_dated))
 
 
 def update_processed(
@@ -119,11 +126,11 @@ def update_processed(
         table.adopt_schema(process(staging.read(months=())).schema)
         return MergeOutcome()
 
-    batch = materialize(process(contenders).where(in_months(pending)))
-    if run_time <= last_run and not batch.isEmpty():
-        raise ValueError(f"the run time must be after {last_run}, or the fact would miss rows")
-    notes = {PROCESSED_AT: max(run_time, last_run).isoformat()}
-    return merge_into(table, batch, LINE_KEY, notes=notes)
+    with materialized(process(contenders).where(in_months(pending))) as batch:
+        if run_time <= last_run and not batch.isEmpty():
+            raise StaleRunTime(f"the run time must be after {last_run}, or facts would be lost")
+        notes = {PROCESSED_AT: max(run_time, last_run).isoformat()}
+        return merge_into(table, batch, LINE_KEY, notes=notes)
 
 
 def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime) -> DataFrame | None:
@@ -163,37 +170,49 @@ def rebuild_dimension(warehouse: Warehouse, name: str) -> None:
     warehouse.table(name).replace(DIMENSIONS[name](warehouse.processed_sales.read()))
 
 
-def update_marts(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> MergeOutcome | None:
-    """Update the fact and rebuild the dimensions, side by side. Returns the fact's outcome."""
-    inherit = inheritable_thread_target(warehouse.spark)
-    with ThreadPoolExecutor(len(DIMENSIONS)) as pool:
-        rebuilds = [pool.submit(inherit(rebuild_dimension), warehouse, name) for name in DIMENSIONS]
-        outcome = update_fact(warehouse, options)
-        for rebuild in rebuilds:
-            rebuild.result()
-    return outcome
-
-
 def run_models(
     warehouse: Warehouse,
     run_time: datetime,
     options: RunOptions = DEFAULT_OPTIONS,
     *,
+    select: Collection[str] = MODELS,
     landing: DataFrame | None = None,
 ) -> list[ModelRun]:
-    """Run all six models in dependency order. A model that fails stops those after it.
+    """Run the selected models: staging, then processed, then the marts side by side.
 
-    Pass `landing` for records kept outside the warehouse.
+    A model that fails stops those that depend on it. Pass `landing` for records kept outside the
+    warehouse.
     """
-    tables = {name: warehouse.table(name) for name in MODELS}
-    before = {name: table.version() for name, table in tables.items() if table.exists()}
-    merges = {
-        "stg_sales": update_staging(warehouse, run_time, options, landing=landing),
-        "processed_sales": update_processed(warehouse, run_time, options),
-        "fact_sales": update_marts(warehouse, options),
-    }
-    log.info("models are up to date as of %s", run_time)
+    if unknown := set(select) - set(MODELS):
+        raise ValueError(f"there is no model {', '.join(sorted(unknown))}")
+    layers = (
+        {"stg_sales": partial(update_staging, warehouse, run_time, options, landing=landing)},
+        {"processed_sales": partial(update_processed, warehouse, run_time, options)},
+        {
+            "fact_sales": partial(update_fact, warehouse, options),
+            **{name: partial(rebuild_dimension, warehouse, name) for name in DIMENSIONS},
+        },
+    )
+    before = warehouse.versions(select)
+    merges = {}
+    for layer in layers:
+        steps = {name: step for name, step in layer.items() if name in select}
+        merges |= _side_by_side(warehouse.spark, steps)
+    log.info("%s are up to date as of %s", ", ".join(merges), run_time)
     return [
-        ModelRun(name, before.get(name), table.version(), merges.get(name))
-        for name, table in tables.items()
+        ModelRun(name, before.get(name), warehouse.table(name).version(), merge)
+        for name, merge in merges.items()
     ]
+
+
+def _side_by_side(
+    spark: SparkSession, steps: Mapping[str, Callable[[], MergeOutcome | None]]
+) -> dict[str, MergeOutcome | None]:
+    """Submit the steps' jobs together, so that one's small stages overlap another's large ones."""
+    with ThreadPoolExecutor(len(MODELS)) as pool:
+        # Each thread needs its own copy of the caller's job properties.
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
+    return {name: step.result() for name, step in running.items()}

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.audits import profiles, quality, reconciliation
+from tallyhouse.jobs.daily import REQUIRED_COLUMNS
 from tallyhouse.learning import demand, recommendations, returns, segments, shipping
+from tallyhouse.operators.checks import check_not_null, check_unique
 from tallyhouse.operators.periods import loaded_months
 from tallyhouse.plans.marts import DIMENSIONS
 from tallyhouse.reports import cube, customers, estimates, fulfilment, products, revenue, wide
@@ -54,6 +57,8 @@ REPORTS: dict[str, Report] = {
     "duplicate_key_audit": _from(quality.duplicate_key_audit, "stg_sales"),
     "dropped_rows": _stored_as("dropped_rows", _from(quality.dropped_rows, "stg_sales")),
     "price_outliers": _from_lines(quality.price_outliers),
+    "check_not_null": _from(partial(check_not_null, columns=REQUIRED_COLUMNS), "stg_sales"),
+    "check_unique": _from_lines(partial(check_unique, columns=["invoice_no"])),
     "layer_reconciliation": _from(
         reconciliation.layer_reconciliation,
         "raw_sales",
@@ -61,6 +66,7 @@ REPORTS: dict[str, Report] = {
         "processed_sales",
         "fact_sales",
     ),
+    "incremental_drift": _from(reconciliation.incremental_drift, "raw_sales", "fact_sales"),
     "star_join_audit": _star_join_audit,
     "invoice_totals": _from_lines(revenue.invoice_totals),
     "monthly_revenue_growth": _from_lines(revenue.monthly_revenue_growth),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.jobs.models import rebuild_dimension
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, possible_matches
 from tallyhouse.operators.periods import Month
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.schema import conform
@@ -41,10 +41,12 @@ def restate(
     staged = stage_deliveries(deliveries, layout)
     if not table.exists():
         table.create_if_absent(enrich(staged, run_time).schema)
+    stored = table.version()
 
     with cached(staged.select(*LINE_KEY).distinct()) as keys:
         by_delivered_key = partial(lookup, table=keys, keys=LINE_KEY, nulls_match=True)
-        held = by_delivered_key(_versions_on_record(warehouse), how="left_semi")
+        nearby = possible_matches(_versions_on_record(warehouse), keys, LINE_KEY)
+        held = by_delivered_key(nearby, how="left_semi")
         found = held.select(*PERIOD, is_valid()).distinct().collect()
         searched = {Month.of(year, month) for year, month, _ in found}
         rewritten = {Month.of(year, month) for year, month, is_line in found if is_line}
@@ -55,7 +57,8 @@ def restate(
 
         # Recorded first: after a stop between the two writes, a second copy does no harm.
         warehouse.invalid_versions.append(staged.where(~is_valid()))
-        table.replace_months(lines, rewritten, retain=partial(by_delivered_key, how="left_anti"))
+        unmentioned = partial(by_delivered_key, how="left_anti")
+        table.replace_months(lines, rewritten, retain=unmentioned, base=stored)
 
 
 def _versions_on_record(

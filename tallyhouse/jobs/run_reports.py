@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.models import ModelRun
+from tallyhouse.operators.schema import conform
 from tallyhouse.plans.processed import PROCESSED_AT
 from tallyhouse.plans.staging import STAGED_AT
 
 _STAMPS = (STAGED_AT, PROCESSED_AT)
 
 
-def _tally(run: ModelRun, rows: DataFrame, **figures: Column) -> DataFrame:
-    named = (figure.alias(name) for name, figure in figures.items())
-    return rows.agg(F.lit(run.model).alias("model"), *named)
+def _count_per_model(
+    runs: Sequence[ModelRun], **figures: Callable[[ModelRun], DataFrame]
+) -> DataFrame:
+    """One row per model, with the number of rows that each named function gives for its run."""
+    models = F.explode(F.lit([run.model for run in runs])).alias("model")
+    listed = runs[0].after.spark.range(0, 1, 1, 1).select(models, F.lit("").alias("figure"))
+    tagged = (
+        rows_of(run).select(F.lit(run.model), F.lit(name))
+        for run in runs
+        for name, rows_of in figures.items()
+    )
+    counts = (F.count_if(F.col("figure") == name).alias(name) for name in figures)
+    return reduce(DataFrame.union, tagged, listed).groupBy("model").agg(*counts)
 
 
-def _per_model(tallies: Iterable[DataFrame]) -> DataFrame:
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns[1:])
-    return stacked.groupBy("model").agg(*totals)
+def _before(run: ModelRun) -> DataFrame:
+    return run.before.read() if run.before else run.after.read(months=())
 
 
-def _sizes(run: ModelRun) -> list[DataFrame]:
-    before = run.before.read() if run.before else run.after.read(months=())
-    return [
-        _tally(run, before, rows_before=F.count("*")),
-        _tally(run, run.after.read(), rows_after=F.count("*")),
-    ]
+def _after(run: ModelRun) -> DataFrame:
+    return run.after.read()
 
 
 def table_sizes(runs: Sequence[ModelRun]) -> DataFrame:
     """Each model's `rows_before` and `rows_after`."""
-    return _per_model(size for run in runs for size in _sizes(run))
+    return _count_per_model(runs, rows_before=_before, rows_after=_after)
 
 
 def write_report(runs: Sequence[ModelRun]) -> DataFrame:
@@ -47,13 +52,12 @@ def write_report(runs: Sequence[ModelRun]) -> DataFrame:
         F.lit(None).cast("bigint"),
     )
     merged = updated.isNotNull()
+    carried_over = F.when(merged, F.col("rows_before")).otherwise(0)
     return table_sizes(runs).select(
         "model",
         F.when(merged, "merge").otherwise("replace").alias("write_mode"),
         "rows_before",
-        (F.col("rows_after") - F.when(merged, F.col("rows_before")).otherwise(0)).alias(
-            "rows_inserted"
-        ),
+        (F.col("rows_after") - carried_over).alias("rows_inserted"),
         F.zeroifnull(updated).alias("rows_updated"),
         "rows_after",
     )
@@ -64,17 +68,20 @@ def change_report(runs: Sequence[ModelRun], run_time: datetime) -> DataFrame:
 
     Stored files never change, so only the months whose files the run replaced are compared.
     """
-    tallies = []
-    for run in runs:
-        months = run.after.changed_since(run.before) if run.before else None
-        after = run.after.read(months)
-        before = run.before.read(months) if run.before else run.after.read(months=())
-        stamps = [F.col(name) for name in _STAMPS if name in after.columns]
-        restamped = F.lit(run_time).isin(*stamps) if stamps else F.lit(False)
-        changed = after.drop(*_STAMPS).exceptAll(before.drop(*_STAMPS))
-        tallies += [
-            *_sizes(run),
-            _tally(run, changed, rows_changed=F.count("*")),
-            _tally(run, after, rows_restamped=F.count_if(restamped)),
-        ]
-    return _per_model(tallies)
+
+    def rewritten(run: ModelRun) -> DataFrame:
+        return run.after.read(run.changed_months)
+
+    def changed(run: ModelRun) -> DataFrame:
+        if run.before is None:
+            return rewritten(run)
+        values = rewritten(run).drop(*_STAMPS)
+        return values.exceptAll(conform(run.before.read(run.changed_months), values.schema))
+
+    def restamped(run: ModelRun) -> DataFrame:
+        stamps = [F.col(name) for name in _STAMPS if name in run.after.schema.names]
+        return rewritten(run).where(F.lit(run_time).isin(*stamps) if stamps else F.lit(False))
+
+    return _count_per_model(
+        runs, rows_before=_before, rows_after=_after, rows_changed=changed, rows_restamped=restamped
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -13,6 +13,9 @@ from tallyhouse.scratch import materialize
 _LEVEL_HALF_LIFE = 10
 _MIX_HALF_LIFE = 180
 
+# A day teaches no more than one with this many times the median lines of its quarter.
+_BURST_FACTOR = 5
+
 
 def demand_forecast(processed: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Forecast the last `horizon_days` dates from the dates before them.
@@ -27,7 +30,7 @@ def demand_forecast(processed: DataFrame, horizon_days: int = 28) -> DataFrame:
     last_date = F.lit(actuals.agg(F.max("date_key")).head()[0]).cast("date")
     first_date = F.date_sub(last_date, horizon_days - 1)
 
-    history = actuals.where(F.col("date_key") < first_date)
+    history = materialize(_bursts_damped(actuals.where(F.col("date_key") < first_date)))
     age = F.datediff(history.agg(F.max("date_key")).scalar(), "date_key")
     history = history.withColumns(
         {"recent": F.pow(0.5, age / _LEVEL_HALF_LIFE), "lasting": F.pow(0.5, age / _MIX_HALF_LIFE)}
@@ -46,6 +49,15 @@ def demand_forecast(processed: DataFrame, horizon_days: int = 28) -> DataFrame:
     )
 
 
+def _bursts_damped(history: DataFrame) -> DataFrame:
+    """Scale down freak days, such as that of a bulk import, which would distort their weekday."""
+    days = history.groupBy("date_key").agg(F.sum("lines").alias("total"))
+    usual = F.median("total").over(Window.partitionBy(F.trunc("date_key", "quarter")))
+    damping = F.least(_BURST_FACTOR * usual / F.col("total"), F.lit(1.0)).alias("damping")
+    damped = lookup(history, days.select("date_key", damping), ["date_key"], "inner")
+    return damped.selectExpr("category", "date_key", "lines * damping AS lines")
+
+
 def _lines_by_weekday(history: DataFrame) -> list[float]:
     """The lines to expect over all categories on a Monday, a Tuesday and so on."""
     days = history.groupBy("date_key", "recent", "lasting").agg(F.sum("lines").alias("lines"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD, month_index
+from tallyhouse.scratch import materialize
 
 # Bounds the model. A rarer trait value has no weight of its own and gets the common estimate.
 _MAX_FEATURES = 1_000
@@ -41,6 +42,14 @@ def trait_tokens(traits: Mapping[str, Column]) -> Column:
     return F.array(*tokens).alias("traits")
 
 
+def training_cells(lines: DataFrame, traits: Mapping[str, Column], label: Column) -> DataFrame:
+    """One row per combination of `traits`, with its lines as `weight` and their mean `label`."""
+    grouped = lines.groupBy(*(value.alias(name) for name, value in traits.items()))
+    cells = grouped.agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
+    tokens = trait_tokens({name: F.col(name) for name in traits})
+    return materialize(cells.select(tokens, "weight", "label"))
+
+
 def common_traits(cells: DataFrame) -> list[str]:
     """The trait values with the greatest `weight`, which become the features."""
     weights = cells.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").sum()

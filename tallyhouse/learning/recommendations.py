@@ -16,6 +16,7 @@ from tallyhouse.learning.features import split_latest_month
 from tallyhouse.operators.clean import drop_null_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals, top_per_group
+from tallyhouse.operators.repeat import repeat_rows
 from tallyhouse.scratch import materialize
 
 # The columns of the processed lines that the model reads.
@@ -31,8 +32,6 @@ _USUAL_PURCHASES = 10.0
 # The list that holds all products. Category lists are named with a prefix and cannot collide.
 _ALL = "all"
 
-_PLACES_PER_TASK = 10_000
-
 
 def product_recommendations(processed: DataFrame, limit: int = 10) -> DataFrame:
     """Rank `limit` unbought products for every customer, learning from all but the latest month."""
@@ -50,7 +49,9 @@ def product_recommendations(processed: DataFrame, limit: int = 10) -> DataFrame:
     owned = lookup(bought.drop("shelf"), shelves, ["stock_code"], "inner")
     tastes = _on_both_lists(owned).groupBy("customer_id", "list").agg(F.count("*").alias("owned"))
 
-    candidates = lookup(_places_to_try(tastes, limit), lists, ["list", "place"], "inner")
+    # The first `owned + limit` places of a list must include its best `limit` unbought products.
+    places = repeat_rows(tastes, ["customer_id"], F.col("owned") + limit, "place")
+    candidates = lookup(places, lists, ["list", "place"], "inner")
     evidence = F.when(F.col("list") != _ALL, F.col("owned")).otherwise(0) / _USUAL_PURCHASES
     score = F.col("overall_share") + evidence * F.col("list_share")
     pair = ["customer_id", "stock_code"]
@@ -78,7 +79,10 @@ def _ranked_lists(bought: DataFrame) -> DataFrame:
         weighted.groupBy("stock_code", "shelf")
         .agg(F.sum("demand").alias("demand"))
         .groupBy("stock_code")
-        .agg(F.max(F.struct("demand", "shelf"))["shelf"].alias("shelf"), F.sum("demand").alias("demand"))
+        .agg(
+            F.max(F.struct("demand", "shelf"))["shelf"].alias("shelf"),
+            F.sum("demand").alias("demand"),
+        )
     )
     weights = {"places": F.lit(1), "demand": F.col("demand")}
     ranked = running_totals(
@@ -92,14 +96,3 @@ def _ranked_lists(bought: DataFrame) -> DataFrame:
         (F.col("demand") / F.col("total_demand")).alias("list_share"),
         (F.col("demand") / weighted.agg(F.sum("demand")).scalar()).alias("overall_share"),
     )
-
-
-def _places_to_try(tastes: DataFrame, limit: int) -> DataFrame:
-    """The first `owned + limit` places of each list, which must include its best unbought ones.
-
-    A reseller can own most of a list, so long runs of places are shared out among tasks.
-    """
-    depth, step = F.col("owned") + limit, F.lit(_PLACES_PER_TASK)
-    runs = tastes.withColumn("start", F.explode(F.sequence(F.lit(1), depth, step)))
-    places = F.sequence("start", F.least(depth, F.col("start") + step - 1))
-    return runs.repartition("customer_id", "start").withColumn("place", F.explode(places))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.learning import features
 from tallyhouse.plans.staging import LINE_KEY
-from tallyhouse.scratch import materialize
 
 # The columns of the processed lines that the model reads.
 INPUTS = (
@@ -31,24 +30,23 @@ def return_risk(processed: DataFrame) -> DataFrame:
     Without earlier lines there is nothing to learn from, and no row is returned.
     """
     history, latest = features.split_latest_month(processed.where("quantity > 0"))
-    traits = features.trait_tokens(
-        {
-            "category": features.tidy_label("category"),
-            "channel": features.tidy_label("sales_channel"),
-            "discount": F.rint(F.col("discount") * 10),
-            "price": features.magnitude("unit_price", steps_per_doubling=1),
-        }
-    )
-    outcome = F.col("is_returned").cast("double").alias("label")
-    cells = materialize(history.groupBy(traits, outcome).agg(F.count("*").alias("weight")))
-    scored = latest.select(*LINE_KEY, "is_returned", traits)
+    traits = {
+        "category": features.tidy_label("category"),
+        "channel": features.tidy_label("sales_channel"),
+        "discount": F.rint(F.col("discount") * 10).cast("int"),
+        "price": features.magnitude("unit_price", steps_per_doubling=1),
+    }
+    cells = features.training_cells(history, traits, F.col("is_returned").cast("double"))
+    scored = latest.select(*LINE_KEY, "is_returned", features.trait_tokens(traits))
 
     vocabulary = features.common_traits(cells)
     if not vocabulary:
         return scored.drop("traits").withColumn("return_probability", F.lit(0.0)).limit(0)
     encoder = features.encoder(vocabulary)
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.003, tol=1e-4)
-    model = learner.fit(encoder.transform(cells))
+    # A classifier wants each cell twice: once for the lines that came back, once for the others.
+    outcomes = "stack(2, 1, weight * label, 0, weight * (1 - label)) AS (label, weight)"
+    model = learner.fit(encoder.transform(cells).selectExpr("features", outcomes))
     return model.transform(encoder.transform(scored)).select(
         *LINE_KEY, "is_returned", vector_to_array("probability")[1].alias("return_probability")
     )

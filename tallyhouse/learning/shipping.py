@@ -10,7 +10,6 @@ from tallyhouse.functions.dates import PERIOD
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.learning import features
 from tallyhouse.plans.staging import LINE_KEY
-from tallyhouse.scratch import materialize
 
 _TARIFF_LABELS = ("shipment_provider", "order_priority", "warehouse_location", "country")
 
@@ -26,20 +25,15 @@ def shipping_cost_estimate(processed: DataFrame) -> DataFrame:
     """
     history, latest = features.split_latest_month(processed)
     labels = {name: features.tidy_label(name) for name in _TARIFF_LABELS}
-    traits = features.trait_tokens(
-        {
-            **labels,
-            "service": F.concat_ws("/", labels["shipment_provider"], labels["order_priority"]),
-            "units": features.magnitude("quantity", steps_per_doubling=3),
-        }
-    )
-    cells = materialize(
-        history.where(is_finite(F.col("shipping_cost")))
-        .groupBy(traits)
-        .agg(F.count("*").alias("weight"), F.avg("shipping_cost").alias("label"))
-    )
-    wanted = latest.unionByName(history.where(F.isnull("shipping_cost")))
-    wanted = wanted.select(*LINE_KEY, "shipping_cost", traits)
+    traits = {
+        **labels,
+        "service": F.concat_ws("/", labels["shipment_provider"], labels["order_priority"]),
+        "units": features.magnitude("quantity", steps_per_doubling=3),
+    }
+    cost = F.col("shipping_cost")
+    cells = features.training_cells(history.where(is_finite(cost)), traits, cost)
+    wanted = latest.unionByName(history.where(cost.isNull()))
+    wanted = wanted.select(*LINE_KEY, cost, features.trait_tokens(traits))
 
     vocabulary = features.common_traits(cells)
     if not vocabulary:

@@ -13,8 +13,8 @@ from tallyhouse.scratch import materialize
 def frequent_pairs(contents: DataFrame, min_shared: int, block_size: int = 128) -> DataFrame:
     """The pairs `item_a` < `item_b` that are `shared` by at least `min_shared` baskets.
 
-    `contents` has one row per `basket` and `item`. `baskets_a` and `baskets_b` count all baskets
-    that hold each item.
+    `contents`, which is read several times, has one row per `basket` and `item`. `baskets_a` and
+    `baskets_b` count all baskets that hold each item.
 
     Candidates come from a prefix filter. Items in too few baskets are dropped, and each other
     item defers up to `min_shared - 1` of its largest baskets. A frequent pair must then share a
@@ -23,25 +23,25 @@ def frequent_pairs(contents: DataFrame, min_shared: int, block_size: int = 128)
     of all items is deferred by every one of them and yields no candidate. Whatever remains of a
     large basket is cut into blocks that different tasks work on.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = materialize(lookup(contents, sizes, ["basket"], "inner"))
-
-    large = sized.where(F.col("size") > block_size)
-    largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1, "place")
+    large = materialize(
+        contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
+    )
+    in_large = lookup(contents, large, ["basket"], "inner")
+    largest = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min_shared - 1, "place")
     deferred = largest.groupBy("item").agg(F.collect_list("basket").alias("deferred"))
     items = materialize(
-        sized.groupBy("item")
+        contents.groupBy("item")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_shared)
         .join(deferred, "item", "left")
         .withColumn("deferred", F.coalesce("deferred", F.array()))
     )
 
-    entries = lookup(sized.where("size > 1"), items, ["item"], "inner").select(
+    entries = lookup(lookup(contents, large, ["basket"]), items, ["item"], "inner").select(
         "basket",
         "item",
         F.array_contains("deferred", F.col("basket")).alias("defers"),
-        F.ceil(F.col("size") / block_size).alias("blocks"),
+        F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1)).alias("blocks"),
     )
     seekers = entries.where("NOT defers").select(
         "basket",
@@ -52,7 +52,8 @@ def frequent_pairs(contents: DataFrame, min_shared: int, block_size: int = 128)
     pairs = (
         seekers.join(partners, ["basket", "block"])
         .where("defers OR seeker < item")
-        .groupBy(F.least("seeker", "item").alias("item_a"), F.greatest("seeker", "item").alias("item_b"))
+        .selectExpr("least(seeker, item) AS item_a", "greatest(seeker, item) AS item_b")
+        .groupBy("item_a", "item_b")
         .count()
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +23,12 @@ def header_key(name: str) -> str:
     return name.strip().lower()
 
 
-def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Give the columns their stored spelling. Helper columns, which start with `_`, keep theirs."""
-    return rows.toDF(*(name if name.startswith("_") else header_key(name) for name in rows.columns))
+def normalize_headers(rows: DataFrame, spelling: Callable[[str], str] = header_key) -> DataFrame:
+    """Spell all column names alike: as they are stored, or another way such as `str.upper`.
+
+    Helper columns, which start with `_`, keep their names.
+    """
+    return rows.toDF(*(name if name.startswith("_") else spelling(name) for name in rows.columns))
 
 
 def project_columns(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:

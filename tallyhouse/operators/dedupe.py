@@ -8,11 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.scratch import materialize
 
-# Repeated keys are broadcast, as 64-bit hashes, only while there are no more than this many.
-MAX_BROADCAST_KEYS = 4_000_000
-
 
 @dataclass(frozen=True)
 class Precedence:
@@ -55,20 +53,14 @@ def dedupe_and_count(rows: DataFrame, keys: Sequence[str], precedence: Precedenc
     )
 
 
-def contested_rows(
-    rows: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """All rows whose key repeats, and possibly further ones.
+def contested_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key repeats, and perhaps others.
 
-    Usually few keys repeat. Finding them shuffles one hash per key and spares the other rows
-    whatever follows. If the repeated keys are too many to broadcast, all rows are returned.
+    Usually few keys repeat. Finding them shuffles only the key columns, and spares most rows
+    whatever follows.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_repeated")).count()
-    repeated = materialize(counts.where("count > 1").drop("count"))
-    if repeated.count() > max_broadcast:
-        return rows
-    return rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), "left_semi")
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+    return possible_matches(rows, repeated, keys)
 
 
 def superseded_rows(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.clean import drop_null_keys
 
+# Keys are broadcast, as 64-bit hashes, only while there are no more than this many.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +37,34 @@ def lookup(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 
 
+def possible_matches(
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """All rows whose key is among those of `wanted`, and perhaps others. Nothing is shuffled.
+
+    This thins out a large table ahead of an exact step. The range of the first key column goes
+    to the scan, which leaves out most of a history that is numbered in sequence. The keys
+    themselves are applied too, unless they are too many to broadcast. Null keys count as equal.
+    """
+    types = dict(rows.dtypes)
+    # Equal values have equal hashes only under the same type.
+    wanted = wanted.select(*(F.col(key).try_cast(types[key]) for key in keys))
+    leading, kind = F.col(keys[0]), types[keys[0]]
+    # The ends travel as bytes, because decoding would alter text that is not valid UTF-8.
+    as_bytes = (end(leading).cast("string").cast("binary") for end in (F.min, F.max))
+    count, *ends = wanted.agg(F.count("*"), *as_bytes).head()
+    if kind in ("string", "int", "bigint"):
+        in_range = leading.between(*(F.lit(end).cast("string").cast(kind) for end in ends))
+        rows = rows.where(in_range | leading.isNull())
+    if count > max_broadcast:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def latest_before(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:

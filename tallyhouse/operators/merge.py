@@ -17,8 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.clean import drop_null_keys
 from tallyhouse.operators.compare import side_by_side
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.operators.repeat import repeat_rows
 from tallyhouse.scratch import materialize
 
 ACTION = "merge_action"
@@ -30,13 +32,17 @@ def match_keys(
 ) -> DataFrame:
     """The keys found on both sides, with their `target_rows` and `source_rows`.
 
-    `of_target` adds further aggregates over each key's target rows.
+    `of_target` adds further aggregates over the other columns of each key's target rows. The two
+    sides meet in an aggregation and not in a join, so a hot key is counted where its rows lie.
     """
-    offered = source.groupBy(*keys).agg(F.count("*").alias("source_rows"))
+    offered = source.select(*keys, F.lit(True).alias("_offered"))
+    both = target.unionByName(offered, allowMissingColumns=True)
+    stored_rows, offered_rows = F.count_if(F.isnull("_offered")), F.count("_offered")
     return (
-        lookup(target, offered, keys, "inner")
-        .groupBy(*keys, "source_rows")
-        .agg(F.count("*").alias("target_rows"), *of_target)
+        drop_null_keys(both, keys)
+        .groupBy(*keys)
+        .agg(stored_rows.alias("target_rows"), offered_rows.alias("source_rows"), *of_target)
+        .where("target_rows > 0 AND source_rows > 0")
     )
 
 
@@ -48,6 +54,14 @@ class Upsert:
     keys: Sequence[str]
     matches: DataFrame
 
+    @classmethod
+    def against(
+        cls, target: DataFrame, source: DataFrame, keys: Sequence[str], *of_target: Column
+    ) -> Upsert:
+        """Match the keys now. Target rows that cannot match are left out before the shuffle."""
+        nearby = possible_matches(target, source, keys)
+        return cls(source, keys, materialize(match_keys(nearby, source, keys, *of_target)))
+
     def _by_keys(self, rows: DataFrame, condition: str, how: str) -> DataFrame:
         return lookup(rows, self.matches.where(condition).select(*self.keys), self.keys, how)
 
@@ -63,41 +77,31 @@ class Upsert:
         """The source rows that share a matched key with another source row."""
         return self._by_keys(self.source, "source_rows > 1", "left_semi")
 
-    def overwritten(self, target: DataFrame) -> DataFrame:
-        """The target rows that are overwritten, as they were before."""
-        return self._by_keys(target, "source_rows = 1", "left_semi")
-
     def kept(self, target: DataFrame) -> DataFrame:
-        """The target rows that stay as they are."""
+        """The rows of the target, or of any part of it, that stay as they are."""
         return self._by_keys(target, "source_rows = 1", "left_anti")
 
-    def written(self, target: DataFrame) -> DataFrame:
-        """The overwritten rows with their new values and the inserted ones, with `merge_action`.
-
-        Any part of the target will do that includes all of the overwritten rows. Each of them
-        fetches its own values, so the copies of a hot key are not made by a single task.
-        """
-        updated = lookup(target.select(*self.keys), self.updates(), self.keys, "inner")
+    def written(self) -> DataFrame:
+        """The inserted rows and the new values of all overwritten ones, with `merge_action`."""
+        overwriting = self.matches.where("source_rows = 1").select(*self.keys, "target_rows")
+        once = lookup(self.source, overwriting, self.keys, "inner")
+        updated = repeat_rows(once, self.keys, F.col("target_rows"), "_copy")
         inserted = self.inserts().withColumn(ACTION, F.lit(INSERTED))
-        return inserted.unionByName(updated.withColumn(ACTION, F.lit(UPDATED)))
-
-
-def _matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Upsert:
-    return Upsert(source, keys, materialize(match_keys(target, source, keys)))
+        return inserted.union(updated.withColumn(ACTION, F.lit(UPDATED)).select(*inserted.columns))
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole target after the source is merged in, each row with its `merge_action`."""
-    upsert = _matched(target, source, keys)
-    return upsert.kept(target).withColumn(ACTION, F.lit(KEPT)).unionByName(upsert.written(target))
+    upsert = Upsert.against(target, source, keys)
+    return upsert.kept(target).withColumn(ACTION, F.lit(KEPT)).unionByName(upsert.written())
 
 
 def merge_counts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many rows the merge inserts, updates, really changes, keeps and sets aside."""
-    upsert = _matched(target, source, keys)
+    upsert = Upsert.against(target, source, keys)
     values = F.struct(*target.columns)
     incoming = upsert.updates().select(*keys, values.alias("_incoming"))
-    compared = lookup(upsert.overwritten(target), incoming, keys, "inner")
+    compared = lookup(possible_matches(target, upsert.matches, keys), incoming, keys, "inner")
     rows, offered = F.count("*"), F.col("source_rows")
     return side_by_side(
         (),
@@ -120,15 +124,7 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
 
     One version means that the source merely repeats a row. No rows means a strict merge works.
     """
-    versions = source.groupBy(*source.columns).agg(F.count("*").alias("_copies"))
-    repeated = (
-        versions.groupBy(*keys)
-        .agg(F.sum("_copies").alias("source_rows"), F.count("*").alias("source_versions"))
-        .where("source_rows > 1")
-    )
-    return (
-        lookup(target.select(*keys), repeated, keys, "inner")
-        .groupBy(*repeated.columns)
-        .agg(F.count("*").alias("target_rows"))
-        .select(*keys, "target_rows", "source_rows", "source_versions")
-    )
+    upsert = Upsert.against(target, source, keys)
+    versions = upsert.ambiguous().distinct().groupBy(*keys).count()
+    counted = versions.withColumnRenamed("count", "source_versions")
+    return upsert.matches.join(counted, list(keys))

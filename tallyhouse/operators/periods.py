@@ -6,14 +6,14 @@ is why such sets are broadcast or collected freely.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tallyhouse.functions.dates import PERIOD, date_key, month_index, month_label, period_columns
+from tallyhouse.functions.dates import PERIOD, date_key, month_label, period_columns
 
 YEAR_AND_MONTH = ("yr", "mn")
 
@@ -29,6 +29,12 @@ class Month(NamedTuple):
         """The month that a row's period columns name; `None` for an undated row."""
         return None if year is None or month is None else cls(year, month)
 
+    @classmethod
+    def from_index(cls, index: int) -> Month:
+        """The month that has this `month_index`."""
+        year, months_before = divmod(index, 12)
+        return cls(year, months_before + 1)
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
@@ -54,11 +60,11 @@ def new_periods(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.join(held, list(PERIOD), "left_anti").select(*source.columns)
 
 
-def outside_periods(target: DataFrame) -> Column:
-    """SQL's `month NOT IN (the target's months)`: true, false, or null for unknown."""
-    month = month_index(*map(F.col, PERIOD))
-    held = [row[0] for row in target.select(month).distinct().collect()]
-    return ~month.isin(held) if held else F.lit(True)
+def outside_periods(held: Collection[Month | None]) -> Column:
+    """Whether SQL's `month NOT IN (held)` is true, which a null on either side prevents."""
+    if not held or None in held:
+        return F.lit(not held)
+    return F.isnotnull(PERIOD[0]) & ~in_months(held)
 
 
 def new_periods_not_in(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def new_periods_not_in(source: DataFrame, target: DataFrame) -> DataFrame:
 
     Undated source rows pass only into an empty target.
     """
-    return source.where(outside_periods(target))
+    return source.where(outside_periods(months_of(target)))
 
 
 def after_high_water(source: DataFrame, target: DataFrame, value: Column) -> DataFrame:
@@ -89,8 +95,8 @@ def after_high_water(source: DataFrame, target: DataFrame, value: Column) -> Dat
 
 def month_counts(rows: DataFrame, time: Column) -> DataFrame:
     """The `row_count` of each month (`yr`, `mn`) that has rows. Undated rows are left out."""
-    dated = rows.withColumns(period_columns(time, YEAR_AND_MONTH))
-    return dated.groupBy(*YEAR_AND_MONTH).agg(F.count("yr").alias("row_count")).where("row_count > 0")
+    months = rows.withColumns(period_columns(time, YEAR_AND_MONTH)).groupBy(*YEAR_AND_MONTH)
+    return months.agg(F.count("yr").alias("row_count")).where("row_count > 0")
 
 
 def loaded_months(rows: DataFrame, time: Column) -> DataFrame:

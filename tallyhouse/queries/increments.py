@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits import reconciliation
-from tallyhouse.jobs.loader import land_records
 from tallyhouse.jobs.models import (
     DEFAULT_OPTIONS,
     RunOptions,
@@ -20,9 +19,8 @@ from tallyhouse.jobs.models import (
 from tallyhouse.jobs.restatement import restate, restate_marts
 from tallyhouse.jobs.run_reports import change_report, write_report
 from tallyhouse.operators.quality import is_valid
-from tallyhouse.plans.marts import FACT_INPUTS, fact_sales
-from tallyhouse.plans.processed import PROCESSED_AT, processed_columns
-from tallyhouse.plans.staging import LAYOUT_V2, stg_sales
+from tallyhouse.plans.processed import PROCESSED_AT
+from tallyhouse.plans.staging import LAYOUT_V2
 from tallyhouse.queries.dataset import FIRST_RUN, SECOND_RUN, Dataset, scratch_warehouse
 from tallyhouse.queries.models import warehouse_with_processed
 from tallyhouse.warehouse import Warehouse
@@ -70,14 +68,6 @@ def _stage_and_process(
     update_processed(warehouse, run_time, options)
 
 
-def fully_built(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse with the landed records and the first build of all six models."""
-    warehouse = scratch_warehouse(spark)
-    land_records(Dataset(spark, data_dir).landed(), warehouse)
-    run_models(warehouse, FIRST_RUN)
-    return warehouse
-
-
 def stg_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the months it lacked have been merged in."""
     return _through_staging(spark, _runs_with_arrivals(spark, data_dir)).stg_sales.read()
@@ -174,6 +164,5 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the incrementally kept fact table differs from what a full rebuild would give."""
     warehouse = _through_fact(spark, _runs_with_arrivals(spark, data_dir))
-    staged = stg_sales(Dataset(spark, data_dir).landed_with_arrivals(), SECOND_RUN)
-    rebuilt = fact_sales(processed_columns(staged, SECOND_RUN, FACT_INPUTS))
-    return reconciliation.fact_drift(warehouse.fact_sales.read(), rebuilt)
+    landed = Dataset(spark, data_dir).landed_with_arrivals()
+    return reconciliation.incremental_drift(landed, warehouse.fact_sales.read())

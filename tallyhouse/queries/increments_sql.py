@@ -35,7 +35,8 @@ def staging_run(n: int, landed: str, stamp: str, *, second_layout: bool = False)
     return f"""
     fresh_{n} AS ({staged(landed, stamp, second_layout=second_layout)}),
     batch_{n} AS (
-        FROM (FROM fresh_{n} WHERE invoice_date IS NOT NULL) a ANTI JOIN {before} b ON {_SAME_MONTH}),
+        FROM (FROM fresh_{n} WHERE invoice_date IS NOT NULL) a
+        ANTI JOIN {before} b ON {_SAME_MONTH}),
     single_{n} AS (FROM batch_{n} QUALIFY count(*) OVER (PARTITION BY invoice_no, stock_code) = 1),
     dated_{n} AS (FROM {before} WHERE invoice_date IS NOT NULL),
     staging_{n} AS (

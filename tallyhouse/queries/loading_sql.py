@@ -111,7 +111,10 @@ FROM keys GROUP BY yr, mn"""
 
 SAFE_CAST = f"SELECT * REPLACE ({_TYPED_NUMBERS}) FROM raw_sales_text"
 
-_READINGS = {**{name: _number(name) for name in LANDING_NUMBERS}, "invoicedate": time_of("invoicedate")}
+_READINGS = {
+    **{name: _number(name) for name in LANDING_NUMBERS},
+    "invoicedate": time_of("invoicedate"),
+}
 CAST_FAILURES = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {name} AS raw_value, count(*) AS row_count
     FROM raw_sales_text WHERE {name} IS NOT NULL AND {reading} IS NULL GROUP BY {name}"""

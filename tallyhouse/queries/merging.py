@@ -36,7 +36,7 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered rows that pass the month gate: those of months that landing lacks, or of none."""
+    """The delivered rows that pass the month gate: undated, or of a month that landing lacks."""
     dataset = Dataset(spark, data_dir)
     return periods.new_periods(with_period(dataset.deliveries()), with_period(dataset.landed()))
 

@@ -47,7 +47,8 @@ SELECT * FROM ({with_period("raw_arrivals")})
 ANTI JOIN ({with_period("raw_sales")}) USING (invoice_year, invoice_month)"""
 
 NEW_PERIODS_NOT_IN = f"""
-WITH held AS (SELECT invoice_year * 100 + invoice_month AS period FROM ({with_period("raw_sales")})),
+WITH held AS (
+    SELECT invoice_year * 100 + invoice_month AS period FROM ({with_period("raw_sales")})),
 source AS (
     SELECT invoice_year, invoice_month, count(*) AS source_rows
     FROM ({with_period("raw_arrivals")}) GROUP BY ALL)

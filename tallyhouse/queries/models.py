@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.daily import SALES_CHECKS
+from tallyhouse.jobs.daily import REQUIRED_COLUMNS, SALES_CHECKS
 from tallyhouse.jobs.models import rebuild_dimension, update_fact, update_processed, update_staging
 from tallyhouse.operators import checks
 from tallyhouse.plans.processed import without_negatives
@@ -21,7 +21,9 @@ def stg_sales(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_RUN
     return warehouse.stg_sales.read()
 
 
-def processed_sales(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_RUN) -> DataFrame:
+def processed_sales(
+    spark: SparkSession, data_dir: str, run_time: datetime = FIRST_RUN
+) -> DataFrame:
     """Build staging and from it the processed table: one valid line per invoice and product."""
     warehouse = scratch_warehouse(spark)
     update_staging(warehouse, run_time, landing=Dataset(spark, data_dir).landed())
@@ -79,8 +81,7 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that lack a required column, to be repaired at the source."""
-    required = {check.column for check in SALES_CHECKS if check.test == checks.NOT_NULL}
-    return checks.check_not_null(Dataset(spark, data_dir).staged(), sorted(required))
+    return checks.check_not_null(Dataset(spark, data_dir).staged(), REQUIRED_COLUMNS)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The exact trading reports, stated in DuckDB SQL as plainly as possible and with no eye to scale."""
+"""The exact trading reports, stated in DuckDB SQL plainly and with no eye to scale."""
 
 from tallyhouse.queries.models_sql import DIM_DATE, DIM_PRODUCTS, FACT_SALES, PROCESSED_SALES, cents
 
@@ -91,7 +91,7 @@ JOIN (
 
 CUSTOMER_RFM = f"""{_LINES}
 SELECT *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
+    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
     (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INTEGER AS f_score,
     (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER ())::INTEGER AS m_score
 FROM (
@@ -154,6 +154,7 @@ SELECT a.stock_code AS stock_code_a, b.stock_code AS stock_code_b, count(*) AS p
     a.baskets AS baskets_a, b.baskets AS baskets_b,
     count(*) * (SELECT count(DISTINCT invoice_no) FROM items) / (a.baskets * b.baskets) AS lift
 FROM items a JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
+WHERE a.baskets >= 3 AND b.baskets >= 3
 GROUP BY a.stock_code, b.stock_code, a.baskets, b.baskets HAVING count(*) >= 3"""
 
 PRODUCT_ALIAS_GROUPS = f"""
@@ -161,11 +162,15 @@ WITH RECURSIVE named AS (
     SELECT DISTINCT stock_code, nullif(translate(trim(description, ' '),
         'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS name
     FROM ({DIM_PRODUCTS}) WHERE stock_code IS NOT NULL),
-reached (stock_code, other) AS (
+hubs AS (
+    SELECT stock_code, min(stock_code) OVER (PARTITION BY name) AS hub
+    FROM named WHERE name IS NOT NULL),
+links (here, there) AS (SELECT stock_code, hub FROM hubs UNION SELECT hub, stock_code FROM hubs),
+reached (origin, stock_code) AS (
     SELECT stock_code, stock_code FROM named
-    UNION SELECT reached.stock_code, b.stock_code
-    FROM reached JOIN named a ON a.stock_code = other JOIN named b ON b.name = a.name)
-SELECT stock_code, min(other) AS product_key, count(DISTINCT other) AS group_size
+    UNION SELECT origin, there FROM reached JOIN links ON here = stock_code WHERE there > origin)
+SELECT stock_code, min(origin) AS product_key,
+    count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY stock_code"""
 
 SALES_WIDE = f"""

@@ -100,12 +100,6 @@ def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.as_landing_rows(export.records(Dataset(spark, data_dir).parsed_export()))
 
 
-def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times that the loader would write, read back strictly: an unreadable one fails."""
-    time = dates.parse_timestamp(F.col("invoicedate"))
-    return format_timestamp(spark, data_dir).select(*LANDING_KEY, time.alias("invoice_date"))
-
-
 def period_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records with the year and month by which they are loaded."""
     return with_period(Dataset(spark, data_dir).landed())

@@ -59,8 +59,6 @@ FORMAT_TIMESTAMP = f"""
 SELECT * REPLACE (strftime(invoicedate, '%Y-%m-%d %H:%M:%S') AS invoicedate)
 FROM ({EXPORT_RECORDS})"""
 
-PARSE_TIMESTAMP = f"SELECT {_KEY}, invoicedate AS invoice_date FROM ({EXPORT_RECORDS})"
-
 MONTH_LABEL = f"""
 SELECT *, strftime(make_date(yr, mn, 1), '%Y-%m (%B %Y)') AS month_label FROM ({MONTH_COUNTS})"""
 
@@ -88,7 +86,8 @@ SELECT sales_channel, customer_id IS NULL AS is_guest_customer, count(*) AS row_
 FROM ({STG_SALES}) GROUP BY 1, 2"""
 
 _PRICED = "invoice_no, stock_code, quantity, unit_price"
-_VALUED = f"(SELECT *, quantity * unit_price AS gross, gross * (1 - discount) AS net FROM ({STG_SALES}))"
+_VALUED = f"""(
+    SELECT *, quantity * unit_price AS gross, gross * (1 - discount) AS net FROM ({STG_SALES}))"""
 
 GROSS_AMOUNT = f"SELECT {_PRICED}, {amount('gross')} AS gross_amount FROM {_VALUED}"
 

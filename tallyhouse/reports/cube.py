@@ -27,14 +27,18 @@ def revenue_cube(processed: DataFrame) -> DataFrame:
     straddle markets are carried into the distinct counts.
     """
     shelf = ("all_categories", "category")
+    sums = [F.sum(name).alias(name) for name in ("line_count", *_AMOUNTS)]
     parts = (
-        processed.withColumn("all_categories", F.explode(F.lit([False, True])))
+        processed.groupBy("invoice_no", *_BITS)
+        .agg(F.count("*").alias("line_count"), *(exact_sum(name).alias(name) for name in _AMOUNTS))
+        # By now even the longest invoice has no more rows than the cube has cells.
+        .repartition("invoice_no")
+        .withColumn("all_categories", F.explode(F.lit([False, True])))
         .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))
         .groupBy("invoice_no", *shelf, *_MARKET)
-        .agg(F.count("*").alias("line_count"), *(exact_sum(name).alias(name) for name in _AMOUNTS))
+        .agg(*sums)
     )
     markets = F.count("*").over(Window.partitionBy("invoice_no", *shelf))
-    sums = [F.sum(name).alias(name) for name in ("line_count", *_AMOUNTS)]
     cells = (
         parts.withColumn("straddler", F.when(markets > 1, F.col("invoice_no")))
         .groupBy("straddler", *shelf, *_MARKET)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.operators.joins import latest_before, lookup
+from tallyhouse.operators.joins import latest_before, lookup, possible_matches
 from tallyhouse.operators.ordering import exact_percentiles
 from tallyhouse.plans.staging import LINE_KEY
 from tallyhouse.scratch import materialize
@@ -68,12 +68,7 @@ def credit_matching(processed: DataFrame) -> DataFrame:
     """
     lines = processed.select(*LINE_KEY, "customer_id", "invoice_date", "quantity")
     credited = lines.where("quantity < 0")
-    purchases = lookup(
-        lines.where("quantity > 0"),
-        credited.select(*_BUYER_AND_PRODUCT).distinct(),
-        _BUYER_AND_PRODUCT,
-        "left_semi",
-    )
+    purchases = possible_matches(lines.where("quantity > 0"), credited, _BUYER_AND_PRODUCT)
     matched = latest_before(credited, purchases, _BUYER_AND_PRODUCT, "invoice_date", "purchase")
     return matched.select(
         *lines.columns,

@@ -1,4 +1,4 @@
-"""Reports on the product range. Stock codes are compared exactly, and lines without one left out."""
+"""Reports on the product range. Codes are compared exactly, and lines without one left out."""
 
 from __future__ import annotations
 

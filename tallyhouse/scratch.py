@@ -41,7 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes any non-deterministic column. Unlike a checkpoint, it also
     lets later steps prune columns and choose joins by the true size of the rows.
     """
-    path = scratch_path(rows.sparkSession)
+    return _round_trip(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block, after which the files are removed again."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).working_subfolder("tallyhouse") as folder:
+        yield _round_trip(rows, f"{folder}/rows")
+
+
+def _round_trip(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

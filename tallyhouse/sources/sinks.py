@@ -6,14 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import PERIOD
-from tallyhouse.operators.merge import ACTION, Upsert, match_keys
+from tallyhouse.functions.dates import PERIOD, month_index
+from tallyhouse.operators.merge import Upsert
 from tallyhouse.operators.periods import Month
 from tallyhouse.operators.schema import OnSchemaChange, conform
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import UNDATED, Table
 
 # The note in which a derived table keeps the version of its source that it reflects.
@@ -57,8 +56,7 @@ def merge_into(
     if on_schema_change is OnSchemaChange.KEEP_TARGET:
         source = conform(source, stored.schema)
     searched = stored.read(None if undated is None else stored.months, with_period=True)
-    months = F.collect_set(F.struct(*PERIOD)).alias("months")
-    upsert = Upsert(source, keys, materialize(match_keys(searched, source, keys, months)))
+    upsert = Upsert.against(searched, source, keys, _key_months())
 
     outcome, keys_updated, rewritten = _summarize(upsert.matches)
     if outcome.rows_set_aside and strict:
@@ -71,7 +69,7 @@ def merge_into(
     # While every match is one row to one row, the source is written just as it is.
     rows = source
     if outcome.rows_set_aside or outcome.rows_updated > keys_updated:
-        rows = upsert.written(stored.read(rewritten)).select(*source.columns)
+        rows = upsert.written().select(*source.columns)
     if undated is not None:
         rows = rows.unionByName(conform(undated, source.schema))
 
@@ -79,10 +77,25 @@ def merge_into(
         return upsert.kept(held if undated is None else held.where(table.dated_by().isNotNull()))
 
     replaced = rewritten if undated is None else rewritten | {UNDATED}
-    table.replace_months(rows, replaced, retain=retain if rewritten else None, notes=notes)
+    table.replace_months(
+        rows, replaced, retain=retain if rewritten else None, base=stored, notes=notes
+    )
     return outcome
 
 
+def _key_months() -> Column:
+    """Aggregate: the indexes of all `months` that may hold a row of a key; -1 stands for undated.
+
+    Unlike a set, the two ends of a range are kept in a hash aggregation's fixed-size buffer. Only
+    a key with three dated rows or more can have one in between.
+    """
+    month = month_index(*map(F.col, PERIOD))
+    first, last, dated = F.min(month), F.max(month), F.count(month)
+    span = F.when(dated > 2, F.sequence(first, last)).otherwise(F.array(first, last))
+    undated = F.when(F.col("target_rows") > dated, -1)
+    return F.array_compact(F.array_append(span, undated)).alias("months")
+
+
 def _summarize(matches: DataFrame) -> tuple[MergeOutcome, int, set[Month | None]]:
     """The merge's counts, the number of keys it overwrites, and the months that hold those."""
     single = F.col("source_rows") == 1
@@ -102,7 +115,8 @@ def _summarize(matches: DataFrame) -> tuple[MergeOutcome, int, set[Month | None]
         rows_updated=sum(row.updated or 0 for row in per_month),
         rows_set_aside=sum(row.set_aside or 0 for row in per_month),
     )
-    months = {Month.of(*row.month) for row in per_month if row.overwritten}
+    indexes = [row.month for row in per_month if row.overwritten]
+    months = {UNDATED if index < 0 else Month.from_index(index) for index in indexes}
     return outcome, sum(row.keys for row in per_month), months
 
 

@@ -164,12 +164,14 @@ class Table:
         months: Collection[Month | None],
         *,
         retain: Callable[[DataFrame], DataFrame] | None = None,
+        base: TableVersion | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """In one step, drop the stored rows of the months and add the rows, of whichever month.
 
         `retain` is given those stored rows and picks the ones to stay. They lie by month already,
-        so they go from their old files to new ones without a shuffle.
+        so they go from their old files to new ones without a shuffle. If the change was worked
+        out from a version, name it as `base`: the write then fails if another has come between.
 
         The table takes the rows' schema. The other months keep their files, unless a column is
         removed or retyped; then they are converted in the same step.
@@ -177,7 +179,7 @@ class Table:
         if not self.exists():
             self.replace(rows, notes=notes)
             return
-        base = self.version()
+        base = base or self.version()
         kept = [folder for folder in base.folders if _month_of(folder) not in months]
         copied = [retain(conform(base.read(months), rows.schema))] if retain and months else []
         if SchemaChange.between(base.schema, rows.schema).needs_rewrite:
@@ -197,7 +199,7 @@ class Table:
         writes = Counter(map(_month_of, current.folders))
         scattered = {month for month, count in writes.items() if count > max_writes}
         if scattered:
-            self.replace_months(current.read(scattered), scattered)
+            self.replace_months(current.read(scattered), scattered, base=current)
         return scattered
 
     def adopt_schema(self, schema: StructType) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property, partial
 
 from pyspark.sql import Column, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import apply_defaults
 from tallyhouse.sources.schemas import invoice_time
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, TableVersion
 
 _INVOICE_DATE = partial(F.col, "invoice_date")
 _DATE_KEY = partial(F.col, "date_key")
@@ -59,3 +59,12 @@ class Warehouse:
         if name not in self.table_names():
             raise KeyError(f"a warehouse has no table {name!r}")
         return getattr(self, name)
+
+    def stored_tables(self, names: Iterable[str] | None = None) -> dict[str, Table]:
+        """Those of the named tables, or of all, that have been written."""
+        tables = {name: self.table(name) for name in names or self.table_names()}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def versions(self, names: Iterable[str]) -> dict[str, TableVersion]:
+        """The current version of each of the named tables that has one."""
+        return {name: table.version() for name, table in self.stored_tables(names).items()}

@@ -69,7 +69,8 @@ def write_dataset(folder: Path, size: int, seed: int = 7) -> str:
         for record in odd_sales(random, size // 3, LOADED_MONTHS)
     ]
     lines = [csv_line(record) for record in odd_sales(random, size // 2, LATER_MONTHS)]
-    lines += [damaged for line in lines[:3] for damaged in ("", line[:20], f'"{line}', f"{line}\nx")]
+    for line in lines[:3]:
+        lines += ["", line[:20], f'"{line}', f"{line}\nx"]
     tables = {
         "raw_sales": (odd_sales(random, size, LOADED_MONTHS), schemas.LANDING),
         "raw_arrivals": (odd_deliveries(random, size // 2), schemas.DELIVERY),

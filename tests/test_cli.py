@@ -88,6 +88,8 @@ def test_loading_landing_running_and_restating(spark, command, warehouse, export
     assert command("run", on=1) == cli.OK
     assert command("land", "--records", late) == cli.OK
     assert command("restate", "--records", late, on=3) == cli.OK
+    assert command("compact", "--max-writes", 1) == cli.OK
+    assert command("run", "--select", "dim_date", on=4) == cli.OK
     assert command("stream", "quality", "--inbox", late) == cli.OK
     assert command("report", "invoice_totals", "--output", tmp_path / "totals") == cli.OK
 
@@ -106,6 +108,7 @@ def odd_warehouse(spark, tmp_path_factory):
     slipped_point = sale("Z1", "S1", unitprice=250.0)
     land_records(landed(spark, *odd_sales(Random(9), 400, LOADED_MONTHS), slipped_point), built)
     run_models(built, day(1))
+    land_records(landed(spark, sale("LATE", "S1")), built)
     return built
 
 

@@ -44,7 +44,8 @@ def test_any_text_comes_back_as_it_was_written(spark, quoting):
     pieces = ['"', '"', ",", "\\", " ", "\t", "#", "a", "é", "\U0001f600", "\0", " ", "NA", "'"]
     columns = ("invoiceno", "stockcode", "description", "orderpriority")
     texts = [
-        ["".join(random.choices(pieces, k=random.randrange(5))) for _ in columns] for _ in range(3000)
+        ["".join(random.choices(pieces, k=random.randrange(5))) for _ in columns]
+        for _ in range(3000)
     ]
     texts.append(["A1", "S1", 'a ""long"", text' * 20_000, "Low"])
     lines = [csv_line(sale(None, None) | dict(zip(columns, row)), quoting) for row in texts]
@@ -56,8 +57,8 @@ def test_any_text_comes_back_as_it_was_written(spark, quoting):
 
 
 def test_an_open_quote_does_not_affect_the_next_line(spark, tmp_path):
-    path = write_export(tmp_path / "sales.csv", 'A0,S0,"open', sale("A1", "S1"), "", sale("A2", "S1"))
-    lines = export.read_export(spark, path)
+    written = ['A0,S0,"open', sale("A1", "S1"), "", sale("A2", "S1")]
+    lines = export.read_export(spark, write_export(tmp_path / "sales.csv", *written))
     assert rows(export.records(lines), "invoiceno") == [("A1",), ("A2",)]
     assert rows(export.rejected_lines(lines), "csv_text") == [("",), ('A0,S0,"open',)]
 

@@ -73,7 +73,8 @@ def test_an_iso_week_sits_beside_the_calendar_year(spark):
 
 
 def test_month_labels_are_english(spark):
-    check(spark, "int", lambda month: dates.month_label(F.lit(2021), month), {7: "2021-07 (July 2021)"})
+    labels = {7: "2021-07 (July 2021)"}
+    check(spark, "int", lambda month: dates.month_label(F.lit(2021), month), labels)
 
 
 def test_integers(spark, either_mode):
@@ -83,7 +84,8 @@ def test_integers(spark, either_mode):
 
 
 def test_doubles(spark, either_mode):
-    unreadable = [None, "", ".", "NaN", "Infinity", "1e999", "12.5f", "1d", "0x1p3", "1,5", "5%", "1e"]
+    unreadable = [None, "", ".", "NaN", "Infinity", "1e999", "12.5f", "1d", "0x1p3"]
+    unreadable += ["1,5", "5%", "1e"]
     readable = {"19.": 19.0, ".25": 0.25, " +1.25E1 ": 12.5, "1e-999": 0.0, "-4": -4.0}
     check(spark, "string", numbers.try_double, dict.fromkeys(unreadable) | readable)
 
@@ -102,7 +104,12 @@ def test_half_cents_go_away_from_zero_and_non_finite_amounts_are_null(spark):
 def test_totals_equal_decimal_arithmetic(spark):
     random = Random(1)
     lines = [
-        (random.randint(-50, 300), random.randint(0, 99_999) / 1000, random.randint(0, 8) / 8, 4.995)
+        (
+            random.randint(-50, 300),
+            random.randint(0, 99_999) / 1000,
+            random.randint(0, 8) / 8,
+            4.995,
+        )
         for _ in range(3000)
     ]
     priced = frame(spark, "quantity bigint, price double, discount double, shipping double", lines)
@@ -120,7 +127,8 @@ def test_money_sums_are_exact_and_never_null(spark):
 
 
 def test_labels_lose_case_and_outer_spaces_only(spark):
-    cases = {None: None, "  ": "", " côte ": "CÔTE", "straße": "STRASSE", "a\t": "A\t", "\xa0a": "\xa0A"}
+    cases = {None: None, "  ": "", " côte ": "CÔTE", "straße": "STRASSE"}
+    cases |= {"a\t": "A\t", "\xa0a": "\xa0A"}
     check(spark, "string", text.normalize_text, cases)
     check(spark, "string", text.fold_ascii, {" große é ": "GROßE é"})
 
@@ -128,6 +136,8 @@ def test_labels_lose_case_and_outer_spaces_only(spark):
 def test_headers_are_normalized_except_helper_columns(spark):
     named = frame(spark, "InvoiceNo string, ` UnitPrice ` double, _Year int", [])
     assert clean.normalize_headers(named).columns == ["invoiceno", "unitprice", "_Year"]
+    upper_cased = clean.normalize_headers(named, str.upper)
+    assert upper_cased.columns == ["INVOICENO", " UNITPRICE ", "_Year"]
 
 
 def test_dropping_negatives_keeps_zero_and_unknown_values(spark):

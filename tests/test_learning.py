@@ -139,6 +139,14 @@ def test_demand_forecasts_do_not_see_the_horizon(spark):
     assert np.allclose(forecast.forecast_lines, 1)
 
 
+def test_a_bulk_import_long_ago_does_not_distort_its_weekday(spark):
+    days = pd.date_range("2020-01-01", "2020-06-30").strftime("%Y-%m-%d")
+    steady = [sale(f"A{date}", "S1", date) for date in days]
+    bulk = [sale(f"B{n}", "S1", "2020-01-15") for n in range(500)]
+    forecast = in_pandas(demand_forecast(processed(spark, *steady, *bulk)))
+    assert np.allclose(forecast.forecast_lines, 1, atol=0.2)
+
+
 def test_segments_are_settled_and_tighter_than_spend_quintiles(spark, folder):
     scored = run_sql(CUSTOMER_RFM, folder).to_pandas()
     customers = scored.merge(in_pandas(learning.customer_segments(spark, folder)))

@@ -73,6 +73,20 @@ def test_a_key_that_moves_leaves_no_copy_and_other_months_keep_their_files(spark
     assert table.read([Month(2020, 2)]).inputFiles() == february
 
 
+def test_every_copy_of_a_key_is_overwritten_whichever_month_it_is_in(spark, stored):
+    table = stored(*((1, "a", day, 1) for day in (JAN, FEB, MAR, None)), (2, "a", FEB, 1))
+    outcome = merge_into(table, frame(spark, SCHEMA, [(1, "a", JAN, 5)]), KEY)
+    assert rows(table.read()) == [(1, "a", JAN, 5)] * 4 + [(2, "a", FEB, 1)]
+    assert outcome == MergeOutcome(rows_updated=4)
+
+
+def test_a_table_without_months_can_be_merged_into(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "plain"))
+    table.replace(frame(spark, SCHEMA, [(1, "a", JAN, 1), (2, "a", FEB, 1)]))
+    merge_into(table, frame(spark, SCHEMA, [(2, "a", MAR, 5), (3, "a", MAR, 5)]), KEY)
+    assert rows(table.read(), "invoice", "units") == [(1, 1), (2, 5), (3, 5)]
+
+
 def test_a_strict_merge_fails_before_it_writes(spark, stored):
     table = stored((1, "a", JAN, 1))
     source = frame(spark, SCHEMA, [(1, "a", FEB, 2), (1, "a", FEB, 2), (2, "a", FEB, 3)])
@@ -98,5 +112,6 @@ def test_a_stopped_merge_changes_nothing(spark, stored):
 def test_schema_policies(spark, stored, policy, expected):
     table = stored((1, "a", JAN, 1), (2, "a", FEB, 1))
     changed = "invoice int, code string, day date, units double, coupon string"
-    merge_into(table, frame(spark, changed, [(2, "a", MAR, 2.5, "x")]), KEY, on_schema_change=policy)
+    source = frame(spark, changed, [(2, "a", MAR, 2.5, "x")])
+    merge_into(table, source, KEY, on_schema_change=policy)
     assert rows(table.read()) == expected

@@ -1,6 +1,7 @@
 """The six models over several runs, on a few records whose results were worked out by hand."""
 
 from datetime import date
+from random import Random
 from shutil import copytree
 
 import pytest
@@ -17,10 +18,13 @@ from tallyhouse.jobs.models import (
 )
 from tallyhouse.jobs.run_reports import change_report, write_report
 from tallyhouse.operators.periods import Month
-from tallyhouse.plans.staging import LAYOUT_V2
+from tallyhouse.plans.processed import processed_columns, processed_sales
+from tallyhouse.plans.staging import LAYOUT_V2, LINE_KEY, stg_sales
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import LANDING_V2
 from tallyhouse.sources.sinks import AmbiguousMerge
 from tallyhouse.warehouse import Warehouse
+from tests.odd_data import odd_sales
 from tests.support import day, landed, rows, sale, stopped_at_next_write
 
 RECORDS = [
@@ -29,7 +33,9 @@ RECORDS = [
     sale("A1", "S2", unitprice=4.0, shippingcost=None),
     sale("A2", "S1", "2020-01-06", quantity=3, customerid=None, discount=None, shippingcost=2.0),
     sale("A3", "S1", "2020-01-07", quantity=-1, customerid=2.0, returnstatus=" returned "),
-    sale("A4", "S1", "2020-01-08", customerid=2.0, discount=1.0, shippingcost=3.0, paymentmethod="x"),
+    sale(
+        "A4", "S1", "2020-01-08", customerid=2.0, discount=1.0, shippingcost=3.0, paymentmethod="x"
+    ),
     sale("A5", "S1", "no date", quantity=None),
     sale("A6", "S1", quantity=None, unitprice=None),
     sale("A7", "S1", unitprice=None, shippingcost=-1.0),
@@ -201,3 +207,78 @@ def test_models_that_start_without_rows_take_in_later_ones(warehouse):
     land(warehouse, sale("A1", "S1"))
     run_models(warehouse, day(2))
     assert [warehouse.table(name).read().count() for name in MODELS] == [1] * 6
+
+
+def test_only_the_selected_models_run_and_the_others_catch_up_later(built):
+    land(built, sale("B1", "S1", "2020-02-01"))
+    runs = run_models(built, day(2), select=["processed_sales", "stg_sales"])
+    assert [run.model for run in runs] == ["stg_sales", "processed_sales"]
+    assert invoice(built.fact_sales, "B1") == []
+
+    run_models(built, day(3), select=["fact_sales"])
+    assert invoice(built.fact_sales, "B1", "processed_at") == [(day(2),)]
+    with pytest.raises(ValueError, match="no model facts"):
+        run_models(built, day(3), select=["facts"])
+
+
+def test_month_by_month_equals_one_full_build_while_no_key_spans_months(warehouse):
+    def business_values():
+        stored = (warehouse.table(name).read() for name in MODELS)
+        return [rows(table.drop("stg_loaded_at", "processed_at")) for table in stored]
+
+    random = Random(11)
+    for number, month in enumerate(["2021-03", "2021-01", "2021-02"], start=1):
+        records = [
+            record | {"invoiceno": f"{month} {record['invoiceno']}"}
+            for record in odd_sales(random, 100, [month], invoices=10)
+            if str(record["invoicedate"]).startswith(month)
+        ]
+        land(warehouse, *records)
+        run_models(warehouse, day(number))
+    incremental = business_values()
+
+    run_models(warehouse, day(9), RunOptions(full_refresh=True))
+    assert business_values() == incremental
+
+
+@pytest.fixture(scope="module")
+def close_versions(spark):
+    """Pairs of versions that differ in one column each, the lower one first and last in turn."""
+    higher = {
+        "invoicedate": "2021-02-05 09:00:00",
+        "quantity": 2,
+        "unitprice": 11.0,
+        "discount": 0.5,
+        "shippingcost": 1.0,
+        "customerid": None,
+        "category": "Toys",
+        "returnstatus": "Returned",
+        "orderpriority": "Top",
+    }
+    records = [
+        record
+        for name, value in higher.items()
+        for code, step in (("first", 1), ("last", -1))
+        for record in [sale(name, code), sale(name, code) | {name: value}][::step]
+    ]
+    return materialize(stg_sales(landed(spark, *records), day(1)))
+
+
+@pytest.mark.parametrize(
+    "column",
+    [
+        "invoice_year",
+        "invoice_month",
+        "gross_amount",
+        "net_amount",
+        "total_amount",
+        "is_guest_customer",
+        "category",
+        "is_returned",
+        "processed_at",
+    ],
+)
+def test_asking_for_few_columns_changes_no_value(close_versions, column):
+    wanted = [*LINE_KEY, column]
+    complete = processed_sales(close_versions, day(1))
+    assert rows(processed_columns(close_versions, day(1), wanted)) == rows(complete, *wanted)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import checks, dedupe, periods
 from tallyhouse.operators.baskets import frequent_pairs
-from tallyhouse.operators.joins import latest_before
+from tallyhouse.operators.joins import latest_before, possible_matches
 from tallyhouse.operators.linkage import link_groups
 from tallyhouse.operators.ordering import exact_percentiles, running_totals
+from tallyhouse.operators.repeat import repeat_rows
 from tests.support import day, frame, rows
 
 
@@ -39,7 +40,8 @@ def months(spark, *numbers):
 def test_month_gates(spark, held, through_gate, through_not_in):
     source, target = months(spark, 1, 2, 2, None), months(spark, *held)
     assert [month for _, month in rows(periods.new_periods(source, target))] == through_gate
-    assert [month for _, month in rows(periods.new_periods_not_in(source, target))] == through_not_in
+    passed = periods.new_periods_not_in(source, target)
+    assert [month for _, month in rows(passed)] == through_not_in
 
 
 @pytest.mark.parametrize(
@@ -56,7 +58,8 @@ def test_only_rows_strictly_above_the_mark_pass(spark, kind, mark):
 
     tick = timedelta(microseconds=1)
     source = times(mark - tick, mark, mark + tick, None)
-    assert rows(periods.after_high_water(source, times(mark, None), F.col("time"))) == [(mark + tick,)]
+    passed = periods.after_high_water(source, times(mark, None), F.col("time"))
+    assert rows(passed) == [(mark + tick,)]
     assert periods.after_high_water(source, times(None), F.col("time")).count() == 4
 
 
@@ -83,6 +86,32 @@ def test_winners_and_losers_of_each_key(spark, many_partitions):
     assert Counter(rows(dedupe.superseded_rows(table, ["key"], precedence))) == losers
 
 
+@pytest.mark.parametrize("limit", [100, 1])
+def test_thinning_out_never_loses_a_match(spark, limit):
+    stored = [(number, code) for number in (None, *range(12)) for code in (None, "a", "b")]
+    wanted = [(None, "a"), (9, None), (9, "b"), (10, "a")]
+    table = frame(spark, "number bigint, code string", stored)
+    keys = frame(spark, "number int, code string", wanted)
+    kept = set(rows(possible_matches(table, keys, ["number", "code"], limit)))
+    assert set(wanted) <= kept <= {row for row in stored if row[0] in (None, 9, 10)}
+    assert possible_matches(table, keys.limit(0), ["number", "code"], limit).count() == 0
+
+
+def test_thinning_out_keeps_a_key_that_is_not_valid_text(spark):
+    # Bytes that no decoder accepts, made up for the test.
+    damaged = spark.range(1).select(F.lit(b"A\xff").cast("string").alias("key"))
+    assert possible_matches(damaged, damaged, ["key"]).count() == 1
+
+
+def test_the_copies_of_a_row_are_numbered_and_made_by_many_tasks(spark):
+    table = frame(spark, "key string, times bigint", [("hot", 1005), (None, 1), ("even", 20)])
+    copies = repeat_rows(table, ["key"], F.col("times"), "copy", run_length=10)
+    expected = [(key, times, copy) for key, times in rows(table) for copy in range(1, times + 1)]
+    assert Counter(rows(copies)) == Counter(expected)
+    per_task = copies.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows(per_task)) < 300
+
+
 def test_a_suite_reports_every_check_and_blocks_on_some(spark):
     table = frame(spark, "a string, b int", [("", 1), ("", 2), ("x", 3), (None, 4), (None, 5)])
     suite = [
@@ -113,7 +142,9 @@ def test_the_latest_event_before_each_probe(spark, many_partitions):
 
     probes, events = moments(80), moments(90)
     schema = "key int, time timestamp_ntz, number int"
-    found = latest_before(frame(spark, schema, probes), frame(spark, schema, events), ["key"], "time", "event")
+    found = latest_before(
+        frame(spark, schema, probes), frame(spark, schema, events), ["key"], "time", "event"
+    )
 
     def by_hand(key, time):
         earlier = [(at, n) for k, at, n in events if key is not None and k == key and at <= time]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import frequent_pairs
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, possible_matches
 from tallyhouse.operators.merge import match_keys
 from tallyhouse.operators.periods import after_high_water
 from tallyhouse.queries import loading, merging, reports
@@ -32,13 +32,15 @@ def hot_rows(spark, settings):
         }
     )
     key = F.when(F.xxhash64("id") > 0, F.col("id")).otherwise(-1)
-    return materialize(spark.range(0, 40_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("load")))
+    numbers = spark.range(0, 40_000, 1, 8)
+    return materialize(numbers.select(key.alias("key"), F.xxhash64("id").alias("load")))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(hot_rows, how):
     counts = hot_rows.groupBy("key").count().where("count > 1")
-    assert "skew=true" in executed_plan(lookup(hot_rows.where("key IS NOT NULL"), counts, ["key"], how))
+    joined = lookup(hot_rows.where("key IS NOT NULL"), counts, ["key"], how)
+    assert "skew=true" in executed_plan(joined)
 
 
 def test_deduplication_shuffles_once_and_thins_out_each_key_first(spark, folder):
@@ -58,6 +60,23 @@ def test_matching_keys_reads_no_other_column(spark, folder):
     assert plan.count("FileScan") == plan.count("struct<invoiceno:string,stockcode:string>") == 2
 
 
+@pytest.mark.parametrize(("limit", "scans"), [(10_000, 2), (10, 1)])
+def test_thinning_out_a_target_broadcasts_only_within_its_limit(spark, folder, limit, scans):
+    dataset = Dataset(spark, folder)
+    thinned = possible_matches(dataset.landed(), dataset.arrivals(), LANDING_KEY, limit)
+    plan = executed_plan(thinned.select(*LANDING_KEY))
+    assert plan.count("FileScan") == scans
+    assert plan.count("struct<invoiceno:string,stockcode:string>") == scans
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == scans - 1
+    assert "GreaterThanOrEqual(invoiceno," in plan
+
+
+def test_a_report_reads_no_tie_breaker_that_cannot_matter(spark, folder):
+    plan = executed_plan(reports.monthly_revenue_growth(spark, folder))
+    assert plan.count("FileScan") == 1
+    assert "country" not in plan
+
+
 def test_the_month_gate_does_not_shuffle_the_source(spark, folder, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = executed_plan(merging.new_periods(spark, folder))

@@ -34,7 +34,8 @@ def inbox(tmp_path_factory):
     folder = tmp_path_factory.mktemp("inbox")
     random = Random(8)
     for number in range(3):
-        pq.write_table(arrow_table(odd_deliveries(random, 60), DELIVERY), folder / f"{number}.parquet")
+        delivery = arrow_table(odd_deliveries(random, 60), DELIVERY)
+        pq.write_table(delivery, folder / f"{number}.parquet")
     return Inbox(str(folder), files_per_batch=1)
 
 
@@ -52,8 +53,9 @@ def drain_with_a_stop(start, inbox, warehouse, table, published):
 
 @STOPS
 def test_each_record_is_staged_exactly_once(inbox, warehouse, staged, published):
-    drain_with_a_stop(deliveries.stage_continuously, inbox, warehouse, warehouse.stg_sales, published)
-    assert rows(warehouse.stg_sales.read()) == rows(staged)
+    table = warehouse.stg_sales
+    drain_with_a_stop(deliveries.stage_continuously, inbox, warehouse, table, published)
+    assert rows(table.read()) == rows(staged)
 
 
 def test_the_processed_table_ends_at_each_keys_winner(inbox, warehouse, staged):
