@@ -55,6 +55,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _status(failed_checks: Sequence[str]) -> int:
     if failed_checks:
         log.error("blocking checks failed: %s", ", ".join(failed_checks))
@@ -131,11 +138,14 @@ def _stream(warehouse: Warehouse, args: Namespace) -> int:
 
 def _report(warehouse: Warehouse, args: Namespace) -> int:
     """Draw an audit, report or estimate from the stored tables."""
-    rows = REPORTS[args.report](warehouse)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    _deliver(REPORTS[args.report](warehouse), args.output)
+    return OK
+
+
+def _sql(warehouse: Warehouse, args: Namespace) -> int:
+    """Run a Spark SQL query on the stored tables."""
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(args.query), args.output)
     return OK
 
 
@@ -190,6 +200,7 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
     "--poll-every": {"help": "keep running, at an interval such as '5 minutes'"},
     "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"help": "such as 'SELECT count(*) FROM fact_sales'"},
     "--output": {"help": "a new Parquet folder for all rows; otherwise the first are shown"},
     "--max-writes": {"type": int, "default": 8, "help": "the most writes a month may consist of"},
 }
@@ -206,6 +217,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int], tuple[str, ...
     "restate": (_restate, ("--records", "--run-time", "--layout")),
     "stream": (_stream, ("stream", "--inbox", "--files-per-batch", "--poll-every")),
     "report": (_report, ("report", "--output")),
+    "sql": (_sql, ("query", "--output")),
     "compact": (_compact, ("--max-writes",)),
     "unused": (_unused, ()),
 }

@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 
 MODELS = ("stg_sales", "processed_sales", "fact_sales", *DIMENSIONS)
 
+# The note in which the fact keeps the version of the processed table that it last took lines from.
+_SEARCHED_VERSION = "searched_version"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -97,8 +100,11 @@ def update_staging(
         merge_into, table, keys=LINE_KEY, set_aside=warehouse.ambiguous_rows, strict=options.strict
     )
     if landing is None:
-        missing, undated = landed.read(landed.months() - held), landed.read([UNDATED])
-        return merge(stage(missing), undated=stage(undated))
+        missing, undated = landed.months() - held, stage(landed.read([UNDATED]))
+        if missing:
+            return merge(stage(landed.read(missing)), undated=undated)
+        table.replace_months(undated, [UNDATED])
+        return MergeOutcome()
     # Such records cannot be read by month, so the new ones are picked out once.
     with materialized(stage(landing).where(~in_months(held))) as new:
         is_dated = F.isnotnull("invoice_date")
@@ -155,14 +161,25 @@ def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime)
 
 
 def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> MergeOutcome | None:
-    """Merge the lines processed after the fact's newest row into it, keeping its first schema."""
-    table, processed = warehouse.fact_sales, warehouse.processed_sales.version()
-    facts = fact_sales(processed.read())
+    """Merge the lines processed after the fact's newest row into it, keeping its first schema.
+
+    Such lines are looked for only in the months that have been written since the last update.
+    """
+    table, source = warehouse.fact_sales, warehouse.processed_sales
+    processed = source.version()
+    notes = {_SEARCHED_VERSION: processed.number}
     if options.full_refresh or not table.exists():
-        table.replace(facts, notes={SOURCE_VERSION: processed.number}, clustered=True)
+        notes[SOURCE_VERSION] = processed.number
+        table.replace(fact_sales(processed.read()), notes=notes, clustered=True)
         return None
-    newer = after_high_water(facts, table.read(), F.col(PROCESSED_AT))
-    return merge_into(table, newer, LINE_KEY, on_schema_change=OnSchemaChange.KEEP_TARGET)
+
+    searched = table.note(_SEARCHED_VERSION)
+    if searched == processed.number:
+        return MergeOutcome()
+    months = processed.changed_since(source.version(searched)) if searched else None
+    newer = after_high_water(fact_sales(processed.read(months)), table.read(), F.col(PROCESSED_AT))
+    policy = OnSchemaChange.KEEP_TARGET
+    return merge_into(table, newer, LINE_KEY, on_schema_change=policy, notes=notes)
 
 
 def rebuild_dimension(warehouse: Warehouse, name: str) -> None:
@@ -197,7 +214,7 @@ def run_models(
     merges = {}
     for layer in layers:
         steps = {name: step for name, step in layer.items() if name in select}
-        merges |= _side_by_side(warehouse.spark, steps)
+        merges |= _run_together(warehouse.spark, steps)
     log.info("%s are up to date as of %s", ", ".join(merges), run_time)
     return [
         ModelRun(name, before.get(name), warehouse.table(name).version(), merge)
@@ -205,7 +222,7 @@ def run_models(
     ]
 
 
-def _side_by_side(
+def _run_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], MergeOutcome | None]]
 ) -> dict[str, MergeOutcome | None]:
     """Submit the steps' jobs together, so that one's small stages overlap another's large ones."""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import quoted
 from tallyhouse.operators.clean import drop_null_keys
 
 NOT_NULL = "not_null"
@@ -17,10 +19,13 @@ UNIQUE = "unique"
 
 @dataclass(frozen=True)
 class Check:
-    """One test of one column. A failed check fails the run only if it is blocking."""
+    """One test of one column, or of a tuple of columns that must be filled or unique together.
+
+    A failed check fails the run only if it is blocking.
+    """
 
     table: str
-    column: str
+    column: str | tuple[str, ...]
     test: str
     blocking: bool = True
 
@@ -28,16 +33,25 @@ class Check:
         if self.test not in (NOT_NULL, UNIQUE):
             raise ValueError(f"unknown test {self.test!r}; choose {NOT_NULL} or {UNIQUE}")
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The tested columns."""
+        return (self.column,) if isinstance(self.column, str) else self.column
+
     @property
     def name(self) -> str:
         """The name under which the check is reported."""
-        return f"{self.table}.{self.column}.{self.test}"
+        return f"{self.table}.{'+'.join(self.columns)}.{self.test}"
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every tested column that is null in it, named in `failed_column`."""
     failed = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in columns)))
-    offending = rows.where(reduce(Column.__or__, map(F.isnull, columns)))
+    offending = rows.where(_any_null(columns))
     return offending.select(F.explode(failed).alias("failed_column"), "*")
 
 
@@ -64,11 +78,11 @@ def check_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Dat
 
 
 def _count_failures(rows: DataFrame, nulls: Sequence[Check], unique: Check | None) -> DataFrame:
-    counts = [F.count_if(F.isnull(check.column)).alias(check.name) for check in nulls]
+    counts = [F.count_if(_any_null(check.columns)).alias(check.name) for check in nulls]
     if unique:
-        rows = rows.groupBy(unique.column).agg(F.count("*").alias("_rows"), *counts)
-        repeated = F.isnotnull(unique.column) & (F.col("_rows") > 1)
-        counts = [F.zeroifnull(F.sum(f"`{check.name}`")).alias(check.name) for check in nulls]
+        rows = rows.groupBy(*unique.columns).agg(F.count("*").alias("_rows"), *counts)
+        repeated = ~_any_null(unique.columns) & (F.col("_rows") > 1)
+        counts = [F.zeroifnull(F.sum(quoted(check.name))).alias(check.name) for check in nulls]
         counts.append(F.count_if(repeated).alias(unique.name))
     return rows.agg(*counts).unpivot([], None, "check_name", "failures")
 

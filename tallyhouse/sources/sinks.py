@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD, month_index
-from tallyhouse.operators.merge import Upsert
+from tallyhouse.operators.merge import ACTION, Upsert
 from tallyhouse.operators.periods import Month
 from tallyhouse.operators.schema import OnSchemaChange, conform
 from tallyhouse.sources.tables import UNDATED, Table
@@ -66,9 +66,9 @@ def merge_into(
     if outcome.rows_set_aside and set_aside:
         set_aside.append(upsert.ambiguous())
 
-    # While every match is one row to one row, the source is written just as it is.
+    # While every match is one row to one row and none needs marking, the source is written as is.
     rows = source
-    if outcome.rows_set_aside or outcome.rows_updated > keys_updated:
+    if outcome.rows_set_aside or outcome.rows_updated > keys_updated or ACTION in source.columns:
         rows = upsert.written().select(*source.columns)
     if undated is not None:
         rows = rows.unionByName(conform(undated, source.schema))

@@ -68,3 +68,8 @@ class Warehouse:
     def versions(self, names: Iterable[str]) -> dict[str, TableVersion]:
         """The current version of each of the named tables that has one."""
         return {name: table.version() for name, table in self.stored_tables(names).items()}
+
+    def register_views(self) -> None:
+        """Let `spark.sql` read the stored tables by name, as they are at this moment."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)

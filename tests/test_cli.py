@@ -115,3 +115,10 @@ def odd_warehouse(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_can_be_drawn_from_stored_tables(odd_warehouse, name):
     assert REPORTS[name](odd_warehouse).toArrow().num_rows > 0
+
+
+def test_the_stored_tables_can_be_queried_by_name(spark, odd_warehouse, tmp_path):
+    query = "SELECT count(*) AS sales FROM fact_sales JOIN dim_date USING (date_key)"
+    output = str(tmp_path / "result")
+    assert cli.main(["sql", query, "--root", odd_warehouse.root, "--output", output]) == cli.OK
+    assert rows(spark.read.parquet(output)) == [(odd_warehouse.fact_sales.read().count(),)]

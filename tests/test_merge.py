@@ -80,6 +80,15 @@ def test_every_copy_of_a_key_is_overwritten_whichever_month_it_is_in(spark, stor
     assert outcome == MergeOutcome(rows_updated=4)
 
 
+def test_a_table_can_record_how_each_row_was_written(spark, stored):
+    table = stored((1, "a", JAN, 1), (2, "a", JAN, 1))
+    table.replace(table.read().withColumn(merge.ACTION, F.lit(merge.KEPT)))
+    source = frame(spark, SCHEMA, [(2, "a", FEB, 5), (3, "a", FEB, 5)])
+    merge_into(table, source.withColumn(merge.ACTION, F.lit("")), KEY)
+    actions = rows(table.read(), "invoice", merge.ACTION)
+    assert actions == [(1, "KEPT"), (2, "UPDATED"), (3, "INSERTED")]
+
+
 def test_a_table_without_months_can_be_merged_into(spark, tmp_path):
     table = Table(spark, str(tmp_path / "plain"))
     table.replace(frame(spark, SCHEMA, [(1, "a", JAN, 1), (2, "a", FEB, 1)]))

@@ -164,6 +164,15 @@ def test_a_line_that_lost_to_another_month_stays_out_in_later_runs(warehouse):
     assert warehouse.processed_sales.months() == {Month(2020, 1), Month(2020, 3)}
 
 
+def test_a_fact_that_missed_several_runs_catches_up_and_then_rests(built):
+    for number, month in ((2, "2020-02"), (3, "2020-03")):
+        land(built, sale(f"B{number}", "S1", f"{month}-01"))
+        stage_and_process(built, day(number))
+    for _ in range(2):
+        update_fact(built)
+        assert (built.fact_sales.read().count(), built.fact_sales.version().number) == (8, 2)
+
+
 def test_an_emptied_fact_is_filled_again(built):
     built.fact_sales.replace(built.fact_sales.read(months=()))
     update_fact(built)

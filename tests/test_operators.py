@@ -125,6 +125,13 @@ def test_a_suite_reports_every_check_and_blocks_on_some(spark):
     assert checks.blocking_failures(report, suite) == ["t.a.unique"]
 
 
+def test_columns_can_be_checked_together(spark):
+    values = [("x", 1), ("x", 2), ("x", 2), ("y", 2), ("y", None), ("y", None)]
+    suite = [checks.Check("t", ("a", "b"), test) for test in (checks.NOT_NULL, checks.UNIQUE)]
+    report = checks.check_suite({"t": frame(spark, "a string, b int", values)}, suite)
+    assert rows(report) == [("t.a+b.not_null", 2, False), ("t.a+b.unique", 1, False)]
+
+
 def test_an_unknown_test_is_refused():
     with pytest.raises(ValueError, match="positive"):
         checks.Check("t", "a", "positive")
