@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.clean import drop_null_keys
+from tallyhouse.scratch import materialize
 
 # Keys are broadcast, as 64-bit hashes, only while there are no more than this many.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -79,7 +80,7 @@ def latest_before(
     details = [column for column in events.columns if column not in (*keys, time)]
     marked = events.select(*keys, time, F.struct(time, *details).alias("_event"))
     asked = probes.select(*keys, time, F.lit(True).alias("_asked"))
-    instants = (
+    instants = materialize(
         drop_null_keys(marked.unionByName(asked, allowMissingColumns=True), [*keys, time])
         .groupBy(*keys, time)
         .agg(F.max("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))

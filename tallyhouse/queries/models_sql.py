@@ -23,8 +23,11 @@ def label(text: str) -> str:
 
 
 def amount(value: str) -> str:
-    """An expression for a value at two decimals, halves away from zero."""
-    return f"round(TRY_CAST({value} AS DECIMAL(38, 8)), 2)::DOUBLE"
+    """An expression for a value at two decimals, halves away from zero.
+
+    It goes through text because a direct cast loses the half cent of a very large amount.
+    """
+    return f"round(TRY_CAST(({value})::VARCHAR AS DECIMAL(38, 8)), 2)::DOUBLE"
 
 
 def cents(value: str) -> str:

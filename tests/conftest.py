@@ -1,11 +1,13 @@
-"""The session and the warehouse that the tests share."""
+"""The session, the warehouse and the datasets that the tests share."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_data import write_dataset
+from tests.support import dataset_folder
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,30 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def datasets(tmp_path_factory):
+    """The folders of an ordinary, an odd and an empty dataset."""
+    return {
+        "retail": dataset_folder("sf0.001"),
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), size=500),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), size=0),
+    }
+
+
+@pytest.fixture(scope="module")
+def query_results(request, spark, datasets):
+    """The future result of each `query` and `dataset` that the module's selected tests name.
+
+    One small query leaves most cores idle, so several run at a time.
+    """
+
+    def run(query, dataset):
+        return query(spark, datasets[dataset]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["dataset"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

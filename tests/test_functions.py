@@ -98,6 +98,7 @@ def test_nearest_integers(spark, either_mode):
 
 def test_half_cents_go_away_from_zero_and_non_finite_amounts_are_null(spark):
     cases = {1.005: 1.01, -1.005: -1.01, 1.0049999999: 1.01, 1.00499: 1.0, 1e300: 1e300}
+    cases[1_250_000_004.995] = 1_250_000_005.0
     check(spark, "double", money.to_the_cent, cases | dict.fromkeys([None, math.nan, math.inf]))
 
 

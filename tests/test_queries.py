@@ -4,8 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.odd_data import write_dataset
-from tests.support import assert_matches_sql, dataset_folder, queries_with_sql
+from tests.support import assert_matches_sql, queries_with_sql
 
 
 def cases(*topics):
@@ -14,32 +13,10 @@ def cases(*topics):
     return [case for pair in pairs for case in queries_with_sql(*pair)]
 
 
-SINGLE_RUNS = cases("models", "loading", "merging", "audits", "reports")
-SECOND_RUNS = cases("increments")
-STEPS = cases("steps")
+CASES = cases("increments", "models", "loading", "merging", "audits", "reports", "steps")
 
 
-@pytest.fixture(scope="module")
-def odd_dataset(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("odd"), size=500)
-
-
-@pytest.fixture(scope="module")
-def empty_dataset(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), size=0)
-
-
-@pytest.mark.parametrize(("query", "sql"), SINGLE_RUNS + SECOND_RUNS + STEPS)
-def test_on_retail_data(spark, query, sql):
-    folder = dataset_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), sql, folder)
-
-
-@pytest.mark.parametrize(("query", "sql"), SINGLE_RUNS + SECOND_RUNS)
-def test_on_odd_data(spark, odd_dataset, query, sql):
-    assert_matches_sql(query(spark, odd_dataset), sql, odd_dataset)
-
-
-@pytest.mark.parametrize(("query", "sql"), SINGLE_RUNS)
-def test_on_no_data(spark, empty_dataset, query, sql):
-    assert_matches_sql(query(spark, empty_dataset), sql, empty_dataset)
+@pytest.mark.parametrize("dataset", ["retail", "odd", "empty"])
+@pytest.mark.parametrize(("query", "sql"), CASES)
+def test_a_query_matches_its_sql(query_results, datasets, query, sql, dataset):
+    assert_matches_sql(query_results[query, dataset].result(), sql, datasets[dataset])
