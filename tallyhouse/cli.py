@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import daily, loader, restatement
@@ -28,6 +29,15 @@ log = logging.getLogger(__name__)
 
 OK, CHECK_FAILED, BAD_INPUT = 0, 1, 2
 
+# Spark reports a missing path, a missing column and faulty SQL as an `AnalysisException`.
+_INPUT_PROBLEMS = (
+    AmbiguousMerge,
+    AnalysisException,
+    FileNotFoundError,
+    MalformedExport,
+    StaleRunTime,
+)
+
 _SHOWN_ROWS = 50
 
 _LAYOUTS = {"v1": LAYOUT_V1, "v2": LAYOUT_V2}
@@ -241,6 +251,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return args.handler(Warehouse(build_session(), args.root), args)
-    except (MalformedExport, AmbiguousMerge, StaleRunTime, FileNotFoundError) as problem:
+    except _INPUT_PROBLEMS as problem:
         log.error("%s", problem)
         return BAD_INPUT

@@ -10,13 +10,14 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.progress import EPOCH, Progress
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.periods import Month, after_high_water, in_months, months_of
 from tallyhouse.operators.quality import keep_valid
@@ -36,8 +37,6 @@ MODELS = ("stg_sales", "processed_sales", "fact_sales", *DIMENSIONS)
 # The note in which the fact keeps the version of the processed table that it last took lines from.
 _SEARCHED_VERSION = "searched_version"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 class StaleRunTime(ValueError):
     """New lines would be stamped at or below the fact table's high-water mark."""
@@ -114,7 +113,10 @@ def update_staging(
 def update_processed(
     warehouse: Warehouse, run_time: datetime, options: RunOptions = DEFAULT_OPTIONS
 ) -> MergeOutcome | None:
-    """Process the staged months that the processed table lacks and merge them in."""
+    """Process the staged months that the processed table lacks and merge them in.
+
+    A month that has only restated lines so far still counts as lacking.
+    """
     table, staging = warehouse.processed_sales, warehouse.stg_sales.version()
 
     def process(staged: DataFrame) -> DataFrame:
@@ -122,21 +124,20 @@ def update_processed(
         return without_negatives(lines) if options.drop_negative else lines
 
     if options.full_refresh or not table.exists():
-        table.replace(process(staging.read()), notes={PROCESSED_AT: run_time.isoformat()})
+        table.replace(process(staging.read()), notes=Progress().after(run_time, staging.months))
         return None
 
-    pending = staging.months - table.months()
-    last_run = datetime.fromisoformat(table.note(PROCESSED_AT, _EPOCH.isoformat()))
-    contenders = _contenders(staging, pending, last_run)
+    progress = Progress.of(table.version())
+    pending = staging.months - (table.months() & progress.months)
+    contenders = _contenders(staging, pending, progress.last_run)
     if contenders is None:
         table.adopt_schema(process(staging.read(months=())).schema)
         return MergeOutcome()
 
     with materialized(process(contenders).where(in_months(pending))) as batch:
-        if run_time <= last_run and not batch.isEmpty():
-            raise StaleRunTime(f"the run time must be after {last_run}, or facts would be lost")
-        notes = {PROCESSED_AT: max(run_time, last_run).isoformat()}
-        return merge_into(table, batch, LINE_KEY, notes=notes)
+        if run_time <= progress.last_run and not batch.isEmpty():
+            raise StaleRunTime(f"the run time must be after the last one, {progress.last_run}")
+        return merge_into(table, batch, LINE_KEY, notes=progress.after(run_time, pending))
 
 
 def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime) -> DataFrame | None:
@@ -150,7 +151,7 @@ def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime)
     micros = keep_valid(staging.read(pending)).agg(F.unix_micros(F.min(STAGED_AT))).head()[0]
     if micros is None:
         return None
-    since = _EPOCH + timedelta(microseconds=micros)
+    since = EPOCH + timedelta(microseconds=micros)
     recent = F.col(STAGED_AT) >= F.lit(since)
     if since > last_run:
         return staging.read().where(recent)

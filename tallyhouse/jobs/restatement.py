@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.jobs.models import rebuild_dimension
+from tallyhouse.jobs.progress import Progress
 from tallyhouse.operators.joins import lookup, possible_matches
 from tallyhouse.operators.periods import Month
 from tallyhouse.operators.quality import is_valid
@@ -58,7 +59,8 @@ def restate(
         # Recorded first: after a stop between the two writes, a second copy does no harm.
         warehouse.invalid_versions.append(staged.where(~is_valid()))
         unmentioned = partial(by_delivered_key, how="left_anti")
-        table.replace_months(lines, rewritten, retain=unmentioned, base=stored)
+        notes = Progress.of(stored).after(run_time)
+        table.replace_months(lines, rewritten, retain=unmentioned, base=stored, notes=notes)
 
 
 def _versions_on_record(

@@ -77,6 +77,8 @@ def test_catching_up_takes_every_month_through_all_layers(command, warehouse, ex
 def test_unusable_input_has_its_own_status(command, export):
     assert command("run") == cli.BAD_INPUT
     assert command("load", "--export", export, "--strict") == cli.BAD_INPUT
+    assert command("load", "--export", f"{export}.missing") == cli.BAD_INPUT
+    assert command("sql", "SELECT nothing") == cli.BAD_INPUT
 
 
 def test_loading_landing_running_and_restating(spark, command, warehouse, export, tmp_path, capsys):

@@ -2,8 +2,10 @@
 
 from datetime import date
 
+import pytest
+
 from tallyhouse.jobs.loader import land_records
-from tallyhouse.jobs.models import run_models
+from tallyhouse.jobs.models import StaleRunTime, run_models
 from tallyhouse.jobs.restatement import restate, restate_marts
 from tests.support import day, delivered, landed, rows, sale, stopped_at_next_write
 
@@ -46,3 +48,18 @@ def test_only_a_newer_version_brings_a_withdrawn_line_back(spark, warehouse):
     assert deliver(3, unitprice=None) == []
     assert deliver(2, quantity=2) == []
     assert deliver(3, quantity=3) == [("A1", 3, day(20))]
+
+
+def test_a_line_that_comes_ahead_of_its_month_does_not_close_it(spark, warehouse):
+    merged = ["stg_sales", "processed_sales", "fact_sales"]
+    land_records(landed(spark, sale("first", "S1")), warehouse)
+    run_models(warehouse, day(1), select=merged)
+    early = delivered(spark, sale("early", "S1", "2020-02-01", landed_at=day(2)))
+    restate(warehouse, early, day(3))
+
+    land_records(landed(spark, sale("regular", "S1", "2020-02-02")), warehouse)
+    with pytest.raises(StaleRunTime):
+        run_models(warehouse, day(2), select=merged)
+    run_models(warehouse, day(4), select=merged)
+    assert lines(warehouse) == [("early", 1, day(3)), ("first", 1, day(1)), ("regular", 1, day(4))]
+    assert warehouse.fact_sales.read().count() == 3
