@@ -46,11 +46,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """`publish` a small UTF-8 file."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never over another."""
         draft, final = self._resolve(f"{name}.{uuid4().hex}.draft"), self._resolve(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(final):

@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import Workspace, materialize
+from tallyhouse.session import shuffle_width
 
 
 def link_groups(ties: DataFrame, member: str, shared: str, leader: str) -> DataFrame:
     """One row per member with its `leader`: the lowest member that it is chained to.
 
-    Two members are linked if they have the same non-null `shared` value. Each is tied only to
-    that value's lowest member, so links grow with the rows and not with the pairs. The chains
-    are then flattened by the alternating star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), whose number grows only slowly with the length of a chain.
+    Two members are linked if they have the same non-null `shared` value.
     """
     ties = materialize(ties.select(member, shared).distinct())
-    lowest = ties.groupBy(shared).agg(F.min(member).alias("low"))
-    links = lookup(ties, lowest, [shared], "inner").select(F.col(member).alias("high"), "low")
-    links = materialize(links.where("high != low").distinct())
-    while not _are_stars(links):
-        links = materialize(_merge_lower_ends(_skip_one_step(links)))
-
-    leaders = links.toDF(member, leader)
+    leaders = component_leaders(links_to_lowest(ties, member, shared)).toDF(member, leader)
     members = ties.select(member).distinct()
     return members.join(leaders, member, "left").withColumn(leader, F.coalesce(leader, member))
 
 
+def links_to_lowest(ties: DataFrame, member: str, shared: str) -> DataFrame:
+    """Link each member to the lowest one with the same `shared` value: a link per row, not pair.
+
+    The members of a value are salted, so that one value may be shared by most of them.
+    """
+    salt = F.pmod(F.xxhash64(member), F.lit(shuffle_width(ties.sparkSession) * 8))
+    salted = ties.withColumn("_salt", salt)
+    lowest = (
+        salted.groupBy(shared, "_salt")
+        .agg(F.min(member).alias("_lowest"))
+        .withColumn("_lowest", F.min("_lowest").over(Window.partitionBy(shared)))
+    )
+    return salted.join(lowest, [shared, "_salt"]).select(member, "_lowest")
+
+
+def component_leaders(pairs: DataFrame) -> DataFrame:
+    """From two columns of linked members: each `member` that reaches a lower one, and the lowest.
+
+    The chains are flattened by the alternating star steps of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014), whose number grows only slowly with the length
+    of a chain. Only the latest step's links are kept on disk.
+    """
+    ends = pairs.columns
+    ordered = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    with Workspace() as work:
+        links = work.keep(ordered.where("high != low").distinct())
+        while not _are_stars(links):
+            links = work.advance(links, _merge_lower_ends(_skip_one_step(links)))
+        return materialize(links.toDF("member", "leader"))
+
+
 def _lowest_ends(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_width
+
 
 def repeat_rows(
     rows: DataFrame, keys: Sequence[str], times: Column, number: str, run_length: int = 10_000
@@ -18,7 +20,7 @@ def repeat_rows(
     step = F.lit(run_length)
     runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, step)))
     # A stated number of tasks keeps Spark from merging partitions that are small only for now.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(rows.sparkSession)
     numbers = F.sequence("_first", F.least(times, F.col("_first") + step - 1))
     spread = runs.repartition(tasks, *keys, "_first")
     return spread.withColumn(number, F.explode(numbers)).drop("_first")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -52,6 +52,37 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _round_trip(rows, f"{folder}/rows")
 
 
+class Workspace:
+    """The tables between the steps of one job. Those not released go when the block ends."""
+
+    def __init__(self) -> None:
+        self._tables: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._tables)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows for as long as the job needs them."""
+        files = ExitStack()
+        table = files.enter_context(materialized(rows))
+        self._tables[table] = files
+        return table
+
+    def advance(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep the next state of an iteration in place of the previous one."""
+        table = self.keep(rows)
+        self.release(previous)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of tables that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).close()
+
+
 def _round_trip(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -38,9 +38,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return apply_defaults(spark)
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
+def apply_defaults(
+    spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS
+) -> SparkSession:
     """Give a running session the runtime defaults, keeping whatever its owner has set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the deployment has chosen for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
