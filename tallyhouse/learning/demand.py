@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.marts import with_date_key
 from tallyhouse.scratch import materialize
 
+# The level of trade is taken from this many of the latest trading days.
+_RECENT_DAYS = 28
+
 # Days after which history counts half. The level of trade moves faster than its make-up.
-_LEVEL_HALF_LIFE = 10
+_LEVEL_HALF_LIFE = 14
 _MIX_HALF_LIFE = 180
 
-# A day teaches no more than one with this many times the median lines of its quarter.
-_BURST_FACTOR = 5
+# Between these many standard deviations, a category's recent share takes over from its usual one.
+_CHANCE, _CHANGE = 2, 5
+
+_EPOCH_WEEKDAY = date(1970, 1, 1).weekday()
 
 
 def demand_forecast(processed: DataFrame, horizon_days: int = 28) -> DataFrame:
@@ -30,55 +38,51 @@ def demand_forecast(processed: DataFrame, horizon_days: int = 28) -> DataFrame:
     last_date = F.lit(actuals.agg(F.max("date_key")).head()[0]).cast("date")
     first_date = F.date_sub(last_date, horizon_days - 1)
 
-    history = materialize(_bursts_damped(actuals.where(F.col("date_key") < first_date)))
-    age = F.datediff(history.agg(F.max("date_key")).scalar(), "date_key")
-    history = history.withColumns(
-        {"recent": F.pow(0.5, age / _LEVEL_HALF_LIFE), "lasting": F.pow(0.5, age / _MIX_HALF_LIFE)}
-    )
-    volume = F.sum(F.col("lines") * F.col("lasting"))
-    categories = history.groupBy("category").agg(volume.alias("volume"))
-    share = F.col("volume") / history.agg(volume).scalar()
-    day_total = F.lit(_lines_by_weekday(history))[F.weekday("date_key")]
+    history = actuals.where(F.col("date_key") < first_date)
+    history = history.withColumn("day", F.unix_date("date_key"))
+    totals = sorted(history.groupBy("day").agg(F.sum("lines")).collect())
+    days, lines = np.array(totals or [(0, 1)]).T
+    day_total = F.lit(_lines_by_weekday(days, lines))[F.weekday("date_key")]
 
-    forecasts = categories.withColumn("date_key", F.explode(F.sequence(first_date, last_date)))
+    shares = _category_shares(history, days, lines)
+    forecasts = shares.withColumn("date_key", F.explode(F.sequence(first_date, last_date)))
     return lookup(forecasts, actuals, ["category", "date_key"], nulls_match=True).select(
         "category",
         "date_key",
         F.zeroifnull("lines").alias("actual_lines"),
-        (share * day_total).alias("forecast_lines"),
+        F.round(F.col("share") * day_total, 6).alias("forecast_lines"),
     )
 
 
-def _bursts_damped(history: DataFrame) -> DataFrame:
-    """Scale down freak days, such as that of a bulk import, which would distort their weekday."""
-    days = history.groupBy("date_key").agg(F.sum("lines").alias("total"))
-    usual = F.median("total").over(Window.partitionBy(F.trunc("date_key", "quarter")))
-    damping = F.least(_BURST_FACTOR * usual / F.col("total"), F.lit(1.0)).alias("damping")
-    damped = lookup(history, days.select("date_key", damping), ["date_key"], "inner")
-    return damped.selectExpr("category", "date_key", "lines * damping AS lines")
-
-
-def _lines_by_weekday(history: DataFrame) -> list[float]:
-    """The lines to expect over all categories on a Monday, a Tuesday and so on."""
-    days = history.groupBy("date_key", "recent", "lasting").agg(F.sum("lines").alias("lines"))
-    weekdays = (
-        days.groupBy(F.weekday("date_key").alias("weekday"))
-        .agg(
-            *(F.sum(weight).alias(f"{weight}_days") for weight in ("recent", "lasting")),
-            *(
-                F.sum(F.col(weight) * F.col("lines")).alias(f"{weight}_lines")
-                for weight in ("recent", "lasting")
-            ),
-        )
-        .collect()
-    )
-    factors = [1.0] * 7
-    if not weekdays:
-        return factors
-    usual = sum(day.lasting_lines for day in weekdays) / sum(day.lasting_days for day in weekdays)
-    for day in weekdays:
-        # One average day is mixed in, so that a weekday seen once or twice stays near 1.
-        factors[day.weekday] = (day.lasting_lines / usual + 1) / (day.lasting_days + 1)
-    expected = sum(factors[day.weekday] * day.recent_days for day in weekdays)
-    level = sum(day.recent_lines for day in weekdays) / expected
-    return [level * factor for factor in factors]
+def _lines_by_weekday(days: np.ndarray, lines: np.ndarray) -> list[float]:
+    """The lines to expect over all categories on a Monday, a Tuesday and so on.
+
+    A weekday's factor is the median of its ratios to the surrounding week, which neither a bulk
+    import nor a change of level distorts.
+    """
+    first, end = np.searchsorted(days, days - 3), np.searchsorted(days, days + 4)
+    so_far = np.concatenate([[0], lines.cumsum()])
+    ratios = lines * (end - first) / (so_far[end] - so_far[first])
+    weekdays = (days + _EPOCH_WEEKDAY) % 7
+    seen = (ratios[weekdays == weekday] for weekday in range(7))
+    factors = np.array([np.median(own) if len(own) else 1.0 for own in seen])
+
+    recent = slice(-_RECENT_DAYS, None)
+    weights = 0.5 ** ((days[-1] - days[recent]) / _LEVEL_HALF_LIFE)
+    level = (weights @ lines[recent]) / (weights @ factors[weekdays[recent]])
+    return (level * factors).tolist()
+
+
+def _category_shares(history: DataFrame, days: np.ndarray, lines: np.ndarray) -> DataFrame:
+    """Each category's usual `share` of the lines, or its recent one if that is beyond chance."""
+    last, since = int(days[-1]), int(days[-_RECENT_DAYS:][0])
+    all_lasting = float(lines @ 0.5 ** ((last - days) / _MIX_HALF_LIFE))
+    all_recent = int(lines[-_RECENT_DAYS:].sum())
+
+    lasting = F.sum(F.col("lines") * F.pow(0.5, (last - F.col("day")) / _MIX_HALF_LIFE))
+    expected = lasting / all_lasting * all_recent
+    surprise = F.zeroifnull(F.sum(F.when(F.col("day") >= since, F.col("lines")))) - expected
+    deviations = F.abs(surprise) / F.sqrt(expected + 1)
+    trust = F.greatest(F.least((deviations - _CHANCE) / (_CHANGE - _CHANCE), F.lit(1)), F.lit(0))
+    share = (expected + trust * surprise) / all_recent
+    return history.groupBy("category").agg(share.alias("share"))

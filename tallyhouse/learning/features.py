@@ -1,22 +1,11 @@
-"""What the line-level models share: a split by time and categorical traits as features.
-
-All traits are categorical, so lines with the same traits collapse into one weighted row before
-training. The solver then iterates over combinations of traits, not over the sales history.
-"""
+"""What the line-level models share: a split by time, and columns turned into categories."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD, month_index
-from tallyhouse.scratch import materialize
-
-# Bounds the model. A rarer trait value has no weight of its own and gets the common estimate.
-_MAX_FEATURES = 1_000
 
 
 def split_latest_month(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,29 +23,3 @@ def tidy_label(name: str) -> Column:
 def magnitude(name: str, steps_per_doubling: int) -> Column:
     """A number's size on a coarse logarithmic scale, where no outlier can dominate a fit."""
     return F.rint(F.log2(F.abs(F.col(name).cast("double")) + 1) * steps_per_doubling)
-
-
-def trait_tokens(traits: Mapping[str, Column]) -> Column:
-    """The `traits` column: one `name=value` text per trait, or just the name for a null."""
-    tokens = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items())
-    return F.array(*tokens).alias("traits")
-
-
-def training_cells(lines: DataFrame, traits: Mapping[str, Column], label: Column) -> DataFrame:
-    """One row per combination of `traits`, with its lines as `weight` and their mean `label`."""
-    grouped = lines.groupBy(*(value.alias(name) for name, value in traits.items()))
-    cells = grouped.agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
-    tokens = trait_tokens({name: F.col(name) for name in traits})
-    return materialize(cells.select(tokens, "weight", "label"))
-
-
-def common_traits(cells: DataFrame) -> list[str]:
-    """The trait values with the greatest `weight`, which become the features."""
-    weights = cells.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").sum()
-    common = weights.orderBy(F.desc("sum(weight)"), "trait").limit(_MAX_FEATURES)
-    return [row.trait for row in common.collect()]
-
-
-def encoder(vocabulary: Sequence[str]) -> CountVectorizerModel:
-    """A transformer from `traits` to one-hot `features` that ignores values it does not know."""
-    return CountVectorizerModel.from_vocabulary(list(vocabulary), "traits", "features")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.learning import features
+from tallyhouse.learning.effects import EffectModel
 from tallyhouse.plans.staging import LINE_KEY
 
 # The columns of the processed lines that the model reads.
@@ -25,7 +24,7 @@ INPUTS = (
 
 
 def return_risk(processed: DataFrame) -> DataFrame:
-    """Score the latest month's sold lines by a logistic regression on all earlier ones.
+    """Score the latest month's sold lines by the return rates of their traits before it.
 
     Without earlier lines there is nothing to learn from, and no row is returned.
     """
@@ -36,17 +35,7 @@ def return_risk(processed: DataFrame) -> DataFrame:
         "discount": F.rint(F.col("discount") * 10).cast("int"),
         "price": features.magnitude("unit_price", steps_per_doubling=1),
     }
-    cells = features.training_cells(history, traits, F.col("is_returned").cast("double"))
-    scored = latest.select(*LINE_KEY, "is_returned", features.trait_tokens(traits))
-
-    vocabulary = features.common_traits(cells)
-    if not vocabulary:
-        return scored.drop("traits").withColumn("return_probability", F.lit(0.0)).limit(0)
-    encoder = features.encoder(vocabulary)
-    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.003, tol=1e-4)
-    # A classifier wants each cell twice: once for the lines that came back, once for the others.
-    outcomes = "stack(2, 1, weight * label, 0, weight * (1 - label)) AS (label, weight)"
-    model = learner.fit(encoder.transform(cells).selectExpr("features", outcomes))
-    return model.transform(encoder.transform(scored)).select(
-        *LINE_KEY, "is_returned", vector_to_array("probability")[1].alias("return_probability")
-    )
+    model = EffectModel.fit(history, traits, F.col("is_returned").cast("double"))
+    scored = model.predict(latest, "rate")
+    probability = F.greatest(F.least("rate", F.lit(1.0)), F.lit(0.0))
+    return scored.select(*LINE_KEY, "is_returned", probability.alias("return_probability"))

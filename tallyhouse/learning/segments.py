@@ -21,7 +21,6 @@ _AXES = ("x", "y", "z")
 
 # The search ends once no more than this share of the customers would still change segment.
 _SETTLED_SHARE = 0.02
-_MAX_STEPS = 100
 
 Point = tuple[float, ...]
 
@@ -84,9 +83,12 @@ def _mean(group: Row) -> Point:
 
 
 def _settle(points: DataFrame, centres: list[Point]) -> tuple[list[Point], list[Row]]:
-    """Lloyd's steps until few customers move. Returns the centres and the groups they make."""
+    """Lloyd's steps until few customers move. Returns the centres and the groups they make.
+
+    Every step in which customers move lowers the scatter, so the search always ends.
+    """
     groups = _groups(points, _nearest(centres)["number"])
-    for _ in range(_MAX_STEPS):
+    while True:
         assigned = _nearest(centres)
         means = [_mean(group) for group in groups]
         mixed = [group.group for group in groups if group.mixed]
@@ -100,6 +102,5 @@ def _settle(points: DataFrame, centres: list[Point]) -> tuple[list[Point], list[
         regrouped = _groups(points, _nearest(means)["number"], assigned["number"])
         moved = sum(group.newcomers for group in regrouped)
         if moved <= _SETTLED_SHARE * sum(group.size for group in regrouped):
-            break
+            return centres, groups
         centres, groups = means, regrouped
-    return centres, groups

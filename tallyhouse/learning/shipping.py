@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.learning import features
+from tallyhouse.learning.effects import EffectModel
 from tallyhouse.plans.staging import LINE_KEY
 
 _TARIFF_LABELS = ("shipment_provider", "order_priority", "warehouse_location", "country")
@@ -20,8 +20,8 @@ INPUTS = (*LINE_KEY, *PERIOD, *_TARIFF_LABELS, "quantity", "shipping_cost")
 def shipping_cost_estimate(processed: DataFrame) -> DataFrame:
     """Estimate shipping for all lines without a cost, and for the latest month as a check.
 
-    A ridge regression learns an additive tariff from the earlier months' known costs. Without
-    any such cost, no row is returned.
+    An additive tariff is learned from the earlier months' known costs. Without any such
+    cost, no row is returned.
     """
     history, latest = features.split_latest_month(processed)
     labels = {name: features.tidy_label(name) for name in _TARIFF_LABELS}
@@ -31,17 +31,7 @@ def shipping_cost_estimate(processed: DataFrame) -> DataFrame:
         "units": features.magnitude("quantity", steps_per_doubling=3),
     }
     cost = F.col("shipping_cost")
-    cells = features.training_cells(history.where(is_finite(cost)), traits, cost)
-    wanted = latest.unionByName(history.where(cost.isNull()))
-    wanted = wanted.select(*LINE_KEY, cost, features.trait_tokens(traits))
-
-    vocabulary = features.common_traits(cells)
-    if not vocabulary:
-        return wanted.drop("traits").withColumn("estimated_cost", F.lit(0.0)).limit(0)
-    encoder = features.encoder(vocabulary)
-    learner = LinearRegression(solver="normal", weightCol="weight", regParam=0.001)
-    model = learner.fit(encoder.transform(cells))
-    estimate = F.when(is_finite(F.col("prediction")), F.col("prediction"))
-    return model.transform(encoder.transform(wanted)).select(
-        *LINE_KEY, "shipping_cost", F.greatest(estimate, F.lit(0.0)).alias("estimated_cost")
-    )
+    model = EffectModel.fit(history.where(is_finite(cost)), traits, cost)
+    priced = model.predict(latest.unionByName(history.where(cost.isNull())), "tariff")
+    estimate = F.greatest(F.when(is_finite(F.col("tariff")), F.col("tariff")), F.lit(0.0))
+    return priced.select(*LINE_KEY, "shipping_cost", estimate.alias("estimated_cost"))

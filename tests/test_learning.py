@@ -114,6 +114,36 @@ def test_shipping_estimates_from_a_single_known_cost(spark, cost):
     assert rows(shipping_cost_estimate(lines)) == [("A2", "S1", None, pytest.approx(cost))]
 
 
+def test_thousands_of_categories_and_carriers_each_keep_their_own_estimate(spark):
+    random = Random(12)
+    rates, tariffs = ([random.random() for _ in range(3000)] for _ in range(2))
+    records = [
+        sale(
+            f"A{number}",
+            "S1",
+            "2020-01-05" if number < 36_000 else "2020-02-05",
+            category=f"C{(kind := number % 3000)}",
+            shipmentprovider=f"P{kind}",
+            returnstatus="Returned" if random.random() < rates[kind] else "Not Returned",
+            shippingcost=10 + 5 * tariffs[kind] + random.gauss(0, 2),
+        )
+        for number in range(45_000)
+    ]
+    lines = processed(spark, *records)
+    history, latest = (in_pandas(lines.where(f"invoice_month = {month}")) for month in (1, 2))
+    latest = latest.merge(in_pandas(return_risk(lines)))
+    latest = latest.merge(in_pandas(shipping_cost_estimate(lines)))
+
+    rate = latest.category.map(history.groupby("category").is_returned.mean())
+    risks = (latest.return_probability, rate)
+    learned, plain = (((risk - latest.is_returned) ** 2).mean() for risk in risks)
+    assert learned < plain
+    usual = latest.shipment_provider.map(history.groupby("shipment_provider").shipping_cost.mean())
+    costs = (latest.estimated_cost, usual)
+    learned, plain = ((cost - latest.shipping_cost).abs().mean() for cost in costs)
+    assert learned < plain
+
+
 def test_demand_forecasts_beat_the_recent_means(spark, folder, retail):
     sold = retail[retail.quantity > 0]
     dates = sold.invoice_date.dt.normalize()
@@ -147,6 +177,16 @@ def test_a_bulk_import_long_ago_does_not_distort_its_weekday(spark):
     assert np.allclose(forecast.forecast_lines, 1, atol=0.2)
 
 
+def test_a_lasting_rise_in_one_category_is_forecast_in_full(spark):
+    days = spark.range(170).selectExpr(
+        "date_add(DATE '2020-01-01', int(id)) AS invoice_date",
+        "stack(2, 'risen', if(id < 102, 20, 400), 'steady', 30) AS (category, lines)",
+    )
+    lines = days.selectExpr("invoice_date", "category", "explode(sequence(1, lines)) AS quantity")
+    forecasts = demand_forecast(lines).select("category", "forecast_lines").distinct()
+    assert rows(forecasts) == [("risen", 400), ("steady", 30)]
+
+
 def test_segments_are_settled_and_tighter_than_spend_quintiles(spark, folder):
     scored = run_sql(CUSTOMER_RFM, folder).to_pandas()
     customers = scored.merge(in_pandas(learning.customer_segments(spark, folder)))
