@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.sources.export import NO_DATE, is_malformed
 
+_SKETCHES_PER_TASK = 512
+
 
 def dataset_profile(parsed_lines: DataFrame) -> DataFrame:
     """One row on an export: its records, its malformed lines, its date range and its months."""
@@ -26,7 +28,10 @@ def dataset_profile(parsed_lines: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, exact nulls and blanks and an estimate of distinct values, in a single scan."""
+    """Per column, exact nulls and blanks and an estimate of distinct values, in a single scan.
+
+    The partitions' sketches are merged in two levels, so that no task receives them all.
+    """
     blank = {name: F.trim(name) == "" for name, kind in rows.dtypes if kind == "string"}
     profiles = (
         F.struct(
@@ -34,11 +39,22 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
             F.count_if(blank.get(name, F.lit(False))).alias("blank_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            distinct_sketch(name).alias("sketch"),
         )
         for name in rows.columns
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    figures = F.array(*profiles).alias("profiles")
+    groups = rows.withColumn("_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK))
+    # The profile of no rows gives an empty table its zeros.
+    partial = groups.groupBy("_group").agg(figures).drop("_group").union(rows.limit(0).agg(figures))
+    return (
+        partial.select(F.inline("profiles"))
+        .groupBy("column_name")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("row_count", "null_count", "blank_count")),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
 
 
 def hot_keys(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_width
 
 
 def frequent_pairs(contents: DataFrame, min_shared: int, block_size: int = 128) -> DataFrame:
@@ -43,24 +44,33 @@ def frequent_pairs(contents: DataFrame, min_shared: int, block_size: int = 128)
         F.array_contains("deferred", F.col("basket")).alias("defers"),
         F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1)).alias("blocks"),
     )
+    pairs = candidate_pairs(entries).groupBy("item_a", "item_b").count()
+
+    for side in "ab":
+        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = lookup(pairs, described, [f"item_{side}"], "inner")
+    shared = F.col("count") + F.array_size(F.array_intersect("deferred_a", "deferred_b"))
+    return pairs.select("item_a", "item_b", shared.alias("shared"), "baskets_a", "baskets_b").where(
+        F.col("shared") >= min_shared
+    )
+
+
+def candidate_pairs(entries: DataFrame) -> DataFrame:
+    """Once for each `basket`, the pairs of its items of which at most one `defers` it.
+
+    A basket's items are dealt into its `blocks`, and every item that does not defer visits each.
+    """
     seekers = entries.where("NOT defers").select(
         "basket",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.col("item").alias("seeker"),
     )
     partners = entries.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-    pairs = (
-        seekers.join(partners, ["basket", "block"])
+    # Spark would size this join by its small input, and leave its huge output to a few tasks.
+    tasks, block = shuffle_width(entries.sparkSession), ["basket", "block"]
+    return (
+        seekers.repartition(tasks, *block)
+        .join(partners.repartition(tasks, *block), block)
         .where("defers OR seeker < item")
         .selectExpr("least(seeker, item) AS item_a", "greatest(seeker, item) AS item_b")
-        .groupBy("item_a", "item_b")
-        .count()
-    )
-
-    for side in "ab":
-        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = lookup(pairs, described, [f"item_{side}"], "inner")
-    shared = F.col("count") + F.array_size(F.array_intersect("deferred_a", "deferred_b"))
-    return pairs.select("item_a", "item_b", shared.alias("shared"), "baskets_a", "baskets_b").where(
-        F.col("shared") >= min_shared
     )
