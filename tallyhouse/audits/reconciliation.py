@@ -9,11 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import PERIOD, period_columns, utc_date
+from tallyhouse.functions.dates import PERIOD, month_label, period_columns, utc_date
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.compare import count_on_each_side, side_by_side
 from tallyhouse.operators.joins import lookup, possible_matches
-from tallyhouse.operators.periods import YEAR_AND_MONTH, in_months, months_of, outside_periods
+from tallyhouse.operators.periods import (
+    YEAR_AND_MONTH,
+    Month,
+    in_months,
+    months_of,
+    new_periods_not_in,
+)
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.schema import conform
 from tallyhouse.plans.marts import FACT_INPUTS, fact_sales
@@ -25,25 +31,12 @@ from tallyhouse.sources.schemas import LANDING, LANDING_KEY, invoice_time, with_
 # The column on which the fact joins each dimension.
 _STAR_KEYS = {"dim_customers": "customer_id", "dim_products": "stock_code", "dim_date": "date_key"}
 
+_DATE_RANGE = {"first_invoice_date": F.min, "last_invoice_date": F.max}
+
 
 def source_landing_reconciliation(records: DataFrame, landed: DataFrame) -> DataFrame:
     """Per month, the export's records that landing lacks and those it has too often, by key."""
-    source = records.withColumns(period_columns(F.col("invoicedate"), YEAR_AND_MONTH))
-    landed = landed.withColumns(period_columns(invoice_time(), YEAR_AND_MONTH))
-    keys = count_on_each_side(
-        [*YEAR_AND_MONTH, *LANDING_KEY], source_rows=source, landed_rows=landed
-    )
-    excess = F.col("source_rows") - F.col("landed_rows")
-    months = (
-        keys.where(F.isnotnull("yr"))
-        .groupBy(*YEAR_AND_MONTH)
-        .agg(
-            F.sum("source_rows").alias("source_rows"),
-            F.sum("landed_rows").alias("landed_rows"),
-            F.sum(F.greatest(excess, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(-excess, F.lit(0))).alias("extra_rows"),
-        )
-    )
+    months = _months_compared(records, landed).where(F.isnotnull("yr")).drop(*_DATE_RANGE)
     status = (
         F.when(F.col("landed_rows") == 0, "NOT_LOADED")
         .when(F.col("source_rows") == 0, "NOT_IN_SOURCE")
@@ -53,6 +46,66 @@ def source_landing_reconciliation(records: DataFrame, landed: DataFrame) -> Data
     return months.withColumn("status", status)
 
 
+def load_run_report(
+    records: DataFrame, landed: DataFrame, uploaded: Month | None, appended_rows: int
+) -> DataFrame:
+    """Account for a loader run, given the export's records and landing as it stands afterwards.
+
+    Each month of the export was UPLOADED, SKIPPED on the way there, or NOT_REACHED, and is shown
+    with its size, its date range and how far landing agrees. The row ALL adds them up, and counts
+    the undated records among its source rows.
+    """
+    is_dated, month = F.isnotnull("yr"), F.col("yr") * 100 + F.col("mn")
+    reached = uploaded.year * 100 + uploaded.month if uploaded else None
+    action = F.when(month == reached, "UPLOADED").when(month > reached, "NOT_REACHED")
+    label = F.when(is_dated, month_label(F.col("yr"), F.col("mn")))
+    own_row = F.struct(label.alias("month_label"), action.otherwise("SKIPPED").alias("action"))
+    total_row = F.struct(F.lit("ALL").alias("month_label"), F.lit(None).alias("action"))
+    shares = (
+        _months_compared(records, landed)
+        .where("source_rows > 0")
+        .select("*", F.inline(F.array_compact(F.array(F.when(is_dated, own_row), total_row))))
+        .withColumn("appended_rows", F.when(month == reached, appended_rows))
+    )
+    always = records.sparkSession.range(1).select(F.lit("ALL").alias("month_label"))
+    of_months = ("appended_rows", "landed_rows", "missing_rows", "extra_rows")
+    return (
+        shares.unionByName(always, allowMissingColumns=True)
+        .groupBy("month_label", "action")
+        .agg(
+            F.zeroifnull(F.sum("source_rows")).alias("source_rows"),
+            *(end(name).alias(name) for name, end in _DATE_RANGE.items()),
+            *(F.zeroifnull(F.sum(F.when(is_dated, F.col(name)))).alias(name) for name in of_months),
+        )
+    )
+
+
+def _months_compared(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per month, both sides' rows, their differences by key, and the range of the export's dates."""
+    exported = F.col("exported")
+    sides = records.select(*LANDING_KEY, "invoicedate", F.lit(True).alias("exported")).union(
+        landed.select(*LANDING_KEY, invoice_time(), F.lit(False))
+    )
+    time = F.col("invoicedate")
+    keys = (
+        sides.withColumns(period_columns(time, YEAR_AND_MONTH))
+        .groupBy(*YEAR_AND_MONTH, *LANDING_KEY)
+        .agg(
+            F.count_if(exported).alias("source_rows"),
+            F.count_if(~exported).alias("landed_rows"),
+            *(end(F.when(exported, time)).alias(name) for name, end in _DATE_RANGE.items()),
+        )
+    )
+    excess = F.col("source_rows") - F.col("landed_rows")
+    return keys.groupBy(*YEAR_AND_MONTH).agg(
+        F.sum("source_rows").alias("source_rows"),
+        F.sum("landed_rows").alias("landed_rows"),
+        F.sum(F.greatest(excess, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-excess, F.lit(0))).alias("extra_rows"),
+        *(end(name).alias(name) for name, end in _DATE_RANGE.items()),
+    )
+
+
 def late_rows_audit(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What the month gate ignores: resends, corrections and new lines for loaded months."""
     landed = with_period(landed)
@@ -78,7 +131,7 @@ def not_in_gate_audit(source: DataFrame, target: DataFrame) -> DataFrame:
     held = months_of(target)
     scopes = {"ALL": held, "DATED": held - {None}}
     passed = {
-        scope: F.when(outside_periods(months), F.col("source_rows")).otherwise(0)
+        scope: F.when(new_periods_not_in(months), F.col("source_rows")).otherwise(0)
         for scope, months in scopes.items()
     }
     return (

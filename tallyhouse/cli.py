@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import daily, loader, restatement
 from tallyhouse.jobs.models import MODELS, RunOptions, StaleRunTime, run_models
-from tallyhouse.jobs.reporting import REPORTS
+from tallyhouse.jobs.reload import reload_months
+from tallyhouse.jobs.reporting import EXPORT_REPORTS, REPORTS, record_history
 from tallyhouse.jobs.run_reports import write_report
 from tallyhouse.operators.checks import Check, blocking_failures
-from tallyhouse.plans.staging import LAYOUT_V1, LAYOUT_V2
+from tallyhouse.plans.history import lines_as_of
+from tallyhouse.plans.staging import LAYOUT_V1, LAYOUT_V2, stage_deliveries
 from tallyhouse.scratch import cached
 from tallyhouse.session import build_session
-from tallyhouse.sources.export import MalformedExport
+from tallyhouse.sources.export import MalformedExport, read_export
 from tallyhouse.sources.sinks import AmbiguousMerge
+from tallyhouse.sources.tables import LayoutMismatch
 from tallyhouse.streaming import deliveries, landing
 from tallyhouse.streaming.batches import Inbox
 from tallyhouse.warehouse import Warehouse
@@ -34,6 +37,7 @@ _INPUT_PROBLEMS = (
     AmbiguousMerge,
     AnalysisException,
     FileNotFoundError,
+    LayoutMismatch,
     MalformedExport,
     StaleRunTime,
 )
@@ -78,16 +82,33 @@ def _status(failed_checks: Sequence[str]) -> int:
     return CHECK_FAILED if failed_checks else OK
 
 
+def _inspect(warehouse: Warehouse, args: Namespace) -> int:
+    """Profile an export, plan its load or compare it with landing, and write nothing."""
+    lines = read_export(warehouse.spark, args.export)
+    _deliver(EXPORT_REPORTS[args.figures](lines, warehouse), args.output)
+    return OK
+
+
 def _load(warehouse: Warehouse, args: Namespace) -> int:
-    """Land the earliest month of the export that landing lacks."""
-    load = loader.load_all_months if args.all else loader.load_next_month
-    load(args.export, warehouse, strict=args.strict)
+    """Land the earliest month of the export that landing lacks, and account for every month."""
+    if args.all:
+        loader.load_all_months(args.export, warehouse, strict=args.strict)
+    else:
+        report = loader.load_and_report(args.export, warehouse, strict=args.strict)
+        _deliver(report.orderBy("month_label"), args.output)
+    return OK
+
+
+def _reload(warehouse: Warehouse, args: Namespace) -> int:
+    """Replace the loaded months that differ from the export, in landing and in every model."""
+    months = reload_months(args.export, warehouse, args.run_time, _LAYOUTS[args.layout])
+    log.info("reloaded %s", ", ".join(map(str, months)) or "no month")
     return OK
 
 
 def _land(warehouse: Warehouse, args: Namespace) -> int:
-    """Append Parquet records to landing as they are."""
-    loader.land_records(warehouse.spark.read.parquet(args.records), warehouse)
+    """Append Parquet records to landing, converted to its types."""
+    loader.land_delivery(args.records, warehouse, _LAYOUTS[args.layout], strict=args.strict)
     return OK
 
 
@@ -139,6 +160,22 @@ def _restate(warehouse: Warehouse, args: Namespace) -> int:
     return OK
 
 
+def _history(warehouse: Warehouse, args: Namespace) -> int:
+    """Store every version of each line, from staging and any Parquet deliveries besides."""
+    staged = warehouse.stg_sales.read()
+    if args.deliveries:
+        late = warehouse.spark.read.parquet(args.deliveries)
+        staged = staged.unionByName(stage_deliveries(late, _LAYOUTS[args.layout]))
+    record_history(warehouse, staged)
+    return OK
+
+
+def _as_of(warehouse: Warehouse, args: Namespace) -> int:
+    """Give the lines as they were known at an instant, from the stored history."""
+    _deliver(lines_as_of(warehouse.invoice_line_history.read(), args.instant), args.output)
+    return OK
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> int:
     """Keep a table current from the files that arrive in a folder."""
     inbox = Inbox(args.inbox, args.files_per_batch, args.poll_every)
@@ -168,10 +205,10 @@ def _compact(warehouse: Warehouse, args: Namespace) -> int:
 
 
 def _unused(warehouse: Warehouse, _args: Namespace) -> int:
-    """List the data folders that no current table reads, for a retention job to expire."""
+    """List the folders and files that no current table reads, for a retention job to expire."""
     for table in warehouse.stored_tables().values():
-        for folder in table.unused_folders():
-            print(folder)
+        for part in table.unused_parts():
+            print(part)
     return OK
 
 
@@ -194,7 +231,7 @@ _ARGUMENTS = {
         "metavar": "MODEL",
         "help": "run only these of: %(choices)s",
     },
-    "--strict": {"action": "store_true", "help": "fail on malformed lines and ambiguous merges"},
+    "--strict": {"action": "store_true", "help": "fail on rows that would be set aside"},
     "--drop-negative": {"action": "store_true", "help": "bar negative quantities and prices"},
     "--layout": {"choices": _LAYOUTS, "default": "v1", "help": "the source's layout"},
     "--warn": {
@@ -210,6 +247,9 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
     "--poll-every": {"help": "keep running, at an interval such as '5 minutes'"},
     "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "figures": {"choices": EXPORT_REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--deliveries": {"help": "Parquet records with their landed_at that staging does not hold"},
+    "instant": {"type": _instant, "help": "ISO time, by default in UTC"},
     "query": {"help": "such as 'SELECT count(*) FROM fact_sales'"},
     "--output": {"help": "a new Parquet folder for all rows; otherwise the first are shown"},
     "--max-writes": {"type": int, "default": 8, "help": "the most writes a month may consist of"},
@@ -220,11 +260,15 @@ _MODEL_ARGUMENTS = ("--run-time", "--layout", "--strict", "--drop-negative")
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int], tuple[str, ...]]] = {
     "daily": (_daily, ("--export", *_MODEL_ARGUMENTS, "--warn")),
     "catch-up": (_catch_up, ("--export", *_MODEL_ARGUMENTS, "--warn", "--seconds-apart")),
-    "load": (_load, ("--export", "--all", "--strict")),
-    "land": (_land, ("--records",)),
+    "inspect": (_inspect, ("figures", "--export", "--output")),
+    "load": (_load, ("--export", "--all", "--strict", "--output")),
+    "reload": (_reload, ("--export", "--run-time", "--layout")),
+    "land": (_land, ("--records", "--layout", "--strict")),
     "run": (_run, (*_MODEL_ARGUMENTS, "--full-refresh", "--select")),
     "test": (_test, ("--warn",)),
     "restate": (_restate, ("--records", "--run-time", "--layout")),
+    "history": (_history, ("--deliveries", "--layout")),
+    "as-of": (_as_of, ("instant", "--output")),
     "stream": (_stream, ("stream", "--inbox", "--files-per-batch", "--poll-every")),
     "report": (_report, ("report", "--output")),
     "sql": (_sql, ("query", "--output")),

@@ -44,6 +44,12 @@ def date_key(time: Column) -> Column:
     return time.cast("date")
 
 
+def utc_time(instant: Column) -> Column:
+    """What clocks in UTC show at an instant, to the second, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+
+
 def utc_date(instant: Column) -> Column:
     """The date of an instant in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -40,9 +40,14 @@ def exact_sum(amount: str, only: Column | None = None) -> Column:
     """Aggregate: the decimal sum of a column of amounts, 0 when there is none to add.
 
     Adding doubles would make the last cent depend on how the rows are partitioned. `only`
-    restricts the sum to the rows that meet a condition.
+    restricts the sum to the rows that meet a condition. An amount of more than 36 digits before
+    the point fails the job with an error that gives its column and value.
     """
-    cents = F.col(amount).cast("decimal(38,2)")
+    value = F.col(amount)
+    complaint = F.concat(F.lit(f"cannot add up the line with {amount} = "), value.cast("string"))
+    cents = F.coalesce(
+        value.try_cast("decimal(38,2)"), F.when(value.isNotNull(), F.raise_error(complaint))
+    )
     return F.coalesce(F.sum(cents if only is None else F.when(only, cents)), F.lit(0))
 
 

@@ -34,3 +34,9 @@ def try_double(text: Column) -> Column:
 def nearest_integer(number: Column) -> Column:
     """The nearest 64-bit integer, halves away from zero; null where there is none."""
     return F.when(number < 2.0**63, F.round(number).try_cast("bigint"))
+
+
+def number_text(number: Column) -> Column:
+    """A number as text. A whole one has only its digits, as befits an identifier."""
+    whole = nearest_integer(number)
+    return F.when(whole == number, whole.cast("string")).otherwise(number.cast("string"))

@@ -9,12 +9,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.loader import Loader
+from tallyhouse.jobs.loader import LAST_LOAD, Loader
 from tallyhouse.jobs.models import (
     DEFAULT_OPTIONS,
     MODELS,
     ModelRun,
     RunOptions,
+    models_lag,
     run_models,
     update_fact,
     update_processed,
@@ -22,6 +23,7 @@ from tallyhouse.jobs.models import (
 )
 from tallyhouse.jobs.run_reports import table_sizes
 from tallyhouse.operators.checks import NOT_NULL, UNIQUE, Check, blocking_failures, check_suite
+from tallyhouse.sources.sinks import SOURCE_VERSION
 from tallyhouse.sources.tables import TableVersion
 from tallyhouse.warehouse import Warehouse
 
@@ -91,19 +93,30 @@ def catch_up(
     """Do the daily runs of all missing months in one go, stamped `interval` apart.
 
     The export is read once. Dimensions and checks depend only on the last state, so they are
-    left to the last run. Returns `None` if no month is missing.
+    left to the last run. If no month is missing, one run completes what a stopped one left undone;
+    if nothing is left either, there is no run and the result is `None`.
     """
     before = warehouse.versions(_REPORTED_TABLES)
     loader = Loader(export_path, warehouse, strict=options.strict)
-    for earlier_runs, _ in enumerate(loader.runs()):
-        run_time = first_run + earlier_runs * interval
-        if not loader.missing_months():
-            run_models(warehouse, run_time, options)
-            return _conclude(warehouse, before, checks)
-        update_staging(warehouse, run_time, options)
-        update_processed(warehouse, run_time, options)
-        update_fact(warehouse, options)
-    return None
+    if not loader.missing_months() and not _is_unfinished(warehouse):
+        return None
+    run_time = first_run
+    for _ in loader.runs():
+        if loader.missing_months():
+            update_staging(warehouse, run_time, options)
+            update_processed(warehouse, run_time, options)
+            update_fact(warehouse, options)
+            run_time += interval
+    run_models(warehouse, run_time, options)
+    return _conclude(warehouse, before, checks)
+
+
+def _is_unfinished(warehouse: Warehouse) -> bool:
+    """Whether landing holds a load that no run has taken as far as its report."""
+    landing, concluded = warehouse.raw_sales, warehouse.run_report.note(SOURCE_VERSION, 0)
+    if landing.version().number == concluded:
+        return False
+    return landing.note(LAST_LOAD, 0) > concluded or models_lag(warehouse)
 
 
 def _conclude(
@@ -125,7 +138,8 @@ def _conclude(
         F.col("failures").alias("row_count"),
         "passed",
     )
-    warehouse.run_report.replace(sizes.unionByName(results, allowMissingColumns=True))
+    notes = {SOURCE_VERSION: after["raw_sales"].number}
+    warehouse.run_report.replace(sizes.unionByName(results, allowMissingColumns=True), notes=notes)
     report = warehouse.run_report.read()
     failed = blocking_failures(report.withColumnRenamed("name", "check_name"), checks)
     return RunResult(report, failed)

@@ -7,23 +7,32 @@ in the export never land. `audits.reconciliation` shows what that leaves out.
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.audits.reconciliation import load_run_report
 from tallyhouse.functions.dates import PERIOD, period_columns
-from tallyhouse.operators.clean import normalize_headers
+from tallyhouse.operators.clean import converts_whole, normalize_headers
 from tallyhouse.operators.periods import Month, in_months
+from tallyhouse.operators.schema import conform
+from tallyhouse.plans.staging import LAYOUT_V1, Layout
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources import export
 from tallyhouse.sources.schemas import LANDING
-from tallyhouse.sources.tables import UNDATED, Table
+from tallyhouse.sources.sinks import set_aside_once
+from tallyhouse.sources.tables import UNDATED, LayoutMismatch, Table
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The note in which landing keeps the number of the version in which a loader last added a month.
+LAST_LOAD = "last_load"
+
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -47,8 +56,8 @@ class Loader:
     """Reads an export once, then lands its missing months one at a time.
 
     The single pass over the text sorts the records into a scratch table by month, so each run
-    reads only what it lands. Of a record in a month that is already loaded, only the month is
-    kept. Lines that can never land are quarantined.
+    reads only what it lands. A month that is already loaded is reduced to one row where its lines
+    are read. Lines that can never land are quarantined.
     """
 
     def __init__(self, export_path: str, warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -57,31 +66,39 @@ class Loader:
 
         lines = export.read_export(warehouse.spark, export_path)
         rejected = F.isnotnull("reason")
+        wanted = ~in_months(self._loaded_before)
         sorted_out = lines.withColumns(period_columns(_landing_time())).select(
             *PERIOD,
-            F.when(~in_months(self._loaded_before), F.struct(*LANDING.names)).alias("record"),
+            F.when(wanted, F.struct(*LANDING.names)).alias("record"),
             F.when(rejected, F.struct("source_file", "csv_text", "reason")).alias("reject"),
+            F.when(wanted, F.monotonically_increasing_id()).alias("serial"),
         )
         self._export = Table(warehouse.spark, scratch_path(warehouse.spark), _landing_time)
-        self._export.replace(sorted_out, clustered=True)
+        self._export.replace(sorted_out.distinct().drop("serial"))
 
         rejects = self._export.read([UNDATED]).select("reject.*")
         quarantine_lines(rejects, warehouse.rejected_lines, strict=strict)
         self._landing.create_if_absent(LANDING)
 
+    def exported_months(self) -> set[Month]:
+        """The months of which the export has a record."""
+        return self._export.months()
+
     def missing_months(self) -> list[Month]:
         """The export's months that the landing table lacks right now, earliest first."""
-        return sorted(self._export.months() - self._loaded_before - self._landing.months())
+        return sorted(self.exported_months() - self._loaded_before - self._landing.months())
 
     def load_next_month(self) -> LoadSummary:
         """Append all records of the earliest missing month, or nothing if none is missing."""
-        exported = self._export.months()
+        exported = self.exported_months()
         month = min(self.missing_months(), default=None)
         if month is None:
             log.info("landing already holds all %d months of the export", len(exported))
             return LoadSummary(None, 0, len(exported))
         records = self._export.read([month]).select("record.*")
-        self._landing.append(export.as_landing_rows(records))
+        stored = self._landing.version()
+        rows = conform(export.as_landing_rows(records), stored.schema)
+        self._landing.append(rows, notes={LAST_LOAD: stored.number + 1})
         skipped = sum(earlier < month for earlier in exported)
         summary = LoadSummary(month, records.count(), skipped)
         log.info("landed %d rows of %s, skipped %d months", summary.uploaded_rows, month, skipped)
@@ -110,6 +127,15 @@ def load_next_month(export_path: str, warehouse: Warehouse, *, strict: bool = Fa
     return Loader(export_path, warehouse, strict=strict).load_next_month()
 
 
+def load_and_report(export_path: str, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
+    """`load_next_month`, then read the export again and compare it with what landing now holds."""
+    loader = Loader(export_path, warehouse, strict=strict)
+    run = loader.load_next_month()
+    records = export.csv_scan(warehouse.spark, export_path)
+    landed = warehouse.raw_sales.read(loader.exported_months())
+    return load_run_report(records, landed, run.month, run.uploaded_rows)
+
+
 def load_all_months(
     export_path: str, warehouse: Warehouse, *, strict: bool = False
 ) -> list[LoadSummary]:
@@ -117,6 +143,39 @@ def load_all_months(
     return list(Loader(export_path, warehouse, strict=strict).runs())
 
 
-def land_records(records: DataFrame, warehouse: Warehouse) -> None:
-    """Append records that come already typed, such as a Parquet delivery, with no month gate."""
-    warehouse.raw_sales.append(normalize_headers(records).drop("landed_at"))
+def land_records(
+    records: DataFrame, warehouse: Warehouse, layout: Layout = LAYOUT_V1, *, strict: bool = False
+) -> int:
+    """Append a delivery with no month gate, and return the number of records set aside.
+
+    Its columns must be the layout's, in any order and case, and are converted to the layout's
+    types. A record with a value that this would lose is set aside as it came; if `strict`, it
+    fails the delivery before anything is written. So a writer's choice of types never changes
+    what is stored. Only naming a layout with a wider number or a new column does.
+    """
+    landing, named = warehouse.raw_sales, normalize_headers(records)
+    if unmatched := set(named.drop("landed_at").columns) ^ set(layout.landed.names):
+        raise LayoutMismatch(f"the delivery and the layout differ in {sorted(unmatched)}")
+    held, wanted = dict(named.dtypes), dict(conform(named, layout.landed).dtypes)
+    retyped = [name for name in wanted if held[name] != wanted[name]]
+    whole = (converts_whole(F.col(name), held[name], wanted[name]) for name in retyped)
+    converts = reduce(operator.and_, whole, F.lit(True))
+
+    rejects = named.where(~converts).toDF(*records.columns)
+    rejected = rejects.count() if retyped else 0
+    if rejected and strict:
+        raise LayoutMismatch(f"{rejected} delivered records do not convert to landing's types")
+    landing.create_if_absent(layout.landed)
+    if rejected:
+        quarantine = warehouse.unconvertible_records(records.schema)
+        set_aside_once(quarantine, rejects, landing.version())
+        log.warning("%d records do not convert and are kept in %s", rejected, quarantine.path)
+    landing.append(conform(named.where(converts), layout.landed), widen=True)
+    return rejected
+
+
+def land_delivery(
+    path: str, warehouse: Warehouse, layout: Layout = LAYOUT_V1, *, strict: bool = False
+) -> int:
+    """`land_records` from a Parquet file, or a folder of them."""
+    return land_records(warehouse.spark.read.parquet(path), warehouse, layout, strict=strict)

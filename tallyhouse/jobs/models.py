@@ -21,7 +21,7 @@ from tallyhouse.jobs.progress import EPOCH, Progress
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.periods import Month, after_high_water, in_months, months_of
 from tallyhouse.operators.quality import keep_valid
-from tallyhouse.operators.schema import OnSchemaChange
+from tallyhouse.operators.schema import OnSchemaChange, conform
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
 from tallyhouse.plans.processed import PROCESSED_AT, processed_sales, without_negatives
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
@@ -34,9 +34,6 @@ log = logging.getLogger(__name__)
 
 MODELS = ("stg_sales", "processed_sales", "fact_sales", *DIMENSIONS)
 
-# The note in which the fact keeps the version of the processed table that it last took lines from.
-_SEARCHED_VERSION = "searched_version"
-
 
 class StaleRunTime(ValueError):
     """New lines would be stamped at or below the fact table's high-water mark."""
@@ -124,7 +121,9 @@ def update_processed(
         return without_negatives(lines) if options.drop_negative else lines
 
     if options.full_refresh or not table.exists():
-        table.replace(process(staging.read()), notes=Progress().after(run_time, staging.months))
+        rebuilt = Progress(run_time, frozenset(staging.months), options.drop_negative)
+        notes = rebuilt.after_restating(table.version().number if table.exists() else 0, run_time)
+        table.replace(process(staging.read()), notes=notes)
         return None
 
     progress = Progress.of(table.version())
@@ -137,7 +136,8 @@ def update_processed(
     with materialized(process(contenders).where(in_months(pending))) as batch:
         if run_time <= progress.last_run and not batch.isEmpty():
             raise StaleRunTime(f"the run time must be after the last one, {progress.last_run}")
-        return merge_into(table, batch, LINE_KEY, notes=progress.after(run_time, pending))
+        notes = progress.after_run(run_time, pending, options.drop_negative)
+        return merge_into(table, batch, LINE_KEY, notes=notes)
 
 
 def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime) -> DataFrame | None:
@@ -164,28 +164,48 @@ def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime)
 def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> MergeOutcome | None:
     """Merge the lines processed after the fact's newest row into it, keeping its first schema.
 
-    Such lines are looked for only in the months that have been written since the last update.
+    Such lines are looked for only in the months that have been written since the last update. A
+    merge cannot remove a line, so after a restatement those months are replaced instead.
     """
     table, source = warehouse.fact_sales, warehouse.processed_sales
     processed = source.version()
-    notes = {_SEARCHED_VERSION: processed.number}
+    notes = {SOURCE_VERSION: processed.number}
     if options.full_refresh or not table.exists():
-        notes[SOURCE_VERSION] = processed.number
         table.replace(fact_sales(processed.read()), notes=notes, clustered=True)
         return None
 
-    searched = table.note(_SEARCHED_VERSION)
-    if searched == processed.number:
+    reflected = table.note(SOURCE_VERSION, 0)
+    if reflected == processed.number:
+        return MergeOutcome()
+    months = processed.months | table.months()
+    if reflected:
+        months = processed.changed_since(source.version(reflected))
+    facts = fact_sales(processed.read(months))
+    if Progress.of(processed).restated >= max(reflected, 1):
+        table.replace_months(conform(facts, table.version().schema), months, notes=notes)
         return MergeOutcome()
-    months = processed.changed_since(source.version(searched)) if searched else None
-    newer = after_high_water(fact_sales(processed.read(months)), table.read(), F.col(PROCESSED_AT))
+    newer = after_high_water(facts, table.read(), F.col(PROCESSED_AT))
     policy = OnSchemaChange.KEEP_TARGET
     return merge_into(table, newer, LINE_KEY, on_schema_change=policy, notes=notes)
 
 
 def rebuild_dimension(warehouse: Warehouse, name: str) -> None:
     """Replace one dimension from the stored processed table."""
-    warehouse.table(name).replace(DIMENSIONS[name](warehouse.processed_sales.read()))
+    processed = warehouse.processed_sales.version()
+    notes = {SOURCE_VERSION: processed.number}
+    warehouse.table(name).replace(DIMENSIONS[name](processed.read()), notes=notes)
+
+
+def models_lag(warehouse: Warehouse) -> bool:
+    """Whether some model has yet to take in a month or a change of the layer before it."""
+    stored = warehouse.versions(MODELS)
+    if len(stored) < len(MODELS):
+        return bool(warehouse.raw_sales.months())
+    staging, processed, *marts = stored.values()
+    return (
+        not warehouse.raw_sales.months() <= staging.months <= Progress.of(processed).months
+        or any(mart.notes.get(SOURCE_VERSION) != processed.number for mart in marts)
+    )
 
 
 def run_models(

@@ -18,21 +18,36 @@ class Progress:
     """The latest time with which lines were stamped, and the months taken from staging.
 
     A restatement can put lines into a month ahead of its load, which must not close that month.
+    It follows the last run in whether to `drop_negative` lines, and leaves the number of the
+    version that it `restated`, from which the fact learns that a merge will not do.
     """
 
     last_run: datetime = EPOCH
     months: frozenset[Month] = frozenset()
+    drop_negative: bool = False
+    restated: int = 0
 
     @classmethod
     def of(cls, processed: TableVersion) -> Progress:
         """The saved progress. A table that was filled some other way has taken all its months."""
-        last_run = datetime.fromisoformat(processed.notes.get("last_run", EPOCH.isoformat()))
-        months = processed.notes.get("staged_months", processed.months)
-        return cls(last_run, frozenset(Month(*month) for month in months))
-
-    def after(self, run_time: datetime, months: Iterable[Month] = ()) -> dict[str, Any]:
-        """The notes to save with the rows of a run, which may have taken further months."""
+        notes = processed.notes
+        return cls(
+            datetime.fromisoformat(notes.get("last_run", EPOCH.isoformat())),
+            frozenset(Month(*month) for month in notes.get("staged_months", processed.months)),
+            notes.get("drop_negative", False),
+            notes.get("restated", 0),
+        )
+
+    def after_run(
+        self, run_time: datetime, months: Iterable[Month], drop_negative: bool
+    ) -> dict[str, Any]:
+        """The notes to save with the rows of a run that has taken further months."""
         return {
             "last_run": max(run_time, self.last_run).isoformat(),
             "staged_months": sorted(self.months.union(months)),
+            "drop_negative": drop_negative,
         }
+
+    def after_restating(self, version: int, run_time: datetime) -> dict[str, Any]:
+        """The notes to save with a change to a version that may have removed lines."""
+        return self.after_run(run_time, (), self.drop_negative) | {"restated": version}

@@ -6,16 +6,20 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.audits import profiles, quality, reconciliation
 from tallyhouse.jobs.daily import REQUIRED_COLUMNS
 from tallyhouse.learning import demand, recommendations, returns, segments, shipping
 from tallyhouse.operators.checks import check_not_null, check_unique
-from tallyhouse.operators.periods import loaded_months
+from tallyhouse.operators.periods import loaded_months, month_counts, month_load_plan
+from tallyhouse.plans.history import invoice_line_history
 from tallyhouse.plans.marts import DIMENSIONS
 from tallyhouse.reports import cube, customers, estimates, fulfilment, products, revenue, wide
-from tallyhouse.sources.schemas import invoice_time
+from tallyhouse.sources import export
+from tallyhouse.sources.schemas import LANDING, invoice_time
 from tallyhouse.sources.sinks import refresh_changed_months
+from tallyhouse.sources.tables import no_rows
 from tallyhouse.warehouse import Warehouse
 
 Report = Callable[[Warehouse], DataFrame]
@@ -48,6 +52,33 @@ def _distinct_by_period(warehouse: Warehouse) -> DataFrame:
     return estimates.distinct_by_period(sketches.read())
 
 
+def record_history(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Store the line history of all the versions ever staged, and return it as stored."""
+    warehouse.invoice_line_history.replace(invoice_line_history(staged))
+    return warehouse.invoice_line_history.read()
+
+
+def _landed(warehouse: Warehouse) -> DataFrame:
+    landing = warehouse.raw_sales
+    return landing.read() if landing.exists() else no_rows(warehouse.spark, LANDING)
+
+
+def _load_plan(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    exported = month_counts(export.records(lines), F.col("invoicedate"))
+    return month_load_plan(exported, month_counts(_landed(warehouse), invoice_time()))
+
+
+def _export_reconciliation(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return reconciliation.source_landing_reconciliation(export.records(lines), _landed(warehouse))
+
+
+# What can be said of an export's parsed lines before any of them is loaded.
+EXPORT_REPORTS: dict[str, Callable[[DataFrame, Warehouse], DataFrame]] = {
+    "dataset_profile": lambda lines, _warehouse: profiles.dataset_profile(lines),
+    "month_load_plan": _load_plan,
+    "source_landing_reconciliation": _export_reconciliation,
+}
+
 REPORTS: dict[str, Report] = {
     "loaded_months": _from(lambda rows: loaded_months(rows, invoice_time()), "raw_sales"),
     "approx_column_profile": _from(profiles.column_profile, "raw_sales"),

@@ -6,25 +6,28 @@ mentions, the best version ever seen decides whether and how the line is stored.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import PERIOD
-from tallyhouse.jobs.models import rebuild_dimension
+from tallyhouse.jobs.models import rebuild_dimension, update_fact
 from tallyhouse.jobs.progress import Progress
+from tallyhouse.operators.dedupe import dedupe_latest
 from tallyhouse.operators.joins import lookup, possible_matches
-from tallyhouse.operators.periods import Month
-from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.schema import conform
-from tallyhouse.plans.marts import DIMENSIONS, fact_sales
-from tallyhouse.plans.processed import PROCESSED_AT, as_versions, enrich, valid_winners
+from tallyhouse.plans.marts import DIMENSIONS
+from tallyhouse.plans.processed import (
+    PROCESSED_AT,
+    as_versions,
+    enrich,
+    gives_line,
+    version_precedence,
+)
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, Layout, stage_deliveries
-from tallyhouse.scratch import cached
-from tallyhouse.sources.sinks import refresh_changed_months
+from tallyhouse.scratch import Workspace
+from tallyhouse.sources.sinks import Removal
+from tallyhouse.sources.tables import FILE, TableVersion
 from tallyhouse.warehouse import Warehouse
 
 
@@ -35,48 +38,59 @@ def restate(
 
     A delivered version competes with the stored line and with every invalid version on record,
     which keeps an old version from reviving a line that a faulty correction withdrew. Deliveries
-    may therefore come in any order and any number of times. A line that holds its place keeps its
-    `processed_at`, and only the months that hold a delivered key are written anew.
+    may therefore come in any order and any number of times. In a table that was built without
+    negative lines, a negative version counts as invalid.
+
+    A line that holds its place keeps its `processed_at`. Only the files in which a line loses its
+    place are written anew, and a delivery that wins nowhere writes nothing.
     """
     table = warehouse.processed_sales
     staged = stage_deliveries(deliveries, layout)
     if not table.exists():
         table.create_if_absent(enrich(staged, run_time).schema)
     stored = table.version()
+    progress = Progress.of(stored)
+    is_line, is_delivered = gives_line(progress.drop_negative), F.isnull(FILE)
+
+    def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys, LINE_KEY, "left_semi", nulls_match=True)
+
+    with Workspace() as work:
+        nearby = possible_matches(_versions_on_record(warehouse, stored, is_line), staged, LINE_KEY)
+        rivals = work.keep(of_keys(nearby, staged.select(*LINE_KEY).distinct()))
+        # The file is the last tie-breaker, so a version on record beats its own resent copy.
+        versions = staged.unionByName(rivals, allowMissingColumns=True)
+        winners = work.keep(dedupe_latest(versions, LINE_KEY, version_precedence(versions)))
+        held = rivals.where(is_line).select(*LINE_KEY, FILE)
+        holding = winners.where(is_line & ~is_delivered)
+        lost = held.select(*LINE_KEY).exceptAll(holding.select(*LINE_KEY))
+        removal = Removal.of(work.keep(lost.distinct()), held)
+
+        won = winners.where(is_delivered)
+        lines_won, faults_won = won.agg(F.count_if(is_line), F.count_if(~is_line)).head()
+        # Recorded first: after a stop between the two writes, the record beats the stored line.
+        if faults_won:
+            faults = won.where(~is_line).select(*staged.columns)
+            warehouse.invalid_versions.append(faults, widen=True)
+        if lines_won or removal.files:
+            written = won.where(is_line).union(of_keys(holding, removal.keys)).drop(FILE)
+            lines = enrich(written, F.coalesce(PROCESSED_AT, F.lit(run_time)))
+            notes = progress.after_restating(stored.number, run_time)
+            removal.write(table, stored, lines, notes=notes)
+
 
-    with cached(staged.select(*LINE_KEY).distinct()) as keys:
-        by_delivered_key = partial(lookup, table=keys, keys=LINE_KEY, nulls_match=True)
-        nearby = possible_matches(_versions_on_record(warehouse), keys, LINE_KEY)
-        held = by_delivered_key(nearby, how="left_semi")
-        found = held.select(*PERIOD, is_valid()).distinct().collect()
-        searched = {Month.of(year, month) for year, month, _ in found}
-        rewritten = {Month.of(year, month) for year, month, is_line in found if is_line}
-
-        rivals = by_delivered_key(_versions_on_record(warehouse, searched), how="left_semi")
-        winners = valid_winners(staged.unionByName(rivals, allowMissingColumns=True))
-        lines = enrich(winners, F.coalesce(PROCESSED_AT, F.lit(run_time)))
-
-        # Recorded first: after a stop between the two writes, a second copy does no harm.
-        warehouse.invalid_versions.append(staged.where(~is_valid()))
-        unmentioned = partial(by_delivered_key, how="left_anti")
-        notes = Progress.of(stored).after(run_time)
-        table.replace_months(lines, rewritten, retain=unmentioned, base=stored, notes=notes)
-
-
-def _versions_on_record(
-    warehouse: Warehouse, months: Collection[Month | None] | None = None
-) -> DataFrame:
-    """The stored lines and all known invalid versions, of every month or of some."""
-    versions = as_versions(warehouse.processed_sales.read(months))
+def _versions_on_record(warehouse: Warehouse, lines: TableVersion, is_line: Column) -> DataFrame:
+    """The stored lines and all known versions that give none, each with its file."""
+    versions = as_versions(lines.read(with_file=True))
     for record in (warehouse.stg_sales, warehouse.invalid_versions):
         if record.exists():
-            invalid = record.read(months).where(~is_valid())
+            invalid = record.version().read(with_file=True).where(~is_line)
             versions = versions.unionByName(conform(invalid, versions.schema))
     return versions
 
 
 def restate_marts(warehouse: Warehouse) -> None:
-    """Carry restated lines into the marts. The fact's usual merge could not remove a line."""
-    refresh_changed_months(warehouse.processed_sales, warehouse.fact_sales, fact_sales)
+    """Carry restated lines into the fact and the dimensions without waiting for the next run."""
+    update_fact(warehouse)
     for name in DIMENSIONS:
         rebuild_dimension(warehouse, name)

@@ -32,17 +32,26 @@ def _count_per_model(
     return reduce(DataFrame.union, tagged, listed).groupBy("model").agg(*counts)
 
 
-def _before(run: ModelRun) -> DataFrame:
-    return run.before.read() if run.before else run.after.read(months=())
+def _unchanged(run: ModelRun) -> DataFrame:
+    shared = set(run.before.parts if run.before else ()).intersection(run.after.parts)
+    return run.after.read_parts(shared)
 
 
-def _after(run: ModelRun) -> DataFrame:
-    return run.after.read()
+def _gone(run: ModelRun) -> DataFrame:
+    before = run.before or run.after
+    return before.read_parts(set(before.parts).difference(run.after.parts))
 
 
-def table_sizes(runs: Sequence[ModelRun]) -> DataFrame:
-    """Each model's `rows_before` and `rows_after`."""
-    return _count_per_model(runs, rows_before=_before, rows_after=_after)
+def _new(run: ModelRun) -> DataFrame:
+    earlier = run.before.parts if run.before else ()
+    return run.after.read_parts(set(run.after.parts).difference(earlier))
+
+
+def table_sizes(runs: Sequence[ModelRun], **more: Callable[[ModelRun], DataFrame]) -> DataFrame:
+    """Each model's `rows_before`, `rows_after` and any more counts. Shared files count once."""
+    return _count_per_model(runs, unchanged=_unchanged, gone=_gone, new=_new, **more).selectExpr(
+        "model", "unchanged + gone AS rows_before", "unchanged + new AS rows_after", *more
+    )
 
 
 def write_report(runs: Sequence[ModelRun]) -> DataFrame:
@@ -82,6 +91,4 @@ def change_report(runs: Sequence[ModelRun], run_time: datetime) -> DataFrame:
         stamps = [F.col(name) for name in _STAMPS if name in run.after.schema.names]
         return rewritten(run).where(F.lit(run_time).isin(*stamps) if stamps else F.lit(False))
 
-    return _count_per_model(
-        runs, rows_before=_before, rows_after=_after, rows_changed=changed, rows_restamped=restamped
-    )
+    return table_sizes(runs, rows_changed=changed, rows_restamped=restamped)

@@ -8,13 +8,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import format_timestamp, utc_time
 from tallyhouse.functions.names import quoted
-from tallyhouse.functions.numbers import nearest_integer, try_double, try_integer
+from tallyhouse.functions.numbers import nearest_integer, number_text, try_double, try_integer
 
 _CONVERSIONS = {
     ("string", "bigint"): try_integer,
     ("string", "double"): try_double,
     ("double", "bigint"): nearest_integer,
+    ("double", "string"): number_text,
+    ("float", "string"): number_text,
+    ("timestamp_ntz", "string"): format_timestamp,
+    ("timestamp", "string"): lambda instant: format_timestamp(utc_time(instant)),
+    ("date", "string"): lambda day: format_timestamp(day.cast("timestamp_ntz")),
 }
 
 
@@ -31,9 +37,12 @@ def normalize_headers(rows: DataFrame, spelling: Callable[[str], str] = header_k
     return rows.toDF(*(name if name.startswith("_") else spelling(name) for name in rows.columns))
 
 
-def project_columns(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
-    """Keep, order and rename columns; `sources` maps each new name to the old one."""
-    return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
+def project_columns(
+    rows: DataFrame, sources: Mapping[str, str], as_text: Iterable[str] = ()
+) -> DataFrame:
+    """Keep, order and rename columns, and make some text. `sources` maps new names to old ones."""
+    named = rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
+    return safe_cast(named, dict.fromkeys(as_text, "string"))
 
 
 def convert(value: Column, held_type: str, wanted_type: str) -> Column:
@@ -44,6 +53,13 @@ def convert(value: Column, held_type: str, wanted_type: str) -> Column:
     return conversion(value) if conversion else value.try_cast(wanted_type)
 
 
+def converts_whole(value: Column, held_type: str, wanted_type: str) -> Column:
+    """Whether `convert` neither turns the value into null nor takes a fraction off it."""
+    converted = convert(value, held_type, wanted_type)
+    rounds = wanted_type == "bigint" and held_type.startswith(("double", "float", "decimal"))
+    return converted.eqNullSafe(value) if rounds else value.isNull() | converted.isNotNull()
+
+
 def safe_cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Retype the named columns. An unreadable value becomes null and never fails its row."""
     held = dict(rows.dtypes)

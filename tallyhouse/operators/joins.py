@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
@@ -48,7 +48,9 @@ def possible_matches(
 
     This thins out a large table ahead of an exact step. The range of the first key column goes
     to the scan, which leaves out most of a history that is numbered in sequence. The keys
-    themselves are applied too, unless they are too many to broadcast. Null keys count as equal.
+    themselves are applied too. If they are too many to broadcast, the narrowest ranges of the first
+    column that are few enough take their place, so one old key lets in only its own neighbourhood.
+    Null keys count as equal.
     """
     types = dict(rows.dtypes)
     # Equal values have equal hashes only under the same type.
@@ -57,13 +59,23 @@ def possible_matches(
     # The ends travel as bytes, because decoding would alter text that is not valid UTF-8.
     as_bytes = (end(leading).cast("string").cast("binary") for end in (F.min, F.max))
     count, *ends = wanted.agg(F.count("*"), *as_bytes).head()
-    if kind in ("string", "int", "bigint"):
+    is_ordered = kind in ("string", "int", "bigint")
+    if is_ordered:
         in_range = leading.between(*(F.lit(end).cast("string").cast(kind) for end in ends))
         rows = rows.where(in_range | leading.isNull())
-    if count > max_broadcast:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+    def among(hashes: DataFrame, own: Column) -> DataFrame:
+        return rows.join(F.broadcast(hashes.toDF("_wanted")), own == F.col("_wanted"), "left_semi")
+
+    if count <= max_broadcast:
+        return among(wanted.select(F.xxhash64(*keys)), F.xxhash64(*keys))
+    for digits in (2, 4, 8) if is_ordered else ():
+        text = leading.cast("string")
+        coarse = F.xxhash64(F.left(text, F.length(text) - digits))
+        ranges = materialize(wanted.select(coarse.alias("range")).distinct())
+        if ranges.count() <= max_broadcast:
+            return among(ranges, coarse)
+    return rows
 
 
 def latest_before(

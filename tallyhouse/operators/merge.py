@@ -77,10 +77,6 @@ class Upsert:
         """The source rows that share a matched key with another source row."""
         return self._by_keys(self.source, "source_rows > 1", "left_semi")
 
-    def kept(self, target: DataFrame) -> DataFrame:
-        """The rows of the target, or of any part of it, that stay as they are."""
-        return self._by_keys(target, "source_rows = 1", "left_anti")
-
     def written(self) -> DataFrame:
         """The inserted rows and the new values of all overwritten ones, with `merge_action`."""
         overwriting = self.matches.where("source_rows = 1").select(*self.keys, "target_rows")
@@ -90,12 +86,6 @@ class Upsert:
         return inserted.union(updated.withColumn(ACTION, F.lit(UPDATED)).select(*inserted.columns))
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole target after the source is merged in, each row with its `merge_action`."""
-    upsert = Upsert.against(target, source, keys)
-    return upsert.kept(target).withColumn(ACTION, F.lit(KEPT)).unionByName(upsert.written())
-
-
 def merge_counts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many rows the merge inserts, updates, really changes, keeps and sets aside."""
     upsert = Upsert.against(target, source, keys)

@@ -60,21 +60,16 @@ def new_periods(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.join(held, list(PERIOD), "left_anti").select(*source.columns)
 
 
-def outside_periods(held: Collection[Month | None]) -> Column:
-    """Whether SQL's `month NOT IN (held)` is true, which a null on either side prevents."""
+def new_periods_not_in(held: Collection[Month | None]) -> Column:
+    """The month gate under `NOT IN` logic, as a filter, given the `months_of` the target.
+
+    One undated target row blocks every row, and undated source rows pass only into an empty target.
+    """
     if not held or None in held:
         return F.lit(not held)
     return F.isnotnull(PERIOD[0]) & ~in_months(held)
 
 
-def new_periods_not_in(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The month gate under `NOT IN` logic, where one undated target row blocks every row.
-
-    Undated source rows pass only into an empty target.
-    """
-    return source.where(outside_periods(months_of(target)))
-
-
 def after_high_water(source: DataFrame, target: DataFrame, value: Column) -> DataFrame:
     """The source rows whose value is strictly above all of the target's.
 

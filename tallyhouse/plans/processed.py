@@ -26,6 +26,9 @@ _DERIVED = {
     "is_guest_customer": ("customer_id",),
 }
 
+# The columns that the stricter processed layer wants to be zero or more.
+_SIGNED = ("quantity", "unit_price")
+
 
 def version_precedence(staged: DataFrame, wanted: Sequence[str] | None = None) -> Precedence:
     """Which version of a line counts: the last staged, then a valid one, then the lowest.
@@ -51,6 +54,11 @@ def valid_winners(staged: DataFrame, wanted: Sequence[str] | None = None) -> Dat
     return keep_valid(dedupe_latest(staged, LINE_KEY, version_precedence(staged, wanted)))
 
 
+def gives_line(negatives_barred: bool) -> Column:
+    """Whether a staged version becomes a processed line if it wins."""
+    return is_valid() & (F.least(*_SIGNED) >= 0) if negatives_barred else is_valid()
+
+
 def returned_flag(status: Column) -> Column:
     """Whether a normalized status reports a completed return. A missing status does not."""
     return status.eqNullSafe("RETURNED")
@@ -97,4 +105,4 @@ def processed_columns(staged: DataFrame, run_time: datetime, columns: Sequence[s
 
 def without_negatives(processed: DataFrame) -> DataFrame:
     """The stricter processed layer, which has no negative quantities or prices."""
-    return drop_negative(processed, ("quantity", "unit_price"))
+    return drop_negative(processed, _SIGNED)

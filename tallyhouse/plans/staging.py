@@ -7,11 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import PERIOD, period_columns, try_parse_timestamp
 from tallyhouse.functions.text import normalize_text
 from tallyhouse.operators.clean import audit_stamp, project_columns, safe_cast
 from tallyhouse.operators.quality import FLAG, Rules, quality_flag
+from tallyhouse.sources.schemas import LANDING, LANDING_V2
 
 LINE_KEY = ("invoice_no", "stock_code")
 STAGED_AT = "stg_loaded_at"
@@ -45,33 +47,39 @@ _DOUBLES = ("unit_price", "discount", "shipping_cost", "customer_id")
 class Layout:
     """The parts of the staging model that follow the source's layout.
 
-    A staged column comes from the landed column of the same name without underscores. `labels`
+    A staged column comes from the `landed` column of the same name without underscores. `labels`
     are normalized; `extras` are carried along untouched, after all other columns.
     """
 
-    quantity_type: str = "bigint"
+    landed: StructType
     labels: tuple[str, ...] = LABELS
     extras: tuple[str, ...] = ()
 
     @property
     def numbers(self) -> dict[str, str]:
         """The numeric columns and their types."""
-        return {"quantity": self.quantity_type, **dict.fromkeys(_DOUBLES, "double")}
+        quantity_type = self.landed["quantity"].dataType.simpleString()
+        return {"quantity": quantity_type, **dict.fromkeys(_DOUBLES, "double")}
 
     @property
     def fields(self) -> list[str]:
         """The staged columns that come from a record, extras aside."""
         return [*LINE_KEY, "description", *self.numbers, "invoice_date", *self.labels]
 
+    @property
+    def texts(self) -> list[str]:
+        """The fields and extras that are taken as text, whatever type they come in."""
+        return [name for name in (*self.fields, *self.extras) if name not in self.numbers]
+
     @property
     def sources(self) -> dict[str, str]:
         """The landed column behind each field and extra."""
         return {name: name.replace("_", "") for name in (*self.fields, *self.extras)}
 
 
-LAYOUT_V1 = Layout()
+LAYOUT_V1 = Layout(LANDING)
 LAYOUT_V2 = Layout(
-    quantity_type="double",
+    LANDING_V2,
     labels=tuple(label for label in LABELS if label != "order_priority"),
     extras=("coupon_code",),
 )
@@ -84,7 +92,7 @@ def stg_sales(landed: DataFrame, run_time: datetime, layout: Layout = LAYOUT_V1)
 
 def stage_deliveries(deliveries: DataFrame, layout: Layout = LAYOUT_V1) -> DataFrame:
     """Stage records that each carry their own `landed_at`, in a batch or on a stream."""
-    named = project_columns(deliveries, {**layout.sources, STAGED_AT: "landed_at"})
+    named = project_columns(deliveries, {**layout.sources, STAGED_AT: "landed_at"}, layout.texts)
     cleaned = safe_cast(named, layout.numbers).withColumns(
         {
             "invoice_date": try_parse_timestamp(F.col("invoice_date")),

@@ -16,11 +16,12 @@ from tallyhouse.jobs.models import (
     update_processed,
     update_staging,
 )
+from tallyhouse.jobs.reporting import record_history
 from tallyhouse.jobs.restatement import restate, restate_marts
 from tallyhouse.jobs.run_reports import change_report, write_report
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.plans.processed import PROCESSED_AT
-from tallyhouse.plans.staging import LAYOUT_V2
+from tallyhouse.plans.staging import LAYOUT_V2, stage_deliveries
 from tallyhouse.queries.dataset import FIRST_RUN, SECOND_RUN, Dataset, scratch_warehouse
 from tallyhouse.queries.models import warehouse_with_processed
 from tallyhouse.warehouse import Warehouse
@@ -150,6 +151,13 @@ def fact_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact_sales.read()
 
 
+def invoice_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each line had from the first build through all deliveries, and when."""
+    dataset = Dataset(spark, data_dir)
+    staged = dataset.staged().unionByName(stage_deliveries(dataset.deliveries()))
+    return record_history(scratch_warehouse(spark), staged)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and money from landing to the fact, after the second run."""
     warehouse = _through_fact(spark, _runs_with_arrivals(spark, data_dir))

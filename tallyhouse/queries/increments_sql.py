@@ -7,12 +7,14 @@ from tallyhouse.queries.models_sql import (
     FIRST_RUN_TIME,
     SECOND_RUN_TIME,
     STG_SALES,
+    amount,
     cents,
     customer_rows,
     facts,
     processed,
     staged,
     time_of,
+    version_rank,
 )
 
 _SAME_KEY = "a.invoice_no = b.invoice_no AND a.stock_code = b.stock_code"
@@ -148,3 +150,30 @@ SELECT * FROM (
     FROM (SELECT *, false AS rebuilt FROM facts_2 UNION ALL SELECT *, true FROM ({FULL_REFRESH}))
     GROUP BY ALL)
 WHERE incremental_rows <> rebuilt_rows"""
+
+INVOICE_LINE_HISTORY = f"""
+WITH winners AS (
+    SELECT *, quantity * unit_price AS gross, gross * (1 - discount) AS net
+    FROM ({STG_SALES} UNION ALL {staged("raw_arrivals", "landed_at::TIMESTAMPTZ")})
+    QUALIFY {version_rank().replace("PARTITION BY", "PARTITION BY stg_loaded_at,")} = 1),
+states AS (
+    SELECT invoice_no, stock_code, stg_loaded_at AS valid_from,
+        CASE WHEN data_quality_flag = 'VALID' THEN struct_pack(
+            customer_id, date_key := invoice_date::DATE, quantity, unit_price, discount,
+            shipping_cost, gross_amount := {amount("gross")}, net_amount := {amount("net")},
+            total_amount := {amount("net + coalesce(shipping_cost, 0)")},
+            is_returned := (return_status IS NOT DISTINCT FROM 'RETURNED')) END AS state
+    FROM winners),
+changes AS (
+    FROM states QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY invoice_no, stock_code ORDER BY valid_from)),
+periods AS (
+    SELECT *, lead(valid_from) OVER timeline AS valid_to, lead(state) OVER timeline AS next_state
+    FROM changes WINDOW timeline AS (PARTITION BY invoice_no, stock_code ORDER BY valid_from))
+SELECT invoice_no, stock_code, state.*,
+    row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY valid_from)::INTEGER
+        AS version_no,
+    valid_from, valid_to,
+    CASE WHEN valid_to IS NOT NULL THEN if(next_state IS NULL, 'WITHDRAWN', 'CORRECTED') END
+        AS end_reason
+FROM periods WHERE state IS NOT NULL"""

@@ -64,16 +64,21 @@ def sync_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw table that is built from landing and then takes the arrivals through the month gate."""
-    dataset, table = Dataset(spark, data_dir), scratch_warehouse(spark).raw_sales
-    for records in (dataset.landed(), dataset.arrivals()):
-        sinks.incremental_build(table, with_period(records), LANDING_KEY, new_periods)
+    """A raw table that is built from landing and then takes the arrivals through the month gate.
+
+    Arrivals that compete for one stored key go to the quarantine.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
+    table, quarantine = warehouse.raw_sales, warehouse.ambiguous_rows
+    for records in map(with_period, (dataset.landed(), dataset.arrivals())):
+        sinks.incremental_build(table, records, LANDING_KEY, new_periods, set_aside=quarantine)
     return table.read()
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed records under their staging names and order, with no value changed yet."""
-    return clean.project_columns(Dataset(spark, data_dir).landed(), LAYOUT_V1.sources)
+    """The landed records under their staging names and order, with all but the numbers as text."""
+    landed = Dataset(spark, data_dir).landed()
+    return clean.project_columns(landed, LAYOUT_V1.sources, LAYOUT_V1.texts)
 
 
 def audit_stamp(spark: SparkSession, data_dir: str) -> DataFrame:

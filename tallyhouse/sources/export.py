@@ -1,4 +1,4 @@
-"""The CSV export: UTF-8 files that each start with the same header and hold a record per line.
+"""The CSV export: UTF-8 files that each start with a header and hold a record per line.
 
 Spark's CSV reader repairs what it cannot parse, skips empty lines and knows a single null token,
 so it could neither reject a damaged line nor say why. The files are therefore split into lines
@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import TO_THE_MINUTE, format_timestamp, try_parse_timestamp
 from tallyhouse.operators.clean import convert, header_key
+from tallyhouse.operators.repeat import repeat_rows
 from tallyhouse.sources.schemas import LANDING, LANDING_NUMBERS
 
 # The whole fields that stand for a missing value, quoted or not.
@@ -53,31 +55,59 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_source_file(text_files: DataFrame) -> DataFrame:
-    """The lines of a text source as `source_file` and `csv_text`, without any CRLF ending."""
+    """A text source's lines as `csv_text`, without any CRLF ending, and where they were read."""
     line = F.col("value")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text_files.select(
-        F.col("_metadata.file_path").alias("source_file"), bare.alias("csv_text")
+        F.col("_metadata.file_path").alias("source_file"),
+        bare.alias("csv_text"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
 
 
 def parse_files(lines: DataFrame) -> DataFrame:
-    """Parse the lines of whole files, finding the columns by the names in the header.
+    """Parse the lines of whole files, finding each file's columns by the names in its first line.
 
-    As with Spark's own reader, the header is taken from one file. A file that orders its columns
-    differently fails the job instead of being misread.
+    No other line is a header, whatever it holds. Files may order their columns differently: each
+    distinct header is parsed on its own.
+    """
+    headers = _headers(lines)
+    lines = lines.drop("split_start")
+    kinds = headers.groupBy("csv_text").agg(F.collect_list("source_file"), F.max("repeats"))
+    found = kinds.collect()
+    parsed = []
+    for text, files, repeats in found:
+        if text is None:
+            raise MalformedExport(f"the first line of {files[0]} is not a header")
+        own = lines if len(found) == 1 else lines.where(F.col("source_file").isin(files))
+        body = own.where(F.col("csv_text") != text)
+        if repeats:
+            repeated = headers.where((F.col("csv_text") == text) & (F.col("repeats") > 0))
+            copies = repeat_rows(repeated, ["source_file"], F.col("repeats"), "copy")
+            body = body.union(copies.select(*body.columns))
+        parsed.append(parse_lines(body, list(map(header_key, next(csv.reader([text]))))))
+    return reduce(DataFrame.union, parsed) if parsed else parse_lines(lines)
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line, null if it cannot be a header, and how often the file `repeats` it.
+
+    A split does not know its line numbers, so this takes a pass of its own, which parses nothing.
     """
-    first = lines.select("csv_text").head()
-    header = list(map(header_key, next(csv.reader(first)))) if first else LANDING.names
     line = F.col("csv_text")
-    names = F.regexp_replace(F.lower(line), r'["\s]', "")
-    unnamed = F.array_except(F.lit(LANDING.names), F.split(names, ","))
-    # The search for one name is there to spare ordinary lines the full comparison.
-    is_header = line.rlike("(?i)invoicedate") & (F.array_size(unnamed) == 0)
-    is_expected = names == "".join(",".join(header).split())
-    complaint = F.concat(F.lit("the export's files must share one header: "), "source_file")
-    is_record = F.when(~is_header, True).when(is_expected, False)
-    return parse_lines(lines.where(is_record.otherwise(F.raise_error(complaint))), header)
+    return (
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .groupBy("source_file", F.when(F.lower(line).contains("invoicedate"), line).alias("text"))
+        .agg(
+            F.min(F.when(F.col("split_start") == 0, F.col("position"))).alias("position"),
+            (F.count("*") - 1).alias("repeats"),
+        )
+        .groupBy("source_file")
+        .agg(
+            F.min_by("text", "position").alias("csv_text"),
+            F.min_by("repeats", "position").alias("repeats"),
+        )
+    )
 
 
 def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(LANDING.names)) -> DataFrame:

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import PERIOD, month_index
+from tallyhouse.operators.joins import lookup, possible_matches
 from tallyhouse.operators.merge import ACTION, Upsert
-from tallyhouse.operators.periods import Month
 from tallyhouse.operators.schema import OnSchemaChange, conform
-from tallyhouse.sources.tables import UNDATED, Table
+from tallyhouse.sources.tables import FILE, UNDATED, Table, TableVersion
 
 # The note in which a derived table keeps the version of its source that it reflects.
 SOURCE_VERSION = "source_version"
 
+# The keys to remove from a table are broadcast only while they measure no more than this.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 class AmbiguousMerge(ValueError):
-    """A strict merge found several source rows for one stored key."""
+    """A merge found several source rows for one stored key, and may not set them aside."""
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,76 @@ class MergeOutcome:
     rows_set_aside: int = 0
 
 
+@dataclass(frozen=True)
+class Removal:
+    """Distinct `keys` whose rows are to leave a table, their bytes, and the files that hold them."""
+
+    keys: DataFrame
+    key_bytes: int
+    files: Collection[str]
+
+    @classmethod
+    def of(cls, keys: DataFrame, located: DataFrame) -> Removal:
+        """Look the keys up, nulls as equal, among stored rows that have the column `FILE`."""
+        holders = lookup(located, keys, keys.columns, "left_semi", nulls_match=True)
+        files = [file for (file,) in holders.select(FILE).distinct().collect()]
+        return cls(keys, keys.agg(F.zeroifnull(F.sum(_bytes(keys.columns)))).head()[0], files)
+
+    def write(
+        self,
+        table: Table,
+        stored: TableVersion,
+        rows: DataFrame,
+        *,
+        also_dropped: Collection[str] = (),
+        notes: Mapping[str, Any] | None = None,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    ) -> None:
+        """Remove the keys and add the rows. Only the files that hold a key are written anew.
+
+        While the keys can be broadcast, the other rows of those files move without a shuffle.
+        Beyond that the join scatters them by key, so they are gathered by month again.
+        """
+        held, names = conform(stored.read_parts(self.files), rows.schema), self.keys.columns
+        carried = None
+        if self.key_bytes > max_broadcast_bytes:
+            rows = rows.unionByName(lookup(held, self.keys, names, "left_anti", nulls_match=True))
+        elif self.files:
+            carried = lookup(held, F.broadcast(self.keys), names, "left_anti", nulls_match=True)
+        dropped = [*self.files, *also_dropped]
+        table.replace_parts(rows, dropped, carried=carried, base=stored, notes=notes)
+
+
+def _bytes(keys: Sequence[str]) -> Column:
+    """About what one key takes in a broadcast table."""
+    return F.octet_length(F.concat_ws("", *keys)).cast("long") * 2 + 32 * (len(keys) + 1)
+
+
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, notes: Mapping[str, Any] | None = None
+) -> None:
+    """Remove all stored rows of some distinct keys, nulls as equal, and add the rows."""
+    stored = table.version()
+    nearby = possible_matches(stored.read(with_file=True), keys, keys.columns)
+    Removal.of(keys, nearby).write(table, stored, rows, notes=notes)
+
+
+def set_aside_once(quarantine: Table, rows: DataFrame, target: TableVersion) -> None:
+    """Append the rows that a change to the target's version is about to leave out.
+
+    If that change is stopped, the target keeps its version. The rows of the next attempt then take
+    the place of these, so that nothing is set aside twice.
+    """
+    target_number, written_in = quarantine.note(target.path, (None, None))
+    stale: set[str] = set()
+    if target_number == target.number:
+        earlier = quarantine.version(written_in - 1).parts if written_in > 1 else ()
+        stale = set(quarantine.version(written_in).parts).difference(earlier)
+    number = quarantine.version().number + 1 if quarantine.exists() else 1
+    notes = {target.path: (target.number, number)}
+    quarantine.append(rows, widen=True, instead_of=stale, notes=notes)
+
+
 def merge_into(
     table: Table,
     source: DataFrame,
@@ -41,30 +113,31 @@ def merge_into(
     strict: bool = False,
     undated: DataFrame | None = None,
     notes: Mapping[str, Any] | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> MergeOutcome:
-    """Upsert the source into a table that is partitioned by month.
+    """Upsert the source into a stored table.
 
-    Only the table's key columns are searched, and only the months in which a row is overwritten
+    Only the table's key columns are searched, and only the files in which a row is overwritten
     are written anew, so a key that moves to another month leaves no copy behind. The source is
     read several times; `materialize` one that is costly to compute.
 
-    Ambiguous source rows go to the `set_aside` table; if `strict`, they fail the merge before
-    anything is written. Rows given as `undated` bypass the merge and take the place of the
-    stored undated rows. A `merge_action` column, if there is one, says how a row was last written.
+    Ambiguous source rows go to the `set_aside` table. Without one, or if `strict`, they fail the
+    merge before anything is written. Rows given as `undated` bypass the merge and take the place
+    of the stored undated rows. A `merge_action` column, if any, says how a row was last written.
     """
     stored = table.version()
     if on_schema_change is OnSchemaChange.KEEP_TARGET:
         source = conform(source, stored.schema)
-    searched = stored.read(None if undated is None else stored.months, with_period=True)
-    upsert = Upsert.against(searched, source, keys, _key_months())
+    searched = stored.read(None if undated is None else stored.months, with_file=True)
+    upsert = Upsert.against(searched, source, keys, F.collect_set(FILE).alias("files"))
 
-    outcome, keys_updated, rewritten = _summarize(upsert.matches)
-    if outcome.rows_set_aside and strict:
-        raise AmbiguousMerge(
-            f"{outcome.rows_set_aside} source rows compete for stored keys of {table.path}"
-        )
-    if outcome.rows_set_aside and set_aside:
-        set_aside.append(upsert.ambiguous())
+    outcome, keys_updated, removal = _summarize(upsert)
+    if outcome.rows_set_aside:
+        if strict or set_aside is None:
+            raise AmbiguousMerge(
+                f"{outcome.rows_set_aside} source rows compete for stored keys of {table.path}"
+            )
+        set_aside_once(set_aside, upsert.ambiguous(), stored)
 
     # While every match is one row to one row and none needs marking, the source is written as is.
     rows = source
@@ -72,52 +145,42 @@ def merge_into(
         rows = upsert.written().select(*source.columns)
     if undated is not None:
         rows = rows.unionByName(conform(undated, source.schema))
-
-    def retain(held: DataFrame) -> DataFrame:
-        return upsert.kept(held if undated is None else held.where(table.dated_by().isNotNull()))
-
-    replaced = rewritten if undated is None else rewritten | {UNDATED}
-    table.replace_months(
-        rows, replaced, retain=retain if rewritten else None, base=stored, notes=notes
+    removal.write(
+        table,
+        stored,
+        rows,
+        also_dropped=() if undated is None else stored.parts_of([UNDATED]),
+        notes=notes,
+        max_broadcast_bytes=max_broadcast_bytes,
     )
     return outcome
 
 
-def _key_months() -> Column:
-    """Aggregate: the indexes of all `months` that may hold a row of a key; -1 stands for undated.
-
-    Unlike a set, the two ends of a range are kept in a hash aggregation's fixed-size buffer. Only
-    a key with three dated rows or more can have one in between.
-    """
-    month = month_index(*map(F.col, PERIOD))
-    first, last, dated = F.min(month), F.max(month), F.count(month)
-    span = F.when(dated > 2, F.sequence(first, last)).otherwise(F.array(first, last))
-    undated = F.when(F.col("target_rows") > dated, -1)
-    return F.array_compact(F.array_append(span, undated)).alias("months")
+def _summarize(upsert: Upsert) -> tuple[MergeOutcome, int, Removal]:
+    """The merge's counts, the number of keys it overwrites, and where their old rows lie."""
+    single = F.col("source_rows") == 1
 
+    def total(figure: Column, of_keys: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when((F.col("position") == 0) & of_keys, figure)))
 
-def _summarize(matches: DataFrame) -> tuple[MergeOutcome, int, set[Month | None]]:
-    """The merge's counts, the number of keys it overwrites, and the months that hold those."""
-    single = F.col("source_rows") == 1
-    once_per_key = F.col("position") == 0
-    per_month = (
-        matches.select("*", F.posexplode("months").alias("position", "month"))
-        .groupBy("month")
+    per_file = (
+        upsert.matches.select("*", F.posexplode("files").alias("position", "file"))
+        .groupBy("file")
         .agg(
             F.bool_or(single).alias("overwritten"),
-            F.count_if(once_per_key & single).alias("keys"),
-            F.sum(F.when(once_per_key & single, F.col("target_rows"))).alias("updated"),
-            F.sum(F.when(once_per_key & ~single, F.col("source_rows"))).alias("set_aside"),
+            total(F.lit(1), single).alias("keys"),
+            total(_bytes(upsert.keys), single).alias("key_bytes"),
+            total(F.col("target_rows"), single).alias("updated"),
+            total(F.col("source_rows"), ~single).alias("set_aside"),
         )
         .collect()
     )
-    outcome = MergeOutcome(
-        rows_updated=sum(row.updated or 0 for row in per_month),
-        rows_set_aside=sum(row.set_aside or 0 for row in per_month),
+    keys, key_bytes, updated, set_aside = (
+        sum(row[name] for row in per_file) for name in ("keys", "key_bytes", "updated", "set_aside")
     )
-    indexes = [row.month for row in per_month if row.overwritten]
-    months = {UNDATED if index < 0 else Month.from_index(index) for index in indexes}
-    return outcome, sum(row.keys for row in per_month), months
+    files = [row.file for row in per_file if row.overwritten]
+    removal = Removal(upsert.matches.where(single).select(*upsert.keys), key_bytes, files)
+    return MergeOutcome(updated, set_aside), keys, removal
 
 
 def incremental_build(
@@ -153,3 +216,25 @@ def refresh_changed_months(
     elif reflected != current.number:
         changed = current.changed_since(source.version(reflected))
         derived.replace_months(derive(current.read(changed)), changed, notes=notes)
+
+
+def refresh_changed_dates(
+    source: Table, derived: Table, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Like `refresh_changed_months`, but derive only the dates in the files that came or went."""
+    current, reflected = source.version(), derived.note(SOURCE_VERSION)
+    if reflected in (None, current.number):
+        refresh_changed_months(source, derived, derive)
+        return
+    earlier = source.version(reflected)
+    came = current.read_parts(source.parts_without(current.parts, earlier.parts))
+    went = earlier.read_parts(source.parts_without(earlier.parts, current.parts))
+    source_day, derived_day = (F.unix_date(t.dated_by().cast("date")) for t in (source, derived))
+    touched = came.select(source_day).union(went.select(source_day)).dropna().distinct()
+    days = [day for (day,) in touched.collect()]
+
+    months = current.changed_since(earlier)
+    fresh = derive(current.read(months).where(source_day.isin(days) | source_day.isNull()))
+    unchanged = derived.read(months).where(derived_day.isNotNull() & ~derived_day.isin(days))
+    notes = {SOURCE_VERSION: current.number}
+    derived.replace_months(fresh.unionByName(unchanged), months, notes=notes)

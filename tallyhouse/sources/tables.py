@@ -7,6 +7,7 @@ change to a fresh folder, and a small version file then names the folders that m
     data/write=<id>/invoice_year=2022/invoice_month=3/*.parquet
     versions/0000000007.json
 
+Where a change replaces only some files of a folder, the version names the other files instead.
 Whatever a stopped write left behind is named by no version and is never read. A table is meant
 to have one writer at a time.
 """
@@ -36,53 +37,73 @@ from tallyhouse.operators.schema import SchemaChange, conform
 # Stands among months for the rows that have none.
 UNDATED = None
 
-_MONTH_FOLDER = re.compile(rf"/{PERIOD[0]}=(\d+)/{PERIOD[1]}=(\d+)$")
+# The column that says, on request, in which of a table's files a row lies.
+FILE = "_file"
 
+_MONTH_FOLDER = re.compile(rf"/{PERIOD[0]}=(\d+)/{PERIOD[1]}=(\d+)")
 
-def _month_of(folder: str) -> Month | None:
-    found = _MONTH_FOLDER.search(folder)
+# Numeric types, each wider than those before it.
+_WIDENING = ("int", "bigint", "double")
+
+
+class LayoutMismatch(ValueError):
+    """Incoming rows do not have the columns or types of the table that they are meant for."""
+
+
+def _month_of(part: str) -> Month | None:
+    found = _MONTH_FOLDER.search(part)
     return Month(int(found[1]), int(found[2])) if found else UNDATED
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def _folder_of(part: str) -> str:
+    return part.rpartition("/")[0] if part.endswith(".parquet") else part
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty without running anything."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A table as one write left it. Later writes do not change what it reads."""
+    """A table as one write left it, in `parts` that are folders or files and never change."""
 
     spark: SparkSession
     path: str
     number: int
     schema: StructType
-    folders: tuple[str, ...]
+    parts: tuple[str, ...]
     notes: Mapping[str, Any]
 
     @property
     def months(self) -> set[Month]:
         """The months that have at least one row, known without reading any."""
-        return {_month_of(folder) for folder in self.folders} - {UNDATED}
+        return {_month_of(part) for part in self.parts} - {UNDATED}
 
     def changed_since(self, earlier: TableVersion) -> set[Month | None]:
         """The months whose rows may differ from those of an earlier version."""
-        return {_month_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
+        return {_month_of(part) for part in set(self.parts) ^ set(earlier.parts)}
+
+    def parts_of(self, months: Collection[Month | None] | None) -> list[str]:
+        """The parts that hold some months, or all parts."""
+        return [part for part in self.parts if months is None or _month_of(part) in months]
 
     def read(
-        self, months: Collection[Month | None] | None = None, *, with_period: bool = False
+        self, months: Collection[Month | None] | None = None, *, with_file: bool = False
     ) -> DataFrame:
-        """All rows, or those of some months; `with_period` adds any missing period columns."""
-        hidden = [name for name in PERIOD if with_period and name not in self.schema.names]
-        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in hidden)])
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in self.folders
-            if months is None or _month_of(folder) in months
-        ]
-        if not paths:
-            return _no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
+        """All rows, or those of some months; `with_file` adds the column `FILE`."""
+        return self.read_parts(self.parts_of(months), with_file=with_file)
+
+    def read_parts(self, parts: Collection[str], *, with_file: bool = False) -> DataFrame:
+        """The rows in some of the table's folders and files."""
+        if parts:
+            reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
+            file = "concat('data/', substring_index(_metadata.file_path, '/data/', -1))"
+        else:
+            rows, file = no_rows(self.spark, self.schema), "string(NULL)"
+        located = [f"{file} AS {FILE}"] if with_file else []
+        return rows.selectExpr(*map(quoted, self.schema.names), *located)
 
 
 class Table:
@@ -117,8 +138,8 @@ class Table:
         if not number:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         saved = json.loads(self._folder.read_text(_version_file(number)))
-        schema, folders = StructType.fromJson(saved["schema"]), tuple(saved["folders"])
-        return TableVersion(self.spark, self.path, number, schema, folders, saved["notes"])
+        schema, parts = StructType.fromJson(saved["schema"]), tuple(saved["folders"])
+        return TableVersion(self.spark, self.path, number, schema, parts, saved["notes"])
 
     def read(self, months: Collection[Month | None] | None = None) -> DataFrame:
         """The current rows, or those of some months."""
@@ -152,43 +173,82 @@ class Table:
         placed = self._with_period(rows) if clustered else self.cluster(rows)
         self._publish(number, rows.schema, self._write_files(placed, number), notes or {})
 
-    def append(self, rows: DataFrame, *, notes: Mapping[str, Any] | None = None) -> None:
-        """Add rows without checking any key. New columns and wider types extend the table."""
-        if self.exists():
-            rows = self.read(months=()).unionByName(rows, allowMissingColumns=True)
-        self.replace_months(rows, (), notes=notes)
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        widen: bool = False,
+        instead_of: Collection[str] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Add rows without checking any key, perhaps `instead_of` some parts.
+
+        New columns extend the table and missing ones are null. A column of another type than the
+        stored one is refused, unless both are numbers and `widen` lets the wider type prevail.
+        """
+        if not self.exists():
+            self.replace(rows, notes=notes)
+            return
+        stored, offered = self.read(months=()), dict(rows.dtypes)
+        for name, kind in stored.dtypes:
+            kinds = {kind, offered.get(name, kind)}
+            if len(kinds) > 1 and not (widen and kinds.issubset(_WIDENING)):
+                raise LayoutMismatch(f"{self.path} stores {name} as {kind}, not {offered[name]}")
+        extended = stored.unionByName(rows, allowMissingColumns=True)
+        self.replace_parts(extended, instead_of, notes=notes)
 
     def replace_months(
         self,
         rows: DataFrame,
         months: Collection[Month | None],
         *,
-        retain: Callable[[DataFrame], DataFrame] | None = None,
         base: TableVersion | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """In one step, drop the stored rows of the months and add the rows, of whichever month.
+        """`replace_parts` for all that is stored of some months."""
+        base = base or self.version()
+        self.replace_parts(rows, base.parts_of(months), base=base, notes=notes)
+
+    def replace_parts(
+        self,
+        rows: DataFrame,
+        dropped: Collection[str],
+        *,
+        carried: DataFrame | None = None,
+        base: TableVersion | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """In one step, drop some folders and files and add the rows, of whichever month.
 
-        `retain` is given those stored rows and picks the ones to stay. They lie by month already,
-        so they go from their old files to new ones without a shuffle. If the change was worked
-        out from a version, name it as `base`: the write then fails if another has come between.
+        The `carried` rows are added too. They must lie together by month already, and are written
+        without a shuffle. If the change was worked out from a version, name it as `base`: the
+        write then fails if another has come between.
 
-        The table takes the rows' schema. The other months keep their files, unless a column is
-        removed or retyped; then they are converted in the same step.
+        The table takes the rows' schema. All other files stay, unless a column is removed or
+        retyped; then they are converted in the same step.
         """
-        if not self.exists():
-            self.replace(rows, notes=notes)
-            return
         base = base or self.version()
-        kept = [folder for folder in base.folders if _month_of(folder) not in months]
-        copied = [retain(conform(base.read(months), rows.schema))] if retain and months else []
+        kept = self.parts_without(base.parts, dropped)
+        copied = [] if carried is None else [carried]
         if SchemaChange.between(base.schema, rows.schema).needs_rewrite:
-            copied.append(conform(base.read(set(map(_month_of, kept))), rows.schema))
+            copied.append(conform(base.read_parts(kept), rows.schema))
             kept = []
         placed = reduce(DataFrame.unionByName, map(self._with_period, copied), self.cluster(rows))
         number = base.number + 1
-        folders = kept + self._write_files(placed, number)
-        self._publish(number, rows.schema, folders, {**base.notes, **(notes or {})})
+        parts = kept + self._write_files(placed, number)
+        self._publish(number, rows.schema, parts, {**base.notes, **(notes or {})})
+
+    def parts_without(self, parts: Collection[str], others: Collection[str]) -> list[str]:
+        """What remains of some parts without others. A folder that loses files gives its rest."""
+        gone = set(others)
+        opened = set(map(_folder_of, gone))
+        return [
+            remaining
+            for part in parts
+            if _folder_of(part) not in gone
+            for remaining in (self._folder.matching(f"{part}/part-*") if part in opened else [part])
+            if remaining not in gone
+        ]
 
     def compact(self, max_writes: int = 8) -> set[Month | None]:
         """Gather each month that is spread over more than `max_writes` writes into full files.
@@ -196,7 +256,7 @@ class Table:
         Returns those months. Streams append small files with every batch and need this at times.
         """
         current = self.version()
-        writes = Counter(map(_month_of, current.folders))
+        writes = Counter(map(_month_of, set(map(_folder_of, current.parts))))
         scattered = {month for month, count in writes.items() if count > max_writes}
         if scattered:
             self.replace_months(current.read(scattered), scattered, base=current)
@@ -205,19 +265,17 @@ class Table:
     def adopt_schema(self, schema: StructType) -> None:
         """Add, remove and retype columns until the table has the schema, if it does not yet."""
         if self.version().schema.simpleString() != schema.simpleString():
-            self.replace_months(_no_rows(self.spark, schema), ())
+            self.replace_months(no_rows(self.spark, schema), ())
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not read, for a retention job to expire.
+    def unused_parts(self) -> list[str]:
+        """Folders and files that the current version does not read, for a retention job to expire.
 
-        Folders of a write that may still be running are not among them.
+        Those of a write that may still be running are not among them.
         """
         current = self.version()
-        return [
-            f"{self.path}/{folder}"
-            for folder in self._data_folders("data/write=*")
-            if folder not in current.folders and folder < _write_folder(current.number + 1, "")
-        ]
+        next_write = _write_folder(current.number + 1, "")
+        finished = [folder for folder in self._data_folders("data/write=*") if folder < next_write]
+        return [f"{self.path}/{part}" for part in self.parts_without(finished, current.parts)]
 
     def _data_folders(self, writes: str) -> list[str]:
         return self._folder.matching(f"{writes}/*=*/*=*" if self.dated_by else writes)
@@ -233,9 +291,9 @@ class Table:
         return self._data_folders(write)
 
     def _publish(
-        self, number: int, schema: StructType, folders: list[str], notes: Mapping[str, Any]
+        self, number: int, schema: StructType, parts: list[str], notes: Mapping[str, Any]
     ) -> None:
-        saved = {"schema": schema.jsonValue(), "folders": folders, "notes": notes}
+        saved = {"schema": schema.jsonValue(), "folders": parts, "notes": notes}
         self._folder.publish_text(_version_file(number), json.dumps(saved, indent=1))
 
 

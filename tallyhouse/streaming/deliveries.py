@@ -17,7 +17,7 @@ from tallyhouse.jobs.restatement import restate
 from tallyhouse.plans.staging import stage_deliveries
 from tallyhouse.reports.revenue import daily_revenue
 from tallyhouse.sources.schemas import DELIVERY
-from tallyhouse.sources.sinks import refresh_changed_months
+from tallyhouse.sources.sinks import refresh_changed_dates
 from tallyhouse.streaming.batches import Inbox, append_once, start
 from tallyhouse.warehouse import Warehouse
 
@@ -49,16 +49,19 @@ def upsert_processed(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
 def track_revenue(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Do what `upsert_processed` does, and keep revenue per date and channel current with it.
 
-    The figures of every month in which a line changed are computed again, so a correction
-    withdraws what the earlier version contributed, even from another date.
+    The figures of every date on which a line may have changed are computed again, so a correction
+    withdraws what the earlier version contributed, even from another date. The stream has a
+    checkpoint of its own, and starts by summing what other writers have changed since it last ran.
     """
-    lines = warehouse.processed_sales
+    lines, figures = warehouse.processed_sales, warehouse.daily_revenue
 
     def upsert_and_sum(batch: DataFrame, _batch_id: int) -> None:
         restate(warehouse, batch, datetime.now(UTC))
-        refresh_changed_months(lines, warehouse.daily_revenue, daily_revenue)
+        refresh_changed_dates(lines, figures, daily_revenue)
 
-    return start(_deliveries(warehouse.spark, inbox), inbox, lines, upsert_and_sum)
+    if lines.exists():
+        refresh_changed_dates(lines, figures, daily_revenue)
+    return start(_deliveries(warehouse.spark, inbox), inbox, figures, upsert_and_sum)
 
 
 def monitor_quality(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:

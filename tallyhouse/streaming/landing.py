@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import period_columns
 from tallyhouse.operators.periods import Month, in_months, months_of
+from tallyhouse.operators.schema import conform
 from tallyhouse.scratch import cached
 from tallyhouse.sources import export
 from tallyhouse.sources.schemas import LANDING
@@ -36,7 +37,8 @@ def land_export_files(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
             )
             notes = {_OPEN_MONTHS: sorted(begun | months_of(wanted))}
             append_once(warehouse.rejected_stream_lines, export.rejected_lines(parsed), batch_id)
-            append_once(landing, export.as_landing_rows(wanted), batch_id, notes)
+            rows = conform(export.as_landing_rows(wanted), landing.version().schema)
+            append_once(landing, rows, batch_id, notes)
 
     files = inbox.reader(warehouse.spark).options(**export.TEXT_OPTIONS).text(inbox.path)
     return start(export.with_source_file(files), inbox, landing, land)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
 from functools import cached_property, partial
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import apply_defaults
 from tallyhouse.sources.schemas import invoice_time
@@ -32,6 +34,7 @@ class Warehouse:
     dim_products = _table("marts/dim_products")
     dim_date = _table("marts/dim_date")
 
+    invoice_line_history = _table("reporting/invoice_line_history", _DATE_KEY)
     sales_wide = _table("reporting/sales_wide", _DATE_KEY)
     daily_revenue = _table("reporting/daily_revenue", _DATE_KEY)
     daily_quality = _table("reporting/daily_quality")
@@ -40,6 +43,7 @@ class Warehouse:
 
     rejected_lines = _table("quarantine/rejected_lines")
     rejected_stream_lines = _table("quarantine/rejected_stream_lines")
+    replaced_records = _table("quarantine/replaced_records", invoice_time)
     ambiguous_rows = _table("quarantine/ambiguous_rows")
     invalid_versions = _table("quarantine/invalid_versions", _INVOICE_DATE)
     dropped_rows = _table("quarantine/dropped_rows")
@@ -48,6 +52,11 @@ class Warehouse:
         self.spark = apply_defaults(spark)
         self.root = root
 
+    def unconvertible_records(self, schema: StructType) -> Table:
+        """The quarantine for delivered records of one schema, which keeps them as they came."""
+        name = hashlib.sha256(schema.simpleString().encode()).hexdigest()[:16]
+        return Table(self.spark, f"{self.root}/quarantine/unconvertible_records/{name}")
+
     @classmethod
     def table_names(cls) -> list[str]:
         """The names of all the tables that a warehouse can have."""

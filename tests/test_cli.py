@@ -74,6 +74,53 @@ def test_catching_up_takes_every_month_through_all_layers(command, warehouse, ex
     assert warehouse.run_report.version().number == 1
 
 
+@pytest.mark.parametrize("table", ["fact_sales", "run_report"])
+def test_catching_up_completes_a_run_that_stopped_in_the_last_month(
+    spark, command, warehouse, tmp_path, table
+):
+    land_records(landed(spark, sale("A1", "S1")), warehouse)
+    run_models(warehouse, day(1))
+    loaded = write_export(tmp_path / "loaded.csv", sale("A1", "S1"))
+    assert cli.daily.catch_up(loaded, warehouse, day(2)) is None
+
+    export = write_export(tmp_path / "new.csv", *(sale("B1", code, "2020-02-05") for code in "ST"))
+    with stopped_at_next_write(warehouse.table(table)):
+        cli.daily.catch_up(export, warehouse, day(2))
+    assert command("catch-up", "--export", export, on=3) == cli.CHECK_FAILED
+    assert warehouse.fact_sales.read().count() == 3
+
+
+@pytest.mark.parametrize(
+    ("figures", "columns", "expected"),
+    [
+        ("dataset_profile", ("row_count", "malformed_lines"), [(4, 1)]),
+        ("month_load_plan", ("mn", "status"), [(1, "NEXT"), (2, "PENDING"), (3, "PENDING")]),
+        ("source_landing_reconciliation", ("mn", "missing_rows"), [(1, 1), (2, 2), (3, 1)]),
+    ],
+)
+def test_an_export_can_be_inspected_before_anything_is_loaded(
+    spark, command, warehouse, export, tmp_path, figures, columns, expected
+):
+    output = str(tmp_path / "figures")
+    assert command("inspect", figures, "--export", export, "--output", output) == cli.OK
+    assert rows(spark.read.parquet(output), *columns) == expected
+    assert not warehouse.stored_tables()
+
+
+def test_loading_reloading_and_looking_back(spark, command, warehouse, export, tmp_path, capsys):
+    assert command("load", "--export", export) == cli.OK
+    assert "UPLOADED" in capsys.readouterr().out
+    command("run", on=1)
+    fuller = write_export(tmp_path / "fuller.csv", sale("A1", "S1"), sale("A2", "S1"))
+    assert command("reload", "--export", fuller, on=2) == cli.OK
+
+    late, output = str(tmp_path / "late"), str(tmp_path / "known")
+    delivered(spark, sale("A2", "S1", quantity=5, landed_at=day(3))).write.parquet(late)
+    assert command("history", "--deliveries", late) == cli.OK
+    assert command("as-of", day(3).isoformat(), "--output", output) == cli.OK
+    assert rows(spark.read.parquet(output), "invoice_no", "quantity") == [("A1", 1), ("A2", 5)]
+
+
 def test_unusable_input_has_its_own_status(command, export):
     assert command("run") == cli.BAD_INPUT
     assert command("load", "--export", export, "--strict") == cli.BAD_INPUT

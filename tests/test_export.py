@@ -6,7 +6,6 @@ from datetime import datetime
 from random import Random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.sources import export
 from tallyhouse.sources.schemas import LANDING
@@ -78,14 +77,34 @@ def test_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
 def test_a_file_that_is_read_in_many_splits_loses_no_line(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     path = write_export(tmp_path / "sales.csv", *(sale(f"A{n}", "S1") for n in range(200)))
-    assert export.csv_scan(spark, path).select("invoiceno").distinct().count() == 200
+    records = export.csv_scan(spark, path)
+    assert records.select("invoiceno").distinct().count() == 200
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 10
 
 
-def test_files_with_different_column_orders_are_refused(spark, tmp_path):
+def test_files_with_different_column_orders_are_each_read_by_name(spark, tmp_path):
     write_export(tmp_path / "a.csv", sale("A1", "S1"))
-    (tmp_path / "b.csv").write_text(HEADER.replace("invoiceno,stockcode", "stockcode,invoiceno"))
-    with pytest.raises(SparkRuntimeException, match="share one header"):
-        export.csv_scan(spark, str(tmp_path)).collect()
+    swapped = HEADER.replace("invoiceno,stockcode", "stockcode,invoiceno")
+    (tmp_path / "b b.csv").write_text(f"{swapped}\n{csv_line(sale('S2', 'A2'))}\n")
+    records = export.csv_scan(spark, str(tmp_path))
+    assert rows(records, "invoiceno", "stockcode") == [("A1", "S1"), ("A2", "S2")]
+
+
+@pytest.mark.parametrize("split_bytes", ["1m", "100"])
+def test_only_the_first_line_of_a_file_is_its_header(spark, settings, tmp_path, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    own, quoting = HEADER.upper(), sale("A1", "S1", description=f"x,{HEADER},x")
+    path = write_export(tmp_path / "sales.csv", f"{own},", own, quoting, own, sale("A2", "S1"))
+    lines = export.read_export(spark, path)
+    assert rows(export.records(lines), "invoiceno") == [("A1",), ("A2",)]
+    rejects = rows(export.rejected_lines(lines), "csv_text", "reason")
+    assert rejects == [(own, "BAD_DATE"), (own, "BAD_DATE"), (f"{own},", "BAD_SHAPE")]
+
+
+def test_a_header_further_down_does_not_make_up_for_a_missing_one(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(f"{GOOD}\n{HEADER}\n{GOOD}\n")
+    with pytest.raises(export.MalformedExport, match="sales.csv is not a header"):
+        export.csv_scan(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("header", [HEADER.replace("discount", "rebate"), f"{HEADER},Discount"])

@@ -1,13 +1,24 @@
 """Landing the export month by month. The damaged lines are made up for the tests."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
-
-from tallyhouse.jobs.loader import LoadSummary, land_records, load_all_months, load_next_month
+from pyspark.sql import functions as F
+
+from tallyhouse.jobs.loader import (
+    Loader,
+    LoadSummary,
+    land_records,
+    load_all_months,
+    load_and_report,
+    load_next_month,
+)
+from tallyhouse.operators.clean import normalize_headers
 from tallyhouse.operators.periods import Month
 from tallyhouse.sources.export import MalformedExport
-from tallyhouse.sources.schemas import LANDING
+from tallyhouse.sources.schemas import LANDING, LANDING_V2, UNTYPED
+from tallyhouse.sources.tables import LayoutMismatch
 from tests.support import landed, rows, sale, stopped_at_next_write, write_export
 
 RECORDS = [
@@ -68,3 +79,65 @@ def test_an_unreadable_landing_table_is_not_taken_for_an_empty_one(warehouse, ex
     (versions / "0000000001.json").write_text("{ damaged")
     with pytest.raises(ValueError):
         load_next_month(export, warehouse)
+
+
+def test_a_loaded_month_takes_one_scratch_row_however_many_lines_it_has(spark, warehouse, export):
+    land_records(landed(spark, *RECORDS), warehouse)
+    assert Loader(export, warehouse)._export.read([Month(2020, 2)]).count() == 1
+
+
+def test_a_run_accounts_for_every_month_of_the_export(spark, warehouse, export):
+    land_records(landed(spark, sale("X", "S1"), sale("Y", "S1", "2019-01-01")), warehouse)
+    january, february = datetime(2020, 1, 5, 9), datetime(2020, 2, 5, 9)
+    march = datetime(2020, 3, 8, 2, 30)
+    assert rows(load_and_report(export, warehouse)) == [
+        ("2020-01 (January 2020)", "SKIPPED", 1, january, january, 0, 1, 1, 1),
+        ("2020-02 (February 2020)", "UPLOADED", 2, february, february, 2, 2, 0, 0),
+        ("2020-03 (March 2020)", "NOT_REACHED", 1, march, march, 0, 0, 1, 0),
+        ("ALL", None, 5, january, march, 2, 3, 2, 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("time", "text"),
+    [
+        ("TIMESTAMP_NTZ '2020-03-08 02:30:00.5'", "2020-03-08 02:30:00"),
+        ("TIMESTAMP '2020-03-08 02:30:00Z'", "2020-03-08 02:30:00"),
+        ("DATE '2020-03-08'", "2020-03-08 00:00:00"),
+    ],
+)
+def test_a_delivery_of_other_types_changes_no_stored_value_type_or_file(
+    spark, warehouse, time, text
+):
+    land_records(landed(spark, sale("CN1", "S1"), sale("007", "S1")), warehouse)
+    files = set(warehouse.raw_sales.read().inputFiles())
+    retyped = {"invoiceno": F.lit(42), "invoicedate": F.expr(time), "quantity": F.lit(3.0)}
+    assert land_records(landed(spark, sale("", "S1")).withColumns(retyped), warehouse) == 0
+
+    stored = warehouse.raw_sales.read()
+    assert stored.schema == LANDING and files < set(stored.inputFiles())
+    assert rows(stored, "invoiceno", "quantity") == [("007", 1), ("42", 3), ("CN1", 1)]
+    assert rows(stored.where("invoiceno = '42'"), "invoicedate") == [(text,)]
+
+
+def test_records_that_do_not_convert_are_set_aside_as_they_came(spark, warehouse):
+    def as_text(quantity):
+        return {name: str(value) for name, value in sale("A1", "S1", quantity=quantity).items()}
+
+    texts = landed(spark, *map(as_text, (" +2 ", "2.5", "")), schema=UNTYPED)
+    delivery = normalize_headers(texts, str.upper)
+    with pytest.raises(LayoutMismatch, match="2 delivered records"):
+        land_records(delivery, warehouse, strict=True)
+    assert not warehouse.raw_sales.exists()
+
+    assert land_records(delivery, warehouse) == 2
+    fractional = landed(spark, sale("A2", "S1")).withColumn("quantity", F.lit(2.5))
+    assert land_records(fractional, warehouse) == 1
+    assert rows(warehouse.raw_sales.read(), "quantity") == [(2,)]
+    set_aside = warehouse.unconvertible_records(delivery.schema).read()
+    assert (set_aside.columns, rows(set_aside, "QUANTITY")) == (delivery.columns, [("",), ("2.5",)])
+
+
+def test_another_layout_is_refused_unless_it_is_named(spark, warehouse):
+    with pytest.raises(LayoutMismatch, match="couponcode"):
+        land_records(landed(spark, sale("A1", "S1"), schema=LANDING_V2), warehouse)

@@ -47,7 +47,7 @@ def stored(spark, tmp_path):
     return store
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("broadcast_limit", [10 << 20, -1])
 def test_merges_equal_a_merge_by_hand(spark, settings, stored, tmp_path, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     random = Random(broadcast_limit)
@@ -55,12 +55,14 @@ def test_merges_equal_a_merge_by_hand(spark, settings, stored, tmp_path, broadca
     after, ambiguous = merged_by_hand(held, offered)
     table, source = stored(*held), frame(spark, SCHEMA, offered)
     set_aside = Table(spark, str(tmp_path / "aside"))
+    table.replace(table.read().withColumn(merge.ACTION, F.lit(merge.KEPT)))
+    source = source.withColumn(merge.ACTION, F.lit(""))
 
-    assert Counter(rows(merge.merge_upsert(table.read(), source, KEY))) == Counter(after)
-
-    outcome = merge_into(table, source, KEY, set_aside=set_aside)
-    assert Counter(rows(table.read())) == Counter(row[:-1] for row in after)
-    assert Counter(rows(set_aside.read())) == Counter(ambiguous)
+    outcome = merge_into(
+        table, source, KEY, set_aside=set_aside, max_broadcast_bytes=broadcast_limit
+    )
+    assert Counter(rows(table.read())) == Counter(after)
+    assert Counter(rows(set_aside.read().drop(merge.ACTION))) == Counter(ambiguous)
     assert outcome == MergeOutcome(sum(row[-1] == "UPDATED" for row in after), len(ambiguous))
 
 
@@ -80,6 +82,38 @@ def test_every_copy_of_a_key_is_overwritten_whichever_month_it_is_in(spark, stor
     assert outcome == MergeOutcome(rows_updated=4)
 
 
+def test_a_key_in_two_months_leaves_the_months_between_alone(spark, stored):
+    table = stored((1, "a", JAN, 1), (1, "a", JAN, 1), (1, "a", MAR, 1), (2, "a", FEB, 1))
+    before = table.version()
+    merge_into(table, frame(spark, SCHEMA, [(1, "a", MAR, 5)]), KEY)
+    assert table.version().changed_since(before) == {Month(2020, 1), Month(2020, 3)}
+
+
+def test_only_the_files_that_hold_a_match_are_written_anew(spark, settings, stored):
+    settings({"spark.sql.files.maxRecordsPerFile": "10"})
+    table = stored(*((number, "a", JAN, 1) for number in range(50)))
+    original = set(table.read().inputFiles())
+    for units in (5, 6):
+        merge_into(table, frame(spark, SCHEMA, [(7, "a", JAN, units)]), KEY)
+    assert len(original & set(table.read().inputFiles())) == 4
+    assert Counter(rows(table.read(), "units")) == {(1,): 49, (6,): 1}
+
+    (replaced,) = original - set(table.read().inputFiles())
+    unused_file, unused_folder = table.unused_parts()
+    assert replaced.endswith(unused_file.removeprefix("file:"))
+    assert "write=v0000000002" in unused_folder
+
+
+def test_keys_that_are_not_broadcast_do_not_scatter_the_files(spark, settings, stored):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = stored(*((number, "a", (JAN, FEB, MAR)[number % 3], 1) for number in range(300)))
+    source = table.read().where("invoice % 10 = 0").withColumn("units", F.lit(5).cast("bigint"))
+    merge_into(table, source, KEY, max_broadcast_bytes=0)
+    assert len(table.read().inputFiles()) == 3
+    assert Counter(rows(table.read(), "units")) == {(1,): 270, (5,): 30}
+
+
 def test_a_table_can_record_how_each_row_was_written(spark, stored):
     table = stored((1, "a", JAN, 1), (2, "a", JAN, 1))
     table.replace(table.read().withColumn(merge.ACTION, F.lit(merge.KEPT)))
@@ -104,6 +138,19 @@ def test_a_strict_merge_fails_before_it_writes(spark, stored):
     assert table.version().number == 1
 
 
+def test_ambiguous_rows_are_never_lost_and_never_set_aside_twice(spark, stored, tmp_path):
+    table, set_aside = stored((1, "a", JAN, 1)), Table(spark, str(tmp_path / "aside"))
+    source = frame(spark, SCHEMA, [(1, "a", FEB, 2), (1, "a", FEB, 3)])
+    with pytest.raises(AmbiguousMerge):
+        merge_into(table, source, KEY)
+
+    for merges in (1, 2):
+        with stopped_at_next_write(table):
+            merge_into(table, source, KEY, set_aside=set_aside)
+        merge_into(table, source, KEY, set_aside=set_aside)
+        assert rows(set_aside.read(), "units") == [(2,)] * merges + [(3,)] * merges
+
+
 def test_a_stopped_merge_changes_nothing(spark, stored):
     table = stored((1, "a", JAN, 1))
     with stopped_at_next_write(table):

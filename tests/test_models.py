@@ -5,6 +5,7 @@ from random import Random
 from shutil import copytree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.daily import check_warehouse
 from tallyhouse.jobs.loader import land_records
@@ -86,6 +87,12 @@ def test_each_record_is_flagged_with_the_first_rule_it_breaks(first_build):
     ]
 
 
+def test_identifiers_are_staged_as_text_whatever_their_type(spark):
+    retyped = {"invoiceno": F.lit(536365.0), "stockcode": F.lit(85123), "description": F.lit(1.5)}
+    staged = stg_sales(landed(spark, sale("A1", "S1")).withColumns(retyped), day(1))
+    assert rows(staged, *LINE_KEY, "description") == [("536365", "85123", "1.5")]
+
+
 def test_amounts_and_flags(first_build):
     columns = ("gross_amount", "net_amount", "total_amount", "is_returned", "is_guest_customer")
     assert rows(first_build.processed_sales.read(), "invoice_no", "stock_code", *columns) == [
@@ -199,7 +206,7 @@ def test_the_next_run_completes_one_that_stopped(built, model):
 def test_a_new_layout_reaches_staging_and_processed_but_not_the_fact(spark, built):
     fact_types = built.fact_sales.read().dtypes
     by_weight = sale("B1", "S1", "2020-02-01", quantity=2.5, couponcode=" Spring")
-    land_records(landed(spark, by_weight, schema=LANDING_V2), built)
+    land_records(landed(spark, by_weight, schema=LANDING_V2), built, LAYOUT_V2)
     run_models(built, day(2), RunOptions(layout=LAYOUT_V2))
 
     for table in (built.stg_sales, built.processed_sales):

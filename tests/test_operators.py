@@ -40,7 +40,7 @@ def months(spark, *numbers):
 def test_month_gates(spark, held, through_gate, through_not_in):
     source, target = months(spark, 1, 2, 2, None), months(spark, *held)
     assert [month for _, month in rows(periods.new_periods(source, target))] == through_gate
-    passed = periods.new_periods_not_in(source, target)
+    passed = source.where(periods.new_periods_not_in(periods.months_of(target)))
     assert [month for _, month in rows(passed)] == through_not_in
 
 
@@ -97,6 +97,14 @@ def test_thinning_out_never_loses_a_match(spark, limit):
     assert possible_matches(table, keys.limit(0), ["number", "code"], limit).count() == 0
 
 
+def test_one_old_key_does_not_defeat_the_filter_for_too_many_keys(spark):
+    history = spark.range(100_000, 200_000).selectExpr("string(id) AS invoice", "'S1' AS code")
+    wanted = history.where("invoice = '100007' OR invoice >= '199000'")
+    kept = possible_matches(history, wanted, ["invoice", "code"], max_broadcast=50)
+    assert wanted.subtract(kept).isEmpty()
+    assert kept.count() == 93 + 1000
+
+
 def test_thinning_out_keeps_a_key_that_is_not_valid_text(spark):
     # Bytes that no decoder accepts, made up for the test.
     damaged = spark.range(1).select(F.lit(b"A\xff").cast("string").alias("key"))

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.operators.baskets import candidate_pairs, frequent_pairs
 from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.operators.linkage import links_to_lowest
 from tallyhouse.operators.merge import match_keys
 from tallyhouse.operators.periods import after_high_water
 from tallyhouse.queries import loading, merging, reports
@@ -60,14 +61,16 @@ def test_matching_keys_reads_no_other_column(spark, folder):
     assert plan.count("FileScan") == plan.count("struct<invoiceno:string,stockcode:string>") == 2
 
 
-@pytest.mark.parametrize(("limit", "scans"), [(10_000, 2), (10, 1)])
-def test_thinning_out_a_target_broadcasts_only_within_its_limit(spark, folder, limit, scans):
+@pytest.mark.parametrize(("limit", "key_scans"), [(10_000, 2), (10, 1)])
+def test_thinning_out_a_target_broadcasts_keys_only_within_its_limit(
+    spark, folder, limit, key_scans
+):
     dataset = Dataset(spark, folder)
     thinned = possible_matches(dataset.landed(), dataset.arrivals(), LANDING_KEY, limit)
     plan = executed_plan(thinned.select(*LANDING_KEY))
-    assert plan.count("FileScan") == scans
-    assert plan.count("struct<invoiceno:string,stockcode:string>") == scans
-    assert plan.count("Exchange") == plan.count("BroadcastExchange") == scans - 1
+    assert plan.count("struct<invoiceno:string,stockcode:string>") == key_scans
+    assert plan.count("struct<range:bigint>") == plan.count("FileScan") - key_scans == 2 - key_scans
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
     assert "GreaterThanOrEqual(invoiceno," in plan
 
 
@@ -98,3 +101,24 @@ def test_a_basket_with_every_item_is_never_paired_up(spark):
     large = items.select(F.explode(F.lit([-1, -2])).alias("basket"), "item")
     contents = large.unionByName(frame(spark, "basket int, item bigint", [(1, 7), (1, 8)]))
     assert rows(frequent_pairs(contents, min_shared=3)) == [(7, 8, 3, 3, 3)]
+
+
+def largest_share(result):
+    """The share of the rows that the busiest task made."""
+    tasks = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in rows(tasks)]
+    return max(sizes) / sum(sizes)
+
+
+def test_the_pairs_of_large_baskets_are_made_by_many_tasks(spark):
+    entries = spark.range(0, 3 * 600, 1, 1).selectExpr(
+        "id % 3 AS basket", "id DIV 3 AS item", "id % 3 > 0 AS defers", "40L AS blocks"
+    )
+    candidates = candidate_pairs(materialize(entries))
+    assert candidates.count() == 600 * 599 / 2
+    assert largest_share(candidates) < 0.3
+
+
+def test_a_value_that_most_members_share_is_linked_by_many_tasks(hot_rows, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert largest_share(links_to_lowest(hot_rows, "load", "key")) < 0.25

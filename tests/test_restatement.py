@@ -3,10 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.loader import land_records
-from tallyhouse.jobs.models import StaleRunTime, run_models
+from tallyhouse.jobs.models import RunOptions, StaleRunTime, run_models
 from tallyhouse.jobs.restatement import restate, restate_marts
+from tallyhouse.plans.staging import LAYOUT_V2
+from tallyhouse.sources.schemas import LANDING_V2
 from tests.support import day, delivered, landed, rows, sale, stopped_at_next_write
 
 
@@ -63,3 +66,44 @@ def test_a_line_that_comes_ahead_of_its_month_does_not_close_it(spark, warehouse
     run_models(warehouse, day(4), select=merged)
     assert lines(warehouse) == [("early", 1, day(3)), ("first", 1, day(1)), ("regular", 1, day(4))]
     assert warehouse.fact_sales.read().count() == 3
+
+
+def test_an_ordinary_run_brings_the_fact_into_line_with_a_restatement(spark, warehouse):
+    land_records(landed(spark, sale("withdrawn", "S1"), sale("uncoded", None)), warehouse)
+    run_models(warehouse, day(1))
+    withdrawal = sale("withdrawn", "S1", unitprice=None, landed_at=day(2))
+    correction = sale("uncoded", None, quantity=2, landed_at=day(2))
+    restate(warehouse, delivered(spark, withdrawal, correction), day(3))
+    land_records(landed(spark, sale("new", "S1", "2020-02-01")), warehouse)
+    run_models(warehouse, day(4))
+    facts = rows(warehouse.fact_sales.read(), "invoice_no", "quantity", "processed_at")
+    assert facts == lines(warehouse) == [("new", 1, day(4)), ("uncoded", 2, day(3))]
+
+
+def test_a_restated_fact_keeps_its_types_under_a_new_layout(spark, warehouse):
+    land_records(landed(spark, sale("A1", "S1")), warehouse)
+    run_models(warehouse, day(1))
+    types = warehouse.fact_sales.read().dtypes
+    by_weight = landed(spark, sale("A1", "S1", quantity=2.5), schema=LANDING_V2)
+    restate(warehouse, by_weight.withColumn("landed_at", F.lit(day(2))), day(3), LAYOUT_V2)
+    restate_marts(warehouse)
+    assert warehouse.fact_sales.read().dtypes == types
+    assert rows(warehouse.fact_sales.read(), "quantity", "gross_amount") == [(3, 25.0)]
+
+
+def test_a_table_built_without_negative_lines_stays_without_them(spark, warehouse):
+    land_records(landed(spark, sale("A1", "S1"), sale("A2", "S1", quantity=-1)), warehouse)
+    run_models(warehouse, day(5), RunOptions(drop_negative=True))
+    credits = (sale(name, "S1", quantity=-1, landed_at=day(7)) for name in ("A1", "A3"))
+    restate(warehouse, delivered(spark, *credits), day(8))
+    outdated = [sale("A1", "S1", landed_at=day(6)), sale("A2", "S1", landed_at=day(4))]
+    restate(warehouse, delivered(spark, *outdated), day(9))
+    assert lines(warehouse) == []
+
+
+def test_a_replayed_or_outdated_delivery_writes_nothing(spark, warehouse):
+    batch = [sale("A1", "S1", landed_at=day(2)), sale("A2", "S1", None, landed_at=day(2))]
+    restate(warehouse, delivered(spark, *batch), day(3))
+    versions = warehouse.versions(["processed_sales", "invalid_versions"])
+    restate(warehouse, delivered(spark, *batch, sale("A1", "S1", landed_at=day(1))), day(4))
+    assert warehouse.versions(versions) == versions

@@ -10,13 +10,14 @@ from tallyhouse.jobs.loader import land_records
 from tallyhouse.plans.processed import processed_sales
 from tallyhouse.plans.staging import stage_deliveries
 from tallyhouse.reports.revenue import daily_revenue
-from tallyhouse.sources.schemas import DELIVERY
+from tallyhouse.sources.schemas import DELIVERY, LANDING
 from tallyhouse.streaming import deliveries
 from tallyhouse.streaming.batches import Inbox
 from tallyhouse.streaming.landing import land_export_files
 from tests.odd_data import odd_deliveries
 from tests.support import (
     arrow_table,
+    csv_line,
     day,
     delivered,
     landed,
@@ -72,6 +73,14 @@ def test_revenue_counts_only_each_keys_winner(inbox, warehouse, staged):
     assert rows(table.read()) == rows(daily_revenue(processed_sales(staged, day(1))))
 
 
+def test_revenue_is_whole_after_another_stream_has_drained_the_inbox(inbox, warehouse, staged):
+    at_once = Inbox(inbox.path)
+    deliveries.upsert_processed(at_once, warehouse).awaitTermination()
+    deliveries.track_revenue(at_once, warehouse).awaitTermination()
+    expected = daily_revenue(processed_sales(staged, day(1)))
+    assert rows(warehouse.daily_revenue.read()) == rows(expected)
+
+
 @STOPS
 def test_quality_figures_count_each_record_once(inbox, warehouse, staged, published):
     table = warehouse.daily_quality
@@ -111,3 +120,13 @@ def test_a_month_that_the_stream_began_stays_open(spark, warehouse, tmp_path, pu
 
     assert rows(warehouse.raw_sales.read(), "invoiceno") == [("first",), ("loaded",), ("second",)]
     assert rows(warehouse.rejected_stream_lines.read(), "reason") == [("NO_DATE",)]
+
+
+def test_each_arriving_file_is_read_by_its_own_first_line(warehouse, tmp_path):
+    folder, header = tmp_path / "inbox", ",".join(LANDING.names).upper()
+    write_export(folder / "1.csv", f"{header},", sale("A1", "S1"), header)
+    swapped = header.replace("INVOICENO,STOCKCODE", "STOCKCODE,INVOICENO")
+    (folder / "2.csv").write_text(f"{swapped}\n{csv_line(sale('S2', 'A2'))}\n")
+    land_export_files(Inbox(str(folder)), warehouse).awaitTermination()
+    assert rows(warehouse.raw_sales.read(), "invoiceno") == [("A1",), ("A2",)]
+    assert rows(warehouse.rejected_stream_lines.read(), "reason") == [("BAD_DATE",), ("BAD_SHAPE",)]
