@@ -6,8 +6,10 @@ the columns that they were given. Odd rows are treated as `tallyhouse.llm` descr
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.llm import packing, quality, queries
 from tallyhouse.llm.exact_dedup import DigestIndex
@@ -15,6 +17,7 @@ from tallyhouse.llm.jaccard_join import Similarity, drop_near_copies
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.segments import TokenizerFile
 from tallyhouse.scratch import Workspace, materialize, scratch_path
+from tallyhouse.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in middle:
             docs = work.advance(docs, stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the padded sequences."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence")
+    args = parser.parse_args(argv)
+    pieces = run(build_session(), args.corpus)
+    sequences = packing.assemble_sequences(pieces, queries.SEQUENCE_TOKENS, args.pad_id)
+    sequences.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
