@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,9 +45,9 @@ def _ship_library(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
     spark = SparkSession.active()
-    folder = Folder(spark, scratch_path(spark))
-    folder.publish("tallyhouse.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/tallyhouse.zip")
+    folder, name = Folder(spark, scratch_path(spark)), f"tallyhouse-{uuid4().hex}.zip"
+    folder.publish(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
 
 
 def map_small_groups(

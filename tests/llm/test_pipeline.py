@@ -58,6 +58,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert pieces.agg(F.sum(F.length("ids"))).head()[0] == 4 * sum(n for _, n in tokens)
 
 
+def test_the_command_writes_full_sequences(spark, tmp_path):
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main([dataset_folder("sf0.001"), output])
+    sequences = spark.read.parquet(output)
+    assert bag(sequences.select(F.length("ids")).distinct()) == [(4 * 2048,)]
+    assert sequences.agg(F.avg("n_tokens")).head()[0] > 2000
+
+
 @pytest.fixture(scope="module", params=[0, 1], ids=["empty", "null"])
 def bare_folder(request, spark, tmp_path_factory):
     """The sample's tables with no row, or with one that is null in every column."""
