@@ -21,14 +21,14 @@ from tallyhouse.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the folder's labels, rejects. Without labels all stay."""
+    """Drop what a classifier learned from the folder's labels rejects. With none, all stay."""
     labels = queries.read_table(spark, sf_dir, "labels").where(~queries.is_held_out())
     model = quality.fit_quality_model(quality.describe(docs), labels)
     return quality.accepted_documents(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for white space, null and empty ones included."""
+    """Keep one row of the texts that are equal but for white space; null counts as empty."""
     return DigestIndex(spark, scratch_path(spark)).new_documents(docs, batch="documents")
 
 
