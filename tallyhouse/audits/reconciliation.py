@@ -81,7 +81,7 @@ def load_run_report(
 
 
 def _months_compared(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per month, both sides' rows, their differences by key, and the range of the export's dates."""
+    """Per month, both sides' rows, their differences by key, and the export's date range."""
     exported = F.col("exported")
     sides = records.select(*LANDING_KEY, "invoicedate", F.lit(True).alias("exported")).union(
         landed.select(*LANDING_KEY, invoice_time(), F.lit(False))

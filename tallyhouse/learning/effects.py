@@ -25,7 +25,7 @@ _FOLDS = 8
 
 @dataclass(frozen=True)
 class EffectModel:
-    """The `mean` label, the `effects` of the traits' values, and the weight of each useful trait."""
+    """The `mean` label, the `effects` of the traits' values, and each useful trait's weight."""
 
     traits: Mapping[str, Column]
     mean: float | None

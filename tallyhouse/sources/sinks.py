@@ -35,7 +35,7 @@ class MergeOutcome:
 
 @dataclass(frozen=True)
 class Removal:
-    """Distinct `keys` whose rows are to leave a table, their bytes, and the files that hold them."""
+    """Distinct `keys` whose rows are to leave a table, their bytes, and the files they are in."""
 
     keys: DataFrame
     key_bytes: int
