@@ -120,7 +120,7 @@ class Signatures:
         return needed
 
     def unshared_fraction(self, frequencies: np.ndarray, sets: int) -> np.ndarray:
-        """For each set, the mean of 1 / frequency over its signatures: low at a cluster's centre."""
+        """Each set's mean of 1 / frequency over its signatures: low at a cluster's centre."""
         owner = self.owner[row_of_each(self.part_offsets)]
         parts = np.maximum(np.bincount(owner, minlength=sets), 1)
         return np.bincount(owner, (1 / frequencies).mean(axis=1), sets) / parts

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     balanced_slices,
-    binary_column,
     flat_bytes,
     flat_lists,
     list_column,
@@ -174,7 +173,7 @@ def _least_by_code(code: np.ndarray, doc_id: np.ndarray, codes: int) -> np.ndarr
 
 
 def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
-    """Spans of chunks, overlapping at will, that cover the windows which an earlier document has."""
+    """Spans of chunks, overlapping at will, that cover the windows of earlier documents."""
 
     def spans_of_bucket(bucket: pa.Table) -> pa.Table:
         return _bucket_spans(bucket, window)
@@ -246,7 +245,7 @@ def _earliest_holders(
 
 
 def _spans_by_text(spans: DataFrame, places: DataFrame) -> DataFrame:
-    """Each distinct text's `digest`, `first_id` and maximal `spans`, at most one for each window."""
+    """Each distinct text's `digest`, `first_id` and maximal `spans`, in order."""
     placed = places.join(spans, F.col("serial") == F.col("chunk"), "left").select(
         "digest",
         "first_id",

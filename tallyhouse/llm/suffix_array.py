@@ -115,7 +115,7 @@ def _group_by_lyndon_prefix(groups: _Groups, bounds: np.ndarray) -> list[_Step]:
 
 
 def _rank_within_groups(rank: np.ndarray, steps: list[_Step]) -> np.ndarray:
-    """Emit the groups in ascending order. Each member's rest is in a lower one, so it has a rank."""
+    """Emit the groups in ascending order. A member's rest is in a lower one, so it has a rank."""
     for groups, sizes, members, repeats, rest in reversed(steps):
         keys = ((groups.repeat(sizes) + repeats) << 32) | rank[rest]
         rank[members[keys.argsort(kind="stable")]] = ranges(groups, sizes)

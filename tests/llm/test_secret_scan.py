@@ -58,8 +58,8 @@ def test_a_text_full_of_parts_is_linked_without_listing_pairs():
 
 def test_the_query_keeps_exactly_the_strong_spans(spark, tmp_path):
     chance = random.Random(0)
-    bits = ["TOKEN", "api_key", "Passwd", "=", " : ", '"', "abc", "🙂", " ", "\n", "AKIA", "0A1B2C3D"]
-    bits += ["0123456789ab", "toKen", "user=", "pwd="]
+    bits = ["TOKEN", "api_key", "Passwd", "=", " : ", '"', "abc", "🙂", " ", "\n"]
+    bits += ["AKIA", "0A1B2C3D", "0123456789ab", "toKen", "user=", "pwd="]
     docs = [(100 + n, "".join(chance.choices(bits, k=40))) for n in range(1500)]
     docs += odd_documents() + sample_documents()
     documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
