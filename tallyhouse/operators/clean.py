@@ -56,8 +56,8 @@ def convert(value: Column, held_type: str, wanted_type: str) -> Column:
 def converts_whole(value: Column, held_type: str, wanted_type: str) -> Column:
     """Whether `convert` neither turns the value into null nor takes a fraction off it."""
     converted = convert(value, held_type, wanted_type)
-    rounds = wanted_type == "bigint" and held_type.startswith(("double", "float", "decimal"))
-    return converted.eqNullSafe(value) if rounds else value.isNull() | converted.isNotNull()
+    narrows = wanted_type == "bigint" and held_type.startswith(("double", "float", "decimal"))
+    return converted.eqNullSafe(value) if narrows else value.isNull() | converted.isNotNull()
 
 
 def safe_cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
