@@ -80,8 +80,8 @@ class DigestIndex:
         new_entries = self.unseen(groups).select("digest", "doc_id", F.lit(batch))
         new_entries.write.insertInto(self._table)
 
-        verdicts = groups.drop("doc_id").join(self.entries().hint("merge"), "digest")
-        return lookup(rows, verdicts, ["digest"], "inner").select(
+        decisions = groups.drop("doc_id").join(self.entries().hint("merge"), "digest")
+        return lookup(rows, decisions, ["digest"], "inner").select(
             "doc_id",
             "keep_id",
             "group_size",

@@ -109,7 +109,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's verdict as the first batch of a digest index: which of its copies stays."""
+    """For each document, which of its copies stays when all go into a new digest index."""
     index = DigestIndex(spark, scratch_path(spark))
     return index.add(read_table(spark, data_dir, "documents"), batch="documents").drop("identity")
 

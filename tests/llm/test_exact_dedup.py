@@ -10,14 +10,14 @@ from tallyhouse.llm.exact_dedup import DigestIndex
 from tests.llm.support import bag, documents, odd_documents
 from tests.support import dataset_folder, executed_plan
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark, tmp_path):
     docs = [(1, "ab"), (3, "a b"), (2, "a\tb"), (4, "a b"), (5, "AB")]
     docs += [(6, None), (7, ""), (None, "")]
     result = DigestIndex(spark, str(tmp_path)).add(documents(spark, docs), "first")
-    assert bag(result, *VERDICT) == [
+    assert bag(result, *DECISION) == [
         (1, 2, 3, False),
         (2, 2, 3, True),
         (3, 2, 3, False),
@@ -56,15 +56,15 @@ def test_later_batches_meet_the_stored_index_and_a_rerun_changes_nothing(spark,
     expected = [(0, 1, 1, False), (2, 2, 1, False), (3, 3, 2, True), (4, 3, 2, False)]
     for _ in range(2):
         index = DigestIndex(spark, path, buckets=9)
-        assert bag(index.add(second, "tuesday"), *VERDICT) == expected
+        assert bag(index.add(second, "tuesday"), *DECISION) == expected
         assert bag(index.entries(), "keep_id") == [(1,), (2,), (3,)]
     assert bag(index.add(first, "monday"), "kept") == [(True,), (True,)]
 
 
 def test_the_anti_join_merges_the_buckets_without_shuffling_the_index(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
-    verdicts = index.add(documents(spark, [(n, f"text {n}") for n in range(50)]), "first")
-    assert not re.search("Python|Pandas|Arrow", executed_plan(verdicts))
+    decisions = index.add(documents(spark, [(n, f"text {n}") for n in range(50)]), "first")
+    assert not re.search("Python|Pandas|Arrow", executed_plan(decisions))
 
     plan = executed_plan(index.unseen(spark.range(9).selectExpr("unhex(hex(id)) AS digest")))
     assert re.search(r"SortMergeJoin .* LeftAnti", plan)
