@@ -20,7 +20,7 @@ from tallyhouse.llm.runtime import prepare
 from tallyhouse.llm.segments import TOKEN_ID, SegmentEncoder, TokenizerFile, has_safe_boundaries
 
 # The bytes of distinct words that share one index, which takes about 30 times as much memory.
-INDEX_BYTES = 2 << 20
+INDEX_BYTES = 1 << 20
 
 # Stands between words, and where a symbol has been merged into its left neighbour.
 _GAP = -1

@@ -21,7 +21,7 @@ from tallyhouse.session import RUNTIME_DEFAULTS, apply_defaults
 
 CORPUS_DEFAULTS = RUNTIME_DEFAULTS | {
     # Documents differ so much in size that a row count alone does not bound a batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Each step ends in a written table, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",

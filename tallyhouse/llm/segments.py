@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,9 +26,11 @@ TOKEN_ID = np.dtype("<u4")
 
 # The text that goes to a tokenizer library in one call, and what a worker remembers of its answers.
 BATCH_BYTES = 128 << 10
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
 
-# The steps of a tokenizer file under which a token never runs from a word into white space.
+_MEMO = pa.schema({"segment": pa.binary(), "ids": pa.binary()})
+
+# The steps of a tokenizer file under which a token never runs on past the end of a word.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -70,14 +73,18 @@ _ENDS_WHITE_SPACE = _white_space_endings()
 
 
 def split_at_safe_boundaries(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that ends a word. Gives segments and each text's offsets.
+    """Cut where a word ends. Gives the segments and each text's offsets.
 
-    A run of white space stays whole and with the next word, since tokens do span those.
+    That is before a space or line feed that follows anything but white space, and before a stop or
+    comma that follows an ASCII letter. A run of white space stays whole and with the next word,
+    since tokens do span those.
     """
     data, offsets = flat_bytes(texts)
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     is_cut = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     is_cut[blanks] = ~_ENDS_WHITE_SPACE[data[blanks - 2], data[blanks - 1]]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[stops] = np.strings.isalpha(data[stops - 1].view("S1"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_column(data, cuts), np.searchsorted(cuts, offsets)
@@ -97,7 +104,7 @@ def has_safe_boundaries(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in byte_level)
         and (_WORD_SPLIT in splitters or any(step.get("use_regex", True) for step in byte_level))
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -119,7 +126,7 @@ class SegmentEncoder:
         self._encode_batch = encode_batch
         self._safe_boundaries = safe_boundaries
         self._batch_bytes = batch_bytes
-        self._forget()
+        self._memo: list[pa.RecordBatch] = []
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. The ids of whole texts are never put together."""
@@ -140,23 +147,26 @@ class SegmentEncoder:
         else:
             segments, offsets = texts.cast(pa.large_binary()), np.arange(len(texts) + 1)
         coded = segments.dictionary_encode()
-        return self._recall(coded.dictionary), coded.indices, offsets
+        return self._recall(coded.dictionary.cast(pa.binary())), coded.indices, offsets
 
     def _recall(self, segments: pa.Array) -> pa.Array:
-        if self._seen.nbytes + self._seen_ids.nbytes > MEMO_BYTES:
-            self._forget()
-        places = pc.index_in(segments, self._seen).fill_null(-1).to_numpy().copy()
-        (unseen,) = (places < 0).nonzero()
-        places[unseen] = len(self._seen) + np.arange(len(unseen))
-        new = segments.take(unseen)
-        batches = byte_batches(new.cast(pa.large_string()), self._batch_bytes)
-        new_ids = [self._encode_batch(batch.to_pylist()) for batch in batches]
-        self._seen = pa.concat_arrays([self._seen, new])
-        self._seen_ids = pa.concat_arrays([self._seen_ids, *new_ids])
-        return self._seen_ids.take(places)
-
-    def _forget(self) -> None:
-        self._seen = self._seen_ids = pa.array([], pa.large_binary())
+        """The ids of distinct segments. The memo is only scanned, so it needs no hash table."""
+        # What was seen first is the commonest, so the latest entries make room for new ones.
+        while sum(part.nbytes for part in self._memo) > MEMO_BYTES:
+            self._memo.pop()
+        memo = pa.Table.from_batches(self._memo, _MEMO)
+        places = pc.index_in(memo["segment"], segments)
+        ids = memo["ids"].filter(places.is_valid()).chunks
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(segments)), seen)
+
+        for batch in byte_batches(segments.take(unseen), self._batch_bytes):
+            ids.append(self._encode_batch(batch.cast(pa.string()).to_pylist()).cast(pa.binary()))
+            if len(batch):
+                self._memo.append(pa.record_batch([batch, ids[-1]], _MEMO))
+        order = np.empty(len(segments), np.int64)
+        order[np.concatenate([seen, unseen])] = np.arange(len(segments))
+        return pa.concat_arrays(ids).take(order)
 
 
 @lru_cache(maxsize=1)

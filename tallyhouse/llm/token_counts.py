@@ -14,7 +14,7 @@ from tallyhouse.llm.segments import TokenizerFile, library_encoder
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: TokenizerFile, batch_bytes: int = 8 << 20
+    docs: DataFrame, tokenizer: TokenizerFile, batch_bytes: int = 4 << 20
 ) -> DataFrame:
     """Add `n_tokens`: the length that the tokenizer's library gives the text, with nothing added.
 

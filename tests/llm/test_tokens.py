@@ -22,12 +22,11 @@ from tests.llm.support import (
     library_ids,
     library_tokenizer,
     odd_documents,
-    prose,
     sample_documents,
 )
 from tests.support import dataset_folder, executed_plan, frame
 
-FRAGMENTS = [*"ab1'.é \n\t  ́", "  ", "\n\n", "'s", "<|endoftext|>", "語"]
+FRAGMENTS = [*"aS1'.,é \n\t  ́", "  ", "\n\n", "'s", "<|endoftext|>", "語"]
 
 
 def packed(ids):
@@ -79,7 +78,7 @@ def test_the_library_gets_batches_of_bounded_bytes_and_the_memo_is_bounded(monke
         return pa.array([packed([7])] * len(texts), pa.large_binary())
 
     encoder = segments.SegmentEncoder(one_token_each, True, batch_bytes=2000)
-    book = pa.array([prose(0, 5000)])
+    book = pa.array([" ".join(f"w{number}" for number in range(5000))])
     assert encoder.lengths(book).tolist() == [5000]
     assert len(batches) > 5 and max(batches) < 2020 and min(batches) > 1500
     first_pass = len(batches)
