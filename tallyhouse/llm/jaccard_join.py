@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flat_lists, list_column, offsets_of, ranges
@@ -18,13 +18,16 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.linkage import component_leaders
 from tallyhouse.scratch import Workspace, materialize
 
-# The shingles of the sets that are compared with one another in one call.
-TILE_SHINGLES = 100_000
+# Sets are compared in slices of this many shingles. Each slice goes to every slice that it has
+# candidates in, so beyond two dozen around one centre they grow instead, up to a bounded multiple.
+SLICE_SHINGLES = 20_000
+_FEW_SLICES = 24
+_GREATEST_GROWTH = 50
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if they share `percent` or more of their distinct shingles of `words` words."""
+    """Two texts link if their sets of `words`-word shingles overlap by `percent` or more."""
 
     words: int = 5
     percent: int = 80
@@ -43,7 +46,7 @@ def similar_groups(
     similarity: Similarity = Similarity(),
     *,
     block_bytes: int = BLOCK_BYTES,
-    tile_shingles: int = TILE_SHINGLES,
+    slice_shingles: int = SLICE_SHINGLES,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_shingles`, `identity`, and the smallest id that links lead to.
 
@@ -62,7 +65,7 @@ def similar_groups(
         work.release(texts)
         candidates = sets.where("has_candidates")
         members = work.keep(_compare_with_centres(candidates, similarity))
-        remaining = _remaining_links(members, similarity, tile_shingles, work)
+        remaining = _remaining_links(members, similarity, slice_shingles, work)
         leaders = component_leaders(members.select("serial", "star").union(remaining))
 
         roots = sets.join(leaders.toDF("serial", "leader"), "serial", "left").select(
@@ -150,37 +153,56 @@ def _compare_with_centres(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _remaining_links(
-    members: DataFrame, similarity: Similarity, tile_shingles: int, work: Workspace
+    members: DataFrame, similarity: Similarity, slice_shingles: int, work: Workspace
 ) -> DataFrame:
-    """Links between stars. The sets around a centre are cut into slices, and a tile is two slices.
-
-    Only slices in which different stars have a signature in common make a tile.
-    """
+    """Links between stars, found in tiles: a slice of the sets around a centre, and its guests."""
     members = members.withColumn("circle", F.xxhash64("centre", F.col("star") == F.col("centre")))
-    circles = members.groupBy("circle").agg(
-        F.ceil(F.sum(F.col("n_shingles") + 100) * 2 / tile_shingles).alias("slices")
-    )
+    load = F.sum(F.col("n_shingles") + 100) / slice_shingles
+    slices = F.ceil(F.greatest(F.least(load, F.lit(_FEW_SLICES)), load / _GREATEST_GROWTH))
+    circles = members.groupBy("circle").agg(slices.alias("slices"), (load / slices).alias("load"))
     part = F.xxhash64("circle", F.pmod(F.xxhash64("serial"), "slices"))
     sliced = work.keep(lookup(members, circles, ["circle"], "inner").withColumn("slice", part))
 
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _spanning_links(tile, similarity)
+
+    tiles = _tiles(work.keep(_visits(sliced)))
+    seated = tiles.join(sliced.select("slice", "serial", "star", "signatures", "shingles"), "slice")
+    return seated.groupBy("tile").applyInArrow(link_tile, "serial long, other long")
+
+
+def _visits(sliced: DataFrame) -> DataFrame:
+    """The pairs of slices in which different stars share a signature. The larger is the `host`."""
+    # Signatures that the same stars and slices have say the same, so one stands for them all.
+    holders = F.bit_xor(F.xxhash64("slice", "lowest", "highest"))
     presence = (
-        sliced.select("slice", "star", F.explode("signatures").alias("signature"))
-        .groupBy("signature", "slice")
+        sliced.select("slice", "load", "star", F.explode("signatures").alias("signature"))
+        .groupBy("signature", "slice", "load")
         .agg(F.min("star").alias("lowest"), F.max("star").alias("highest"))
-    )
-    tiles = (
-        presence.alias("a")
-        .join(presence.alias("b"), F.expr("a.signature = b.signature AND a.lowest < b.highest"))
-        .select(F.array_distinct(F.sort_array(F.array("a.slice", "b.slice"))).alias("tile"))
+        .withColumn("signature", holders.over(Window.partitionBy("signature")))
         .distinct()
-        .withColumn("slice", F.explode("tile"))
     )
+    meet = F.expr(
+        "a.signature = b.signature AND (a.load, a.slice) >= (b.load, b.slice) "
+        "AND least(a.lowest, b.lowest) < greatest(a.highest, b.highest)"
+    )
+    pairs = presence.alias("a").join(presence.alias("b"), meet)
+    columns = ("a.slice AS host", "a.load AS host_load", "b.slice AS guest", "b.load")
+    return pairs.selectExpr(*columns).distinct()
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, similarity)
 
-    seated = tiles.join(sliced.select("slice", "serial", "star", "signatures", "shingles"), "slice")
-    return seated.groupBy("tile").applyInArrow(link_tile, "serial long, other long")
+def _tiles(visits: DataFrame) -> DataFrame:
+    """Each `tile` with its slices. Small guests come in parties, so a host is not sent to each."""
+    parties = visits.groupBy("host").agg(
+        F.ceil(F.sum("load") / F.greatest(F.max("host_load"), F.lit(1))).alias("parties")
+    )
+    party = F.when(F.col("guest") != F.col("host"), F.pmod(F.xxhash64("guest"), "parties"))
+    seats = lookup(visits, parties, ["host"], "inner").select(
+        F.xxhash64("host", party).alias("tile"),
+        F.explode(F.array("host", "guest")).alias("slice"),
+        "host",
+    )
+    return seats.selectExpr("tile", "slice", "slice = host AS is_host").distinct()
 
 
 class _Sets:
@@ -201,11 +223,10 @@ class _Sets:
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Verify the candidates between a tile's slices, skipping those already connected."""
+    """Verify the host's candidates among its guests, or else within it, unless connected."""
     signatures, shingles = _Sets(tile["signatures"]), _Sets(tile["shingles"])
-    serial, slices = tile["serial"].to_numpy(), tile["slice"].to_numpy()
+    serial, probes = tile["serial"].to_numpy(), tile["is_host"].to_numpy()
     component = tile["star"].to_numpy().copy()
-    probes = slices == slices[0]
     untried = probes.copy() if probes.all() else ~probes
 
     links = []

@@ -74,7 +74,7 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     random.Random(0).shuffle(texts)
     docs = [*enumerate(texts, 100), *odd_documents()]
     groups = similar_groups(
-        documents(spark, docs), similarity, block_bytes=50_000, tile_shingles=8000
+        documents(spark, docs), similarity, block_bytes=50_000, slice_shingles=4000
     )
     expected = bag(all_pairs_groups(docs, similarity))
     assert bag(groups, "doc_id", "n_shingles", "component_id") == expected
