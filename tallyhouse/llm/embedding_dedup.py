@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import digest
-from tallyhouse.llm.neighbour_graph import Descent, by_dimension
+from tallyhouse.llm.crowds import mark_crowds
+from tallyhouse.llm.neighbour_graph import Descent, by_dimension, linked_nodes
 from tallyhouse.llm.runtime import prepare
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.linkage import component_leaders
 from tallyhouse.scratch import Workspace, materialize
 
-# The descent has settled when no more than this share of the linked points gain a link in a round.
+# The descent has settled when no more than this share of the linked points gain a link in a step.
 SETTLED_SHARE = 0.001
 
 _AUDITED_AT_ONCE = 2048
@@ -39,6 +40,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     descent: Descent = Descent(),
     *,
+    crowd_size: int = 512,
     audit_size: int = 2048,
     min_recall: float = 0.98,
     attempts: int = 5,
@@ -48,7 +50,8 @@ def near_duplicate_vectors(
     Every row gets its `n_links` to other rows, the smallest id that links lead to as its
     `component_id`, and `kept` if that is its own; a null id comes last. Vectors that are null,
     empty or zero, or have a null or non-finite component, link with nothing, and neither do two
-    of different dimensions. Equal vectors, repeated rows among them, are searched as one point.
+    of different dimensions. Equal vectors, repeated rows among them, are searched as one point,
+    and the links within a tight cluster of `crowd_size` or more are counted without being listed.
 
     No link is false, but some may be missed. So `audit_size` points are compared with all others,
     and the recall is the mean share of their links that the graph has. While it is below
@@ -66,6 +69,10 @@ def near_duplicate_vectors(
         count = points.count()
         truth = work.keep(_true_link_counts(points, descent.threshold, audit_size))
         graph, refinements = work.keep(descent.seed(points, count, None, 0)), 0
+        if (dense := descent.saturated(graph)).count() >= crowd_size:
+            marked = mark_crowds(points, dense, descent.threshold, crowd_size, work)
+            points = work.advance(points, marked)
+            graph = work.advance(graph, graph.join(points.where("crowd < 0"), "node", "left_anti"))
         for attempt in range(1, attempts + 1):
             settled = False
             while not settled:
@@ -73,7 +80,7 @@ def near_duplicate_vectors(
                 graph = work.advance(graph, descent.refine(points, graph, refinements))
                 gained, linked = graph.agg(F.count_if("gained"), F.count_if(graph.links > 0)).head()
                 settled = gained <= SETTLED_SHARE * linked
-            recall = _recall(graph, truth)
+            recall = _recall(points, graph, truth)
             if recall >= min_recall:
                 return NearDuplicates(_groups(rows, points, graph), recall, refinements)
             if attempt < attempts:
@@ -92,7 +99,8 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
         .groupBy("digest", F.col("embedding").alias("vector"))
         .agg(F.min("vec_id").alias("first_id"), (F.count("*") - 1).alias("copies"))
     )
-    return merged.withColumn("node", F.monotonically_increasing_id())
+    alone = {"crowd": F.col("node"), "peers": F.lit(0), "peer_rows": F.lit(0)}
+    return merged.withColumn("node", F.monotonically_increasing_id()).withColumns(alone)
 
 
 def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
@@ -114,22 +122,25 @@ def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> D
     return hits.groupBy("node").agg((F.sum("hits") - 1).alias("true_links")).where("true_links > 0")
 
 
-def _recall(graph: DataFrame, truth: DataFrame) -> float:
-    found = F.zeroifnull("links") / F.col("true_links")
-    return truth.join(graph, "node", "left").agg(F.coalesce(F.avg(found), F.lit(1.0))).head()[0]
+def _recall(points: DataFrame, graph: DataFrame, truth: DataFrame) -> float:
+    found = (F.zeroifnull("links") + F.col("peers")) / F.col("true_links")
+    audited = truth.join(points, "node").join(graph, "node", "left")
+    return audited.agg(F.coalesce(F.avg(found), F.lit(1.0))).head()[0]
 
 
 def _groups(rows: DataFrame, points: DataFrame, graph: DataFrame) -> DataFrame:
-    linked = F.explode(F.slice("neighbours", 1, "links")).alias("other")
-    leaders = component_leaders(graph.select("node", linked).where("other < node"))
+    # The members of a cluster have the same circle of links, and one copy of it connects them.
+    circle = F.sort_array(F.array_append(linked_nodes(), F.col("node"))).alias("circle")
+    stars = graph.select(circle).distinct().select(F.array_min("circle"), F.explode("circle"))
+    leaders = component_leaders(points.select("crowd", "node").union(stars))
     # Links are listed at both ends, so a point can tell those it links with of its copies.
     linked_copies = (
         graph.join(points.where("copies > 0"), "node")
-        .select(linked, "copies")
-        .groupBy(F.col("other").alias("node"))
+        .select(F.explode(linked_nodes()).alias("node"), "copies")
+        .groupBy("node")
         .agg(F.sum("copies").alias("linked_copies"))
     )
-    n_links = F.col("copies") + F.zeroifnull("links") + F.zeroifnull("linked_copies")
+    n_links = sum(map(F.zeroifnull, ("copies", "peer_rows", "links", "linked_copies")))
     roots = (
         points.join(graph, "node", "left")
         .join(linked_copies, "node", "left")

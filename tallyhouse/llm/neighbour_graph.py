@@ -1,25 +1,32 @@
 """A graph of nearest neighbours by cosine, refined by NN-descent.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures" (2011). Points are rows of a `node` number and a finite, non-zero `vector`. A graph has a
-row for each node that has met another: its `neighbours` and their `cosines`, nearest first, which
-of them are `fresh`, and how many of them are `links`, that is at or above the threshold.
+Measures" (2011).
+
+Points are rows of a `node` number, a finite, non-zero `vector` and a `crowd`. That is the node's
+own number, or a negative one for points that are known to be linked and are never compared.
+
+A graph has a row for each node that has met another: its `neighbours` and their `cosines`, nearest
+first, which of them are `fresh`, and how many are `links`, that is at or above the threshold.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import ArrowColumn, flat_lists, list_column, offsets_of, ranges, runs
 from tallyhouse.llm.runtime import map_small_groups
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.tables import no_rows
 
 _PROPOSALS = "node long, neighbours array<long>, cosines array<double>"
 _GRAPH = f"{_PROPOSALS}, fresh array<boolean>, links int, gained boolean"
@@ -40,6 +47,11 @@ def by_dimension(vectors: ArrowColumn) -> dict[int, tuple[np.ndarray, np.ndarray
     return {size: (chosen, unit_rows(vectors.take(chosen))) for size, chosen in rows.items()}
 
 
+def linked_nodes() -> Column:
+    """Of a graph's row, the neighbours at or above the threshold."""
+    return F.slice("neighbours", 1, "links")
+
+
 @dataclass(frozen=True)
 class Descent:
     """The settings and steps of the search.
@@ -75,42 +87,75 @@ class Descent:
             return list_column(codes.ravel(), np.arange(len(vectors) + 1) * tables)
 
         placed = points.select("node", F.size("vector").alias("d"), F.posexplode(buckets("vector")))
-        meetings = placed.select(
-            F.xxhash64("d", "pos", "col").alias("hub"), "node", F.lit(True).alias("fresh")
-        )
-        graph = points.sparkSession.createDataFrame([], _GRAPH).limit(0) if graph is None else graph
-        return self._improve(points, graph, self._tiles(meetings, crossing=False))
+        meetings = placed.select(F.xxhash64("d", "pos", "col").alias("hub"), "node")
+        graph = no_rows(points.sparkSession, StructType.fromDDL(_GRAPH)) if graph is None else graph
+        return self._improve(points, graph, self._leaves(meetings), all_links=False)
 
     def refine(self, points: DataFrame, graph: DataFrame, draw: int) -> DataFrame:
-        """One round: around each node, its neighbours and those who list it are compared.
+        """One step: each node, its neighbours and those who list it are compared.
 
         A node with an enlarged list also goes to two of its linked nodes, drawn by a random order
-        that all share. So a dense cluster gathers at a few of its members and not at every one.
+        that all share. So a dense cluster gathers at a few of its members and not at every one. A
+        node that is linked to a member of a crowd is compared with the whole crowd.
         """
         lists = F.slice(F.arrays_zip("neighbours", "fresh"), 1, self.neighbours)
         edges = graph.select("node", F.inline(lists))
-        both_ways = edges.select("neighbours", "node", "fresh").union(edges)
+        own = graph.select("node", "node", F.lit(False))
+        visits = edges.union(edges.select("neighbours", "node", "fresh")).union(own)
 
-        linked = F.array_append(F.slice("neighbours", 1, "links"), F.col("node"))
+        linked = F.array_append(linked_nodes(), F.col("node"))
         drawn = F.transform(linked, lambda n: F.struct(F.xxhash64(n, F.lit(draw)), n.alias("hub")))
-        gatherings = graph.where(F.col("links") >= self.neighbours).select(
-            F.explode(F.slice(F.sort_array(drawn), 1, 2)["hub"]), "node", F.lit(True)
+        gatherings = self.saturated(graph).select(
+            F.explode(F.slice(F.sort_array(drawn), 1, 2)["hub"]), "node"
+        )
+        members = points.where("crowd < 0").select("crowd", "node")
+        if not members.isEmpty():
+            links = graph.select("node", F.explode(linked_nodes()).alias("visitor"))
+            reached = links.union(links.select("visitor", "node")).join(members, "node")
+            gatherings = gatherings.union(members).union(reached.select("crowd", "visitor"))
+
+        meetings = (
+            visits.union(gatherings.withColumn("fresh", F.lit(True)))
+            .toDF("hub", "node", "fresh")
+            .groupBy("hub", "node")
+            .agg(F.bool_or("fresh").alias("fresh"))
+            .join(points.select("node", "crowd"), "node")
+        )
+        return self._improve(points, graph, self._tiles(meetings), all_links=True)
+
+    def saturated(self, graph: DataFrame) -> DataFrame:
+        """The rows whose lists have had to be enlarged."""
+        return graph.where(F.col("links") >= self.neighbours)
+
+    def _leaves(self, meetings: DataFrame) -> DataFrame:
+        """Deal each meeting at random into tiles of bounded size."""
+        hubs = meetings.groupBy("hub").agg(F.ceil(F.count("*") / (2 * self.tile)).alias("leaves"))
+        return lookup(meetings, hubs, ["hub"], "inner").select(
+            F.xxhash64("hub", F.pmod(F.xxhash64("hub", "node"), "leaves")).alias("tile"),
+            F.lit(0).cast("byte").alias("side"),
+            "node",
+            F.lit(True).alias("fresh"),
         )
-        visits = both_ways.union(gatherings).toDF("hub", "node", "fresh")
-        meetings = visits.groupBy("hub", "node").agg(F.bool_or("fresh").alias("fresh"))
-        return self._improve(points, graph, self._tiles(meetings, crossing=True))
 
-    def _tiles(self, meetings: DataFrame, crossing: bool) -> DataFrame:
-        """Cut each meeting with a fresh member into slices. A tile is one or, if crossing, two."""
+    def _tiles(self, meetings: DataFrame) -> DataFrame:
+        """Cut each meeting with a fresh member into slices, of which any one or two make a tile.
+
+        Members of crowds have slices of their own, which meet only the others. They count as
+        others where they visit another crowd.
+        """
+        in_crowd = (F.col("crowd") < 0) & ((F.col("hub") >= 0) | (F.col("hub") == F.col("crowd")))
         hubs = (
             meetings.groupBy("hub")
-            .agg(F.count("*").alias("size"), F.bool_or("fresh").alias("active"))
-            .where("active AND size > 1")
-            .select("hub", F.ceil(F.col("size") / self.tile).alias("slices"))
+            .agg(
+                F.ceil(F.count_if(~in_crowd) / self.tile).alias("open"),
+                F.ceil(F.count_if(in_crowd) / self.tile).alias("crowded"),
+                F.bool_or("fresh").alias("active"),
+            )
+            .where("active AND open > 0")
         )
-        slices = F.col("slices") if crossing else F.ceil(F.col("slices") / 2)
-        own = F.pmod(F.xxhash64("hub", "node"), slices)
-        partners = F.sequence(F.lit(0), slices - 1) if crossing else F.array(own)
+        lot = F.xxhash64("hub", "node")
+        own = F.when(in_crowd, -1 - F.pmod(lot, "crowded")).otherwise(F.pmod(lot, "open"))
+        partners = F.sequence(F.when(in_crowd, 0).otherwise(-F.col("crowded")), F.col("open") - 1)
         seats = lookup(meetings, hubs, ["hub"], "inner").withColumn("other", F.explode(partners))
         return seats.select(
             F.xxhash64("hub", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
@@ -119,10 +164,13 @@ class Descent:
             "fresh",
         )
 
-    def _improve(self, points: DataFrame, graph: DataFrame, tiles: DataFrame) -> DataFrame:
+    def _improve(
+        self, points: DataFrame, graph: DataFrame, tiles: DataFrame, all_links: bool
+    ) -> DataFrame:
         floors = graph.select("node", F.get("cosines", self.neighbours - 1).alias("floor"))
-        states = points.join(floors, "node", "left").select("node", "vector", self._floor())
-        proposals = map_small_groups(tiles.join(states, "node"), "tile", self._compare, _PROPOSALS)
+        states = points.join(floors, "node", "left")
+        seats = tiles.join(states.select("node", "vector", "crowd", self._floor()), "node")
+        proposals = map_small_groups(seats, "tile", partial(self._compare, all_links), _PROPOSALS)
         listed = graph.select(*proposals.columns, F.lit(False).alias("fresh"))
         offered = proposals.withColumn("fresh", F.lit(True))
         return map_small_groups(listed.union(offered), "node", self._merge, _GRAPH)
@@ -131,26 +179,36 @@ class Descent:
         """The cosine that a newcomer must reach to enter a node's list."""
         return F.least(F.coalesce("floor", F.lit(-2.0)), F.lit(self.threshold)).alias("floor")
 
-    def _compare(self, seats: pa.Table) -> pa.Table:
+    def _compare(self, all_links: bool, seats: pa.Table) -> pa.Table:
         """The local joins of many tiles. Those of one shape share a batched matrix product."""
         starts, sizes = runs(seats["tile"].to_numpy())
         shapes = (sizes << 32) | pc.list_value_length(seats["vector"]).to_numpy()[starts]
         alike = (starts[shapes == shape, None] + np.arange(shape >> 32) for shape in set(shapes))
         seats = seats.combine_chunks()
-        return pa.concat_tables(self._propose(seats.take(r.ravel()), r.shape) for r in alike)
-
-    def _propose(self, seats: pa.Table, shape: tuple[int, int]) -> pa.Table:
-        """To each member of equal tiles, all its links there and its nearest few others."""
-        node, side, fresh, floor = (
-            seats[name].to_numpy().reshape(*shape, 1) for name in ("node", "side", "fresh", "floor")
+        return pa.concat_tables(
+            self._propose(seats.take(rows.ravel()), rows.shape, all_links) for rows in alike
         )
+
+    def _propose(self, seats: pa.Table, shape: tuple[int, int], all_links: bool) -> pa.Table:
+        """To each member of equal tiles, its nearest few others and its links there.
+
+        Without `all_links` it gets only the farthest few, which lead out of its own cluster if any
+        do. A link is always proposed to both its ends.
+        """
+        names = ("node", "crowd", "side", "fresh", "floor")
+        node, crowd, side, fresh, floor = (seats[n].to_numpy().reshape(*shape, 1) for n in names)
         units = unit_rows(seats["vector"]).reshape(*shape, -1)
-        untried = (fresh | fresh.mT) & (side * side.mT <= 0) & (node != node.mT)
+        untried = (fresh | fresh.mT) & (side * side.mT <= 0) & (crowd != crowd.mT)
         cosines = np.where(untried, units @ units.mT, -np.inf)
+        is_link = chosen = cosines >= self.threshold
         if shape[1] > self.neighbours:
             nearest = np.partition(cosines, -self.neighbours)[..., [-self.neighbours]]
-            floor = np.maximum(floor, np.minimum(nearest, self.threshold))
-        tile, member, other = np.nonzero(cosines >= floor)
+            floor = np.maximum(floor, nearest)
+            if not all_links:
+                farthest = np.partition(np.where(is_link, cosines, 2), self.neighbours)
+                chosen = is_link & (cosines < farthest[..., [self.neighbours]])
+        chosen = chosen | (cosines >= floor)
+        tile, member, other = np.nonzero(chosen | (is_link & chosen.mT))
         starts, counts = runs(tile, member)
         return pa.table(
             {
@@ -164,7 +222,7 @@ class Descent:
         """Each node's best distinct neighbours among its listed and proposed ones."""
         other, offsets = flat_lists(lists["neighbours"])
         cosine, _ = flat_lists(lists["cosines"])
-        node, fresh = (lists[name].to_numpy().repeat(np.diff(offsets)) for name in ("node", "fresh"))
+        node, fresh = (lists[n].to_numpy().repeat(np.diff(offsets)) for n in ("node", "fresh"))
         order = np.lexsort((fresh, other, node))
         order = order[runs(node[order], other[order])[0]]
         order = order[np.lexsort((-cosine[order], node[order]))]

@@ -26,7 +26,8 @@ def embeddings(spark, values):
     return with_clashing_columns(rows.repartition(3))
 
 
-def test_groups_equal_those_of_all_pairs_with_a_third_in_one_cluster(spark):
+@pytest.mark.parametrize("crowd_size", [30, 10_000])
+def test_groups_equal_those_of_all_pairs_with_a_third_in_one_cluster(spark, crowd_size):
     angles = np.arange(12) * 0.2
     arc = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((12, 30))])
     points = np.vstack([clusters([300, 40, *[2] * 60, *[1] * 400], 0.1), arc])
@@ -36,17 +37,39 @@ def test_groups_equal_those_of_all_pairs_with_a_third_in_one_cluster(spark):
     for _ in arc:
         component = np.where(links, component, len(points)).min(axis=1)
 
-    found = near_duplicate_vectors(embeddings(spark, enumerate(points.tolist())), Descent(tile=64))
+    vectors = embeddings(spark, enumerate(points.tolist()))
+    found = near_duplicate_vectors(vectors, Descent(tile=64), crowd_size=crowd_size)
     degrees = (links.sum(axis=1) - 1).tolist()
     expected = [(i, n, c, i == c) for i, (n, c) in enumerate(zip(degrees, component.tolist()))]
     assert bag(found.groups) == bag(expected)
     assert found.recall == 1
 
 
+@pytest.mark.parametrize("sizes", [(280, 20), (40, 40)])
+def test_links_around_a_crowd_and_between_two_clusters_are_found(spark, sizes):
+    chance = np.random.default_rng(1)
+    centres = np.eye(32)[0] + np.outer(np.repeat([0, 0.3], sizes), np.eye(32)[1])
+    noise = np.where(np.arange(sum(sizes)) < sizes[0] - 200, 0.03, 0.012)[:, None]
+    points = centres + noise * chance.normal(size=centres.shape)
+    vectors = embeddings(spark, enumerate(points.tolist()))
+    found = near_duplicate_vectors(vectors, Descent(tile=32), crowd_size=50)
+    degrees = link_matrix(points).sum(axis=1) - 1
+    assert len(set(degrees)) > 20
+    assert bag(found.groups, "vec_id", "n_links") == bag(enumerate(degrees.tolist()))
+
+
+def test_a_huge_cluster_is_counted_without_listing_its_pairs(spark):
+    """Its lists would have nine hundred million entries."""
+    vectors = spark.range(30_000).selectExpr("id AS vec_id", "array(1D, id / 1e6D) AS embedding")
+    groups = near_duplicate_vectors(vectors).groups.groupBy("n_links", "component_id").count()
+    assert bag(groups) == [(29_999, 0, 30_000)]
+
+
 def test_the_descent_finds_the_links_that_a_poor_start_lacks(spark):
     vectors = clusters([200, 60, 60, 30], 0.2)
     true_links = link_matrix(vectors).sum() - len(vectors)
     points = frame(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
+    points = points.selectExpr("*", "node AS crowd")
     descent = Descent(tile=16, seed_recall=0.7)
 
     graph = materialize(descent.seed(points, len(vectors), None, draw=0))
