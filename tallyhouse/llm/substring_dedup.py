@@ -196,8 +196,8 @@ def _bucket_spans(bucket: pa.Table, window: int) -> pa.Table:
 
     windows = pc.binary_length(distinct).to_numpy() - (window - 1)
     window_offsets = offsets_of(windows)
-    earliest = np.empty(window_offsets[-1], np.int64)
-    for batch in _batches_of_anchors(keys, windows + window - 1):
+    earliest = holders.repeat(windows)
+    for batch in _batches_of_anchors(keys, windows + window - 1, window):
         found = _earliest_holders(distinct.take(batch), keys[batch], holders[batch], window)
         earliest[ranges(window_offsets[batch], windows[batch])] = found
 
@@ -215,12 +215,15 @@ def _bucket_spans(bucket: pa.Table, window: int) -> pa.Table:
     return pa.table({"chunk": bucket["chunk"].take(row.repeat(uses)), "start": start, "end": end})
 
 
-def _batches_of_anchors(keys: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The passages of whole anchors. Those of like size go together, as they take like steps."""
+def _batches_of_anchors(keys: np.ndarray, lengths: np.ndarray, window: int) -> Iterator[np.ndarray]:
+    """The passages of whole anchors, but for those with one window, which needs no sorting.
+
+    Anchors of like size go together, as they take a like number of steps.
+    """
     order = keys.argsort()
     starts, counts = runs(keys[order])
     sizes = np.add.reduceat(lengths[order], starts)
-    by_size = sizes.argsort()
+    by_size = sizes.argsort()[np.count_nonzero(sizes == window) :]
     for part in balanced_slices(sizes[by_size], _SORTED_AT_ONCE):
         yield order[ranges(starts[by_size[part]], counts[by_size[part]])]
 
