@@ -54,9 +54,9 @@ def near_duplicate_vectors(
     and the links within a tight cluster of `crowd_size` or more are counted without being listed.
 
     No link is false, but some may be missed. So `audit_size` points are compared with all others,
-    and the recall is the mean share of their links that the graph has. While it is below
-    `min_recall`, the graph is seeded anew and refined further, up to `attempts` times; then the
-    search fails with `RecallError`.
+    and the recall is the mean share of their links that the graph has, with a pair weighing as much
+    as a whole cluster. While it is below `min_recall`, the graph is seeded anew and refined
+    further, up to `attempts` times; then the search fails with `RecallError`.
     """
     prepare(vectors.sparkSession)
     rows = vectors.select(
@@ -125,7 +125,8 @@ def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> D
 def _recall(points: DataFrame, graph: DataFrame, truth: DataFrame) -> float:
     found = (F.zeroifnull("links") + F.col("peers")) / F.col("true_links")
     audited = truth.join(points, "node").join(graph, "node", "left")
-    return audited.agg(F.coalesce(F.avg(found), F.lit(1.0))).head()[0]
+    weight = 1 / (F.col("true_links") + 1)
+    return audited.agg(F.coalesce(F.sum(weight * found) / F.sum(weight), F.lit(1.0))).head()[0]
 
 
 def _groups(rows: DataFrame, points: DataFrame, graph: DataFrame) -> DataFrame:
