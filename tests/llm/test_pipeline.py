@@ -63,7 +63,8 @@ def test_the_command_writes_full_sequences(spark, tmp_path):
     corpus_pipeline.main([dataset_folder("sf0.001"), output])
     sequences = spark.read.parquet(output)
     assert bag(sequences.select(F.length("ids")).distinct()) == [(4 * 2048,)]
-    assert sequences.agg(F.avg("n_tokens")).head()[0] > 2000
+    fewest_possible = sequences.agg(F.ceil(F.sum("n_tokens") / 2048)).head()[0]
+    assert sequences.count() <= fewest_possible + 1
 
 
 @pytest.fixture(scope="module", params=[0, 1], ids=["empty", "null"])
