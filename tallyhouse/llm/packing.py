@@ -8,10 +8,11 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,21 @@ from tallyhouse.scratch import materialize
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
+_PLACEMENT = "skipped long, taken long, sequence_id long, offset long, is_full boolean"
+_ROWS_PER_BATCH = 512
+
+
+class Part(NamedTuple):
+    """The `length` ids of a pool's numbered `piece` that come after its `skipped` ones."""
+
+    piece: int
+    skipped: int
+    length: int
+
+
+# The parts that share a sequence, in their order there.
+Window = list[Part]
+
 
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int) -> DataFrame:
     """Tokenize each document, close it with `end_id`, and cut it only if no sequence can hold it.
@@ -56,29 +72,43 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity:
     return texts.mapInArrow(cut, PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, pool_size: int = 4096, max_padding: float = 0.005
+) -> DataFrame:
     """Add the `sequence_id` of each piece and its `offset` there, leaving no gap before it.
 
-    Every `length` must lie between 1 and the capacity. Pieces are dealt by their position in the
-    input into pools of about `pool_size`, so no id or text can crowd one, and each pool is packed
-    on its own after the only shuffle. Sequence ids are unique but not consecutive.
+    Pieces are first packed where they lie, `pool_size` at a time, and the sequences that come out
+    exactly full are final. Only the other pieces are shuffled. They are dealt into new pools by
+    their position in the input, so no id or text can crowd one, and packed again.
+
+    Where whole pieces would leave such a pool with more than `max_padding` of its room unused, as
+    when most have one length, some are cut further: each part is a row with its own `start`,
+    `length` and `ids`. With a `max_padding` of 1, no piece is cut.
+
+    Every `length` must lie between 1 and the capacity. Sequence ids are unique but not consecutive.
     """
     prepare(pieces.sparkSession)
-    numbered = materialize(
-        boxed(pieces, length=F.col("length").cast("long"), serial=F.monotonically_increasing_id())
-    )
-    pools = max(1, -(-numbered.count() // pool_size))
-    dealt = numbered.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
+    serial = F.monotonically_increasing_id()
+    numbered = boxed(pieces, length=F.col("length").cast("long"), serial=serial)
+    schema = StructType([*numbered.schema, *StructType.fromDDL(_PLACEMENT)]).toNullable()
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("serial")
-        window, offset = minimum_slack_windows(pool["length"].to_pylist(), capacity)
-        return pool.append_column("window", [window]).append_column("offset", [offset])
+    def pack_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _consecutive_pools(batches, pool_size):
+            windows = minimum_slack_windows(pool["length"].to_pylist(), capacity)
+            yield from _placements(pool, windows, capacity).to_batches(_ROWS_PER_BATCH)
 
-    schema = StructType([*dealt.schema, *StructType.fromDDL("window long, offset long")])
-    packed = dealt.groupBy("pool").applyInArrow(pack_pool, schema)
-    sequence_id = F.col("window") * pools + F.col("pool")
-    return unboxed(packed, {"sequence_id": sequence_id, "offset": F.col("offset")})
+    def pack_again(dealt: pa.Table) -> pa.Table:
+        pool = dealt.drop_columns("pool").sort_by("serial")
+        windows = minimum_slack_windows(pool["length"].to_pylist(), capacity)
+        return _placements(pool, close_gaps(windows, capacity, max_padding), capacity)
+
+    placed = materialize(numbered.mapInArrow(pack_in_place, schema))
+    loose = placed.where("NOT is_full").select(numbered.columns)
+    pools = max(1, -(-loose.count() // pool_size))
+    dealt = loose.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
+    repacked = dealt.groupBy("pool").applyInArrow(pack_again, schema)
+    packed = placed.where("is_full").unionByName(repacked.withColumn("row", _taken_part()))
+    return unboxed(packed, {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -97,8 +127,8 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def minimum_slack_windows(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The window and offset of each length.
+def minimum_slack_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
+    """Windows that hold each of the pieces with these lengths whole.
 
     Each window takes the longest piece left, which would be the hardest to place later, and then
     the pieces that fill it most nearly.
@@ -107,25 +137,20 @@ def minimum_slack_windows(lengths: Sequence[int], capacity: int) -> tuple[np.nda
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")
     waiting = defaultdict(list)
     for piece, length in enumerate(lengths):
-        waiting[length].append(piece)
+        waiting[length].append(Part(piece, 0, length))
     stock, ascending = Counter(lengths), sorted(waiting)
 
-    windows, offsets = np.zeros((2, len(lengths)), np.int64)
-    window = 0
+    windows = []
     while ascending:
         longest = ascending[-1]
         stock[longest] -= 1
         fill = closest_fill(ascending, stock, capacity - longest)
         stock.subtract(fill)
-        offset = 0
-        for length in (longest, *fill.elements()):
-            piece = waiting[length].pop()
-            windows[piece], offsets[piece] = window, offset
-            offset += length
+        windows.append([waiting[length].pop() for length in (longest, *fill.elements())])
+        for length in {longest, *fill}:
             if not waiting[length]:
                 ascending.remove(length)
-        window += 1
-    return windows, offsets
+    return windows
 
 
 def closest_fill(ascending: Sequence[int], stock: Mapping[int, int], room: int) -> Counter[int]:
@@ -151,3 +176,66 @@ def closest_fill(ascending: Sequence[int], stock: Mapping[int, int], room: int)
             fill[length] += 1
             total -= length
     return fill
+
+
+def close_gaps(windows: Sequence[Window], capacity: int, max_padding: float) -> list[Window]:
+    """Give up the emptiest windows until the padding is small enough, or no fewer would do.
+
+    Their pieces are cut to fit the gaps of the others, the widest first, which takes few cuts.
+    """
+    kept = sorted(map(list, windows), key=_tokens, reverse=True)
+    needed, homeless = sum(map(_tokens, kept)) / capacity, []
+    while needed < (1 - max_padding) * len(kept) and needed <= len(kept) - 1:
+        homeless += kept.pop()
+
+    for window in reversed(kept):
+        room = capacity - _tokens(window)
+        while room and homeless:
+            piece, skipped, length = homeless.pop()
+            taken = min(length, room)
+            window.append(Part(piece, skipped, taken))
+            room -= taken
+            if taken < length:
+                homeless.append(Part(piece, skipped + taken, length - taken))
+    return kept
+
+
+def _tokens(window: Window) -> int:
+    return sum(part.length for part in window)
+
+
+def _consecutive_pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A partition's rows in tables of `size`, and then those that are left over."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _placements(pool: pa.Table, windows: Sequence[Window], capacity: int) -> pa.Table:
+    """A row for each part. A sequence has the `serial` of its first piece, which is never cut."""
+    piece, skipped, taken = np.array([part for window in windows for part in window]).T
+    sizes = np.array([len(window) for window in windows])
+    bounds, before = offsets_of(sizes), offsets_of(taken)
+    first = np.repeat(bounds[:-1], sizes)
+    return (
+        pool.take(piece)
+        .append_column("skipped", [skipped])
+        .append_column("taken", [taken])
+        .append_column("sequence_id", pool["serial"].take(piece[first]))
+        .append_column("offset", [before[:-1] - before[first]])
+        .append_column("is_full", [np.repeat(np.diff(before[bounds]) == capacity, sizes)])
+    )
+
+
+def _taken_part() -> Column:
+    """The boxed piece, narrowed to the ids that its placement takes."""
+    skipped, taken = F.col("skipped"), F.col("taken")
+    ids = F.substring("row.ids", skipped * TOKEN_ID.itemsize + 1, taken * TOKEN_ID.itemsize)
+    moved = F.col("row").withField("start", F.col("row.start") + skipped)
+    return moved.withField("length", taken).withField("ids", ids)

@@ -1,5 +1,6 @@
 """Packing: every id lies in exactly one piece, and sequences are nearly full."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import packing, queries
 from tallyhouse.llm.queries import WORD_TOKENIZER
 from tallyhouse.llm.segments import TokenizerFile
-from tests.llm.support import bag, documents, library_ids, odd_documents, sample_documents
+from tests.llm.support import bag, documents, library_ids, odd_documents, prose, sample_documents
 from tests.support import dataset_folder
 
 
@@ -45,8 +46,23 @@ def test_the_fill_is_the_best_of_all_subsets(lengths, room):
 
 
 def test_an_exact_fit_is_found_where_first_fit_needs_another_window():
-    windows, _ = packing.minimum_slack_windows([5, 4, 3, 3, 3, 2], 10)
-    assert windows.max() == 1
+    assert len(packing.minimum_slack_windows([5, 4, 3, 3, 3, 2], 10)) == 2
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=40), st.sampled_from([0, 0.1, 1]))
+def test_closing_gaps_keeps_every_id_and_cuts_only_a_loose_pool(lengths, max_padding):
+    whole = packing.minimum_slack_windows(lengths, 20)
+    windows = packing.close_gaps(whole, 20, max_padding)
+    ids = [(p.piece, p.skipped + i) for window in windows for p in window for i in range(p.length)]
+    assert sorted(ids) == [(piece, i) for piece, n in enumerate(lengths) for i in range(n)]
+    assert all(sum(part.length for part in window) <= 20 for window in windows)
+    assert all(window[0].length == lengths[window[0].piece] for window in windows)
+
+    needed = sum(lengths) / 20
+    assert needed >= (1 - max_padding) * len(windows) or len(windows) == math.ceil(needed)
+    if needed >= (1 - max_padding) * len(whole):
+        assert sorted(windows) == sorted(whole)
 
 
 @pytest.mark.parametrize("length", [0, 11, None])
@@ -58,7 +74,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
     docs, file = odd_documents(), TokenizerFile.read(WORD_TOKENIZER)
     cut = packing.cut_pieces(documents(spark, docs), file, end_id=1, capacity=256)
-    packed = packing.pack_pieces(cut, 256, pool_size=300)
+    packed = packing.pack_pieces(cut, 256, pool_size=300, max_padding=1)
     columns = ("doc_id", "start", "length", "doc_tokens", "ids")
     assert bag(packed, *columns) == bag(expected_pieces(docs, 256))
 
@@ -75,12 +91,39 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark):
 
 
 def test_one_repeated_row_does_not_crowd_a_pool(spark):
-    pieces = spark.range(3000).selectExpr("7L AS doc_id", "1L AS length", "'theirs' AS pool")
+    pieces = spark.range(3000).selectExpr(
+        "7L AS doc_id", "0L AS start", "1L AS length", "X'01000000' AS ids", "'theirs' AS pool"
+    )
     packed = packing.pack_pieces(pieces, 3000, pool_size=500)
     assert max(fills(packed.collect(), 3000).values()) < 600
     assert bag(packed.select("pool").distinct()) == [("theirs",)]
 
 
+def test_copies_of_just_over_half_a_sequence_are_cut_to_fill_it(spark):
+    text = prose(1, 60)
+    ids = np.array([*library_ids(WORD_TOKENIZER, text), 1], "<u4")
+    capacity = 2 * len(ids) - 9
+    docs = documents(spark, [(doc_id, text) for doc_id in range(600)])
+    cut = packing.cut_pieces(docs, TokenizerFile.read(WORD_TOKENIZER), 1, capacity)
+    pieces = packing.pack_pieces(cut, capacity).collect()
+
+    filled = fills(pieces, capacity)
+    assert sum(filled.values()) >= 0.995 * capacity * len(filled)
+    rejoined = defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (4 * piece.start, 4 * piece.length) == (len(rejoined[piece.doc_id]), len(piece.ids))
+        rejoined[piece.doc_id] += piece.ids
+    assert rejoined == dict.fromkeys(range(600), ids.tobytes())
+
+
+def test_pieces_that_fit_only_those_of_another_partition_meet_uncut(spark):
+    lengths = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", "IF(id < 100, 7L, 3L) AS length")
+    pieces = lengths.selectExpr("*", "0L AS start", "unhex(repeat('01000000', length)) AS ids")
+    packed = packing.pack_pieces(pieces, 10).collect()
+    assert len(packed) == 200
+    assert list(fills(packed, 10).values()) == [10] * 100
+
+
 def test_the_query_leaves_little_padding(spark):
     packed = queries.packed_pieces(spark, dataset_folder("sf0.01"))
     expected = expected_pieces(sample_documents("sf0.01"), 2048)
