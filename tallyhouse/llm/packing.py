@@ -12,20 +12,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import binary_column, offsets_of, ranges
-from tallyhouse.llm.corpus import boxed, readable_text, unboxed
+from tallyhouse.llm.corpus import readable_text
 from tallyhouse.llm.runtime import prepare
 from tallyhouse.llm.segments import TOKEN_ID, TokenizerFile, library_encoder
 from tallyhouse.scratch import materialize
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
 
-_PLACEMENT = "skipped long, taken long, sequence_id long, offset long, is_full boolean"
-_ROWS_PER_BATCH = 512
+_PLACED = (
+    "doc_id long, start long, length long, doc_tokens long, ids binary, "
+    "sequence_id long, offset long, serial long, is_full boolean"
+)
+
+# A piece's serial number has its partition above this many bits, and its place there in them.
+_PLACE_BITS = 36
+_ROWS_PER_BATCH = 256
 
 
 class Part(NamedTuple):
@@ -40,75 +46,57 @@ class Part(NamedTuple):
 Window = list[Part]
 
 
-def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int) -> DataFrame:
-    """Tokenize each document, close it with `end_id`, and cut it only if no sequence can hold it.
-
-    A piece has its `doc_id`, its `start` among the document's `doc_tokens` ids, its `length` and
-    its `ids`. A null or empty text is one piece with just the end id. Repeated rows and rows
-    with a null id are cut like any other, and other columns are left behind.
-    """
-    prepare(docs.sparkSession)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = library_encoder(tokenizer).ids(batch["text"])
-            closed = np.insert(ids, offsets[1:], end_id)
-            doc_tokens = np.diff(offsets) + 1
-            pieces = -(-doc_tokens // capacity)
-            row = np.repeat(np.arange(len(batch)), pieces)
-            start = ranges(np.zeros_like(pieces), pieces) * capacity
-            length = np.minimum(doc_tokens[row] - start, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": doc_tokens[row],
-                    "ids": binary_column(closed, offsets_of(length)).cast(pa.binary()),
-                }
-            )
-
-    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    return texts.mapInArrow(cut, PIECES)
-
-
-def pack_pieces(
-    pieces: DataFrame, capacity: int, pool_size: int = 4096, max_padding: float = 0.005
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    end_id: int,
+    capacity: int,
+    *,
+    columns: Sequence[Column | str] = PIECE_COLUMNS,
+    pool_size: int = 4096,
+    max_padding: float = 0.005,
 ) -> DataFrame:
-    """Add the `sequence_id` of each piece and its `offset` there, leaving no gap before it.
+    """Tokenize each document, close it with `end_id`, and place its pieces in sequences.
 
-    Pieces are first packed where they lie, `pool_size` at a time, and the sequences that come out
-    exactly full are final. Only the other pieces are shuffled. They are dealt into new pools by
-    their position in the input, so no id or text can crowd one, and packed again.
+    A piece has its `doc_id`, its `start` among the document's `doc_tokens` ids, its `length`, its
+    `ids`, its `sequence_id` and its `offset` there, with no gap before it. Sequence ids are unique
+    but not consecutive. The result has the `columns` made from these, and only those are stored.
 
-    Where whole pieces would leave such a pool with more than `max_padding` of its room unused, as
-    when most have one length, some are cut further: each part is a row with its own `start`,
-    `length` and `ids`. With a `max_padding` of 1, no piece is cut.
+    Pieces are packed where they are tokenized, `pool_size` at a time, and the sequences that come
+    out exactly full are final. Only the other pieces are shuffled. They are dealt into new pools
+    by their position in the input, so no id or text can crowd one, and packed again.
 
-    Every `length` must lie between 1 and the capacity. Sequence ids are unique but not consecutive.
+    A document is cut if no sequence can hold it, or if whole ones would leave more than
+    `max_padding` of such a new pool's room unused, as when most have one length.
+
+    A null or empty text is one piece with just the end id. Repeated rows and rows with a null id
+    are packed like any other, and other columns are left behind.
     """
-    prepare(pieces.sparkSession)
-    serial = F.monotonically_increasing_id()
-    numbered = boxed(pieces, length=F.col("length").cast("long"), serial=serial)
-    schema = StructType([*numbered.schema, *StructType.fromDDL(_PLACEMENT)]).toNullable()
+    prepare(docs.sparkSession)
 
-    def pack_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in _consecutive_pools(batches, pool_size):
+    def pack_in_place(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _consecutive_pools(_pieces(texts, tokenizer, end_id, capacity), pool_size):
             windows = minimum_slack_windows(pool["length"].to_pylist(), capacity)
             yield from _placements(pool, windows, capacity).to_batches(_ROWS_PER_BATCH)
 
     def pack_again(dealt: pa.Table) -> pa.Table:
-        pool = dealt.drop_columns("pool").sort_by("serial")
+        pool = dealt.sort_by("serial")
         windows = minimum_slack_windows(pool["length"].to_pylist(), capacity)
         return _placements(pool, close_gaps(windows, capacity, max_padding), capacity)
 
-    placed = materialize(numbered.mapInArrow(pack_in_place, schema))
-    loose = placed.where("NOT is_full").select(numbered.columns)
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
+    placed = materialize(
+        texts.mapInArrow(pack_in_place, _PLACED).select(
+            "is_full",
+            F.when(F.col("is_full"), F.struct(*columns)).alias("settled"),
+            F.when(~F.col("is_full"), F.struct("*")).alias("loose"),
+        )
+    )
+    loose = placed.where("NOT is_full").select("loose.*")
     pools = max(1, -(-loose.count() // pool_size))
     dealt = loose.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
-    repacked = dealt.groupBy("pool").applyInArrow(pack_again, schema)
-    packed = placed.where("is_full").unionByName(repacked.withColumn("row", _taken_part()))
-    return unboxed(packed, {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
+    repacked = dealt.groupBy("pool").applyInArrow(pack_again, _PLACED)
+    return placed.where("is_full").select("settled.*").union(repacked.select(*columns))
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -204,6 +192,32 @@ def _tokens(window: Window) -> int:
     return sum(part.length for part in window)
 
 
+def _pieces(
+    texts: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """A partition's documents as numbered pieces, cut only where they exceed the capacity."""
+    serial = TaskContext.get().partitionId() << _PLACE_BITS
+    for batch in texts:
+        ids, offsets = library_encoder(tokenizer).ids(batch["text"])
+        closed = np.insert(ids, offsets[1:], end_id)
+        doc_tokens = np.diff(offsets) + 1
+        pieces = -(-doc_tokens // capacity)
+        row = np.repeat(np.arange(len(batch)), pieces)
+        start = ranges(np.zeros_like(pieces), pieces) * capacity
+        length = np.minimum(doc_tokens[row] - start, capacity)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(row),
+                "start": start,
+                "length": length,
+                "doc_tokens": doc_tokens[row],
+                "ids": binary_column(closed, offsets_of(length)),
+                "serial": serial + np.arange(len(row)),
+            }
+        )
+        serial += len(row)
+
+
 def _consecutive_pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """A partition's rows in tables of `size`, and then those that are left over."""
     waiting: list[pa.RecordBatch] = []
@@ -219,23 +233,22 @@ def _consecutive_pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator
 
 def _placements(pool: pa.Table, windows: Sequence[Window], capacity: int) -> pa.Table:
     """A row for each part. A sequence has the `serial` of its first piece, which is never cut."""
-    piece, skipped, taken = np.array([part for window in windows for part in window]).T
+    piece, skipped, length = np.array([part for window in windows for part in window]).T
+    ids, width = pool["ids"].to_pylist(), TOKEN_ID.itemsize
+    stretches = zip(piece, skipped * width, (skipped + length) * width)
     sizes = np.array([len(window) for window in windows])
-    bounds, before = offsets_of(sizes), offsets_of(taken)
+    bounds, before = offsets_of(sizes), offsets_of(length)
     first = np.repeat(bounds[:-1], sizes)
-    return (
-        pool.take(piece)
-        .append_column("skipped", [skipped])
-        .append_column("taken", [taken])
-        .append_column("sequence_id", pool["serial"].take(piece[first]))
-        .append_column("offset", [before[:-1] - before[first]])
-        .append_column("is_full", [np.repeat(np.diff(before[bounds]) == capacity, sizes)])
+    return pa.table(
+        {
+            "doc_id": pool["doc_id"].take(piece),
+            "start": pool["start"].to_numpy()[piece] + skipped,
+            "length": length,
+            "doc_tokens": pool["doc_tokens"].take(piece),
+            "ids": [ids[number][start:end] for number, start, end in stretches],
+            "sequence_id": pool["serial"].take(piece[first]),
+            "offset": before[:-1] - before[first],
+            "serial": pool["serial"].take(piece),
+            "is_full": np.repeat(np.diff(before[bounds]) == capacity, sizes),
+        }
     )
-
-
-def _taken_part() -> Column:
-    """The boxed piece, narrowed to the ids that its placement takes."""
-    skipped, taken = F.col("skipped"), F.col("taken")
-    ids = F.substring("row.ids", skipped * TOKEN_ID.itemsize + 1, taken * TOKEN_ID.itemsize)
-    moved = F.col("row").withField("start", F.col("row.start") + skipped)
-    return moved.withField("length", taken).withField("ids", ids)

@@ -102,11 +102,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a CRC of its ids."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), TokenizerFile.read(WORD_TOKENIZER)
-    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    wanted = ("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, columns=wanted)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

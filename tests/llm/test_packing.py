@@ -17,6 +17,10 @@ from tests.llm.support import bag, documents, library_ids, odd_documents, prose,
 from tests.support import dataset_folder
 
 
+def pack(docs, capacity, **options):
+    return packing.pack_documents(docs, TokenizerFile.read(WORD_TOKENIZER), 1, capacity, **options)
+
+
 def fills(pieces, capacity):
     """The tokens of each sequence, after checking that its pieces fit and leave no gap."""
     filled = defaultdict(int)
@@ -72,9 +76,8 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 
 
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
-    docs, file = odd_documents(), TokenizerFile.read(WORD_TOKENIZER)
-    cut = packing.cut_pieces(documents(spark, docs), file, end_id=1, capacity=256)
-    packed = packing.pack_pieces(cut, 256, pool_size=300, max_padding=1)
+    docs = odd_documents()
+    packed = pack(documents(spark, docs), 256, pool_size=300, max_padding=1)
     columns = ("doc_id", "start", "length", "doc_tokens", "ids")
     assert bag(packed, *columns) == bag(expected_pieces(docs, 256))
 
@@ -90,13 +93,23 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark):
         assert sequence.ids[4 * filled[number] :] == b"\x09\0\0\0" * (256 - filled[number])
 
 
+def test_odd_rows_lose_no_id_when_no_padding_is_allowed(spark):
+    def single_ids(pieces):
+        for doc_id, start, _, doc_tokens, ids in pieces:
+            for place, token in enumerate(np.frombuffer(ids, "<u4").tolist(), start):
+                yield doc_id, doc_tokens, place, token
+
+    pieces = pack(documents(spark, odd_documents()), 256, max_padding=0).collect()
+    expected = Counter(single_ids(expected_pieces(odd_documents(), 256)))
+    assert Counter(single_ids(piece[:5] for piece in pieces)) == expected
+    assert len(fills(pieces, 256)) == math.ceil(expected.total() / 256)
+
+
 def test_one_repeated_row_does_not_crowd_a_pool(spark):
-    pieces = spark.range(3000).selectExpr(
-        "7L AS doc_id", "0L AS start", "1L AS length", "X'01000000' AS ids", "'theirs' AS pool"
-    )
-    packed = packing.pack_pieces(pieces, 3000, pool_size=500)
-    assert max(fills(packed.collect(), 3000).values()) < 600
-    assert bag(packed.select("pool").distinct()) == [("theirs",)]
+    docs = spark.range(3000).selectExpr("7L AS doc_id", "'' AS text", "'theirs' AS pool")
+    filled = fills(pack(docs, 3000, pool_size=500).collect(), 3000)
+    assert sum(filled.values()) == 3000
+    assert max(filled.values()) < 600
 
 
 def test_copies_of_just_over_half_a_sequence_are_cut_to_fill_it(spark):
@@ -104,8 +117,7 @@ def test_copies_of_just_over_half_a_sequence_are_cut_to_fill_it(spark):
     ids = np.array([*library_ids(WORD_TOKENIZER, text), 1], "<u4")
     capacity = 2 * len(ids) - 9
     docs = documents(spark, [(doc_id, text) for doc_id in range(600)])
-    cut = packing.cut_pieces(docs, TokenizerFile.read(WORD_TOKENIZER), 1, capacity)
-    pieces = packing.pack_pieces(cut, capacity).collect()
+    pieces = pack(docs, capacity).collect()
 
     filled = fills(pieces, capacity)
     assert sum(filled.values()) >= 0.995 * capacity * len(filled)
@@ -117,9 +129,8 @@ def test_copies_of_just_over_half_a_sequence_are_cut_to_fill_it(spark):
 
 
 def test_pieces_that_fit_only_those_of_another_partition_meet_uncut(spark):
-    lengths = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", "IF(id < 100, 7L, 3L) AS length")
-    pieces = lengths.selectExpr("*", "0L AS start", "unhex(repeat('01000000', length)) AS ids")
-    packed = packing.pack_pieces(pieces, 10).collect()
+    text = "repeat('a ', IF(id < 100, 6, 2)) AS text"
+    packed = pack(spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", text), 10).collect()
     assert len(packed) == 200
     assert list(fills(packed, 10).values()) == [10] * 100
 
