@@ -45,8 +45,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its ids and its place in a training sequence."""
     tokenizer = TokenizerFile.read(queries.WORD_TOKENIZER)
-    pieces = packing.cut_pieces(docs, tokenizer, queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, tokenizer, queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
