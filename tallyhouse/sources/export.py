@@ -24,6 +24,7 @@ from tallyhouse.sources.schemas import LANDING, LANDING_NUMBERS
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
 
 # Why a line can never land, in order of precedence. All but the last make it malformed.
+BAD_HEADER = "BAD_HEADER"
 BAD_SHAPE, BAD_DATE, BAD_NUMBER, NO_DATE = "BAD_SHAPE", "BAD_DATE", "BAD_NUMBER", "NO_DATE"
 
 TEXT_OPTIONS = {"lineSep": "\n"}
@@ -65,11 +66,12 @@ def with_source_file(text_files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(lines: DataFrame) -> DataFrame:
+def parse_files(lines: DataFrame, *, reject_files: bool = False) -> DataFrame:
     """Parse the lines of whole files, finding each file's columns by the names in its first line.
 
     No other line is a header, whatever it holds. Files may order their columns differently: each
-    distinct header is parsed on its own.
+    distinct header is parsed on its own. A file without a usable header fails the call, unless
+    `reject_files` is set: then all its lines, the first included, get the reason `BAD_HEADER`.
     """
     headers = _headers(lines)
     lines = lines.drop("split_start")
@@ -77,18 +79,35 @@ def parse_files(lines: DataFrame) -> DataFrame:
     found = kinds.collect()
     parsed = []
     for text, files, repeats in found:
-        if text is None:
-            raise MalformedExport(f"the first line of {files[0]} is not a header")
+        header = _column_names(text or "")
         own = lines if len(found) == 1 else lines.where(F.col("source_file").isin(files))
+        if reject_files and _unclear_columns(header):
+            parsed.append(parse_lines(own).withColumn("reason", F.lit(BAD_HEADER)))
+            continue
+        if not header:
+            raise MalformedExport(f"the first line of {files[0]} is not a header")
         body = own.where(F.col("csv_text") != text)
         if repeats:
             repeated = headers.where((F.col("csv_text") == text) & (F.col("repeats") > 0))
             copies = repeat_rows(repeated, ["source_file"], F.col("repeats"), "copy")
             body = body.union(copies.select(*body.columns))
-        parsed.append(parse_lines(body, list(map(header_key, next(csv.reader([text]))))))
+        parsed.append(parse_lines(body, header))
     return reduce(DataFrame.union, parsed) if parsed else parse_lines(lines)
 
 
+def _column_names(first_line: str) -> list[str]:
+    """The names in a header, or none if the line is not one CSV record."""
+    try:
+        return list(map(header_key, next(csv.reader([first_line]))))
+    except csv.Error:
+        return []
+
+
+def _unclear_columns(header: Sequence[str]) -> list[str]:
+    """The landing columns that a header does not name exactly once."""
+    return [name for name in LANDING.names if header.count(name) != 1]
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, null if it cannot be a header, and how often the file `repeats` it.
 
@@ -116,8 +135,7 @@ def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(LANDING.names))
     The reason is null for a dated, well-formed line. Columns that only the header knows are
     ignored.
     """
-    unclear = [name for name in LANDING.names if header.count(name) != 1]
-    if unclear:
+    if unclear := _unclear_columns(header):
         raise MalformedExport(f"the header must name each of these once: {', '.join(unclear)}")
 
     split = _split_fields(F.col("csv_text"), len(header))

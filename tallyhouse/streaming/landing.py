@@ -22,14 +22,15 @@ def land_export_files(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Append the dated records of arriving CSV files to the landing table, exactly once.
 
     A month that another writer loaded is closed. One that this stream began stays open, which is
-    saved with the rows and so survives a restart. Lines that can never land are quarantined.
+    saved with the rows and so survives a restart. Lines that can never land are quarantined. So is
+    a whole file without a usable header, which would otherwise fail its batch on every restart.
     """
     landing = warehouse.raw_sales
     landing.create_if_absent(LANDING)
 
     def land(lines: DataFrame, batch_id: int) -> None:
         begun = {Month(*month) for month in landing.note(_OPEN_MONTHS, [])}
-        with cached(export.parse_files(lines)) as parsed:
+        with cached(export.parse_files(lines, reject_files=True)) as parsed:
             wanted = (
                 parsed.where(F.isnull("reason"))
                 .withColumns(period_columns(F.col("invoicedate")))

@@ -130,3 +130,21 @@ def test_each_arriving_file_is_read_by_its_own_first_line(warehouse, tmp_path):
     land_export_files(Inbox(str(folder)), warehouse).awaitTermination()
     assert rows(warehouse.raw_sales.read(), "invoiceno") == [("A1",), ("A2",)]
     assert rows(warehouse.rejected_stream_lines.read(), "reason") == [("BAD_DATE",), ("BAD_SHAPE",)]
+
+
+def test_a_file_without_a_usable_header_does_not_hold_up_the_stream(warehouse, tmp_path):
+    # The damaged files are made up for this test.
+    folder, header, line = tmp_path / "inbox", ",".join(LANDING.names), csv_line(sale("A0", "S1"))
+    misnamed = header.replace("discount", "rebate")
+    write_export(folder / "good.csv", sale("A1", "S1"))
+    (folder / "headless.csv").write_text(f"{line}\n")
+    (folder / "misnamed.csv").write_text(f"{misnamed}\n{line}\n")
+    (folder / "unbroken.csv").write_text(f"{header}\r{line}")
+    land_export_files(Inbox(str(folder)), warehouse).awaitTermination()
+    write_export(folder / "later.csv", sale("A2", "S1"))
+    land_export_files(Inbox(str(folder)), warehouse).awaitTermination()
+
+    assert rows(warehouse.raw_sales.read(), "invoiceno") == [("A1",), ("A2",)]
+    rejects = rows(warehouse.rejected_stream_lines.read(), "csv_text", "reason")
+    set_aside = (line, misnamed, line, f"{header}\r{line}")
+    assert sorted(rejects) == sorted((text, "BAD_HEADER") for text in set_aside)
