@@ -36,21 +36,24 @@ def _discounted(quantity: Column, price: Column, discount: Column) -> Column:
     return quantity * price * (1 - discount)
 
 
-def exact_sum(amount: str, only: Column | None = None) -> Column:
+def exact_sum(amount: str, only: Column | None = None, owner: str | None = None) -> Column:
     """Aggregate: the decimal sum of a column of amounts, 0 when there is none to add.
 
     Adding doubles would make the last cent depend on how the rows are partitioned. `only`
     restricts the sum to the rows that meet a condition. An amount of more than 36 digits before
-    the point fails the job with an error that gives its column and value.
+    the point fails the job with an error that gives its column and value, and those of `owner`,
+    a column by which to find the line.
     """
     value = F.col(amount)
-    complaint = F.concat(F.lit(f"cannot add up the line with {amount} = "), value.cast("string"))
+    names = filter(None, (owner, amount))
+    facts = (F.concat(F.lit(f"{name} = "), F.col(name).cast("string")) for name in names)
+    complaint = F.concat(F.lit("cannot add up the line with "), F.concat_ws(" and ", *facts))
     cents = F.coalesce(
         value.try_cast("decimal(38,2)"), F.when(value.isNotNull(), F.raise_error(complaint))
     )
     return F.coalesce(F.sum(cents if only is None else F.when(only, cents)), F.lit(0))
 
 
-def money_sum(amount: str, only: Column | None = None) -> Column:
+def money_sum(amount: str, only: Column | None = None, owner: str | None = None) -> Column:
     """Aggregate: `exact_sum` as a double, for a figure that is not added up any further."""
-    return exact_sum(amount, only).cast("double")
+    return exact_sum(amount, only, owner).cast("double")

@@ -24,7 +24,7 @@ def invoice_totals(processed: DataFrame) -> DataFrame:
         F.count_if("is_returned").alias("returned_lines"),
         F.count_if(F.isnull("total_amount")).alias("unpriced_lines"),
         F.sum("quantity").alias("units"),
-        *(money_sum(name).alias(name) for name in _AMOUNTS),
+        *(money_sum(name, owner="invoice_no").alias(name) for name in _AMOUNTS),
     )
 
 

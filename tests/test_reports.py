@@ -65,7 +65,7 @@ def test_rolling_totals_run_over_calendar_days_and_not_trading_days(spark):
 
 
 def test_an_amount_too_large_to_add_up_is_named(spark):
-    with pytest.raises(SparkRuntimeException, match=r"amount = 1.0E40"):
+    with pytest.raises(SparkRuntimeException, match=r"invoice_no = A1 and \w+_amount = 1.0E40"):
         revenue.invoice_totals(processed(spark, sale("A1", "S1", unitprice=1e40))).collect()
 
 
