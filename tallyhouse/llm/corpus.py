@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
+from tallyhouse.scratch import materialize
 
 # ASCII white space, as the inside of a character class.
 BLANKS = r"\x20\x09-\x0D"
@@ -64,13 +65,28 @@ def row_identity() -> Column:
     return F.struct(F.zeroifnull("doc_id").cast("long").alias("id"), fingerprint.alias("text"))
 
 
-def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One document for each `identity` that is chosen. The texts are shuffled once.
+def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that stay, given the `identity` of each row and whether it is `kept`.
 
-    Of rows that agree in id and text, the lowest by the other columns stays.
+    Of rows that agree in id and text, the lowest by the other columns stays if any is kept.
+
+    Only the identities that lose a row are stored and joined back. So the texts are shuffled at
+    most once, and not at all while Spark finds those few enough to broadcast and no kept row is
+    repeated.
     """
-    others = [quoted(name) for name in docs.columns if name != "text"]
-    rows = boxed(docs, identity=row_identity(), others=F.struct(*others).cast("string"))
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
-    matches = rows.join(chosen.select("identity"), "identity", "left_semi")
-    return unboxed(matches.withColumn("place", place).where("place = 1"), {})
+    # The join and the window share a shuffle only if their keys are plain columns, not a struct.
+    keys = ["id", "text"]
+    fates = (
+        decisions.select("identity.*", "kept")
+        .groupBy(keys)
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    )
+    losses = materialize(fates.where("NOT kept OR rows > 1").drop("rows"))
+
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text")).cast("string")
+    rows = boxed(docs, others=others, **{key: row_identity()[key] for key in keys})
+    rows = rows.join(losses.where("NOT kept"), keys, "left_anti")
+    if not losses.where("kept").isEmpty():
+        place = F.row_number().over(Window.partitionBy(keys).orderBy("others"))
+        rows = rows.withColumn("place", place).where("place = 1")
+    return unboxed(rows, {})

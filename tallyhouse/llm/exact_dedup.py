@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.files import Folder
-from tallyhouse.llm.corpus import BLANKS, chosen_rows, digest, row_identity, whole_text
+from tallyhouse.llm.corpus import BLANKS, digest, kept_rows, row_identity, whole_text
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 from tallyhouse.session import apply_defaults, shuffle_width
@@ -92,4 +92,4 @@ class DigestIndex:
 
     def new_documents(self, docs: DataFrame, batch: str) -> DataFrame:
         """`add` the batch, and return the documents that stay with all their columns."""
-        return chosen_rows(docs, self.add(docs, batch).where("kept"))
+        return kept_rows(docs, self.add(docs, batch))

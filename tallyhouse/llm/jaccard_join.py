@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flat_lists, list_column, offsets_of, ranges
 from tallyhouse.llm.census import BLOCK_BYTES, Frequency, map_with_frequencies
-from tallyhouse.llm.corpus import chosen_rows, digest, distinct_texts, row_identity, whole_text
+from tallyhouse.llm.corpus import digest, distinct_texts, kept_rows, row_identity, whole_text
 from tallyhouse.llm.partenum import Signatures, shingle_sets
 from tallyhouse.llm.runtime import prepare
 from tallyhouse.operators.joins import lookup
@@ -91,7 +91,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Groups are known by that id, so different texts under one id may each stay.
     """
     groups = similar_groups(docs, similarity)
-    return chosen_rows(docs, groups.where("doc_id <=> component_id"))
+    return kept_rows(docs, groups.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def _signed_sets(
