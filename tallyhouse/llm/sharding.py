@@ -53,7 +53,8 @@ def assign_shards(weighed: DataFrame, shards: int, pool_size: int = 4096) -> Dat
     with a null id each get a slot. With few groups, some shards stay empty.
 
     The large groups are placed first. The others are dealt into pools of about `pool_size`, each
-    of which fills its proportion of the room that the large ones left in every shard.
+    of which fills its proportion of the room that the large ones left in every shard. All this
+    works on the weights alone: the other columns are stored once and shuffled at most once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -70,18 +71,11 @@ def assign_shards(weighed: DataFrame, shards: int, pool_size: int = 4096) -> Dat
         )
     )
     totals = np.array([max(total or 0, 1) for total in rows.agg(*_sums()).head()])
-    members = materialize(_split_oversized(rows, int(totals[0]) / shards))
+    members = materialize(_split_oversized(rows.drop("row"), int(totals[0]) / shards))
     items = materialize(members.groupBy("group", "part").agg(*_sums()))
     placed = _place_items(items, totals / shards, shards, pool_size)
-
-    pool_rows = placed.groupBy("shard", "pool").agg(F.sum("rows").alias("rows"))
-    before_pool = F.sum("rows").over(Window.partitionBy("shard").orderBy("pool")) - F.col("rows")
-    pool_starts = pool_rows.select("shard", "pool", before_pool.alias("pool_start"))
-    starts = lookup(placed, pool_starts, ["shard", "pool"], "inner").select(
-        "group", "part", "shard", (F.col("pool_start") + F.col("start")).alias("start")
-    )
-    located = lookup(members, starts, ["group", "part"], "inner")
-    return unboxed(located, {"shard": F.col("shard"), "slot": F.col("start") + F.col("within")})
+    located = rows.select("serial", "row").join(_slots(members, placed), "serial")
+    return unboxed(located, {name: F.col(name) for name in ("shard", "slot")})
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -116,7 +110,7 @@ def _split_oversized(rows: DataFrame, shard_size: float) -> DataFrame:
     counted = running_totals(rows, ["group"], order, {"rows": F.col("rows"), "size": F.col("size")})
     oversized, place = F.col("total_size") > shard_size, F.col("running_rows") - 1
     return counted.select(
-        "row",
+        "serial",
         "group",
         *DIMENSIONS,
         F.when(oversized, place).otherwise(0).alias("part"),
@@ -156,3 +150,16 @@ def _place_pools(items: DataFrame, pool: Column, share: np.ndarray, room: np.nda
     pooled = items.withColumn("pool", pool.cast("long"))
     schema = f"{pooled.schema.toNullable().toDDL()}, shard int, start long"
     return materialize(pooled.groupBy("pool").applyInArrow(place, schema))
+
+
+def _slots(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each row's `shard` and `slot` by its `serial`. In a shard, the pools follow one another."""
+    pool_rows = placed.groupBy("shard", "pool").agg(F.sum("rows").alias("rows"))
+    before_pool = F.sum("rows").over(Window.partitionBy("shard").orderBy("pool")) - F.col("rows")
+    pool_starts = pool_rows.select("shard", "pool", before_pool.alias("pool_start"))
+    starts = lookup(placed, pool_starts, ["shard", "pool"], "inner").select(
+        "group", "part", "shard", (F.col("pool_start") + F.col("start")).alias("start")
+    )
+    return lookup(members, starts, ["group", "part"], "inner").select(
+        "serial", "shard", (F.col("start") + F.col("within")).alias("slot")
+    )

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tallyhouse.llm import queries, sharding
 from tests.llm.support import bag, documents, odd_documents, prose, sample_documents
-from tests.support import dataset_folder
+from tests.support import dataset_folder, executed_plan
 
 
 def loads(assigned):
@@ -66,6 +66,16 @@ def test_odd_rows_are_written_to_their_shards_in_slot_order(spark, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+def test_texts_are_stored_once_and_meet_their_slots_last(spark, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tallyhouse.scratch.shared_folder", lambda _: str(tmp_path))
+    docs = sharding.weigh_documents(documents(spark, [(n, prose(n, 30)) for n in range(50)]))
+    plan = executed_plan(sharding.assign_shards(docs, 4))
+    files = tmp_path.rglob("*.parquet")
+    assert len({file.parent for file in files if "row" in pq.read_schema(file).names}) == 1
+    assert plan.split("Exchange ")[1].startswith("hashpartitioning(serial")
+
+
 def test_the_query_gives_shards_of_nearly_equal_bytes(spark):
     assigned = queries.shard_assignment(spark, dataset_folder("sf0.01"))
     expected = [
