@@ -66,6 +66,26 @@ def mark_crowds(
     return points.drop("crowd").join(marks, "node", "left").withColumns(marked)[points.columns]
 
 
+def without_peers(graph: DataFrame, points: DataFrame) -> DataFrame:
+    """Take the members of a node's own crowd off its list, since `peers` counts those links."""
+    members = points.where("crowd < 0").select("node", "crowd")
+    lists = ("neighbours", "cosines", "fresh")
+    entries = (
+        graph.join(members, "node")
+        .select("node", "crowd", "links", F.posexplode(F.arrays_zip(*lists)))
+        .select("node", "crowd", "pos", "col.*", (F.col("pos") < F.col("links")).alias("is_link"))
+    )
+    peer = ["neighbours", "crowd"]
+    outward = lookup(entries, members.toDF(*peer), peer, "left_anti")
+    nearest_first = F.sort_array(F.collect_list(F.struct("pos", *lists)))
+    shortened = outward.groupBy("node").agg(
+        *(nearest_first[name].alias(name) for name in lists),
+        F.count_if("is_link").cast("int").alias("links"),
+        F.bool_or(F.col("is_link") & F.col("fresh")).alias("gained"),
+    )
+    return graph.join(members, "node", "left_anti").unionByName(shortened)
+
+
 def _dot(left: str, right: str) -> Column:
     products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

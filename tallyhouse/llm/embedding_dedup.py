@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import digest
-from tallyhouse.llm.crowds import mark_crowds
+from tallyhouse.llm.crowds import mark_crowds, without_peers
 from tallyhouse.llm.neighbour_graph import Descent, by_dimension, linked_nodes
 from tallyhouse.llm.runtime import prepare
 from tallyhouse.operators.joins import lookup
@@ -72,7 +72,7 @@ def near_duplicate_vectors(
         if (dense := descent.saturated(graph)).count() >= crowd_size:
             marked = mark_crowds(points, dense, descent.threshold, crowd_size, work)
             points = work.advance(points, marked)
-            graph = work.advance(graph, graph.join(points.where("crowd < 0"), "node", "left_anti"))
+            graph = work.advance(graph, without_peers(graph, points))
         for attempt in range(1, attempts + 1):
             settled = False
             while not settled:

@@ -98,3 +98,31 @@ def test_the_audit_refuses_a_graph_that_misses_links_and_new_seeds_mend_it(spark
     with pytest.raises(RecallError):
         near_duplicate_vectors(vectors, careless, attempts=1, min_recall=0.9)
     assert near_duplicate_vectors(vectors, careless, min_recall=0.9).recall >= 0.9
+
+
+def assert_groups_of_all_pairs(groups, points):
+    links = link_matrix(points)
+    component, earlier = np.arange(len(points)), None
+    while not np.array_equal(component, earlier):
+        component, earlier = np.where(links, component, len(points)).min(axis=1), component
+    rows = groups.orderBy("vec_id").toArrow()
+    degrees = links.sum(axis=1) - 1
+    assert sum(rows["n_links"].to_pylist()) == degrees.sum()
+    assert rows["n_links"].to_pylist() == degrees.tolist()
+    assert rows["component_id"].to_pylist() == component.tolist()
+
+
+def bridged_crowds():
+    """Two tight clusters that six separate pairs of members join. One of those has a copy."""
+    angles = np.repeat([0.1, 0.39, 0, 0.49], [6, 6, 520, 520])
+    points = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((len(angles), 30))])
+    points[np.arange(12), 2 + np.arange(12) % 6] = 0.11
+    points += 0.001 * np.random.default_rng(2).normal(size=points.shape)
+    assert link_matrix(points)[angles < 0.2][:, angles > 0.2].sum() == 6
+    return np.vstack([points, points[:1]])
+
+
+def test_links_between_two_crowds_are_kept(spark):
+    points = bridged_crowds()
+    vectors = embeddings(spark, enumerate(points.tolist()))
+    assert_groups_of_all_pairs(near_duplicate_vectors(vectors, Descent(tile=600)).groups, points)
