@@ -18,9 +18,6 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.linkage import component_leaders
 from tallyhouse.scratch import Workspace, materialize
 
-# The descent has settled when no more than this share of the linked points gain a link in a step.
-SETTLED_SHARE = 0.001
-
 _AUDITED_AT_ONCE = 2048
 
 
@@ -42,6 +39,7 @@ def near_duplicate_vectors(
     *,
     crowd_size: int = 512,
     audit_size: int = 2048,
+    audit_linked: int = 200,
     min_recall: float = 0.98,
     attempts: int = 5,
 ) -> NearDuplicates:
@@ -53,8 +51,9 @@ def near_duplicate_vectors(
     of different dimensions. Equal vectors, repeated rows among them, are searched as one point,
     and the links within a tight cluster of `crowd_size` or more are counted without being listed.
 
-    No link is false, but some may be missed. So `audit_size` points are compared with all others,
-    and the recall is the mean share of their links that the graph has, with a pair weighing as much
+    No link is false, but some may be missed. So points are compared with all others, `audit_size`
+    at a time, until `audit_linked` of those outside the tight clusters have links or none is left.
+    The recall is the mean share of their links that the graph has, with a pair weighing as much
     as a whole cluster. While it is below `min_recall`, the graph is seeded anew and refined
     further, up to `attempts` times; then the search fails with `RecallError`.
     """
@@ -67,19 +66,19 @@ def near_duplicate_vectors(
     with Workspace() as work:
         points = work.keep(_distinct_points(rows))
         count = points.count()
-        truth = work.keep(_true_link_counts(points, descent.threshold, audit_size))
         graph, refinements = work.keep(descent.seed(points, count, None, 0)), 0
         if (dense := descent.saturated(graph)).count() >= crowd_size:
             marked = mark_crowds(points, dense, descent.threshold, crowd_size, work)
             points = work.advance(points, marked)
             graph = work.advance(graph, without_peers(graph, points))
+        truth = work.keep(_audited_links(points, descent.threshold, audit_size, audit_linked))
         for attempt in range(1, attempts + 1):
+            graph = work.advance(graph, descent.cross_leaves(points, count, graph, attempt - 1))
             settled = False
             while not settled:
                 refinements += 1
                 graph = work.advance(graph, descent.refine(points, graph, refinements))
-                gained, linked = graph.agg(F.count_if("gained"), F.count_if(graph.links > 0)).head()
-                settled = gained <= SETTLED_SHARE * linked
+                settled = graph.where("gained").isEmpty()
             recall = _recall(points, graph, truth)
             if recall >= min_recall:
                 return NearDuplicates(_groups(rows, points, graph), recall, refinements)
@@ -103,9 +102,26 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return merged.withColumn("node", F.monotonically_increasing_id()).withColumns(alone)
 
 
-def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+def _audited_links(points: DataFrame, threshold: float, size: int, enough: int) -> DataFrame:
+    """The `true_links` of probes, drawn in the order of their digests until enough have links.
+
+    Members of crowds have links whatever the search finds. So they do not count towards that, and
+    only the first sample has any.
+    """
+    counts, linked, undrawn = [], 0, points
+    while True:
+        drawn = undrawn.orderBy("digest").limit(size)
+        sample = drawn.select("node", "vector", "crowd", "digest").toArrow()
+        counts.append(_true_link_counts(points, threshold, sample).toArrow())
+        # Only outside the crowds is a point's `crowd` its own node.
+        linked += np.isin(sample["crowd"].to_numpy(), counts[-1]["node"].to_numpy()).sum()
+        if linked >= enough or len(sample) < max(size, 1):
+            return points.sparkSession.createDataFrame(pa.concat_tables(counts).combine_chunks())
+        undrawn = points.where("crowd >= 0").where(points.digest > sample["digest"][-1].as_py())
+
+
+def _true_link_counts(points: DataFrame, threshold: float, sample: pa.Table) -> DataFrame:
     """For a sample of nodes, their `true_links`, counted against all points block by block."""
-    sample = points.orderBy("digest").limit(audit_size).select("node", "vector").toArrow()
     nodes, probes = sample["node"].to_numpy(), by_dimension(sample["vector"])
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

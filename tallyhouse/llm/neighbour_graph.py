@@ -59,7 +59,8 @@ class Descent:
     A list starts with room for `neighbours`. One that is saturated with links has its room
     doubled until it is not, so no link is ever pushed out. The first lists come from random
     buckets of about `tile` points, in enough independent tables that a pair right at the threshold
-    meets with probability `seed_recall`. No call compares more than about two tiles of points.
+    shares one with probability `seed_recall`. Between them, `seed` and `cross_leaves` compare every
+    bucket whole, whatever its size. No call compares more than about two tiles of points.
     """
 
     threshold: float = 0.95
@@ -73,24 +74,19 @@ class Descent:
 
     def seed(self, points: DataFrame, count: int, graph: DataFrame | None, draw: int) -> DataFrame:
         """Start or enrich a graph by comparing the points on the same sides of random planes."""
-        planes = max(math.ceil(math.log2(max(count, 1) / self.tile)), 1)
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
-        tables = math.ceil(math.log(1 - self.seed_recall) / math.log(1 - together))
-
-        @F.arrow_udf("array<long>")
-        def buckets(vectors: pa.Array) -> pa.Array:
-            codes = np.zeros((len(vectors), tables), np.int64)
-            for dimension, (rows, units) in by_dimension(vectors).items():
-                normals = np.random.default_rng(draw).normal(size=(dimension, tables * planes))
-                sides = (units @ normals > 0).reshape(-1, tables, planes)
-                codes[rows] = sides @ (1 << np.arange(planes))
-            return list_column(codes.ravel(), np.arange(len(vectors) + 1) * tables)
-
-        placed = points.select("node", F.size("vector").alias("d"), F.posexplode(buckets("vector")))
-        meetings = placed.select(F.xxhash64("d", "pos", "col").alias("hub"), "node")
+        meetings = self._buckets(points, count, draw)
         graph = no_rows(points.sparkSession, StructType.fromDDL(_GRAPH)) if graph is None else graph
         return self._improve(points, graph, self._leaves(meetings), all_links=False)
 
+    def cross_leaves(self, points: DataFrame, count: int, graph: DataFrame, draw: int) -> DataFrame:
+        """Finish the `seed` of the same draw, which left the leaves of over-full buckets apart.
+
+        This is a step of its own so that crowds can be marked first, and their pairs be spared.
+        Buckets with members of crowds are compared anew, as their peers may have hidden a link.
+        """
+        meetings = self._buckets(points, count, draw)
+        return self._improve(points, graph, self._crossings(meetings), all_links=False)
+
     def refine(self, points: DataFrame, graph: DataFrame, draw: int) -> DataFrame:
         """One step: each node, its neighbours and those who list it are compared.
 
@@ -127,6 +123,25 @@ class Descent:
         """The rows whose lists have had to be enlarged."""
         return graph.where(F.col("links") >= self.neighbours)
 
+    def _buckets(self, points: DataFrame, count: int, draw: int) -> DataFrame:
+        """Each point's bucket in every table, as the `hub` of a meeting."""
+        planes = max(math.ceil(math.log2(max(count, 1) / self.tile)), 1)
+        together = (1 - math.acos(self.threshold) / math.pi) ** planes
+        tables = math.ceil(math.log(1 - self.seed_recall) / math.log(1 - together))
+
+        @F.arrow_udf("array<long>")
+        def buckets(vectors: pa.Array) -> pa.Array:
+            codes = np.zeros((len(vectors), tables), np.int64)
+            for dimension, (rows, units) in by_dimension(vectors).items():
+                normals = np.random.default_rng(draw).normal(size=(dimension, tables * planes))
+                sides = (units @ normals > 0).reshape(-1, tables, planes)
+                codes[rows] = sides @ (1 << np.arange(planes))
+            return list_column(codes.ravel(), np.arange(len(vectors) + 1) * tables)
+
+        dimension = F.size("vector").alias("d")
+        placed = points.select("node", "crowd", dimension, F.posexplode(buckets("vector")))
+        return placed.select(F.xxhash64("d", "pos", "col").alias("hub"), "node", "crowd")
+
     def _leaves(self, meetings: DataFrame) -> DataFrame:
         """Deal each meeting at random into tiles of bounded size."""
         hubs = meetings.groupBy("hub").agg(F.ceil(F.count("*") / (2 * self.tile)).alias("leaves"))
@@ -137,6 +152,40 @@ class Descent:
             F.lit(True).alias("fresh"),
         )
 
+    def _crossings(self, meetings: DataFrame) -> DataFrame:
+        """Cut each meeting that is over-full or has a crowd into slices, and pair those as tiles.
+
+        Each crowd is a part with slices of its own, which meet those of all other parts. The
+        remaining points are part 0, whose slices also meet each other and themselves.
+        """
+        meetings = meetings.withColumn("part", F.least("crowd", F.lit(0)))
+        slices = F.struct("part", F.ceil(F.col("count") / self.tile))
+        hubs = (
+            meetings.groupBy("hub", "part")
+            .count()
+            .groupBy("hub")
+            .agg(
+                F.map_from_entries(F.collect_list(slices)).alias("slices"),
+                ((F.sum("count") > 2 * self.tile) | (F.min("part") < 0)).alias("unfinished"),
+            )
+            .where("unfinished")
+        )
+        lot = F.pmod(F.xxhash64("hub", "node"), F.col("slices")[F.col("part")])
+        seats = (
+            lookup(meetings, hubs, ["hub"], "inner")
+            .withColumn("own", F.array("part", lot))
+            .select("hub", "node", "part", "own", F.explode("slices").alias("partner", "size"))
+            .where("partner = 0 OR partner != part")
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+        )
+        own, other = F.col("own"), F.array("partner", "slice")
+        return seats.select(
+            F.xxhash64("hub", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            ((own > other).cast("byte") - (own < other).cast("byte")).alias("side"),
+            "node",
+            F.lit(True).alias("fresh"),
+        )
+
     def _tiles(self, meetings: DataFrame) -> DataFrame:
         """Cut each meeting with a fresh member into slices, of which any one or two make a tile.
 

@@ -126,3 +126,28 @@ def test_links_between_two_crowds_are_kept(spark):
     points = bridged_crowds()
     vectors = embeddings(spark, enumerate(points.tolist()))
     assert_groups_of_all_pairs(near_duplicate_vectors(vectors, Descent(tile=600)).groups, points)
+
+
+def test_two_crowds_meet_in_an_overfull_bucket(spark):
+    points = bridged_crowds()
+    vectors = embeddings(spark, enumerate(points.tolist()))
+    assert_groups_of_all_pairs(near_duplicate_vectors(vectors, Descent(tile=16)).groups, points)
+
+
+def test_near_copies_in_a_narrow_cone_of_unlinked_vectors_are_found(spark):
+    points = clusters([*[2] * 60, *[1] * 1400], 0.3, dimension=128)
+    points[:, 0] = 28
+    assert link_matrix(points).sum() - len(points) == 120
+    vectors = embeddings(spark, enumerate(points.tolist()))
+    found = near_duplicate_vectors(vectors, Descent(neighbours=2, tile=16), attempts=1)
+    assert_groups_of_all_pairs(found.groups, points)
+
+
+def test_the_audit_draws_probes_until_it_has_seen_links(spark):
+    class Blind(Descent):
+        def refine(self, points, graph, draw):
+            return graph.where("links = 0")
+
+    vectors = embeddings(spark, enumerate(clusters([2, *[1] * 400], 0.01).tolist()))
+    with pytest.raises(RecallError, match="0.000"):
+        near_duplicate_vectors(vectors, Blind(), audit_size=40, attempts=1)
