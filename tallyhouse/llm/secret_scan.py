@@ -2,13 +2,13 @@
 
 A credential has up to three parts: who is asking, the secret, and where to use it. Some look like
 nothing else and are always reported. A user name, an address or a random-looking word is weak
-evidence, and is reported only where a complementary part stands nearby in the same scope.
+evidence, and is reported only where a chain of nearby parts in its scope leads to a complement.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -28,7 +28,7 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 # A name beside an address opens nothing, so every link has a secret at one end.
 COMPLEMENTS = {IDENTIFIER: {SECRET}, ENDPOINT: {SECRET}, SECRET: {IDENTIFIER, ENDPOINT}}
 
-# The greatest number of characters between two parts of one credential.
+# The greatest number of characters between two neighbouring parts of one credential.
 REACH = 200
 
 
@@ -74,7 +74,7 @@ DETECTORS = (
         lambda match: len(match[1]) >= 4,
     ),
     Detector("opaque", SECRET, True, "[A-Za-z0-9+/_-]{24,}={0,2}", _looks_random),
-    Detector("userinfo", SECRET, True, r"\b[a-z][a-z0-9+]{1,15}://[\w.%-]{0,64}:[^\s/@]{1,128}@"),
+    Detector("userinfo", SECRET, True, r"\b[a-z][a-z0-9+]{1,15}://[\w.%-]*:[^\s/@]+@"),
     Detector("url", ENDPOINT, True, r"\b[a-z][a-z0-9+]{1,15}://[\w.~:/?#@%&=+-]*[\w/]"),
     Detector("host", ENDPOINT, True, rf"(?i:host(?:name)?|server|endpoint){_IS_SET_TO}[\w.-]*\w"),
     Detector("address", ENDPOINT, True, r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?\b"),
@@ -89,7 +89,7 @@ _SPANS = pa.list_(
 
 
 class Span(NamedTuple):
-    """A finding, in code points with the end excluded. It is `linked` if a complement is near."""
+    """A finding, in code points with the end excluded. It is `linked` if it has a complement."""
 
     kind: str
     start: int
@@ -157,22 +157,33 @@ def find_secrets(text: str, reach: int = REACH) -> list[Span]:
     ]
     parts.sort(key=lambda part: part.start)
     # The path of a link often looks random, and the link must not vouch for its own path.
-    in_link = _interval_join([part for part in parts if part.detector.kind == "url"], -1)
+    in_link = _interval_join([part for part in parts if part.detector.kind == "url"])
     parts = [part for part in parts if not (part.detector.kind == "opaque" and in_link(part))]
 
-    has_complement = {
-        role: _interval_join([part for part in parts if part.detector.role in others], reach)
-        for role, others in COMPLEMENTS.items()
-    }
-    return [
-        Span(part.detector.kind, part.start, part.end, linked)
-        for part in parts
-        if (linked := has_complement[part.detector.role](part)) or not part.detector.weak
-    ]
+    spans = []
+    for chain in _chains(parts, reach):
+        roles = {part.detector.role for part in chain}
+        for _, start, end, detector in chain:
+            linked = not roles.isdisjoint(COMPLEMENTS[detector.role])
+            if linked or not detector.weak:
+                spans.append(Span(detector.kind, start, end, linked))
+    return spans
+
+
+def _chains(parts: Sequence[_Part], reach: int) -> list[list[_Part]]:
+    """The sorted parts, cut at each new scope and at each gap that is wider than the reach."""
+    chains: list[list[_Part]] = []
+    furthest = (-1, 0)
+    for part in parts:
+        if furthest < (part.scope, part.start - reach):
+            chains.append([])
+        chains[-1].append(part)
+        furthest = max(furthest, (part.scope, part.end))
+    return chains
 
 
-def _interval_join(others: Sequence[_Part], reach: int) -> Callable[[_Part], bool]:
-    """A test of whether any of the sorted parts is in a part's scope and within reach of it.
+def _interval_join(others: Sequence[_Part]) -> Callable[[_Part], bool]:
+    """A test of whether any of the sorted parts is in a part's scope and overlaps it.
 
     Of those that start early enough, only the one that ends last matters, so no pairs are listed.
     """
@@ -180,8 +191,8 @@ def _interval_join(others: Sequence[_Part], reach: int) -> Callable[[_Part], boo
     furthest = list(accumulate(((other.scope, other.end) for other in others), max))
 
     def has_match(part: _Part) -> bool:
-        early_enough = bisect_right(starts, (part.scope, part.end + reach))
-        return early_enough > 0 and furthest[early_enough - 1] >= (part.scope, part.start - reach)
+        early_enough = bisect_left(starts, (part.scope, part.end))
+        return early_enough > 0 and furthest[early_enough - 1] > (part.scope, part.start)
 
     return has_match
 

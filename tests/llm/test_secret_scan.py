@@ -52,6 +52,24 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(text, kinds):
     assert [span.kind for span in find_secrets(text)] == kinds
 
 
+def test_a_link_extends_through_the_neighbouring_parts_of_its_scope():
+    # A credentials section made up for the test.
+    head = f"[default]\naws_access_key_id={ACCESS_ID}\naws_session_token={OPAQUE * 15}"
+    key = f"aws_secret_access_key={OPAQUE}"
+    text = f"{head}\n{key}"
+    assert find_secrets(text)[-1] == ("opaque", len(text) - len(OPAQUE), len(text), True)
+    for gap in ("\n\n", "\n[other]\n", " " * 201):
+        assert find_secrets(head + gap + key) == find_secrets(head)
+
+
+@pytest.mark.parametrize(("user", "repeats"), [("ann", 20), ("ann", 5000), ("ann" * 30, 1)])
+def test_credentials_in_a_url_are_masked_whatever_their_length(spark, user, repeats):
+    # The name and the token are made up for the test.
+    text = f"see https://{user}:{'madeUp7' * repeats}@example.test now"
+    assert [span.kind for span in find_secrets(text)] == ["userinfo", "url"]
+    assert redact_secrets(documents(spark, [(1, text)])).head()["text"] == "see [REDACTED] now"
+
+
 def test_a_text_full_of_parts_is_linked_without_listing_pairs():
     assert len(find_secrets("user=ann pwd=rose " * 20_000)) == 40_000
 
