@@ -34,6 +34,7 @@ def map_with_frequencies(
     schema: str,
     work: Workspace,
     block_bytes: int = BLOCK_BYTES,
+    waves: int = 1,
 ) -> DataFrame:
     """Count the `fingerprints` of all blocks, then apply the function to each, and keep its rows.
 
@@ -42,6 +43,8 @@ def map_with_frequencies(
 
     A fingerprint has the same frequency in every block, and that is 1 only if it occurs once. It
     can be too high, where two fingerprints agree in the bits that are sent.
+
+    The function is applied in `waves`, each of which shuffles only its share of the blocks.
     """
     total = texts.agg(F.zeroifnull(F.sum(F.col("n_bytes").cast("long") + 16))).head()[0]
     blocks = total // block_bytes + 1
@@ -83,8 +86,13 @@ def map_with_frequencies(
     repeats = work.keep(
         tallies.groupBy("bucket").applyInArrow(_repeats, "block long, keys binary, counts binary")
     )
-    informed = in_blocks.groupBy("block").cogroup(repeats.groupBy("block"))
-    return work.advance(repeats, informed.applyInArrow(apply, schema))
+
+    def applied(wave: int) -> DataFrame:
+        is_due = F.col("block") % waves == wave if waves > 1 else F.lit(True)
+        due, replies = (rows.where(is_due).groupBy("block") for rows in (in_blocks, repeats))
+        return due.cogroup(replies).applyInArrow(apply, schema)
+
+    return work.advance(repeats, *map(applied, range(waves)))
 
 
 def _repeats(bucket: pa.Table) -> pa.Table:

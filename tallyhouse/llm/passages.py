@@ -64,6 +64,12 @@ def single_windows(data: np.ndarray, passages: Passages, window: int) -> Passage
     return singles._replace(key=scramble(_hashes(data, singles.start, window)))
 
 
+def keyed_by_content(data: np.ndarray, passages: Passages, window: int) -> Passages:
+    """The same passages, keyed by their first and last window, which cover all their bytes."""
+    last = _hashes(data, passages.start + passages.windows - 1, window)
+    return passages._replace(key=scramble(scramble(_hashes(data, passages.start, window)) ^ last))
+
+
 def spell(data: np.ndarray, passages: Passages, window: int) -> pa.DictionaryArray:
     """The bytes of the passages, with equal ones under the same code."""
     lengths = passages.windows + window - 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cache
 from uuid import uuid4
@@ -41,21 +41,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes any non-deterministic column. Unlike a checkpoint, it also
     lets later steps prune columns and choose joins by the true size of the rows.
     """
-    return _round_trip(rows, scratch_path(rows.sparkSession))
+    return _round_trip([rows], scratch_path(rows.sparkSession))
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for one block, after which the files are removed again."""
+def materialized(
+    rows: DataFrame, *more: DataFrame, compression: str | None = None
+) -> Iterator[DataFrame]:
+    """`materialize` for one block, after which the files are removed again.
+
+    Any `more` rows join the same table. Each part is computed after the one before it, so their
+    shuffles need not be on disk together.
+    """
     spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).working_subfolder("tallyhouse") as folder:
-        yield _round_trip(rows, f"{folder}/rows")
+        yield _round_trip([rows, *more], f"{folder}/rows", compression)
 
 
 class Workspace:
     """The tables between the steps of one job. Those not released go when the block ends."""
 
-    def __init__(self) -> None:
+    def __init__(self, compression: str | None = None) -> None:
+        self._compression = compression
         self._tables: dict[DataFrame, ExitStack] = {}
 
     def __enter__(self) -> Workspace:
@@ -64,16 +71,16 @@ class Workspace:
     def __exit__(self, *error) -> None:
         self.release(*self._tables)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, *more: DataFrame) -> DataFrame:
         """`materialize` the rows for as long as the job needs them."""
         files = ExitStack()
-        table = files.enter_context(materialized(rows))
+        table = files.enter_context(materialized(rows, *more, compression=self._compression))
         self._tables[table] = files
         return table
 
-    def advance(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+    def advance(self, previous: DataFrame, rows: DataFrame, *more: DataFrame) -> DataFrame:
         """Keep the next state of an iteration in place of the previous one."""
-        table = self.keep(rows)
+        table = self.keep(rows, *more)
         self.release(previous)
         return table
 
@@ -83,9 +90,10 @@ class Workspace:
             self._tables.pop(table).close()
 
 
-def _round_trip(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _round_trip(parts: Sequence[DataFrame], path: str, compression: str | None = None) -> DataFrame:
+    for rows in parts:
+        rows.write.parquet(path, mode="append", compression=compression)
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(path)
 
 
 @contextmanager

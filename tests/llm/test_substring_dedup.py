@@ -16,7 +16,7 @@ from tallyhouse.llm.passages import anchored_passages
 from tallyhouse.llm.substring_dedup import remove_repeats
 from tallyhouse.llm.suffix_array import suffix_arrays
 from tests.llm.support import bag, documents, edited, odd_documents, prose, sample_documents
-from tests.support import dataset_folder
+from tests.support import dataset_folder, shuffles_of
 
 REPETITIVE = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=80).map(bytes)
 
@@ -79,6 +79,33 @@ def test_removal_equals_that_by_all_windows(spark, window, crowded_anchor):
     assert bag(actual) == bag(expected)
 
 
+@pytest.mark.parametrize("limits", [{"crowded_anchor": 3}, {"hot_anchor": 9}])
+def test_passages_are_shuffled_in_waves_when_all_anchors_repeat(spark, limits):
+    # Texts strung together from a stock of random phrases, made up for the test.
+    chance = random.Random(1)
+    phrases = [chance.randbytes(24).hex() for _ in range(500)]
+    docs = [(number, "".join(chance.choices(phrases, k=25))) for number in range(120)]
+    table, found = documents(spark, docs), []
+
+    def remove():
+        result = remove_repeats(table, block_bytes=20_000, **limits)
+        found.extend(map(tuple, result.select("doc_id", "kept_bytes").collect()))
+
+    passage_shuffles = [size for count, size in shuffles_of(spark, remove) if size > 30 * count]
+    assert max(passage_shuffles) < 16 * 20_000 * 1.25
+    assert bag(found) == bag([(i, kept) for i, _, _, kept in by_all_windows(docs, 50)])
+
+
+@pytest.mark.parametrize("window", [50, 9])
+def test_hot_anchors_lose_no_repeat(spark, window):
+    texts = [edited(prose(100, 200), n, n % 9) for n in range(30)]
+    texts += [prose(7, 30) * 3, "ab" + prose(7, 30) * 4, "yx" * 99, "xy" * 80 + "z"]
+    docs = [*enumerate(texts, 100), *odd_documents()]
+    result = remove_repeats(documents(spark, docs), window, block_bytes=40_000, hot_anchor=3)
+    expected = [(i, kept) for i, _, _, kept in by_all_windows(docs, window)]
+    assert bag(result.select("doc_id", "kept_bytes")) == bag(expected)
+
+
 def test_the_query_equals_removal_by_all_windows(spark):
     expected = [
         (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

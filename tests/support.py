@@ -7,12 +7,13 @@ import inspect
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from types import ModuleType
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -172,3 +173,19 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan that the result really ran with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles_of(spark: SparkSession, action: Callable[[], object]) -> list[tuple[int, int]]:
+    """The rows and bytes that each stage of the action wrote to a shuffle."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = (engine.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n))
+    return [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
