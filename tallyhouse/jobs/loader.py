@@ -98,7 +98,8 @@ class Loader:
         records = self._export.read([month]).select("record.*")
         stored = self._landing.version()
         rows = conform(export.as_landing_rows(records), stored.schema)
-        self._landing.append(rows, notes={LAST_LOAD: stored.number + 1})
+        clustered = self._landing.lie_together(rows)
+        self._landing.append(rows, notes={LAST_LOAD: stored.number + 1}, clustered=clustered)
         skipped = sum(earlier < month for earlier in exported)
         summary = LoadSummary(month, records.count(), skipped)
         log.info("landed %d rows of %s, skipped %d months", summary.uploaded_rows, month, skipped)
@@ -170,7 +171,8 @@ def land_records(
         quarantine = warehouse.unconvertible_records(records.schema)
         set_aside_once(quarantine, rejects, landing.version())
         log.warning("%d records do not convert and are kept in %s", rejected, quarantine.path)
-    landing.append(conform(named.where(converts), layout.landed), widen=True)
+    rows = conform(named.where(converts), layout.landed)
+    landing.append(rows, widen=True, clustered=landing.lie_together(rows))
     return rejected
 
 

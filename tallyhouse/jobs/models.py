@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.progress import EPOCH, Progress
+from tallyhouse.operators.dedupe import split_contested
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.periods import Month, after_high_water, in_months, months_of
 from tallyhouse.operators.quality import keep_valid
 from tallyhouse.operators.schema import OnSchemaChange, conform
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
-from tallyhouse.plans.processed import PROCESSED_AT, processed_sales, without_negatives
+from tallyhouse.plans.processed import PROCESSED_AT, enrich, processed_sales, without_negatives
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
 from tallyhouse.scratch import materialized
 from tallyhouse.sources.sinks import SOURCE_VERSION, MergeOutcome, merge_into
-from tallyhouse.sources.tables import UNDATED, TableVersion
+from tallyhouse.sources.tables import UNDATED, Table, TableVersion
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,8 +88,9 @@ def update_staging(
     table, landed = warehouse.stg_sales, warehouse.raw_sales
     stage = partial(stg_sales, run_time=run_time, layout=options.layout)
     if options.full_refresh or not table.exists():
-        records = landed.read() if landing is None else landed.cluster(landing)
-        table.replace(stage(records), clustered=True)
+        if landing is not None and not landed.lie_together(landing):
+            landing = landed.cluster(landing)
+        table.replace(stage(landed.read() if landing is None else landing), clustered=True)
         return None
 
     held = table.months()
@@ -115,31 +117,47 @@ def update_processed(
     A month that has only restated lines so far still counts as lacking.
     """
     table, staging = warehouse.processed_sales, warehouse.stg_sales.version()
-
-    def process(staged: DataFrame) -> DataFrame:
-        lines = processed_sales(staged, run_time)
-        return without_negatives(lines) if options.drop_negative else lines
+    process = partial(lines_to_store, table, run_time=run_time, drop_negative=options.drop_negative)
 
     if options.full_refresh or not table.exists():
         rebuilt = Progress(run_time, frozenset(staging.months), options.drop_negative)
         notes = rebuilt.after_restating(table.version().number if table.exists() else 0, run_time)
-        table.replace(process(staging.read()), notes=notes)
+        lines, clustered = process(staging.read())
+        table.replace(lines, notes=notes, clustered=clustered)
         return None
 
     progress = Progress.of(table.version())
     pending = staging.months - (table.months() & progress.months)
     contenders = _contenders(staging, pending, progress.last_run)
     if contenders is None:
-        table.adopt_schema(process(staging.read(months=())).schema)
+        table.adopt_schema(processed_sales(staging.read(months=()), run_time).schema)
         return MergeOutcome()
 
-    with materialized(process(contenders).where(in_months(pending))) as batch:
+    lines, _ = process(contenders)
+    with materialized(lines.where(in_months(pending))) as batch:
         if run_time <= progress.last_run and not batch.isEmpty():
             raise StaleRunTime(f"the run time must be after the last one, {progress.last_run}")
         notes = progress.after_run(run_time, pending, options.drop_negative)
         return merge_into(table, batch, LINE_KEY, notes=notes)
 
 
+def lines_to_store(
+    table: Table, staged: DataFrame, run_time: datetime, drop_negative: bool = False
+) -> tuple[DataFrame, bool]:
+    """The processed lines of the staged rows, and whether they are clustered for the table.
+
+    A row that is alone with its key wins as it is. If the rows lie together by month, it stays
+    where it lies, and only those that may have a rival are shuffled and sorted.
+    """
+    if clustered := table.lie_together(staged):
+        contested, alone = split_contested(staged, LINE_KEY)
+        winners = table.cluster(processed_sales(contested, run_time))
+        lines = winners.union(enrich(keep_valid(alone), run_time))
+    else:
+        lines = processed_sales(staged, run_time)
+    return (without_negatives(lines) if drop_negative else lines), clustered
+
+
 def _contenders(staging: TableVersion, pending: set[Month], last_run: datetime) -> DataFrame | None:
     """The staged rows that decide which lines of the pending months win; `None` if none can.
 
@@ -182,7 +200,8 @@ def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) ->
         months = processed.changed_since(source.version(reflected))
     facts = fact_sales(processed.read(months))
     if Progress.of(processed).restated >= max(reflected, 1):
-        table.replace_months(conform(facts, table.version().schema), months, notes=notes)
+        restated = conform(facts, table.version().schema)
+        table.replace_months(restated, months, notes=notes, clustered=table.lie_together(restated))
         return MergeOutcome()
     newer = after_high_water(facts, table.read(), F.col(PROCESSED_AT))
     policy = OnSchemaChange.KEEP_TARGET

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.audits.reconciliation import source_landing_reconciliation
 from tallyhouse.functions.dates import period_columns
-from tallyhouse.jobs.models import models_lag
+from tallyhouse.jobs.models import lines_to_store, models_lag
 from tallyhouse.jobs.progress import Progress
 from tallyhouse.jobs.restatement import restate_marts
-from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.operators.joins import lookup, possible_matches, split_by_keys
 from tallyhouse.operators.periods import Month, in_months, months_of
 from tallyhouse.operators.schema import conform
-from tallyhouse.plans.processed import processed_sales, without_negatives
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, Layout, stg_sales
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import Workspace, materialized
 from tallyhouse.sources import export
 from tallyhouse.sources.schemas import LANDING_KEY
 from tallyhouse.sources.sinks import replace_keys, set_aside_once
@@ -46,8 +45,8 @@ def reload_months(
     processed = warehouse.processed_sales
     notes = {_RELOADS: landing.note(_RELOADS, [])}
     if months := _not_followed(staging, landing):
-        rows = stg_sales(landing.read(months), run_time, layout)
-        staging.replace_months(conform(rows, staging.version().schema), months, notes=notes)
+        rows = conform(stg_sales(landing.read(months), run_time, layout), staging.version().schema)
+        staging.replace_months(rows, months, notes=notes, clustered=staging.lie_together(rows))
     if months := _not_followed(processed, staging):
         _decide_anew(warehouse, months, run_time, notes)
     if notes[_RELOADS] and processed.exists() and models_lag(warehouse):
@@ -56,7 +55,8 @@ def reload_months(
 
 
 def _reload_landing(records: DataFrame, warehouse: Warehouse) -> list[Month]:
-    stored = warehouse.raw_sales.version()
+    landing = warehouse.raw_sales
+    stored = landing.version()
     dated = records.withColumns(period_columns(F.col("invoicedate")))
     with materialized(dated.where(in_months(stored.months))) as offered:
         compared = source_landing_reconciliation(offered, stored.read(months_of(offered)))
@@ -66,7 +66,8 @@ def _reload_landing(records: DataFrame, warehouse: Warehouse) -> list[Month]:
             set_aside_once(warehouse.replaced_records, stored.read(months), stored)
             rows = conform(export.as_landing_rows(offered.where(in_months(months))), stored.schema)
             notes = {_RELOADS: [*stored.notes.get(_RELOADS, []), *months]}
-            warehouse.raw_sales.replace_months(rows, months, base=stored, notes=notes)
+            clustered = landing.lie_together(rows)
+            landing.replace_months(rows, months, base=stored, notes=notes, clustered=clustered)
     return months
 
 
@@ -85,13 +86,13 @@ def _decide_anew(warehouse: Warehouse, months: set[Month], run_time: datetime, n
         .union(stored.read(months).select(*LINE_KEY))
         .union(warehouse.replaced_records.read(months).select(*LANDING_KEY))
     )
-    with materialized(concerned.distinct()) as keys:
-        nearby = possible_matches(staged.read(), keys, LINE_KEY)
-        versions = lookup(nearby, keys, LINE_KEY, "left_semi", nulls_match=True)
-        lines = processed_sales(versions, run_time)
-        replace_keys(
-            warehouse.processed_sales,
-            keys,
-            without_negatives(lines) if progress.drop_negative else lines,
-            notes | progress.after_restating(stored.number, run_time),
-        )
+    with Workspace() as work:
+        keys = work.keep(concerned.distinct())
+        # Every row of a reloaded month is concerned, so only the other months are searched.
+        others = possible_matches(staged.read().where(~in_months(months)), keys, LINE_KEY)
+        nearby, _ = split_by_keys(others, keys, LINE_KEY)
+        elsewhere = work.keep(lookup(nearby, keys, LINE_KEY, "left_semi", nulls_match=True))
+        table, versions = warehouse.processed_sales, staged.read(months).unionByName(elsewhere)
+        lines, clustered = lines_to_store(table, versions, run_time, progress.drop_negative)
+        notes = notes | progress.after_restating(stored.number, run_time)
+        replace_keys(table, keys, lines, notes, clustered=clustered)

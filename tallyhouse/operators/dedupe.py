@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import possible_matches
+from tallyhouse.operators.joins import possible_matches, split_by_hash
 from tallyhouse.scratch import materialize
 
 
@@ -63,6 +63,16 @@ def contested_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return possible_matches(rows, repeated, keys)
 
 
+def split_contested(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may repeat, and those that are certainly alone with theirs.
+
+    Only a hash of each key is shuffled, so both parts stay where they lie.
+    """
+    own = F.xxhash64(*keys)
+    repeated = rows.groupBy(own.alias("hash")).count().where("count > 1").drop("count")
+    return split_by_hash(rows, own, materialize(repeated))
+
+
 def superseded_rows(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
     """Every row that `dedupe_latest` leaves out, spare copies of a winner included.
 

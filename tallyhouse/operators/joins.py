@@ -14,6 +14,9 @@ from tallyhouse.scratch import materialize
 # Keys are broadcast, as 64-bit hashes, only while there are no more than this many.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# The most 64-bit words that a broadcast Bloom filter has, however many keys it stands for.
+MAX_FILTER_WORDS = 2_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -78,6 +81,41 @@ def possible_matches(
     return rows
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of `wanted`, and the others. Null keys are equal."""
+    # Equal values have equal hashes only under the same type.
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        return rows, rows.limit(0)
+    return split_by_hash(rows, F.xxhash64(*keys), wanted.select(F.xxhash64(*keys)))
+
+
+def split_by_hash(
+    rows: DataFrame, own: Column, hashes: DataFrame, max_words: int = MAX_FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `own` 64-bit hash may be among the hashes, and those whose hash is not.
+
+    Each row is in exactly one part, and none is shuffled. The hashes are broadcast as a Bloom
+    filter of bounded size; the fuller that gets, the more other rows fall into the first part.
+    """
+    words = min(hashes.count() // 3 + 1024, max_words)
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 18), F.lit(words))
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+        return a.bitwiseOR(b).bitwiseOR(c)
+
+    given = F.col("hash")
+    by_word = hashes.toDF("hash").groupBy(word(given).alias("_word"))
+    bloom = F.broadcast(by_word.agg(F.bit_or(bits(given)).alias("_bits")))
+    is_set = (word(own) == F.col("_word")) & (F.col("_bits").bitwiseAND(bits(own)) == bits(own))
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
+
+
 def latest_before(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:

@@ -17,7 +17,7 @@ RUNTIME_DEFAULTS = {
     # A table has about one folder a month; listing ten years of them needs no Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Write a task's months to their files side by side instead of sorting its rows by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Let the row groups of a file of a few megabytes be read by different tasks.
     "spark.sql.files.openCostInBytes": "1m",
 }

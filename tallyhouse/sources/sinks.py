@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.operators.joins import lookup, possible_matches, split_by_keys
 from tallyhouse.operators.merge import ACTION, Upsert
 from tallyhouse.operators.schema import OnSchemaChange, conform
 from tallyhouse.sources.tables import FILE, UNDATED, Table, TableVersion
@@ -57,20 +57,29 @@ class Removal:
         also_dropped: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        clustered: bool = False,
     ) -> None:
         """Remove the keys and add the rows. Only the files that hold a key are written anew.
 
         While the keys can be broadcast, the other rows of those files move without a shuffle.
-        Beyond that the join scatters them by key, so they are gathered by month again.
+        Beyond that a Bloom filter lets most of them do so. The join scatters the rest by key, so
+        they are gathered by month again, and with them the new rows unless those are `clustered`.
         """
         held, names = conform(stored.read_parts(self.files), rows.schema), self.keys.columns
         carried = None
         if self.key_bytes > max_broadcast_bytes:
-            rows = rows.unionByName(lookup(held, self.keys, names, "left_anti", nulls_match=True))
+            if table.lie_together(held):
+                held, carried = split_by_keys(held, self.keys, names)
+            staying = lookup(held, self.keys, names, "left_anti", nulls_match=True)
+            if clustered:
+                staying = conform(table.cluster(staying), rows.schema)
+            rows = rows.unionByName(staying)
         elif self.files:
             carried = lookup(held, F.broadcast(self.keys), names, "left_anti", nulls_match=True)
         dropped = [*self.files, *also_dropped]
-        table.replace_parts(rows, dropped, carried=carried, base=stored, notes=notes)
+        table.replace_parts(
+            rows, dropped, carried=carried, base=stored, notes=notes, clustered=clustered
+        )
 
 
 def _bytes(keys: Sequence[str]) -> Column:
@@ -79,12 +88,17 @@ def _bytes(keys: Sequence[str]) -> Column:
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, notes: Mapping[str, Any] | None = None
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    notes: Mapping[str, Any] | None = None,
+    *,
+    clustered: bool = False,
 ) -> None:
     """Remove all stored rows of some distinct keys, nulls as equal, and add the rows."""
     stored = table.version()
     nearby = possible_matches(stored.read(with_file=True), keys, keys.columns)
-    Removal.of(keys, nearby).write(table, stored, rows, notes=notes)
+    Removal.of(keys, nearby).write(table, stored, rows, notes=notes, clustered=clustered)
 
 
 def set_aside_once(quarantine: Table, rows: DataFrame, target: TableVersion) -> None:
@@ -100,7 +114,8 @@ def set_aside_once(quarantine: Table, rows: DataFrame, target: TableVersion) ->
         stale = set(quarantine.version(written_in).parts).difference(earlier)
     number = quarantine.version().number + 1 if quarantine.exists() else 1
     notes = {target.path: (target.number, number)}
-    quarantine.append(rows, widen=True, instead_of=stale, notes=notes)
+    clustered = quarantine.lie_together(rows)
+    quarantine.append(rows, widen=True, instead_of=stale, notes=notes, clustered=clustered)
 
 
 def merge_into(
@@ -152,6 +167,7 @@ def merge_into(
         also_dropped=() if undated is None else stored.parts_of([UNDATED]),
         notes=notes,
         max_broadcast_bytes=max_broadcast_bytes,
+        clustered=table.lie_together(rows),
     )
     return outcome
 

@@ -40,6 +40,9 @@ UNDATED = None
 # The column that says, on request, in which of a table's files a row lies.
 FILE = "_file"
 
+# Rows are written where they lie only if that gives files of this many rows on average.
+MIN_ROWS_PER_FILE = 10_000
+
 _MONTH_FOLDER = re.compile(rf"/{PERIOD[0]}=(\d+)/{PERIOD[1]}=(\d+)")
 
 # Numeric types, each wider than those before it.
@@ -157,6 +160,16 @@ class Table:
         """The rows as they are shuffled for a write: small months together, large ones split."""
         return self._with_period(rows).hint("rebalance", *PERIOD) if self.dated_by else rows
 
+    def lie_together(self, rows: DataFrame) -> bool:
+        """Whether the rows would give files of a fair size without being shuffled by month.
+
+        This reads their dates once, and counts the months in each partition.
+        """
+        if self.dated_by is None:
+            return False
+        files = self._with_period(rows).groupBy(F.spark_partition_id(), *PERIOD).count()
+        return files.agg(F.zeroifnull(F.avg("count"))).head()[0] >= MIN_ROWS_PER_FILE
+
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows. An existing table is left alone."""
         if not self.exists():
@@ -180,6 +193,7 @@ class Table:
         widen: bool = False,
         instead_of: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Add rows without checking any key, perhaps `instead_of` some parts.
 
@@ -187,7 +201,7 @@ class Table:
         stored one is refused, unless both are numbers and `widen` lets the wider type prevail.
         """
         if not self.exists():
-            self.replace(rows, notes=notes)
+            self.replace(rows, notes=notes, clustered=clustered)
             return
         stored, offered = self.read(months=()), dict(rows.dtypes)
         for name, kind in stored.dtypes:
@@ -195,7 +209,7 @@ class Table:
             if len(kinds) > 1 and not (widen and kinds.issubset(_WIDENING)):
                 raise LayoutMismatch(f"{self.path} stores {name} as {kind}, not {offered[name]}")
         extended = stored.unionByName(rows, allowMissingColumns=True)
-        self.replace_parts(extended, instead_of, notes=notes)
+        self.replace_parts(extended, instead_of, notes=notes, clustered=clustered)
 
     def replace_months(
         self,
@@ -204,10 +218,11 @@ class Table:
         *,
         base: TableVersion | None = None,
         notes: Mapping[str, Any] | None = None,
+        clustered: bool = False,
     ) -> None:
         """`replace_parts` for all that is stored of some months."""
         base = base or self.version()
-        self.replace_parts(rows, base.parts_of(months), base=base, notes=notes)
+        self.replace_parts(rows, base.parts_of(months), base=base, notes=notes, clustered=clustered)
 
     def replace_parts(
         self,
@@ -217,12 +232,13 @@ class Table:
         carried: DataFrame | None = None,
         base: TableVersion | None = None,
         notes: Mapping[str, Any] | None = None,
+        clustered: bool = False,
     ) -> None:
         """In one step, drop some folders and files and add the rows, of whichever month.
 
         The `carried` rows are added too. They must lie together by month already, and are written
-        without a shuffle. If the change was worked out from a version, name it as `base`: the
-        write then fails if another has come between.
+        without a shuffle, as are all rows if `clustered`. If the change was worked out from a
+        version, name it as `base`: the write then fails if another has come between.
 
         The table takes the rows' schema. All other files stay, unless a column is removed or
         retyped; then they are converted in the same step.
@@ -233,7 +249,8 @@ class Table:
         if SchemaChange.between(base.schema, rows.schema).needs_rewrite:
             copied.append(conform(base.read_parts(kept), rows.schema))
             kept = []
-        placed = reduce(DataFrame.unionByName, map(self._with_period, copied), self.cluster(rows))
+        added = self._with_period(rows) if clustered else self.cluster(rows)
+        placed = reduce(DataFrame.unionByName, map(self._with_period, copied), added)
         number = base.number + 1
         parts = kept + self._write_files(placed, number)
         self._publish(number, rows.schema, parts, {**base.notes, **(notes or {})})
@@ -287,7 +304,8 @@ class Table:
 
     def _write_files(self, rows: DataFrame, number: int) -> list[str]:
         write = _write_folder(number, uuid4().hex)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=PERIOD if self.dated_by else None)
+        folders = PERIOD if self.dated_by else None
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=folders, compression="zstd")
         return self._data_folders(write)
 
     def _publish(

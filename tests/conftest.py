@@ -30,6 +30,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def small_files(monkeypatch):
+    """Have small tables written the way large ones are."""
+    monkeypatch.setattr("tallyhouse.sources.tables.MIN_ROWS_PER_FILE", 10)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
