@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD, month_label, period_columns, utc_date
 from tallyhouse.functions.money import exact_sum
-from tallyhouse.operators.compare import count_on_each_side, side_by_side
+from tallyhouse.operators.compare import count_on_each_side, side_by_side, without_equal_groups
 from tallyhouse.operators.joins import lookup, possible_matches
 from tallyhouse.operators.periods import (
     YEAR_AND_MONTH,
@@ -23,7 +23,7 @@ from tallyhouse.operators.periods import (
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.schema import conform
 from tallyhouse.plans.marts import FACT_INPUTS, fact_sales
-from tallyhouse.plans.processed import PROCESSED_AT, processed_columns
+from tallyhouse.plans.processed import PROCESSED_AT, settled_columns
 from tallyhouse.plans.staging import LAYOUT_V1, Layout, stg_sales
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import LANDING, LANDING_KEY, invoice_time, with_period
@@ -172,12 +172,16 @@ def layer_reconciliation(
 
 
 def incremental_drift(landed: DataFrame, fact: DataFrame, layout: Layout = LAYOUT_V1) -> DataFrame:
-    """The facts that the stored table has more or less often than a full rebuild would give."""
+    """The facts that the stored table has more or less often than a full rebuild would give.
+
+    Every invoice is compared by a checksum of its facts, and those that differ fact by fact.
+    """
     now = datetime.now(UTC)
-    lines = processed_columns(stg_sales(landed, now, layout), now, FACT_INPUTS)
+    lines = settled_columns(stg_sales(landed, now, layout), now, FACT_INPUTS)
     values = [name for name in fact.columns if name != PROCESSED_AT]
     rebuilt = conform(fact_sales(lines), fact.schema)
-    counts = count_on_each_side(values, incremental_rows=fact, rebuilt_rows=rebuilt)
+    stored, rebuilt = without_equal_groups(fact[values], rebuilt[values], ["invoice_no"])
+    counts = count_on_each_side(values, incremental_rows=stored, rebuilt_rows=rebuilt)
     return counts.where("incremental_rows != rebuilt_rows")
 
 

@@ -8,6 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import quoted
+from tallyhouse.operators.joins import split_by_hash
+from tallyhouse.scratch import materialize
+
 
 def side_by_side(by: Sequence[str], *parts: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
     """One row per group with the named aggregates of every part, 0 where a part lacks the group.
@@ -28,3 +32,23 @@ def count_on_each_side(by: Sequence[str], **sides: DataFrame) -> DataFrame:
     tagged = (rows.select(*by, F.lit(i).alias("_side")) for i, rows in enumerate(sides.values()))
     counts = (F.count_if(F.col("_side") == i).alias(name) for i, name in enumerate(sides))
     return reduce(DataFrame.unionByName, tagged).groupBy(*by).agg(*counts)
+
+
+def without_equal_groups(
+    left: DataFrame, right: DataFrame, by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Two tables of one schema without most groups in which they agree. The others stay whole.
+
+    Only a checksum of each group is shuffled: its number of rows and the sum of their 64-bit
+    hashes. The chance that a differing group passes for equal is about one in 2 ** 64.
+    """
+    columns = [F.col(quoted(name)) for name in left.columns]
+    # The hash skips nulls, so it has to be told where they are.
+    content = F.xxhash64(*columns, *map(F.isnull, columns))
+    terms = (F.lit(1), F.shiftright(content, 32), content.bitwiseAND(0xFFFFFFFF) - (1 << 31))
+    group, names = F.xxhash64(*by), ("rows", "high", "low")
+    signed = left.select(group, *terms).union(right.select(group, *(-term for term in terms)))
+    differs = reduce(lambda a, b: a | b, (F.sum(name) != 0 for name in names))
+    balances = signed.toDF("hash", *names).groupBy("hash").agg(differs.alias("differs"))
+    unequal = materialize(balances.where("differs").select("hash"))
+    return split_by_hash(left, group, unequal)[0], split_by_hash(right, group, unequal)[0]

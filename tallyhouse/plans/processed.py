@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.functions.money import gross_amount, net_amount, total_amount
 from tallyhouse.operators.clean import audit_stamp, drop_negative
-from tallyhouse.operators.dedupe import Precedence, dedupe_latest
+from tallyhouse.operators.dedupe import Precedence, dedupe_latest, split_contested
 from tallyhouse.operators.quality import FLAG, VALID, is_valid, keep_valid
 from tallyhouse.plans.staging import LINE_KEY, STAGED_AT
+from tallyhouse.scratch import materialize
 
 PROCESSED_AT = "processed_at"
 
@@ -103,6 +104,13 @@ def processed_columns(staged: DataFrame, run_time: datetime, columns: Sequence[s
     return enrich(valid_winners(staged, columns), run_time).select(*columns)
 
 
+def settled_columns(staged: DataFrame, run_time: datetime, columns: Sequence[str]) -> DataFrame:
+    """`processed_columns` with repeated keys decided now. No other row is shuffled or sorted."""
+    contested, alone = split_contested(staged, LINE_KEY)
+    winners = materialize(processed_columns(contested, run_time, columns))
+    return enrich(keep_valid(alone), run_time).select(*columns).union(winners)
+
+
 def without_negatives(processed: DataFrame) -> DataFrame:
     """The stricter processed layer, which has no negative quantities or prices."""
     return drop_negative(processed, _SIGNED)
