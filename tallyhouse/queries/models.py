@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.daily import REQUIRED_COLUMNS, SALES_CHECKS
-from tallyhouse.jobs.models import rebuild_dimension, update_fact, update_processed, update_staging
+from tallyhouse.jobs.models import (
+    lines_to_store,
+    rebuild_dimension,
+    update_fact,
+    update_processed,
+    update_staging,
+)
 from tallyhouse.operators import checks
 from tallyhouse.plans.processed import without_negatives
 from tallyhouse.queries.dataset import FIRST_RUN, Dataset, scratch_warehouse
@@ -34,7 +40,9 @@ def processed_sales(
 def warehouse_with_processed(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that holds the processed table of the first build and nothing else."""
     warehouse = scratch_warehouse(spark)
-    warehouse.processed_sales.replace(Dataset(spark, data_dir).processed())
+    table = warehouse.processed_sales
+    lines, clustered = lines_to_store(table, Dataset(spark, data_dir).staged(), FIRST_RUN)
+    table.replace(lines, clustered=clustered)
     return warehouse
 
 
