@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.models import rebuild_dimension, update_fact
 from tallyhouse.jobs.progress import Progress
 from tallyhouse.operators.dedupe import dedupe_latest
-from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.operators.joins import lookup, possible_matches, split_by_keys
 from tallyhouse.operators.schema import conform
 from tallyhouse.plans.marts import DIMENSIONS
 from tallyhouse.plans.processed import (
@@ -57,6 +57,7 @@ def restate(
 
     with Workspace() as work:
         nearby = possible_matches(_versions_on_record(warehouse, stored, is_line), staged, LINE_KEY)
+        nearby, _ = split_by_keys(nearby, staged, LINE_KEY)
         rivals = work.keep(of_keys(nearby, staged.select(*LINE_KEY).distinct()))
         # The file is the last tie-breaker, so a version on record beats its own resent copy.
         versions = staged.unionByName(rivals, allowMissingColumns=True)
