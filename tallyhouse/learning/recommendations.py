@@ -8,16 +8,16 @@ scored against the whole range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import PERIOD
 from tallyhouse.learning.features import split_latest_month
 from tallyhouse.operators.clean import drop_null_keys
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import running_totals, top_per_group
-from tallyhouse.operators.repeat import repeat_rows
+from tallyhouse.operators.ordering import running_totals
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_width
 
 # The columns of the processed lines that the model reads.
 INPUTS = ("customer_id", "stock_code", "category", "quantity", "invoice_date", *PERIOD)
@@ -32,6 +32,15 @@ _USUAL_PURCHASES = 10.0
 # The list that holds all products. Category lists are named with a prefix and cannot collide.
 _ALL = "all"
 
+# These rows compress so well that their bytes say little of the memory that a task needs for them.
+_ROWS_PER_TASK = 500_000
+
+# A customer's purchases are gathered for this many places of a list at a time.
+_RUN_LENGTH = 4096
+
+# The most rows, from the tops of all lists together, that are broadcast.
+_BROADCAST_PLACES = 50_000
+
 
 def product_recommendations(processed: DataFrame, limit: int = 10) -> DataFrame:
     """Rank `limit` unbought products for every customer, learning from all but the latest month."""
@@ -45,26 +54,72 @@ def product_recommendations(processed: DataFrame, limit: int = 10) -> DataFrame:
     )
     lists = materialize(_ranked_lists(bought))
 
-    shelves = lists.where(F.col("list") != _ALL).select("stock_code", "shelf")
-    owned = lookup(bought.drop("shelf"), shelves, ["stock_code"], "inner")
-    tastes = _on_both_lists(owned).groupBy("customer_id", "list").agg(F.count("*").alias("owned"))
+    tastes = materialize(_tastes(bought, lists, limit))
+    places = tastes.select("customer_id", "list", "owned", F.explode("free").alias("place"))
 
-    # The first `owned + limit` places of a list must include its best `limit` unbought products.
-    places = repeat_rows(tastes, ["customer_id"], F.col("owned") + limit, "place")
-    candidates = lookup(places, lists, ["list", "place"], "inner")
+    # Nearly all customers ask for the same few places, which therefore come to them.
+    is_top = F.col("place") <= _BROADCAST_PLACES // max(lists.where("place = 1").count(), 1)
+    spot = ["list", "place"]
+    near = lookup(places.where(is_top), F.broadcast(lists.where(is_top)), spot, "inner")
+    candidates = near.union(lookup(places.where(~is_top), lists.where(~is_top), spot, "inner"))
     evidence = F.when(F.col("list") != _ALL, F.col("owned")).otherwise(0) / _USUAL_PURCHASES
     score = F.col("overall_share") + evidence * F.col("list_share")
     pair = ["customer_id", "stock_code"]
-    unbought = (
-        candidates.select(*pair, score.alias("score"))
-        .unionByName(bought.select(*pair, F.lit(True).alias("bought")), allowMissingColumns=True)
-        .groupBy(*pair)
-        .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
-        .where(F.isnull("bought"))
+    scored = candidates.select(*pair, score.alias("score"))
+    by_customer = _spread(scored, tastes.count() * limit, "customer_id")
+    unbought = by_customer.groupBy(*pair).agg(F.max("score").alias("score"))
+    ordered = F.sort_array(F.collect_list(F.struct(-F.col("score"), "stock_code", "score")))
+    best = unbought.groupBy("customer_id").agg(F.slice(ordered, 1, limit).alias("best"))
+    return best.select("customer_id", F.posexplode("best").alias("ahead", "product")).selectExpr(
+        "customer_id", "ahead + 1 AS recommendation_rank", "product.stock_code", "product.score"
+    )
+
+
+def _tastes(bought: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """Per customer and list, the number of products `owned` and the first `limit` `free` places.
+
+    Lists are searched run by run, so no task gathers all purchases of a large customer.
+    """
+    spots = lists.groupBy("stock_code").agg(F.collect_list(F.struct("list", "place")).alias("on"))
+    owned = (
+        lookup(bought.select("customer_id", "stock_code"), spots, ["stock_code"], "inner")
+        .select("customer_id", F.inline("on"))
+        .withColumn("run", F.floor((F.col("place") - 1) / _RUN_LENGTH))
+    )
+
+    def opening(run: Column, length: Column) -> Column:
+        before = run * _RUN_LENGTH
+        return F.sequence(before + 1, before + F.least(length, F.lit(_RUN_LENGTH)))
+
+    def free_in(run: Column) -> Column:
+        return F.coalesce(F.try_element_at("free", run), opening(run, F.lit(limit)))
+
+    # The first `n + limit` places include the first `limit` free ones, if `n` are taken.
+    untaken = F.array_except(opening(F.col("run"), F.size("taken") + limit), "taken")
+    last_run = F.floor((F.col("owned") + limit - 1) / _RUN_LENGTH)
+    free = F.flatten(F.transform(F.sequence(F.lit(0), last_run), free_in))
+    size, taste = 2 * bought.count(), ["customer_id", "list"]
+    runs = (
+        _spread(owned, size, *taste, "run")
+        .groupBy(*taste, "run")
+        .agg(F.collect_list("place").alias("taken"))
+        .withColumns({"owned": F.size("taken"), "free": F.slice(untaken, 1, limit)})
+        # Most runs open with free places, which need not be listed.
+        .withColumn("free", F.nullif("free", opening(F.col("run"), F.lit(limit))))
+        .drop("taken")
     )
-    order = [F.desc("score"), "stock_code"]
-    best = top_per_group(unbought, ["customer_id"], order, limit, "recommendation_rank")
-    return best.select("customer_id", "recommendation_rank", "stock_code", "score")
+    listed = F.collect_list(F.when(F.isnotnull("free"), F.struct("run", "free")))
+    return (
+        _spread(runs, size, *taste)
+        .groupBy(*taste)
+        .agg(F.sum("owned").alias("owned"), F.map_from_entries(listed).alias("free"))
+        .withColumn("free", F.slice(free, 1, limit))
+    )
+
+
+def _spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Deal up to `size` rows by their keys to as many tasks as keep each one's share small."""
+    return rows.repartition(max(shuffle_width(rows.sparkSession), size // _ROWS_PER_TASK), *keys)
 
 
 def _on_both_lists(products: DataFrame) -> DataFrame:

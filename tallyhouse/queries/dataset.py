@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.plans.processed import processed_columns, processed_sales
+from tallyhouse.plans.processed import processed_columns, processed_sales, settled_columns
 from tallyhouse.plans.staging import stg_sales
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import apply_defaults
@@ -74,7 +74,8 @@ class Dataset:
 
     def processed_once(self, *columns: str) -> DataFrame:
         """Some columns of the processed lines, kept for a report that reads them several times."""
-        return materialize(self.processed(*columns))
+        columns = columns or self.processed().columns
+        return materialize(settled_columns(self.staged(), FIRST_RUN, columns))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

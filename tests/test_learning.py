@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.learning import recommendations
 from tallyhouse.learning.demand import demand_forecast
 from tallyhouse.learning.recommendations import product_recommendations
 from tallyhouse.learning.returns import return_risk
@@ -241,6 +242,23 @@ def test_recommendations_are_new_products_that_sell_like_the_best_sellers(spark,
     assert len(hits) >= 0.9 * len(later & baseline)
 
 
+def test_recommendations_take_more_tasks_as_they_grow_and_stay_the_same(spark, monkeypatch):
+    chance = Random(3)
+    purchases = {customer: chance.sample(range(40), customer) for customer in range(1, 41)}
+    records = [
+        sale(f"A{customer}", f"S{code}", customerid=customer, category=f"kind {code % 2}")
+        for customer, codes in purchases.items()
+        for code in codes
+    ]
+    lines = processed(spark, *records, sale("B1", "S1", "2020-02-01"))
+    expected = rows(product_recommendations(lines))
+    for name, value in {"_ROWS_PER_TASK": 50, "_RUN_LENGTH": 4, "_BROADCAST_PLACES": 9}.items():
+        monkeypatch.setattr(recommendations, name, value)
+    ranked = product_recommendations(lines)
+    assert rows(ranked) == expected and ranked.rdd.getNumPartitions() > 20
+    assert len(expected) == sum(min(10, 40 - len(codes)) for codes in purchases.values())
+
+
 def test_recommendations_follow_taste_and_end_when_the_range_is_exhausted(spark):
     purchases = {1: ["toy1", "toy2"], 2: ["pan1", "pan2"], 3: ["toy1", "toy2", "toy3"]}
     purchases[3] += ["pan1", "pan2", "pan3"]
