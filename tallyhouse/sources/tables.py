@@ -43,6 +43,10 @@ FILE = "_file"
 # Rows are written where they lie only if that gives files of this many rows on average.
 MIN_ROWS_PER_FILE = 10_000
 
+# Parquet spells out every value once a column's dictionary outgrows this. Its default of 1 MB
+# holds only some 30,000 product names.
+DICTIONARY_BYTES = 8 << 20
+
 _MONTH_FOLDER = re.compile(rf"/{PERIOD[0]}=(\d+)/{PERIOD[1]}=(\d+)")
 
 # Numeric types, each wider than those before it.
@@ -305,7 +309,8 @@ class Table:
     def _write_files(self, rows: DataFrame, number: int) -> list[str]:
         write = _write_folder(number, uuid4().hex)
         folders = PERIOD if self.dated_by else None
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=folders, compression="zstd")
+        writer = rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES)
+        writer.parquet(f"{self.path}/{write}", partitionBy=folders, compression="zstd")
         return self._data_folders(write)
 
     def _publish(
