@@ -43,6 +43,10 @@ FILE = "_file"
 # Rows are written where they lie only if that gives files of this many rows on average.
 MIN_ROWS_PER_FILE = 10_000
 
+# A merge rewrites whole files, so this bounds what one overwritten row costs, however large its
+# month. The session's `spark.sql.files.maxRecordsPerFile`, if set, takes its place.
+MAX_ROWS_PER_FILE = 250_000
+
 # Parquet spells out every value once a column's dictionary outgrows this. Its default of 1 MB
 # holds only some 30,000 product names.
 DICTIONARY_BYTES = 8 << 20
@@ -310,6 +314,8 @@ class Table:
         write = _write_folder(number, uuid4().hex)
         folders = PERIOD if self.dated_by else None
         writer = rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES)
+        if not int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")):
+            writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(f"{self.path}/{write}", partitionBy=folders, compression="zstd")
         return self._data_folders(write)
 

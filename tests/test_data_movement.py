@@ -13,6 +13,7 @@ from tallyhouse.plans.marts import fact_sales
 from tallyhouse.plans.processed import PROCESSED_AT, processed_sales
 from tallyhouse.plans.staging import LINE_KEY
 from tallyhouse.sources.sinks import merge_into
+from tallyhouse.sources.tables import Table
 from tests.support import day, landed, rows, sale, shuffles_of, write_export
 
 LAYERS = ("stg_sales", "processed_sales", "fact_sales")
@@ -92,3 +93,13 @@ def test_a_new_month_is_merged_in_from_where_it_lies(spark, warehouse):
     land_records(landed(spark, *wide_sales("B", "2020-02-05")).coalesce(1), warehouse)
     assert share_shuffled(spark, lambda: run_models(warehouse, day(2), select=LAYERS)) < 0.25
     assert_layers_agree(warehouse, LINES + 2)
+
+
+def test_one_overwritten_row_does_not_rewrite_a_large_month(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "month"), lambda: F.col("day"))
+    month = spark.range(0, 600_000, 1, 1).selectExpr("id", "DATE'2020-01-05' AS day", "0 AS value")
+    table.replace(month, clustered=True)
+    before = set(table.read().inputFiles())
+    merge_into(table, month.where("id = 7").withColumn("value", F.lit(1)), ["id"])
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() <= 250_000
+    assert rows(table.read().groupBy("value").count()) == [(0, 599_999), (1, 1)]
