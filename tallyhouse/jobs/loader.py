@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.audits.reconciliation import load_run_report
@@ -55,9 +55,9 @@ def _landing_time() -> Column:
 class Loader:
     """Reads an export once, then lands its missing months one at a time.
 
-    The single pass over the text sorts the records into a scratch table by month, so each run
-    reads only what it lands. A month that is already loaded is reduced to one row where its lines
-    are read. Lines that can never land are quarantined.
+    The single pass over the text writes the records to a scratch table by month, without a shuffle,
+    so each run reads only what it lands. A month that is already loaded is only noted in passing,
+    and takes one row there. Lines that can never land are quarantined.
     """
 
     def __init__(self, export_path: str, warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -66,15 +66,18 @@ class Loader:
 
         lines = export.read_export(warehouse.spark, export_path)
         rejected = F.isnotnull("reason")
-        wanted = ~in_months(self._loaded_before)
         sorted_out = lines.withColumns(period_columns(_landing_time())).select(
             *PERIOD,
-            F.when(wanted, F.struct(*LANDING.names)).alias("record"),
+            F.struct(*LANDING.names).alias("record"),
             F.when(rejected, F.struct("source_file", "csv_text", "reason")).alias("reject"),
-            F.when(wanted, F.monotonically_increasing_id()).alias("serial"),
         )
+        seen = Observation()
+        noted = sorted_out.observe(seen, F.collect_set(F.array(*PERIOD)).alias("months"))
         self._export = Table(warehouse.spark, scratch_path(warehouse.spark), _landing_time)
-        self._export.replace(sorted_out.distinct().drop("serial"))
+        self._export.replace(noted.where(~in_months(self._loaded_before)), clustered=True)
+        if loaded := self._loaded_before & {Month.of(*period) for period in seen.get["months"]}:
+            periods = F.array(*(F.struct(*map(F.lit, month)) for month in loaded))
+            self._export.append(warehouse.spark.range(1).select(F.inline(periods)).toDF(*PERIOD))
 
         rejects = self._export.read([UNDATED]).select("reject.*")
         quarantine_lines(rejects, warehouse.rejected_lines, strict=strict)

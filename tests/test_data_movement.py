@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.loader import land_records
+from tallyhouse.jobs.loader import land_records, load_next_month
 from tallyhouse.jobs.models import run_models
 from tallyhouse.jobs.reload import reload_months
 from tallyhouse.operators.joins import split_by_hash
@@ -103,3 +103,12 @@ def test_one_overwritten_row_does_not_rewrite_a_large_month(spark, tmp_path):
     merge_into(table, month.where("id = 7").withColumn("value", F.lit(1)), ["id"])
     assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() <= 250_000
     assert rows(table.read().groupBy("value").count()) == [(0, 599_999), (1, 1)]
+
+
+def test_a_month_of_the_export_lands_without_shuffling_its_records(spark, warehouse, tmp_path):
+    loaded, records = sale("A1", "S1"), wide_sales("B", "2020-02-05")
+    land_records(landed(spark, loaded), warehouse)
+    export, runs = write_export(tmp_path / "export" / "sales.csv", loaded, *records), []
+    assert share_shuffled(spark, lambda: runs.append(load_next_month(export, warehouse))) < 0.25
+    assert (runs[0].uploaded_rows, runs[0].skipped_months) == (len(records), 1)
+    assert rows(warehouse.raw_sales.read()) == rows(landed(spark, loaded, *records))
