@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.clean import drop_null_keys
 from tallyhouse.operators.compare import side_by_side
-from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.operators.joins import lookup, possible_matches, split_by_keys
 from tallyhouse.operators.repeat import repeat_rows
 from tallyhouse.scratch import materialize
 
@@ -62,6 +62,14 @@ class Upsert:
         nearby = possible_matches(target, source, keys)
         return cls(source, keys, materialize(match_keys(nearby, source, keys, *of_target)))
 
+    def split(self) -> tuple[Upsert, DataFrame]:
+        """The upsert of the source rows that may match, and the others as they are inserted.
+
+        Those others need no join, however many matches there are.
+        """
+        near, far = split_by_keys(self.source, self.matches, self.keys)
+        return Upsert(near, self.keys, self.matches), far.withColumn(ACTION, F.lit(INSERTED))
+
     def _by_keys(self, rows: DataFrame, condition: str, how: str) -> DataFrame:
         return lookup(rows, self.matches.where(condition).select(*self.keys), self.keys, how)
 

@@ -147,17 +147,22 @@ def merge_into(
     upsert = Upsert.against(searched, source, keys, F.collect_set(FILE).alias("files"))
 
     outcome, keys_updated, removal = _summarize(upsert)
-    if outcome.rows_set_aside:
-        if strict or set_aside is None:
-            raise AmbiguousMerge(
-                f"{outcome.rows_set_aside} source rows compete for stored keys of {table.path}"
-            )
-        set_aside_once(set_aside, upsert.ambiguous(), stored)
+    if outcome.rows_set_aside and (strict or set_aside is None):
+        raise AmbiguousMerge(
+            f"{outcome.rows_set_aside} source rows compete for stored keys of {table.path}"
+        )
 
     # While every match is one row to one row and none needs marking, the source is written as is.
-    rows = source
+    rows, clustered = source, table.lie_together(source)
     if outcome.rows_set_aside or outcome.rows_updated > keys_updated or ACTION in source.columns:
-        rows = upsert.written().select(*source.columns)
+        if clustered:
+            upsert, unmatched = upsert.split()
+            decided = table.cluster(upsert.written()).select(*source.columns)
+            rows = unmatched.select(*source.columns).union(decided)
+        else:
+            rows = upsert.written().select(*source.columns)
+    if outcome.rows_set_aside:
+        set_aside_once(set_aside, upsert.ambiguous(), stored)
     if undated is not None:
         rows = rows.unionByName(conform(undated, source.schema))
     removal.write(
@@ -167,7 +172,7 @@ def merge_into(
         also_dropped=() if undated is None else stored.parts_of([UNDATED]),
         notes=notes,
         max_broadcast_bytes=max_broadcast_bytes,
-        clustered=table.lie_together(rows),
+        clustered=clustered,
     )
     return outcome
 

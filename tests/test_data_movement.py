@@ -11,7 +11,7 @@ from tallyhouse.jobs.reload import reload_months
 from tallyhouse.operators.joins import split_by_hash
 from tallyhouse.plans.marts import fact_sales
 from tallyhouse.plans.processed import PROCESSED_AT, processed_sales
-from tallyhouse.plans.staging import LINE_KEY
+from tallyhouse.plans.staging import LINE_KEY, stg_sales
 from tallyhouse.sources.sinks import merge_into
 from tallyhouse.sources.tables import Table
 from tests.support import day, landed, rows, sale, shuffles_of, write_export
@@ -112,3 +112,18 @@ def test_a_month_of_the_export_lands_without_shuffling_its_records(spark, wareho
     assert share_shuffled(spark, lambda: runs.append(load_next_month(export, warehouse))) < 0.25
     assert (runs[0].uploaded_rows, runs[0].skipped_months) == (len(records), 1)
     assert rows(warehouse.raw_sales.read()) == rows(landed(spark, loaded, *records))
+
+
+def test_ambiguous_rows_do_not_send_a_whole_source_through_joins(spark, warehouse, settings):
+    stored = [sale("B1", "S1"), sale("B2", "S1"), sale("B2", "S1")]
+    records = wide_sales("B", "2020-02-05")
+    land_records(landed(spark, *stored), warehouse)
+    run_models(warehouse, day(1), select=LAYERS[:1])
+    land_records(landed(spark, *records).coalesce(1), warehouse)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert share_shuffled(spark, lambda: run_models(warehouse, day(1), select=LAYERS[:1])) < 0.25
+
+    clear = [line for line in records if (line["invoiceno"], line["stockcode"]) != ("B1", "S1")]
+    expected = stg_sales(landed(spark, stored[0], records[2], *clear), day(1))
+    assert rows(warehouse.stg_sales.read()) == rows(expected)
+    assert rows(warehouse.ambiguous_rows.read(), *LINE_KEY) == [("B1", "S1")] * 3
