@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.clean import drop_null_keys
 from tallyhouse.operators.compare import side_by_side
-from tallyhouse.operators.joins import lookup, possible_matches, split_by_keys
+from tallyhouse.operators.joins import MAX_BROADCAST_KEYS, lookup, possible_matches, split_by_keys
 from tallyhouse.operators.repeat import repeat_rows
 from tallyhouse.scratch import materialize
 
@@ -59,7 +59,10 @@ class Upsert:
         cls, target: DataFrame, source: DataFrame, keys: Sequence[str], *of_target: Column
     ) -> Upsert:
         """Match the keys now. Target rows that cannot match are left out before the shuffle."""
-        nearby = possible_matches(target, source, keys)
+        nearby = possible_matches(target, source, keys, MAX_BROADCAST_KEYS)
+        # So many keys are applied only as ranges, which let in the neighbours of every old key.
+        if source.count() > MAX_BROADCAST_KEYS:
+            nearby, _ = split_by_keys(nearby, source, keys)
         return cls(source, keys, materialize(match_keys(nearby, source, keys, *of_target)))
 
     def split(self) -> tuple[Upsert, DataFrame]:

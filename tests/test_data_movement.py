@@ -9,6 +9,7 @@ from tallyhouse.jobs.loader import land_records, load_next_month
 from tallyhouse.jobs.models import run_models
 from tallyhouse.jobs.reload import reload_months
 from tallyhouse.operators.joins import split_by_hash
+from tallyhouse.operators.merge import Upsert
 from tallyhouse.plans.marts import fact_sales
 from tallyhouse.plans.processed import PROCESSED_AT, processed_sales
 from tallyhouse.plans.staging import LINE_KEY, stg_sales
@@ -127,3 +128,12 @@ def test_ambiguous_rows_do_not_send_a_whole_source_through_joins(spark, warehous
     expected = stg_sales(landed(spark, stored[0], records[2], *clear), day(1))
     assert rows(warehouse.stg_sales.read()) == rows(expected)
     assert rows(warehouse.ambiguous_rows.read(), *LINE_KEY) == [("B1", "S1")] * 3
+
+
+def test_a_large_source_is_matched_without_the_neighbours_of_its_keys(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.merge.MAX_BROADCAST_KEYS", 600)
+    history, found = spark.range(100_000, 150_000), []
+    source = history.where("id % 50 = 0")
+    shuffles = shuffles_of(spark, lambda: found.append(Upsert.against(history, source, ["id"])))
+    assert sum(count for count, _ in shuffles) < 5000
+    assert rows(found[0].matches) == [(key, 1, 1) for (key,) in rows(source)]
