@@ -28,7 +28,7 @@ from tallyhouse.plans.processed import PROCESSED_AT, enrich, processed_sales, wi
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
 from tallyhouse.scratch import materialized
 from tallyhouse.sources.sinks import SOURCE_VERSION, MergeOutcome, merge_into
-from tallyhouse.sources.tables import UNDATED, Table, TableVersion
+from tallyhouse.sources.tables import COMPRESSION, UNDATED, Table, TableVersion
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -104,7 +104,7 @@ def update_staging(
         table.replace_months(undated, [UNDATED])
         return MergeOutcome()
     # Such records cannot be read by month, so the new ones are picked out once.
-    with materialized(stage(landing).where(~in_months(held))) as new:
+    with materialized(stage(landing).where(~in_months(held)), compression=COMPRESSION) as new:
         is_dated = F.isnotnull("invoice_date")
         return merge(new.where(is_dated), undated=new.where(~is_dated))
 

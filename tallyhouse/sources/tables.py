@@ -47,6 +47,9 @@ MIN_ROWS_PER_FILE = 10_000
 # month. The session's `spark.sql.files.maxRecordsPerFile`, if set, takes its place.
 MAX_ROWS_PER_FILE = 250_000
 
+# The codec of stored tables, and of the copies that large changes pass through.
+COMPRESSION = "zstd"
+
 # Parquet spells out every value once a column's dictionary outgrows this. Its default of 1 MB
 # holds only some 30,000 product names.
 DICTIONARY_BYTES = 8 << 20
@@ -316,7 +319,7 @@ class Table:
         writer = rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES)
         if not int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")):
             writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.parquet(f"{self.path}/{write}", partitionBy=folders, compression="zstd")
+        writer.parquet(f"{self.path}/{write}", partitionBy=folders, compression=COMPRESSION)
         return self._data_folders(write)
 
     def _publish(
