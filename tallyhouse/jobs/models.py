@@ -134,7 +134,7 @@ def update_processed(
         return MergeOutcome()
 
     lines, _ = process(contenders)
-    with materialized(lines.where(in_months(pending))) as batch:
+    with materialized(lines.where(in_months(pending)), compression=COMPRESSION) as batch:
         if run_time <= progress.last_run and not batch.isEmpty():
             raise StaleRunTime(f"the run time must be after the last one, {progress.last_run}")
         notes = progress.after_run(run_time, pending, options.drop_negative)

@@ -19,3 +19,7 @@ def codecs_of_batch(spark, warehouse, layers):
 
 def test_newly_staged_rows_are_kept_compactly(spark, warehouse):
     assert codecs_of_batch(spark, warehouse, ["stg_sales"]) == {"zstd"}
+
+
+def test_newly_processed_lines_are_kept_compactly(spark, warehouse):
+    assert codecs_of_batch(spark, warehouse, ["stg_sales", "processed_sales"]) == {"zstd"}
