@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.models import rebuild_dimension, update_fact
 from tallyhouse.jobs.progress import Progress
-from tallyhouse.operators.dedupe import dedupe_latest
+from tallyhouse.operators.dedupe import dedupe_latest, split_contested
 from tallyhouse.operators.joins import lookup, possible_matches, split_by_keys
 from tallyhouse.operators.schema import conform
 from tallyhouse.plans.marts import DIMENSIONS
@@ -27,7 +27,7 @@ from tallyhouse.plans.processed import (
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, Layout, stage_deliveries
 from tallyhouse.scratch import Workspace
 from tallyhouse.sources.sinks import Removal
-from tallyhouse.sources.tables import FILE, TableVersion
+from tallyhouse.sources.tables import COMPRESSION, FILE, Table, TableVersion
 from tallyhouse.warehouse import Warehouse
 
 
@@ -55,13 +55,14 @@ def restate(
     def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
         return lookup(rows, keys, LINE_KEY, "left_semi", nulls_match=True)
 
-    with Workspace() as work:
+    clustered = table.lie_together(staged)
+    with Workspace(COMPRESSION) as work:
         nearby = possible_matches(_versions_on_record(warehouse, stored, is_line), staged, LINE_KEY)
         nearby, _ = split_by_keys(nearby, staged, LINE_KEY)
         rivals = work.keep(of_keys(nearby, staged.select(*LINE_KEY).distinct()))
         # The file is the last tie-breaker, so a version on record beats its own resent copy.
         versions = staged.unionByName(rivals, allowMissingColumns=True)
-        winners = work.keep(dedupe_latest(versions, LINE_KEY, version_precedence(versions)))
+        winners = work.keep(_winners(table, versions, clustered))
         held = rivals.where(is_line).select(*LINE_KEY, FILE)
         holding = winners.where(is_line & ~is_delivered)
         lost = held.select(*LINE_KEY).exceptAll(holding.select(*LINE_KEY))
@@ -77,7 +78,16 @@ def restate(
             written = won.where(is_line).union(of_keys(holding, removal.keys)).drop(FILE)
             lines = enrich(written, F.coalesce(PROCESSED_AT, F.lit(run_time)))
             notes = progress.after_restating(stored.number, run_time)
-            removal.write(table, stored, lines, notes=notes)
+            removal.write(table, stored, lines, notes=notes, clustered=clustered)
+
+
+def _winners(table: Table, versions: DataFrame, clustered: bool) -> DataFrame:
+    """Each key's best version. Of `clustered` versions, those without a rival are not shuffled."""
+    precedence = version_precedence(versions)
+    if not clustered:
+        return dedupe_latest(versions, LINE_KEY, precedence)
+    contested, alone = split_contested(versions, LINE_KEY)
+    return alone.union(table.cluster(dedupe_latest(contested, LINE_KEY, precedence)))
 
 
 def _versions_on_record(warehouse: Warehouse, lines: TableVersion, is_line: Column) -> DataFrame:

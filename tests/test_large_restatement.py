@@ -5,6 +5,8 @@ from functools import partial
 from tallyhouse.jobs import restatement
 from tallyhouse.jobs.models import run_models
 from tallyhouse.operators.joins import possible_matches
+from tallyhouse.plans.processed import PROCESSED_AT, processed_sales
+from tallyhouse.plans.staging import stage_deliveries
 from tests.support import day, delivered, landed, rows, sale
 from tests.test_data_movement import LAYERS, share_shuffled, wide_sales
 
@@ -18,3 +20,17 @@ def test_only_challenged_lines_are_shuffled(spark, warehouse, settings, monkeypa
     assert share_shuffled(spark, lambda: restatement.restate(warehouse, late, day(3))) < 0.25
     corrected = warehouse.processed_sales.read().where("quantity = 7")
     assert rows(corrected, "invoice_no") == [("A0",), ("A99",)]
+
+
+def test_delivered_lines_without_a_rival_are_not_shuffled(spark, warehouse, small_files):
+    stored = landed(spark, sale("A1", "S1"), sale("B5", "S1", quantity=9), sale("C1", "S1"))
+    run_models(warehouse, day(1), select=LAYERS[:2], landing=stored)
+    records = [*wide_sales("B", "2020-02-05"), sale("C1", "S1", quantity=None)]
+    late = delivered(spark, *(line | {"landed_at": day(2)} for line in records)).coalesce(1)
+    assert share_shuffled(spark, lambda: restatement.restate(warehouse, late, day(3))) < 0.25
+
+    versions = warehouse.stg_sales.read().unionByName(stage_deliveries(late))
+    expected, restated = processed_sales(versions, day(3)), warehouse.processed_sales.version()
+    assert rows(restated.read().drop(PROCESSED_AT)) == rows(expected.drop(PROCESSED_AT))
+    restatement.restate(warehouse, late, day(4))
+    assert warehouse.processed_sales.version().number == restated.number
