@@ -24,7 +24,13 @@ from tallyhouse.operators.periods import Month, after_high_water, in_months, mon
 from tallyhouse.operators.quality import keep_valid
 from tallyhouse.operators.schema import OnSchemaChange, conform
 from tallyhouse.plans.marts import DIMENSIONS, fact_sales
-from tallyhouse.plans.processed import PROCESSED_AT, enrich, processed_sales, without_negatives
+from tallyhouse.plans.processed import (
+    PROCESSED_AT,
+    enrich,
+    processed_sales,
+    valid_winners,
+    without_negatives,
+)
 from tallyhouse.plans.staging import LAYOUT_V1, LINE_KEY, STAGED_AT, Layout, stg_sales
 from tallyhouse.scratch import materialized
 from tallyhouse.sources.sinks import SOURCE_VERSION, MergeOutcome, merge_into
@@ -151,8 +157,8 @@ def lines_to_store(
     """
     if clustered := table.lie_together(staged):
         contested, alone = split_contested(staged, LINE_KEY)
-        winners = table.cluster(processed_sales(contested, run_time))
-        lines = winners.union(enrich(keep_valid(alone), run_time))
+        winners = table.cluster(valid_winners(contested))
+        lines = enrich(winners.union(keep_valid(alone)), run_time)
     else:
         lines = processed_sales(staged, run_time)
     return (without_negatives(lines) if drop_negative else lines), clustered

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.loader import land_records, load_next_month
-from tallyhouse.jobs.models import run_models
+from tallyhouse.jobs.models import run_models, update_processed
 from tallyhouse.jobs.reload import reload_months
 from tallyhouse.operators.joins import split_by_hash
 from tallyhouse.operators.merge import Upsert
@@ -137,3 +137,15 @@ def test_a_large_source_is_matched_without_the_neighbours_of_its_keys(spark, mon
     shuffles = shuffles_of(spark, lambda: found.append(Upsert.against(history, source, ["id"])))
     assert sum(count for count, _ in shuffles) < 5000
     assert rows(found[0].matches) == [(key, 1, 1) for (key,) in rows(source)]
+
+
+def test_winners_are_gathered_by_month_before_their_amounts_are_added(spark, warehouse, settings):
+    price = Random(0).uniform
+    lines = [sale(f"A{n}", "S1", quantity=3, discount=0.1, shippingcost=1.3) for n in range(LINES)]
+    records = [line | {"unitprice": price(1, 1000)} for line in lines] * 2
+    run_models(warehouse, day(1), select=LAYERS[:1], landing=landed(spark, *records).coalesce(1))
+    settings({"spark.sql.shuffle.partitions": "2"})
+    shuffles = shuffles_of(spark, lambda: update_processed(warehouse, day(1)))
+    *_, lighter, heavier = sorted(size for count, size in shuffles if count == LINES)
+    assert heavier < 1.3 * lighter
+    assert warehouse.processed_sales.read().count() == LINES
