@@ -121,13 +121,22 @@ class TableVersion:
 
 
 class Table:
-    """A stored table. With `dated_by`, which gives a row's date, it is partitioned by month."""
+    """A stored table. With `dated_by`, which gives a row's date, it is partitioned by month.
+
+    The `plain` columns, where the rows have them, are stored without a dictionary.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, dated_by: Callable[[], Column] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        dated_by: Callable[[], Column] | None = None,
+        *,
+        plain: Collection[str] = (),
     ) -> None:
         self.spark = spark
         self.dated_by = dated_by
+        self._plain = plain
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._last_seen = 0
@@ -317,6 +326,8 @@ class Table:
         write = _write_folder(number, uuid4().hex)
         folders = PERIOD if self.dated_by else None
         writer = rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES)
+        for name in self._plain:
+            writer = writer.option(f"parquet.enable.dictionary#{name}", False)
         if not int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")):
             writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(f"{self.path}/{write}", partitionBy=folders, compression=COMPRESSION)

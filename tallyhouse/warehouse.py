@@ -17,9 +17,18 @@ from tallyhouse.sources.tables import Table, TableVersion
 _INVOICE_DATE = partial(F.col, "invoice_date")
 _DATE_KEY = partial(F.col, "date_key")
 
+# These values repeat on the few lines of one invoice and seldom elsewhere in a file. The codec
+# removes such repeats, while a dictionary would hide them behind a wide index on every line.
+_PER_INVOICE = (
+    *("invoiceno", "invoicedate", "customerid"),
+    *("invoice_no", "invoice_date", "customer_id"),
+)
+
 
 def _table(folder: str, dated_by: Callable[[], Column] | None = None) -> cached_property[Table]:
-    return cached_property(lambda self: Table(self.spark, f"{self.root}/{folder}", dated_by))
+    return cached_property(
+        lambda self: Table(self.spark, f"{self.root}/{folder}", dated_by, plain=_PER_INVOICE)
+    )
 
 
 class Warehouse:
