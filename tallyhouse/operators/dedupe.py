@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import possible_matches, split_by_hash
 from tallyhouse.scratch import materialize
 
+# Key hashes are searched for repeats in buckets of about this many.
+HASHES_PER_BUCKET = 20_000
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -66,11 +69,34 @@ def contested_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def split_contested(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may repeat, and those that are certainly alone with theirs.
 
-    Only a hash of each key is shuffled, so both parts stay where they lie.
+    A key's hash gives it a bucket and a four-byte mark. Only the marks are shuffled, so both parts
+    stay where they lie. Buckets grow in number with the rows, which keeps chance repeats rare.
     """
-    own = F.xxhash64(*keys)
-    repeated = rows.groupBy(own.alias("hash")).count().where("count > 1").drop("count")
-    return split_by_hash(rows, own, materialize(repeated))
+    whole = F.xxhash64(*keys)
+    bucket = F.pmod(whole, F.lit(rows.count() // HASHES_PER_BUCKET + 1))
+    mark = F.shiftright(whole, 32).cast("int")
+    repeated = _repeated_marks(rows.select(bucket.alias("bucket"), mark.alias("mark")))
+    hashes = materialize(repeated.select(F.xxhash64("bucket", "mark").alias("hash")))
+    return split_by_hash(rows, F.xxhash64(bucket, mark), hashes)
+
+
+def _repeated_marks(marks: DataFrame) -> DataFrame:
+    """Each `bucket` and `mark` that occur together more than once.
+
+    A partition sends the marks of a bucket as one array. A hot key would make that array grow
+    without bound, so the marks of a crowded bucket are counted where they lie instead.
+    """
+    sizes = marks.groupBy("bucket").count()
+    crowded = F.broadcast(sizes.where(F.col("count") > 2 * HASHES_PER_BUCKET).drop("count"))
+    counted = marks.join(crowded, "bucket", "left_semi").groupBy("bucket", "mark").count()
+    again = F.filter("marks", lambda mark, place: mark == F.get("marks", place - 1))
+    return (
+        marks.join(crowded, "bucket", "left_anti")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+        .select("bucket", F.explode(F.array_distinct(again)).alias("mark"))
+        .union(counted.where("count > 1").drop("count"))
+    )
 
 
 def superseded_rows(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
