@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_parts, date_key
 from tallyhouse.operators.clean import drop_null_keys
+from tallyhouse.operators.codes import CODE, SPELLED, Codebook
 
 # The columns of the fact table.
 FACT_COLUMNS = (
@@ -49,17 +50,21 @@ def dim_customers(processed: DataFrame) -> DataFrame:
 
     A customer can have several rows, so joining the fact on the id alone multiplies sales. Most
     lines are shuffled once, by customer. Those of a reseller are reduced per invoice before they
-    meet, which takes a second shuffle but spreads the load.
+    meet, which takes a second shuffle but spreads the load. Common attributes travel as one code.
     """
     lines = drop_null_keys(processed, ["customer_id"])
     sizes = lines.groupBy("customer_id").count()
     resellers = F.broadcast(sizes.where(F.col("count") > MAX_LINES_TOGETHER).drop("count"))
-    ordinary = lines.join(resellers, "customer_id", "left_anti").repartition("customer_id")
-    return _purchases(ordinary).union(_purchases(lines.join(resellers, "customer_id", "left_semi")))
+    codebook = Codebook.of(lines, (*CUSTOMER_ATTRIBUTES, "is_guest_customer"))
+    ordinary = codebook.encode(lines.join(resellers, "customer_id", "left_anti"))
+    resold = codebook.encode(lines.join(resellers, "customer_id", "left_semi"))
+    purchases = _purchases(ordinary.repartition("customer_id")).union(_purchases(resold))
+    figures = purchases.drop("customer_id", CODE, SPELLED).columns
+    return codebook.decode(purchases).select("customer_id", *codebook.columns, *figures)
 
 
-def _purchases(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("customer_id", *CUSTOMER_ATTRIBUTES, "is_guest_customer").agg(
+def _purchases(coded: DataFrame) -> DataFrame:
+    return coded.groupBy("customer_id", CODE, SPELLED).agg(
         F.min("invoice_date").alias("first_purchase_date"),
         F.max("invoice_date").alias("last_purchase_date"),
         F.count_distinct("invoice_no").alias("total_orders"),

@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyhouse.plans.marts import dim_customers
 from tests.support import frame, rows, shuffles_of
 
@@ -46,3 +49,23 @@ def test_odd_ids_give_the_same_rows_as_resellers_and_as_ordinary_customers(spark
         monkeypatch.setattr("tallyhouse.plans.marts.MAX_LINES_TOGETHER", limit)
         found = dim_customers(lines).selectExpr("customer_id", *figures)
         assert rows(found) == [(0.0, 1, 3, 2), (7.0, 7, 7, 1), ("NaN", 4, 5, 2)]
+
+
+def test_common_attributes_are_not_shuffled_with_every_order(spark):
+    country = F.sha2((F.hash("invoice_no") % 100).cast("string"), 256)
+    lines = orders(spark, 20_000, "id % 1000", "id").withColumn("country", country)
+    spelled_out = shuffles_of(spark, lines.repartition("customer_id").toArrow)
+    taken = shuffles_of(spark, lambda: dim_customers(lines).toArrow())
+    assert sum(size for _, size in taken) < 0.7 * sum(size for _, size in spelled_out)
+
+
+@pytest.mark.parametrize("codes", [0, 2, 100])
+def test_attributes_give_the_same_rows_with_and_without_a_code(spark, monkeypatch, codes):
+    monkeypatch.setattr("tallyhouse.operators.codes.MAX_CODES", codes)
+    countries = F.lit([None, "", " ", "FRANCE", "X" * 1000])
+    lines = orders(spark, 60, "id % 2", "id % 4")
+    lines = lines.withColumn("country", countries[F.second("invoice_date") % 5])
+    expected = lines.groupBy(lines.drop("invoice_no", "invoice_date").columns).agg(
+        F.min("invoice_date"), F.max("invoice_date"), F.count_distinct("invoice_no")
+    )
+    assert rows(dim_customers(lines)) == rows(expected)
