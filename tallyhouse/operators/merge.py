@@ -21,11 +21,14 @@ from tallyhouse.operators.clean import drop_null_keys
 from tallyhouse.operators.compare import side_by_side
 from tallyhouse.operators.joins import MAX_BROADCAST_KEYS, lookup, possible_matches, split_by_keys
 from tallyhouse.operators.repeat import repeat_rows
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialized
 
 ACTION = "merge_action"
 KEPT, UPDATED, INSERTED = "KEPT", "UPDATED", "INSERTED"
 
+# Up to this many source keys, shuffling them all costs less than another search of the target.
+MAX_UNFILTERED_KEYS = 100_000
+
 
 def match_keys(
     target: DataFrame, source: DataFrame, keys: Sequence[str], *of_target: Column
@@ -58,12 +61,21 @@ class Upsert:
     def against(
         cls, target: DataFrame, source: DataFrame, keys: Sequence[str], *of_target: Column
     ) -> Upsert:
-        """Match the keys now. Target rows that cannot match are left out before the shuffle."""
+        """Match the keys now. Rows that cannot match are left out before the shuffle."""
+
+        def matched(stored: DataFrame, offered: DataFrame) -> Upsert:
+            return cls(source, keys, materialize(match_keys(stored, offered, keys, *of_target)))
+
+        size = source.count()
         nearby = possible_matches(target, source, keys, MAX_BROADCAST_KEYS)
         # So many keys are applied only as ranges, which let in the neighbours of every old key.
-        if source.count() > MAX_BROADCAST_KEYS:
+        if size > MAX_BROADCAST_KEYS:
             nearby, _ = split_by_keys(nearby, source, keys)
-        return cls(source, keys, materialize(match_keys(nearby, source, keys, *of_target)))
+        if size <= MAX_UNFILTERED_KEYS:
+            return matched(nearby, source)
+        with materialized(nearby.select(*keys)) as held:
+            known, _ = split_by_keys(source, held, keys)
+            return matched(nearby, known)
 
     def split(self) -> tuple[Upsert, DataFrame]:
         """The upsert of the source rows that may match, and the others as they are inserted.
