@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.models import ModelRun
+from tallyhouse.operators.compare import unmatched_rows
 from tallyhouse.operators.schema import conform
 from tallyhouse.plans.processed import PROCESSED_AT
 from tallyhouse.plans.staging import STAGED_AT
@@ -82,10 +83,10 @@ def change_report(runs: Sequence[ModelRun], run_time: datetime) -> DataFrame:
         return run.after.read(run.changed_months)
 
     def changed(run: ModelRun) -> DataFrame:
-        if run.before is None:
+        if not run.changed_months:
             return rewritten(run)
         values = rewritten(run).drop(*_STAMPS)
-        return values.exceptAll(conform(run.before.read(run.changed_months), values.schema))
+        return unmatched_rows(values, conform(run.before.read(run.changed_months), values.schema))
 
     def restamped(run: ModelRun) -> DataFrame:
         stamps = [F.col(name) for name in _STAMPS if name in run.after.schema.names]

@@ -12,6 +12,9 @@ from tallyhouse.functions.names import quoted
 from tallyhouse.operators.joins import split_by_hash
 from tallyhouse.scratch import materialize
 
+# Tables without a key are compared in this many slices.
+SLICES = 1024
+
 
 def side_by_side(by: Sequence[str], *parts: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
     """One row per group with the named aggregates of every part, 0 where a part lacks the group.
@@ -52,3 +55,14 @@ def without_equal_groups(
     balances = signed.toDF("hash", *names).groupBy("hash").agg(differs.alias("differs"))
     unequal = materialize(balances.where("differs").select("hash"))
     return split_by_hash(left, group, unequal)[0], split_by_hash(right, group, unequal)[0]
+
+
+def unmatched_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """`exceptAll` for tables of one schema that mostly agree.
+
+    Equal rows fall into the same slice, and only slices whose checksums differ are shuffled.
+    """
+    place = F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(SLICES))
+    sliced = (side.withColumn("_slice", place) for side in (rows, others))
+    left, right = without_equal_groups(*sliced, ["_slice"])
+    return left.drop("_slice").exceptAll(right.drop("_slice"))
