@@ -99,15 +99,15 @@ def split_by_hash(
     Each row is in exactly one part, and none is shuffled. The hashes are broadcast as a Bloom
     filter of bounded size; the fuller that gets, the more other rows fall into the first part.
     """
-    words = min(hashes.count() // 3 + 1024, max_words)
+    words = min(hashes.count() + 1024, max_words)
 
     def word(value: Column) -> Column:
-        return F.pmod(F.shiftright(value, 18), F.lit(words))
+        return F.pmod(F.shiftright(value, 24), F.lit(words))
 
     def bits(value: Column) -> Column:
-        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-        a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
-        return a.bitwiseOR(b).bitwiseOR(c)
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+        a, b, c, d = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+        return a.bitwiseOR(b).bitwiseOR(c).bitwiseOR(d)
 
     given = F.col("hash")
     by_word = hashes.toDF("hash").groupBy(word(given).alias("_word"))

@@ -1,5 +1,6 @@
 """The marts of a snapshot are built without shuffling its lines."""
 
+from tallyhouse.operators.dedupe import split_contested
 from tallyhouse.queries import models, models_sql
 from tests.support import assert_matches_sql, dataset_folder, shuffles_of
 
@@ -9,3 +10,10 @@ def test_the_fact_of_a_snapshot_shuffles_little_more_than_key_hashes(spark, smal
     shuffles = shuffles_of(spark, lambda: built.append(models.fact_sales(spark, folder).toArrow()))
     assert_matches_sql(built[0], models_sql.FACT_SALES, folder)
     assert sum(size for _, size in shuffles) < 60 * built[0].num_rows
+
+
+def test_hardly_any_line_without_a_rival_is_taken_for_contested(spark):
+    lines = spark.range(330_000).selectExpr("id % 300000 AS key")
+    contested, _ = split_contested(lines, ["key"])
+    assert contested.where("key < 30000").count() == 60_000
+    assert contested.where("key >= 30000").count() < 270
